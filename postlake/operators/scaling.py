@@ -1,0 +1,157 @@
+"""Building blocks that keep jobs safe on large, skewed tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
+
+from postlake.sources.folders import shared_root
+
+BROADCAST_LIMIT_SETTING = "spark.postlake.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+JOIN_SALTS = 16
+RANKING_SALTS = 256
+
+_BYTES_PER_VALUE = 16
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the cluster's shared folder, where it outlives any executor."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed frame whose real size is known, so that joins can be planned on facts."""
+
+    frame: DataFrame
+    rows: int
+    column_bytes: Mapping[str, int]
+    stats: Mapping[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
+        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        return sum(self.column_bytes.values()) <= int(limit or DEFAULT_BROADCAST_LIMIT)
+
+    def select(self, *columns: str) -> Measured:
+        sizes = {name: self.column_bytes[name] for name in columns}
+        return replace(self, frame=self.frame.select(*columns), column_bytes=sizes)
+
+    def with_column(self, name: str, value: Column, like: str | None = None) -> Measured:
+        """Add a number, or a value that is no larger than the column named in ``like``."""
+        size = self.column_bytes[like] if like else _BYTES_PER_VALUE * self.rows
+        sizes = {**self.column_bytes, name: size}
+        return replace(self, frame=self.frame.withColumn(name, value), column_bytes=sizes)
+
+    def join_to(
+        self,
+        facts: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        salt_by: str | None = None,
+    ) -> DataFrame:
+        """Join this frame, as the right side, to a larger one.
+
+        A small frame is broadcast and ``facts`` is not shuffled. Otherwise both are; if a key can
+        be hot in ``facts``, name a column in ``salt_by`` whose values spread that key's rows.
+        """
+        keys = [on] if isinstance(on, str) else list(on)
+        if self.is_small:
+            return facts.join(F.broadcast(self.frame), keys, how)
+        if salt_by is None:
+            return facts.join(self.frame, keys, how)
+        salted = facts.withColumn("_salt", bucket_of(salt_by, JOIN_SALTS))
+        copies = self.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def restrict(self, facts: DataFrame, *on: str, salt_by: str | None = None) -> DataFrame:
+        """The rows of ``facts`` whose key occurs in this frame."""
+        return self.select(*on).join_to(facts, on, "left_semi", salt_by)
+
+
+def measure(frame: DataFrame, **stats: str) -> Measured:
+    """Checkpoint a frame and, in the same pass, take its size and the given SQL aggregates."""
+    fields = frame.schema.fields
+    metrics = {
+        "_rows": "count(*)",
+        "_bytes": f"array({', '.join(f'sum({_payload_bytes(field)})' for field in fields)})",
+        **stats,
+    }
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items())
+    stored = checkpoint(frame.observe(observation, *aggregates))
+    seen = observation.get
+    sizes = {
+        field.name: (payload or 0) + _BYTES_PER_VALUE * seen["_rows"]
+        for field, payload in zip(fields, seen["_bytes"])
+    }
+    return Measured(stored, seen["_rows"], sizes, {name: seen[name] for name in stats})
+
+
+def _payload_bytes(field: StructField) -> str:
+    kind, name = field.dataType, f"`{field.name}`"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"octet_length({name})"
+    if isinstance(kind, AtomicType):
+        return "0"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8L * array_size({name})"
+    return f"2L * octet_length(to_json({name}))"
+
+
+def bucket_of(value: Column | str, buckets: Column | int) -> Column:
+    """A repeatable number from 0 to ``buckets - 1``, so a retried task salts rows the same way."""
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+
+
+def top_per_group(
+    frame: DataFrame,
+    group: Sequence[str],
+    score: Column | str,
+    tie_break: str,
+    k: int,
+    rank: str = "rank",
+) -> DataFrame:
+    """The ``k`` highest scores of each group, ranked from 1; ties go to the smaller ``tie_break``.
+
+    No task sees a whole group. Up to a threshold, Spark keeps only ``k`` rows per group and task
+    before the shuffle; beyond it, salted slices of each group are ranked first.
+    """
+
+    def best(rows: DataFrame, *partition: Column | str) -> DataFrame:
+        order = Window.partitionBy(*partition).orderBy(F.desc(score), tie_break)
+        return rows.withColumn(rank, F.row_number().over(order)).where(f"{rank} <= {k}")
+
+    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = best(frame, *group, bucket_of(tie_break, RANKING_SALTS))
+    return best(frame, *group)
+
+
+def join_with_null_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null is a key like any other."""
+    renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in on})
+    condition = F.expr(" AND ".join(f"{name} <=> _right_{name}" for name in on))
+    return left.join(renamed, condition, how).drop(*(f"_right_{name}" for name in on))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that comes from few files; leave larger scans alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
