@@ -71,13 +71,14 @@ def by_key(result, key, value):
 
 
 def run_sql(sql, data_dir):
-    """Run DuckDB SQL over a folder of input tables."""
+    """The column names and rows that DuckDB gives for a query over a folder of input tables."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(database.execute(sql).arrow())
+        cursor = database.execute(sql)
+        return [column[0] for column in cursor.description], cursor.fetchall()
 
 
 def assert_same_rows(actual, expected):

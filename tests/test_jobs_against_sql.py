@@ -91,10 +91,10 @@ every_job = pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__n
 
 
 def check(spark, job, folder):
-    expected = run_sql(JOBS_AND_SQL[job], folder)
+    columns, expected = run_sql(JOBS_AND_SQL[job], folder)
     result = job(spark, folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows(result), [tuple(row.values()) for row in expected.to_pylist()])
+    assert result.columns == columns
+    assert_same_rows(rows(result), expected)
 
 
 @every_job
