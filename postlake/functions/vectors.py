@@ -12,6 +12,7 @@ from postlake.functions.cells import DECIMAL_NUMBER
 
 DEFAULT_DIMENSIONS = 32
 
+_PLAIN_NUMBER = r"-?+\d\.\d++"
 _NUMBER_LIST = rf"^\s*+{DECIMAL_NUMBER}\s*+(?:,\s*+{DECIMAL_NUMBER}\s*+)*+\z"
 
 
@@ -66,19 +67,27 @@ def to_text(vector: str) -> Column:
 
 def from_text(text: str) -> Column:
     """The numbers in a vector's text. Use :func:`text_status` to learn whether they are sound."""
-    return F.expr(rf"try_cast(split(btrim({text}, '[] \t\n\013\014\r'), ',') AS ARRAY<DOUBLE>)")
+    return F.expr(_numbers(text))
 
 
 def text_status(text: str, dimensions: int) -> Column:
-    """``blank``, ``malformed``, ``wrong_length`` or ``ok``. Brackets and padding are optional."""
-    inner = F.regexp_replace(text, r"(?s)^\s*+\[(.*)\]\s*+\z", "$1")
-    # Only a large exponent or a very long run of digits can overflow, so few texts are parsed here.
-    overflows = F.col(text).rlike(r"[eE]\+?\d\d|(?<!\d)\d{200}") & F.exists(
-        from_text(text), lambda x: F.abs(x) == float("inf")
-    )
-    return (
-        F.when(F.col(text).isNull() | F.col(text).rlike(r"^\s*+(?:\[\s*+\]\s*+)?\z"), "blank")
-        .when(~inner.rlike(_NUMBER_LIST) | overflows, "malformed")
-        .when(F.size(F.split(text, ",")) != dimensions, "wrong_length")
-        .otherwise("ok")
+    """``blank``, ``malformed``, ``wrong_length`` or ``ok``. Brackets and padding are optional.
+
+    The first test passes the usual form in one scan, so only unusual text meets the others.
+    """
+    usual = rf"^\[{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{{dimensions - 1}}}+\]\z"
+    inner = rf"regexp_replace({text}, r'(?s)^\s*+\[(.*)\]\s*+\z', '$1')"
+    return F.expr(
+        rf"""
+        CASE WHEN {text} RLIKE r'{usual}' THEN 'ok'
+             WHEN {text} IS NULL OR {text} RLIKE r'^\s*+(?:\[\s*+\]\s*+)?\z' THEN 'blank'
+             WHEN {inner} NOT RLIKE r'{_NUMBER_LIST}'
+                  OR arrays_overlap({_numbers(text)}, array(double('inf'), double('-inf')))
+             THEN 'malformed'
+             WHEN size(split({text}, ',')) != {dimensions} THEN 'wrong_length'
+             ELSE 'ok' END"""
     )
+
+
+def _numbers(text: str) -> str:
+    return rf"try_cast(split(btrim({text}, '[] \t\n\013\014\r'), ',') AS ARRAY<DOUBLE>)"

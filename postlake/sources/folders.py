@@ -25,20 +25,20 @@ class Folder:
         found = self._files.globStatus(self._to_path(self._location, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._files.open(self._to_path(self._location, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all, and never overwrite one."""
         pending = self._to_path(self._location, f"_pending-{uuid.uuid4().hex}")
         target = self._to_path(self._location, name)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):

@@ -53,7 +53,7 @@ class Snapshot:
         self.path = path
         self._manifests = Folder(spark, f"{path}/manifests")
         latest = self._manifests.last_name("*.json")
-        manifest = json.loads(self._manifests.read_text(latest)) if latest else {}
+        manifest = json.loads(self._manifests.read(latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.settings: dict = manifest.get("settings", {})
         self._tables = {
@@ -125,7 +125,7 @@ class Draft(Snapshot):
         """Publish all changes at once. Fails if another writer has committed in the meantime."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = {"version": self.version + 1, "settings": self.settings, "tables": tables}
-        self._manifests.publish_text(f"{self.version + 1:012d}.json", json.dumps(manifest))
+        self._manifests.publish(f"{self.version + 1:012d}.json", json.dumps(manifest).encode())
         self.version += 1
 
     def clear(self) -> None:

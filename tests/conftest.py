@@ -5,6 +5,7 @@ import pytest
 from postlake.operators.scaling import BROADCAST_LIMIT_SETTING
 from postlake.plans.warehouse import Warehouse
 from postlake.session import open_session
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import setting
 
 
@@ -34,6 +35,22 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -87,16 +87,10 @@ JOBS_AND_SQL = {
     streams.stream_label_consensus: labels_sql.LABEL_CONSENSUS,
 }
 
-every_job = pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
 
-
-def check(spark, job, folder):
-    columns, expected = run_sql(JOBS_AND_SQL[job], folder)
-    result = job(spark, folder)
+@pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
+def test_job_gives_the_rows_that_its_sql_gives(spark, any_dir, job):
+    columns, expected = run_sql(JOBS_AND_SQL[job], any_dir)
+    result = job(spark, any_dir)
     assert result.columns == columns
     assert_same_rows(rows(result), expected)
-
-
-@every_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    check(spark, job, data_dir)
