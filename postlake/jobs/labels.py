@@ -61,7 +61,8 @@ def gold_load_single_annotator(
 ) -> DataFrame:
     """Load the files without an annotator column as one person's work, and return the log."""
     target, files = Warehouse(spark, warehouse), read_table(spark, data_dir, "label_files")
-    gold.load_labels(target, files, layout, clock, ~F.array_contains("header", "annotator"))
+    personal = ~F.array_contains("header", "annotator")
+    gold.load_labels(target, files, layout, clock, only_files=personal)
     return gold.label_log(target)
 
 

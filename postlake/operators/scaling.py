@@ -33,6 +33,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed_checkpoint(frame: DataFrame, **stats: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame and take SQL aggregates of it in the same pass."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in stats.items())
+    return checkpoint(frame.observe(observation, *aggregates)), observation.get
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame whose real size is known, so that joins can be planned on facts."""
@@ -87,20 +94,14 @@ class Measured:
 def measure(frame: DataFrame, **stats: str) -> Measured:
     """Checkpoint a frame and, in the same pass, take its size and the given SQL aggregates."""
     fields = frame.schema.fields
-    metrics = {
-        "_rows": "count(*)",
-        "_bytes": f"array({', '.join(f'sum({_payload_bytes(field)})' for field in fields)})",
-        **stats,
-    }
-    observation = Observation()
-    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items())
-    stored = checkpoint(frame.observe(observation, *aggregates))
-    seen = observation.get
+    payloads = ", ".join(f"sum({_payload_bytes(field)})" for field in fields)
+    stored, seen = observed_checkpoint(frame, _rows="count(*)", _bytes=f"array({payloads})", **stats)
+    n_rows = seen.pop("_rows")
     sizes = {
-        field.name: (payload or 0) + _BYTES_PER_VALUE * seen["_rows"]
-        for field, payload in zip(fields, seen["_bytes"])
+        field.name: (payload or 0) + _BYTES_PER_VALUE * n_rows
+        for field, payload in zip(fields, seen.pop("_bytes"))
     }
-    return Measured(stored, seen["_rows"], sizes, {name: seen[name] for name in stats})
+    return Measured(stored, n_rows, sizes, seen)
 
 
 def _payload_bytes(field: StructField) -> str:
@@ -152,6 +153,6 @@ def join_with_null_keys(
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that comes from few files; leave larger scans alone."""
+    """Give every core a share of a scan that has few splits; leave larger scans alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame

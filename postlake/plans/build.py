@@ -15,23 +15,24 @@ from pyspark.sql import DataFrame
 from postlake.functions.cells import utc_clock
 from postlake.operators import bronze, lexicon
 from postlake.operators.quality import require_primary_key
-from postlake.operators.scaling import checkpoint
 from postlake.operators.silver import silver_posts
 from postlake.plans.export import export_silver
 from postlake.plans.warehouse import Warehouse
-from postlake.sources.sheets import decode_sheets
+from postlake.sources.sheets import decode_sheets, fail_on_refusals
 from postlake.sources.store import Draft
-from postlake.sources.tables import holds_files
+from postlake.sources.uploads import holds_files
 
 log = logging.getLogger(__name__)
 
 
-def build(warehouse: Warehouse, source: DataFrame, clock: datetime | None = None) -> dict[str, int]:
+def build(
+    warehouse: Warehouse, source: DataFrame, clock: datetime | None = None, strict: bool = False
+) -> dict[str, int]:
     """Rebuild every post layer from raw rows or uploaded files, and return their row counts.
 
     Earlier vectors are dropped, so none can be stale. Labels are left alone.
     """
-    counts = {"bronze_rows": load_bronze(warehouse, source, clock)}
+    counts = {"bronze_rows": load_bronze(warehouse, source, clock, strict)}
     counts["silver_rows"] = refresh_silver(warehouse)
     export_silver(warehouse)
     counts["serving_rows"] = refresh_serving(warehouse)
@@ -42,20 +43,25 @@ def load_bronze(
     warehouse: Warehouse,
     source: DataFrame,
     clock: datetime | None = None,
+    strict: bool = False,
     aliases: Mapping[str, Sequence[str]] = bronze.HEADER_ALIASES,
 ) -> int:
-    """Replace bronze with typed raw rows, or with the rows of the uploaded files it accepts."""
+    """Replace bronze with typed raw rows, or with the rows of the uploaded files it accepts.
+
+    With ``strict``, a load that refusals leave without any row fails and changes nothing.
+    """
     with warehouse.bronze.draft() as draft:
         draft.clear()
         if holds_files(source):
-            judged = bronze.judge_post_sheets(checkpoint(decode_sheets(source)), aliases)
-            n_refused = draft.replace("refused_files", bronze.refused_post_files(judged))
-            log.info("refused %d post files", n_refused)
+            judged = bronze.judge_post_sheets(decode_sheets(source), aliases)
+            draft.replace("refused_files", bronze.refused_post_files(judged))
             rows = bronze.posts_from_sheets(judged, utc_clock(clock))
         else:
             rows = bronze.type_posts(source, utc_clock(clock))
-        n_rows = draft.replace("posts", rows)
-    log.info("bronze holds %d rows", n_rows)
+        n_rows, n_refused = draft.replace("posts", rows), draft.count("refused_files")
+        if strict and n_refused and not n_rows:
+            fail_on_refusals(draft.table("refused_files"))
+    log.info("bronze holds %d rows; %d files were refused", n_rows, n_refused)
     return n_rows
 
 

@@ -13,7 +13,7 @@ class Warehouse:
 
     ``bronze``   ``posts``, every scraped row, typed; ``refused_files``
     ``silver``   ``posts``, one cleaned row per post
-    ``serving``  ``posts`` with their lexemes, ``postings``, ``vectors`` and what derives from them
+    ``serving``  ``posts`` with their lexemes, ``postings`` and ``vectors``
     ``gold``     ``label_events``, the append-only label log; ``refused_files``
     ``exports``  text files for other systems
     ``models``   learned weights and settings, which outlive a rebuild

@@ -14,6 +14,8 @@ _DIALECT = {
     "sep": "|",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from the text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "header": True,

@@ -7,30 +7,23 @@ on a header is then worked out once per block, and rows never have to be joined
 
 from __future__ import annotations
 
-import csv
-import io
+import codecs
 import re
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice
-from xml.etree.ElementTree import ParseError
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlake.functions.cells import MISSING_MARKERS
-from postlake.operators.scaling import spread
-from postlake.sources.workbook import workbook_records
+from postlake.operators.scaling import checkpoint, measure, observed_checkpoint, spread
+from postlake.sources.csv_pieces import regroup_records
+from postlake.sources.records import CSV_SUFFIXES, ROWS, read_sheet
 
-CSV_SUFFIXES = (".csv",)
-WORKBOOK_SUFFIXES = (".xlsx", ".xls")
-BLOCK_ROWS = 1000
+PIECE_BYTES = 8 * 1024 * 1024
 
-_ROWS = pa.list_(pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))]))
-_FILE_FIELDS = pa.schema(
+_ABOUT_BLOCK = pa.schema(
     [
         ("path", pa.string()),
         ("received_at", pa.timestamp("us")),
@@ -38,107 +31,124 @@ _FILE_FIELDS = pa.schema(
         ("reason", pa.string()),
         ("header", pa.list_(pa.string())),
         ("n_rows", pa.int64()),
-        ("block_no", pa.int32()),
+        ("is_first", pa.bool_()),
+        ("place", pa.int64()),
+        ("piece", pa.binary()),
     ]
 )
-_DAMAGE = (
-    ValueError,
-    LookupError,
-    ArithmeticError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ParseError,
-    csv.Error,
-    zipfile.BadZipFile,
-    zlib.error,
-)
-
-Record = tuple[int, list]
 
 
-def decode_sheets(files: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Decode ``(path, received_at, content)`` rows into blocks of sheet rows.
+def decode_sheets(
+    files: DataFrame,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """Decode ``(path, received_at, content)`` rows, once, into blocks of sheet rows.
 
     Every block carries its file's ``header`` and ``n_rows``, and ``rows`` of ``(row_no, cells)``
-    with one cell per header column. Every file has a block 0. If a file is ``unsupported`` or
-    ``unreadable``, that is its only block, without rows, and ``problem`` and ``reason`` say why.
+    with one cell per header column. Every file has one block with ``is_first``. If the file is
+    ``unsupported`` or ``unreadable``, that block has no rows, and ``problem`` and ``reason`` say why.
+
+    A CSV file longer than ``piece_bytes`` is shared out among tasks. It may also arrive already cut
+    at line ends, as several rows whose ``place`` gives their order.
     """
     markers = frozenset(missing_markers)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(batch.num_rows):
-                yield from _blocks(**batch.slice(index, 1).to_pylist()[0], markers=markers)
-
-    blocks = _FILE_FIELDS.append(pa.field("rows", _ROWS))
-    schema = from_arrow_schema(blocks, prefer_timestamp_ntz=True)
-    return spread(files.select("path", "received_at", "content")).mapInArrow(decode, schema)
+    def decode_or_cut(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+        if file["place"] is not None:
+            yield _block({**file, "piece": content})
+        elif len(content) > piece_bytes and file["path"].lower().endswith(CSV_SUFFIXES):
+            for place, piece in _cut_at_lines(content, piece_bytes):
+                yield _block({**file, "place": place, "piece": piece})
+        else:
+            yield from _blocks(file, content, markers)
+
+    place = "place" if "place" in files.columns else "bigint(NULL) AS place"
+    uploads = spread(files.selectExpr("path", "received_at", place, "content"))
+    opened, seen = observed_checkpoint(_map_files(uploads, decode_or_cut), n_pieces="count(piece)")
+    sheets = opened.where("piece IS NULL")
+    if seen["n_pieces"]:
+        pieces = opened.where("piece IS NOT NULL").select("path", "received_at", "place", "piece")
+        runs = regroup_records(pieces.repartition("path", "place"))
+        decoded = _map_files(
+            runs.withColumnRenamed("piece", "content"), lambda *run: _blocks(*run, markers)
+        )
+        sheets = sheets.unionByName(_reunite(checkpoint(decoded)))
+    return sheets.drop("place", "piece")
 
 
 def sheet_files(sheets: DataFrame) -> DataFrame:
     """One row per file, without its data rows."""
-    return sheets.where("block_no = 0").drop("block_no", "rows")
+    return sheets.where("is_first").drop("is_first", "rows")
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
     """One row per data row, with ``row_no``, ``cells`` and the columns of its block."""
-    return sheets.select("*", F.inline("rows")).drop("block_no", "rows")
+    return sheets.select("*", F.inline("rows")).drop("is_first", "rows")
+
+
+def has_suffix(suffixes: Sequence[str], path: str = "path") -> Column:
+    """Whether a file's path ends in one of the suffixes, in any case."""
+    return F.col(path).rlike(rf"(?i)(?:{'|'.join(map(re.escape, suffixes))})\z")
+
+
+def fail_on_refusals(refused: DataFrame) -> None:
+    """Raise a ``ValueError`` that names some of the refused files, if there are any."""
+    if examples := refused.selectExpr("concat_ws(': ', path, status, reason) AS text").take(3):
+        raise ValueError(f"nothing could be loaded; {'; '.join(row.text for row in examples)}")
+
+
+def _reunite(blocks: DataFrame) -> DataFrame:
+    """Make the separately decoded runs of each file one sheet, with one verdict and numbering."""
+    file = Window.partitionBy("path")
+    verdicts = blocks.where("is_first").select(
+        "path",
+        "place",
+        F.max("problem").over(file).alias("problem"),
+        F.max("reason").over(file).alias("reason"),
+        F.sum("n_rows").over(file).alias("n_rows"),
+        (F.sum("n_rows").over(file.orderBy("place")) - F.col("n_rows")).alias("rows_before"),
+        F.min("place").over(file).alias("first_place"),
+    )
+    renumbered = "transform(rows, row -> struct(row.row_no + rows_before AS row_no, row.cells))"
+    unless_refused = {"header": "header", "n_rows": "n_rows", "rows": renumbered}
+    return (
+        measure(verdicts)
+        .join_to(blocks.drop("problem", "reason", "n_rows"), ["path", "place"])
+        .withColumn("is_first", F.expr("is_first AND place = first_place"))
+        .where("problem IS NULL OR is_first")
+        .withColumns(
+            {name: F.expr(f"IF(problem IS NULL, {sql}, NULL)") for name, sql in unless_refused.items()}
+        )
+        .drop("rows_before", "first_place")
+    )
+
+
+def _map_files(files: DataFrame, to_blocks: Callable[[dict, bytes], Iterator]) -> DataFrame:
+    def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                file = batch.slice(index, 1).to_pylist()[0]
+                yield from to_blocks(file, file.pop("content"))
 
+    schema = _ABOUT_BLOCK.append(pa.field("rows", ROWS))
+    return files.mapInArrow(each_file, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
-def has_suffix(suffixes: Sequence[str]) -> Column:
-    """Whether a file's ``path`` ends in one of the suffixes, in any case."""
-    return F.col("path").rlike(rf"(?i)(?:{'|'.join(map(re.escape, suffixes))})\z")
 
+def _blocks(file: dict, content: bytes, markers: frozenset) -> Iterator[pa.RecordBatch]:
+    about, blocks = read_sheet(file["path"], content, markers)
+    for number, rows in enumerate(blocks or [None]):
+        yield _block({**file, **about, "is_first": number == 0}, rows)
 
-def _blocks(path: str, received_at, content: bytes, markers: frozenset) -> Iterator[pa.RecordBatch]:
-    file, blocks = {"path": path, "received_at": received_at}, []
-    try:
-        if path.lower().endswith(CSV_SUFFIXES):
-            file["header"], blocks = _under_header(_csv_records(content), markers)
-        elif path.lower().endswith(WORKBOOK_SUFFIXES):
-            file["header"], blocks = _under_header(workbook_records(content), markers)
-        else:
-            file.update(problem="unsupported", reason="not a .csv, .xlsx or .xls file")
-    except _DAMAGE as error:
-        file.update(problem="unreadable", reason=f"{type(error).__name__}: {error}")
-    if "header" in file:
-        file["n_rows"] = sum(len(block.values) for block in blocks)
-    for block_no, rows in enumerate(blocks or [pa.array([[]], _ROWS)]):
-        described = pa.RecordBatch.from_pylist([{**file, "block_no": block_no}], _FILE_FIELDS)
-        yield described.append_column("rows", rows)
-
-
-def _under_header(records: Iterator[Record], markers: frozenset) -> tuple[list, list[pa.Array]]:
-    """Read all records, so that damage anywhere in a file refuses the whole of it."""
-    row_no, header = next(records, (None, None))
-    if row_no != 0:
-        raise ValueError("no header")
-    width, blocks = len(header), []
-
-    def fitted(cells: list) -> list:
-        known = [None if cell in markers else cell for cell in cells[:width]]
-        return known + [None] * (width - len(known))
-
-    while rows := [(row_no, fitted(cells)) for row_no, cells in islice(records, BLOCK_ROWS)]:
-        blocks.append(pa.array([rows], _ROWS))
-    return [name or "" for name in header], blocks
-
-
-def _csv_records(content: bytes) -> Iterator[Record]:
-    text_ended, width = False, None
-
-    def lines() -> Iterator[str]:
-        nonlocal text_ended
-        yield from io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
-        text_ended = True
-
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    for row_no, cells in enumerate(filter(None, csv.reader(lines()))):
-        # The reader looks past the last line for the rest of a record only inside quotes.
-        if text_ended:
-            raise ValueError(f"record {row_no} has an unclosed quote")
-        width = width or len(cells)
-        if len(cells) > width:
-            raise ValueError(f"record {row_no} is longer than the header")
-        yield row_no, cells
+
+def _block(about: dict, rows: pa.Array | None = None) -> pa.RecordBatch:
+    described = pa.RecordBatch.from_pylist([about], _ABOUT_BLOCK)
+    return described.append_column("rows", pa.nulls(1, ROWS) if rows is None else rows)
+
+
+def _cut_at_lines(content: bytes, size: int) -> Iterator[tuple[int, bytes]]:
+    start = len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0
+    while start < len(content):
+        end = content.find(b"\n", start + size) + 1 or len(content)
+        yield start, content[start:end].removesuffix(b"\n") + b"\n"
+        start = end

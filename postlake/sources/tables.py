@@ -1,4 +1,4 @@
-"""Input tables and uploaded files."""
+"""The Parquet tables that the jobs read."""
 
 from __future__ import annotations
 
@@ -8,14 +8,6 @@ from pyspark.sql.types import StructType
 from postlake.schemas import INPUT_TABLES
 from postlake.sources.folders import Folder
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_AS_UPLOAD = (
-    "path",
-    "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    " AS received_at",
-    "content",
-)
-
 
 def require_location(spark: SparkSession, path: str) -> str:
     """Return ``path``, or fail clearly before any work starts if nothing is there."""
@@ -30,35 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(require_location(spark, f"{data_dir}/{name}.parquet"))
 
 
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """One ``(path, received_at, content)`` row per file at or below ``location``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(require_location(spark, location)).selectExpr(*_AS_UPLOAD)
-
-
-def watch_uploads(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_uploads`, as a stream of the files that appear in a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.load(require_location(spark, location)).selectExpr(*_AS_UPLOAD)
-
-
-def read_input(spark: SparkSession, location: str) -> DataFrame:
-    """Read a location named ``*.parquet`` as a table and any other as uploaded files."""
-    if is_table(location):
-        return spark.read.parquet(require_location(spark, location))
-    return read_uploads(spark, location)
-
-
-def is_table(location: str) -> bool:
-    return str(location).rstrip("/").lower().endswith(".parquet")
-
-
-def holds_files(frame: DataFrame) -> bool:
-    """Whether each row is a whole uploaded file rather than a record."""
-    return ("content", "binary") in frame.dtypes
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer can see is empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.functions.cells import utc_clock
 from postlake.operators import bronze
 from postlake.operators.encoders import Encoder
-from postlake.operators.scaling import JOIN_SALTS, checkpoint
+from postlake.operators.scaling import JOIN_SALTS
 from postlake.plans.merge import merge_serving, merge_silver
 from postlake.plans.warehouse import Warehouse
 from postlake.sources.sheets import decode_sheets
@@ -29,7 +29,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = Non
     """Append each accepted file to bronze, stamped with its arrival, and record the refused ones."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        judged = bronze.judge_post_sheets(checkpoint(decode_sheets(batch)))
+        judged = bronze.judge_post_sheets(decode_sheets(batch))
         draft.append("posts", bronze.posts_from_sheets(judged, F.col("received_at")))
         draft.append("refused_files", bronze.refused_post_files(judged))
 

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = open_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -36,8 +36,9 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+def mixed_dir(spark, data_dir, tmp_path_factory):
+    """The sample tables, with the awkward rows that the tests build added to them."""
+    return write_tables(tmp_path_factory.mktemp("mixed"), odd_tables(), beside=data_dir)
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +46,6 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
-def any_dir(request):
-    """The sample tables, and then the awkward ones that the tests build."""
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from postlake.schemas import INPUT_TABLES
@@ -29,13 +30,17 @@ TIMES = [
     "N/A",
 ]
 NUMBERS = [None, "", "1", "7", "-12.5", " 12.0 ", "1.2e3", "1,204", "1.2k", "3000000000", "nan"]
-EMPTY_TEXTS = [None, "", "  ", "\t", " [Removed] ", "[deleted]", "null", "the of", '"|\\\r\n']
+EMPTY_TEXTS = [None, "", "\xa0 ", "\t", " [Removed] ", "[deleted]", "null", "the of", '"|\\\r\n']
 
 
-def write_tables(folder, tables):
-    """Write every input table; those that ``tables`` lacks are written without rows."""
+def write_tables(folder, tables, beside=None):
+    """Write every input table from ``{name: rows}``, adding the rows of the folder ``beside``."""
     for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema or SHEET), folder / f"{name}.parquet")
+        table = arrow_table(tables.get(name, []), schema or SHEET)
+        if beside:
+            given = pq.read_table(f"{beside}/{name}.parquet")
+            table = pa.concat_tables([given, table], promote_options="permissive")
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -67,7 +72,8 @@ def odd_tables():
     asked += ["garden", "run skies", "café 庭園 32GB", "help soil run garden", "garden soil"]
     annotators = [None, "ann", "Ann", "ann ", *(f"crowd_{n}" for n in range(8))]
     values = ["a", "a", "b", "B", "?"]
-    cells = [*values, None, "", "N/A", " N/A ", "　a\t", " "]
+    cells = [*values, None, "", "N/A", " N/A ", "\u3000a\t", "\xa0"]
+    grades = [None, -1, 0, 1, 3, 7]
     tables = {
         "raw_posts": [
             raw_post(
@@ -86,8 +92,7 @@ def odd_tables():
             for _ in range(700)
         ],
         "post_vectors": [(pick([*IDS, "unknown"]), vector_text(), moment()) for _ in range(500)],
-        "token_vectors": [(word, numbers()) for word in sorted({w.lower() for w in WORDS[:-3]})],
-        "search_queries": list(enumerate(asked, start=-2)),
+        "search_queries": list(enumerate(asked, start=-20)),
         "search_requests": [
             (
                 n,
@@ -96,7 +101,7 @@ def odd_tables():
                 pick([None, None, 0.0, 0.3, 1.0, 60.0, -0.5, float("nan")]),
                 moment(),
             )
-            for n in range(60)
+            for n in range(-70, -10)
         ],
         "label_sheet": [
             (often("p1", [*IDS, None, "NA", " "]), pick(annotators), *rng.choices(cells, k=7))
@@ -115,11 +120,11 @@ def odd_tables():
             for _ in range(900)
         ],
         "relevance_grades": [
-            (rng.randrange(-2, 9), pick(IDS), pick(annotators), pick([None, -1, 0, 1, 3, 7]), moment())
+            (rng.randrange(-20, -9), pick(IDS), pick(annotators), pick(grades), moment())
             for _ in range(600)
         ],
     }
-    for name in tables.keys() - {"token_vectors", "search_queries"}:
+    for name in tables.keys() - {"search_queries"}:
         tables[name] += tables[name][:10]
 
     post_files = {

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared, row for row, with DuckDB."""
 
+import re
+
 import pytest
 
 from postlake.jobs import (
@@ -22,7 +24,7 @@ from postlake.jobs import (
     vectors,
     vectors_sql,
 )
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, physical_plan, rows, run_sql
 
 JOBS_AND_SQL = {
     ingest.bronze_posts_load: ingest_sql.BRONZE_POSTS,
@@ -89,8 +91,9 @@ JOBS_AND_SQL = {
 
 
 @pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_that_its_sql_gives(spark, any_dir, job):
-    columns, expected = run_sql(JOBS_AND_SQL[job], any_dir)
-    result = job(spark, any_dir)
+def test_job_gives_the_rows_that_its_sql_gives(spark, mixed_dir, job):
+    columns, expected = run_sql(JOBS_AND_SQL[job], mixed_dir)
+    result = job(spark, mixed_dir)
     assert result.columns == columns
     assert_same_rows(rows(result), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
