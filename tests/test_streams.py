@@ -1,7 +1,6 @@
 """Stops at the worst moment: after a batch has been stored, before Spark has noted it."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
