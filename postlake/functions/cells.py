@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -39,21 +39,36 @@ WHITE_SPACE = (
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
-_ISO_TIME = (
-    r"^ *\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?)? *\z"
-)
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_SECONDS = r":\d\d(?:\.\d{1,6})?"
 _UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_TIME_IN_UTC = rf"^ *{_DAY}(?:[ T]\d\d:\d\d(?:{_SECONDS}Z?)?)? *\z"
+_TIME_WITH_OFFSET = rf"^ *{_DAY}[ T]\d\d:\d\d{_SECONDS}{_UTC_OFFSET} *\z"
+
+
+def null_if_missing(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The named column, or null where it is exactly one of the markers."""
+    if not markers:
+        return F.col(name)
+    # The length test spares long texts the lookup.
+    is_short = f"octet_length({name}) <= {max(len(marker.encode()) for marker in markers)}"
+    return F.expr(f"IF({is_short} AND {name} IN ({sql_strings(markers)}), NULL, {name})")
+
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"array({sql_strings(values)})")
 
-def null_if_missing(cell: Column | str, markers: Column | Sequence[str] = MISSING_MARKERS) -> Column:
-    """The cell, or null if it is exactly one of the markers."""
-    known = markers if isinstance(markers, Column) else text_array(markers)
-    return F.when(~F.array_contains(known, _column(cell)), _column(cell))
 
+def text_map(pairs: Mapping[str, str]) -> Column:
+    """A constant map from strings to strings."""
+    return F.map_from_arrays(text_array(pairs), text_array(pairs.values()))
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings, which may be empty."""
-    return F.lit(list(values)).cast("array<string>")
+
+def sql_strings(values: Iterable[str]) -> str:
+    """SQL string literals, separated by commas."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
 
 
 def strip_white_space(cell: Column | str) -> Column:
@@ -64,15 +79,14 @@ def strip_white_space(cell: Column | str) -> Column:
 def lenient_timestamp(name: str) -> Column:
     """The named column's ISO date or time in UTC, whatever the session's zone; else null.
 
-    The pattern comes first because Spark alone would also read a bare year or time of day.
+    The patterns come first because Spark alone would also read a bare year or time of day.
     """
     return F.expr(
         f"""
-        CASE WHEN {name} RLIKE r'{_ISO_TIME}' AND NOT startswith(ltrim({name}), '0000') THEN
+        CASE WHEN {name} RLIKE r'{_TIME_IN_UTC}' THEN try_cast({name} AS TIMESTAMP_NTZ)
+        WHEN {name} RLIKE r'{_TIME_WITH_OFFSET}' THEN
             try_cast(regexp_replace({name}, r'{_UTC_OFFSET}', '') AS TIMESTAMP_NTZ)
-            - coalesce(
-                try_cast(regexp_substr({name}, r'{_UTC_OFFSET}') AS INTERVAL HOUR TO MINUTE),
-                INTERVAL '0:0' HOUR TO MINUTE)
+            - try_cast(regexp_extract({name}, r'{_UTC_OFFSET}', 0) AS INTERVAL HOUR TO MINUTE)
         END"""
     )
 
@@ -110,7 +124,3 @@ def run_name(prefix: str, clock: Column) -> Column:
 def month_start(name: str) -> Column:
     """The first day of the month in which the named timestamp column falls."""
     return F.expr(f"trunc(CAST({name} AS DATE), 'month')")
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -45,11 +45,11 @@ def is_nonzero(vector: str) -> Column:
 
 
 def sum_of(vector: str, dimensions: int, weight: str = "1") -> Column:
-    """Aggregate: the weighted element-wise sum, skipping nulls.
+    """Aggregate: the weighted element-wise sum; null vectors and absent elements add nothing.
 
     One plain sum per dimension keeps the aggregation in generated code, with map-side combining.
     """
-    sums = (f"coalesce(sum({weight} * {vector}[{i}]), 0)" for i in range(dimensions))
+    sums = (f"coalesce(sum({weight} * get({vector}, {i})), 0)" for i in range(dimensions))
     return F.expr(f"array({', '.join(sums)})")
 
 
@@ -90,4 +90,4 @@ def text_status(text: str, dimensions: int) -> Column:
 
 
 def _numbers(text: str) -> str:
-    return rf"try_cast(split(btrim({text}, '[] \t\n\013\014\r'), ',') AS ARRAY<DOUBLE>)"
+    return f"try_cast(split(replace(replace({text}, '['), ']'), ',') AS ARRAY<DOUBLE>)"

@@ -106,15 +106,22 @@ def candidate_scores(
     spark: SparkSession, data_dir: str, bm25_weight: float = DEFAULT_BM25_WEIGHT
 ) -> DataFrame:
     """The raw, rescaled and blended scores of every candidate of every saved query."""
-    found = _candidates(Inputs(spark, data_dir))
-    return ranking.fuse(found.scores, ["query_id"], F.lit(bm25_weight)).drop("candidate_rank")
+    found = Inputs(spark, data_dir).candidates()
+    return ranking.fuse(found.scores, bm25_weight).drop("candidate_rank")
 
 
 def search_quality_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """nDCG against the human grades, for blends from pure cosine to pure keyword score."""
     inputs = Inputs(spark, data_dir)
     graded = search_reports.gains(inputs.table("relevance_grades"))
-    return search_reports.quality_by_weight(_candidates(inputs).scores, graded)
+    return search_reports.quality_by_weight(inputs.candidates().scores, graded)
+
+
+def results_to_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assessors' work list: ungraded results, with how much each weighs in the quality scores."""
+    inputs = Inputs(spark, data_dir)
+    graded = search_reports.gains(inputs.table("relevance_grades"))
+    return search_reports.grading_pool(inputs.candidates().scores, graded)
 
 
 def learn_fusion_weight(
@@ -128,7 +135,7 @@ def learn_fusion_weight(
     trains = (F.col("graded_at") < utc_clock(cutoff)).alias("trains")
     graded = search_reports.gains(inputs.table("relevance_grades"), trains)
     means = (
-        search_reports.quality_by_weight(_candidates(inputs).scores, graded)
+        search_reports.quality_by_weight(inputs.candidates().scores, graded)
         .groupBy("weight_percent")
         .agg(
             F.expr("avg(ndcg) FILTER (WHERE trains) AS train_ndcg"),
@@ -149,9 +156,9 @@ def learned_reranker(
 ) -> DataFrame:
     """Learn from the grades before the cutoff to predict each candidate's grade, and rank by it."""
     inputs = Inputs(spark, data_dir)
-    found = _candidates(inputs)
-    fused = ranking.fuse(found.scores, ["query_id"], F.lit(DEFAULT_BM25_WEIGHT))
-    posts = found.post_ids.restrict(inputs.silver(), "post_id")
+    found = inputs.candidates()
+    fused = ranking.fuse(found.scores)
+    posts = inputs.silver_among(found.post_ids)
     earlier, _ = split_at(inputs.table("relevance_grades"), "graded_at", cutoff)
     candidates = checkpoint(
         reranker.describe_candidates(fused, posts, inputs.query_terms())
@@ -163,7 +170,3 @@ def learned_reranker(
     return reranker.rerank(candidates, models.settings["reranker"]).select(
         "query_id", "post_id", "hybrid", "in_training", "predicted_grade", "rank"
     )
-
-
-def _candidates(inputs: Inputs) -> ranking.Candidates:
-    return ranking.retrieve(inputs.corpus(), inputs.table("search_queries"), inputs.encoder())

@@ -7,6 +7,9 @@ from postlake.jobs.vectors_sql import ENCODED_POSTS, STORED_VECTORS, vectors_of
 
 _DEFAULTS = "SELECT query_id, 20 AS top_k, 0.6::DOUBLE AS weight FROM search_queries"
 
+_EVERY_WEIGHT = """
+SELECT query_id, 20 AS top_k, unnest(range(0, 101, 10)) / 100 AS weight FROM search_queries"""
+
 
 def _candidates(queries: str, settings: str, vectors: str = STORED_VECTORS) -> str:
     """Fused candidates for every ``(query_id, top_k, weight)`` row of ``settings``."""
@@ -40,9 +43,6 @@ def _results(queries: str, settings: str, vectors: str = STORED_VECTORS) -> str:
 
 
 def _quality(grades: str) -> str:
-    every_weight = """
-        SELECT query_id, 20 AS top_k, unnest(range(0, 101, 10)) / 100 AS weight
-        FROM search_queries"""
     return f"""
         WITH gains AS MATERIALIZED (
             SELECT query_id, post_id, avg(grade) AS gain,
@@ -55,8 +55,8 @@ def _quality(grades: str) -> str:
         SELECT query_id, round(weight * 100)::INT AS weight_percent, count(rank)::INT AS n_results,
                count(gain)::INT AS n_graded, coalesce(sum(gain / log2(rank + 1)), 0) AS dcg,
                dcg / ideal AS ndcg
-        FROM ({every_weight}) JOIN ideals USING (query_id)
-        LEFT JOIN (SELECT * FROM ({_candidates(SAVED_QUERIES, every_weight)}) WHERE rank <= 20)
+        FROM ({_EVERY_WEIGHT}) JOIN ideals USING (query_id)
+        LEFT JOIN (SELECT * FROM ({_candidates(SAVED_QUERIES, _EVERY_WEIGHT)}) WHERE rank <= 20)
             USING (query_id, weight)
         LEFT JOIN gains USING (query_id, post_id) GROUP BY query_id, weight, ideal"""
 
@@ -100,6 +100,13 @@ FROM (SELECT *, unnest(range(1, 8)) AS step FROM sizes)"""
 
 QUALITY_BY_WEIGHT = _quality("true")
 
+UNGRADED_RESULTS = f"""
+SELECT query_id, post_id, min(rank) AS best_rank, count(*)::INT AS n_weights,
+       sum(1 / log2(rank + 1)) / 11 AS influence
+FROM ({_candidates(SAVED_QUERIES, _EVERY_WEIGHT)})
+ANTI JOIN (SELECT * FROM relevance_grades WHERE grade BETWEEN 0 AND 3) USING (query_id, post_id)
+WHERE rank <= 20 GROUP BY query_id, post_id"""
+
 FUSION_WEIGHTS = f"""
 SELECT weight_percent::INT AS weight_percent, train_ndcg, test_ndcg,
        row_number() OVER (ORDER BY round(train_ndcg, 9) DESC, abs(weight_percent - 60),

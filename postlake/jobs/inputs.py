@@ -13,8 +13,9 @@ from postlake.operators.bronze import type_posts
 from postlake.operators.embeddings import directions, latest_vectors, of_known_posts
 from postlake.operators.encoders import TokenEncoder
 from postlake.operators.matching import Corpus, prepare_queries
+from postlake.operators.ranking import Candidates, retrieve
 from postlake.operators.scaling import Measured, checkpoint
-from postlake.operators.silver import silver_posts
+from postlake.operators.silver import silver_posts, silver_posts_among
 from postlake.plans.build import fill_serving
 from postlake.plans.warehouse import Warehouse
 from postlake.sources.tables import read_table
@@ -40,6 +41,9 @@ class Inputs:
     def silver(self) -> DataFrame:
         return silver_posts(self.bronze())
 
+    def silver_among(self, wanted: Measured) -> DataFrame:
+        return silver_posts_among(self.bronze(), wanted)
+
     def post_vectors(self) -> DataFrame:
         """The latest usable delivered vector of each silver post."""
         return of_known_posts(latest_vectors(self.table("post_vectors")), self.silver())
@@ -60,6 +64,10 @@ class Inputs:
         """A corpus without an index: for one batch of queries, a scan is cheaper than building one."""
         return Corpus(self.silver(), checkpoint(latest_vectors(self.table("post_vectors"))))
 
+    def candidates(self) -> Candidates:
+        """The scored search candidates of the saved queries."""
+        return retrieve(self.corpus(), self.table("search_queries"), self.encoder())
+
     def served(
         self, location: str | None, posts: DataFrame | None = None, indexed: bool = True
     ) -> Warehouse:

@@ -31,13 +31,12 @@ def keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_search(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Each saved query's best keyword matches. It works before any post is embedded."""
     inputs = Inputs(spark, data_dir)
-    posts = inputs.silver()
-    matches = Corpus(posts).matches(inputs.query_terms())
+    matches = Corpus(inputs.silver()).matches(inputs.query_terms())
     scores = checkpoint(matches.select("query_id", "post_id", "bm25"))
     totals = scores.groupBy("query_id").agg(F.count("*").alias("n_matches"))
     best = measure(top_per_group(scores, ["query_id"], "bm25", "post_id", top_k))
     return (
-        ranking.with_post_text(best.frame, posts, best)
+        ranking.with_post_text(best.frame, inputs.silver_among(best))
         .join(totals, "query_id")
         .select("query_id", "rank", "post_id", "subreddit", "title", "snippet", "bm25", "n_matches")
     )

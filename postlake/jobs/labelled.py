@@ -8,15 +8,16 @@ from postlake.jobs.inputs import Inputs
 from postlake.operators import communities, consensus, ranking, search_reports
 from postlake.operators.embeddings import latest_vectors
 from postlake.operators.matching import match_posts
+from postlake.operators.scaling import measure
 
 
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post that has a settled label, with its text and all its settled labels."""
     inputs = Inputs(spark, data_dir)
-    labels = consensus.labels_by_post(inputs.table("label_history")).where("size(labels) > 0")
+    labels = measure(consensus.labels_by_post(inputs.table("label_history")))
     return (
-        inputs.silver()
-        .join(labels, "post_id")
+        inputs.silver_among(labels)
+        .join(labels.frame.where("size(labels) > 0"), "post_id")
         .select("post_id", "subreddit", "created_utc", "title_clean", "text_clean", "labels")
     )
 
@@ -37,14 +38,16 @@ def community_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_shares_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities compared by their settled labels, and labels by the response their posts get."""
     inputs = Inputs(spark, data_dir)
-    settled = consensus.settled_labels(inputs.table("label_history"))
-    return communities.label_shares(inputs.silver(), settled)
+    settled = measure(consensus.settled_labels(inputs.table("label_history")))
+    return communities.label_shares(inputs.silver_among(settled), settled.frame)
 
 
 def search_results_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid search results, each with what annotators have settled about the post."""
     inputs = Inputs(spark, data_dir)
-    results = ranking.hybrid_search(inputs.corpus(), inputs.table("search_queries"), inputs.encoder())
+    found = inputs.candidates()
+    winners = ranking.fuse(found.scores).where(f"rank <= {ranking.DEFAULT_TOP_K}")
+    results = ranking.with_post_text(winners, inputs.silver_among(found.post_ids))
     labels = consensus.labels_by_post(inputs.table("label_history"))
     return results.join(labels, "post_id", "left").selectExpr(
         "query_id",

@@ -1,7 +1,7 @@
 """The results of the vector jobs, stated in DuckDB SQL over the input tables."""
 
 from postlake.jobs.corpus_sql import tokens_of
-from postlake.jobs.ingest_sql import EARLIER_SILVER_POSTS, SILVER_POSTS
+from postlake.jobs.ingest_sql import COPIES_WITH_ID, EARLIER_SILVER_POSTS, SILVER_POSTS
 
 _ENCODER_TEXT = "coalesce(title_clean, '') || chr(10) || chr(10) || coalesce(text_clean, '')"
 
@@ -92,6 +92,13 @@ SELECT post_id, IF(stored.embedding IS NULL, 'encoded', 'kept') AS action,
        coalesce(stored.embedding, embedding_text::DOUBLE[]) AS embedding
 FROM ({ENCODED_POSTS}) LEFT JOIN ({STORED_VECTORS}) stored USING (post_id)"""
 
+STALE_VECTORS = f"""
+SELECT post_id, count(DISTINCT text) AS n_texts, min(ingested_at) AS first_scraped, encoded_at,
+       min(ingested_at) FILTER (text = encoder_text) AS text_since
+FROM (SELECT post_id, ingested_at, {_ENCODER_TEXT} AS text FROM ({COPIES_WITH_ID}))
+JOIN ({ENCODER_TEXTS}) USING (post_id) JOIN ({ATTACHED_VECTORS}) USING (post_id)
+GROUP BY post_id, encoded_at HAVING first_scraped <= encoded_at AND encoded_at < text_since"""
+
 UNIT_VECTORS = f"""
 SELECT post_id, norm, {_as_text("[IF(norm = 0, 0, x / norm) FOR x IN embedding]")} AS embedding_text
 FROM (SELECT *, {length_of("embedding")} AS norm FROM ({STORED_VECTORS}))"""

@@ -13,7 +13,7 @@ from postlake.functions.cells import (
     lenient_timestamp,
     null_if_missing,
     run_name,
-    text_array,
+    text_map,
 )
 from postlake.schemas import BRONZE_COLUMNS, POST_COLUMNS
 from postlake.sources.sheets import sheet_files, sheet_rows
@@ -45,9 +45,8 @@ def type_posts(
     raw: DataFrame, clock: Column, missing_markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Bronze rows from the ten post columns as text, plus ``source_file`` and ``ingested_at``."""
-    markers = text_array(missing_markers)
     typed = {
-        name: PARSERS[name](name) if name in PARSERS else null_if_missing(name, markers)
+        name: PARSERS[name](name) if name in PARSERS else null_if_missing(name, missing_markers)
         for name in POST_COLUMNS
     }
     lineage = {"id": typed["post_id"], "run_id": run_name("run", clock)}
@@ -63,7 +62,7 @@ def judge_post_sheets(
     the id-like column that stands in for a missing id header or 0, and ``status``.
     """
     names = {alias: name for name in POST_COLUMNS for alias in (name, *aliases.get(name, ()))}
-    lookup = F.map_from_arrays(text_array(list(names)), text_array(list(names.values())))
+    lookup = text_map(names)
     fallback_no = f"""
         IF(array_position(canonical, 'post_id') > 0, 0,
            array_position(transform(header, name -> replace(name, ' ') RLIKE r'{_ID_LIKE}'), true))"""

@@ -19,6 +19,7 @@ from postlake.operators.lexicon import postings
 from postlake.operators.scaling import Measured, bucket_of, checkpoint, measure
 
 SHRINKAGE = 0.1
+CLASSES_PER_BLOCK = 32
 
 _LINEAR_MODELS = (
     "task_name string, classes array<struct<label_value:string,weights:array<double>,bias:double>>"
@@ -67,8 +68,8 @@ def predict_from_vectors(post_vectors: DataFrame, models: DataFrame) -> DataFram
 class NaiveBayes:
     """Multinomial naive Bayes on lexeme counts, with add-one smoothing.
 
-    ``weights`` is sparse: a lexeme has a row only for the classes that used it, and one with a null
-    class for each task that knows it, which counts the post's known words.
+    ``weights`` holds, for each task and each lexeme seen in its examples, one log likelihood per
+    class, in the order of the task's ``classes``.
     """
 
     models: DataFrame
@@ -78,46 +79,52 @@ class NaiveBayes:
     def fit(cls, posts: DataFrame, examples: DataFrame) -> NaiveBayes:
         counts = checkpoint(
             postings(posts.join(examples, "post_id"), "task_name", "label_value")
-            .groupBy("task_name", "label_value", "lexeme")
+            .groupBy("task_name", "lexeme", "label_value")
             .agg(F.expr("sum(size(positions)) AS n"))
+            .groupBy("task_name", "lexeme")
+            .agg(F.expr("map_from_entries(collect_list(struct(label_value, n))) AS uses"))
         )
-        known = counts.select("task_name", "lexeme").distinct()
-        weights = counts.selectExpr(
-            "task_name", "lexeme", "label_value", f"bigint(log1p(n) * {_BILLION}) AS weight"
-        ).unionByName(known.selectExpr("*", "string(NULL) AS label_value", "1L AS weight"))
-
         sizes = examples.groupBy("task_name", "label_value").agg(F.count("*").alias("n_posts"))
-        words = counts.groupBy("task_name", "label_value").agg(F.sum("n").alias("n_words"))
-        vocabulary = known.groupBy("task_name").agg(F.count("*").alias("n_lexemes"))
-        per_class = """struct(
-            label_value, ln(n_posts) AS bias, -ln(greatest(n_words + n_lexemes, 1)) AS per_word)"""
-        models = (
+        words = (
+            counts.selectExpr("task_name", "explode(uses) AS (label_value, n)")
+            .groupBy("task_name", "label_value")
+            .agg(F.sum("n").alias("n_words"))
+        )
+        per_class = "struct(label_value, ln(n_posts) AS bias, coalesce(n_words, 0) AS n_words)"
+        models = measure(
             sizes.join(words, ["task_name", "label_value"], "left")
-            .join(vocabulary, "task_name", "left")
-            .fillna(0)
             .groupBy("task_name")
             .agg(F.expr(f"sort_array(collect_list({per_class})) AS classes"))
+            .join(counts.groupBy("task_name").agg(F.count("*").alias("n_known")), "task_name", "left")
+        )
+        likelihood = "(coalesce(uses[class.label_value], 0) + 1) / (class.n_words + n_known)"
+        weights = models.join_to(counts, "task_name", salt_by="lexeme").selectExpr(
+            "task_name",
+            "lexeme",
+            f"transform(classes, class -> bigint(ln({likelihood}) * {_BILLION})) AS weights",
         )
-        return cls(models, weights)
+        return cls(models.frame.drop("n_known"), weights)
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """The likeliest ``label_value`` and its ``confidence`` for every post and task."""
-        by_class = "collect_list(struct(label_value, total)) FILTER (WHERE label_value IS NOT NULL)"
+        """The likeliest ``label_value`` and its ``confidence`` for every post and task.
+
+        Classes are summed in blocks, which keeps the plan small even for a free-text task.
+        """
+        tasks = measure(self.models, most_classes="coalesce(max(size(classes)), 1)")
+        width = min(tasks.stats["most_classes"], CLASSES_PER_BLOCK)
+        blocks = self.weights.selectExpr(
+            "*", f"explode(sequence(1, size(weights), {width})) AS block"
+        ).withColumn("weights", F.expr(f"slice(weights, block, {width})"))
         evidence = (
-            measure(self.weights)
-            .join_to(postings(posts), "lexeme", salt_by="post_id")
-            .groupBy("post_id", "task_name", "label_value")
-            .agg(F.expr("sum(size(positions) * weight) AS total"))
+            measure(blocks)
+            .join_to(postings(posts).withColumn("n", F.size("positions")), "lexeme", salt_by="post_id")
+            .groupBy("post_id", "task_name", "block")
+            .agg(vectors.sum_of("weights", width, weight="n").alias("sums"))
             .groupBy("post_id", "task_name")
-            .agg(
-                F.expr(f"map_from_entries({by_class}) AS evidence"),
-                F.expr("max(total) FILTER (WHERE label_value IS NULL) AS n_words"),
-            )
+            .agg(F.expr("flatten(sort_array(collect_list(struct(block, sums))).sums) AS evidence"))
         )
         logits = f"""
-            transform(classes, class -> class.bias + coalesce(n_words, 0) * class.per_word
-                + coalesce(try_element_at(evidence, class.label_value), 0) / {_BILLION})"""
-        tasks = measure(self.models)
+            transform(classes, (class, n) -> class.bias + coalesce(evidence[n], 0) / {_BILLION})"""
         cases = _for_each_task(posts.select("post_id"), tasks.select("task_name"))
         informed = cases.join(evidence, ["post_id", "task_name"], "left")
         return _likeliest(tasks.join_to(informed, "task_name", salt_by="post_id"), F.expr(logits))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlake.functions import vectors
 from postlake.functions.text import post_text
 from postlake.operators.encoders import Encoder
+from postlake.operators.silver import clean_posts, precedence, with_id
 
 
 def encode_posts(posts: DataFrame, encoder: Encoder, clock: Column) -> DataFrame:
@@ -43,6 +44,26 @@ def latest_vectors(deliveries: DataFrame, dimensions: int = vectors.DEFAULT_DIME
     )
 
 
+def outdated_vectors(bronze: DataFrame, post_vectors: DataFrame) -> DataFrame:
+    """The posts that were encoded after one text of theirs had been scraped but before the text
+    that they have now, so that their vector describes words that searchers no longer see."""
+    copies = clean_posts(with_id(bronze)).withColumn("digest", F.sha2(post_text(), 256))
+    versions = copies.groupBy("post_id", "digest").agg(
+        F.min("ingested_at").alias("since"), F.max(precedence()).alias("best_copy")
+    )
+    return (
+        versions.groupBy("post_id")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.min("since").alias("first_scraped"),
+            F.max_by("since", "best_copy").alias("text_since"),
+        )
+        .join(post_vectors, "post_id")
+        .where("first_scraped <= encoded_at AND encoded_at < text_since")
+        .select("post_id", "n_texts", "first_scraped", "encoded_at", "text_since")
+    )
+
+
 def of_known_posts(post_vectors: DataFrame, posts: DataFrame) -> DataFrame:
     return post_vectors.join(posts.select("post_id"), "post_id", "left_semi")
 

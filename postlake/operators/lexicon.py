@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.cells import text_array
+from postlake.functions.cells import sql_strings, text_array
 from postlake.functions.english import STOP_WORDS
 from postlake.functions.text import lexemes, lexical, post_text, tokens
 from postlake.operators.scaling import Measured, bucket_of
@@ -72,8 +72,7 @@ class LexemeIndex:
             return self.entries.join(F.broadcast(wanted), "lexeme", "left_semi")
         if not listed:
             return self.entries.limit(0)
-        # Lexemes hold only letters and numbers, so they need no escaping.
-        terms = ", ".join(sorted({f"'{row.lexeme}'" for row in listed}))
+        terms = sql_strings(sorted({row.lexeme for row in listed}))
         buckets = ", ".join(sorted({str(row.term_bucket) for row in listed}))
         return self.entries.where(f"term_bucket IN ({buckets}) AND lexeme IN ({terms})")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.scores import cover_density, inverse_document_frequency, okapi
 from postlake.operators.lexicon import LexemeIndex, analyse_posts, analyse_queries, postings
-from postlake.operators.scaling import Measured, measure
+from postlake.operators.scaling import Measured, measure, observed_checkpoint
 
 
 @dataclass(frozen=True)
@@ -64,17 +64,17 @@ def _probe(posts: DataFrame, queries: Measured) -> DataFrame:
     """
     longest = "array_max(transform(terms, term -> struct(length(term) AS size, term AS term))).term"
     anchored = queries.with_column("_anchor", F.expr(longest), like="terms")
-    positions = "transform(terms, term -> lexical[int(array_position(_held, term)) - 1].positions)"
-    held = posts.withColumn("_held", F.col("lexical.lexeme"))
+    held = posts.withColumn("_held", F.map_from_entries("lexical")).drop("lexical")
+    offered = held.withColumn("_anchor", F.explode(F.map_keys("_held")))
+    # The first and last terms are cheap to test, and they settle most queries.
+    holds_all = """
+        map_contains_key(_held, get(terms, 0)) AND map_contains_key(_held, try_element_at(terms, -1))
+        AND (size(terms) <= 2 OR size(array_except(terms, map_keys(_held))) = 0)"""
     return (
-        anchored.join_to(held.withColumn("_anchor", F.explode("_held")), "_anchor", salt_by="post_id")
-        .where(
-            """array_contains(_held, get(terms, 0))
-               AND array_contains(_held, try_element_at(terms, -1))
-               AND (size(terms) <= 2 OR size(array_except(terms, _held)) = 0)"""
-        )
-        .withColumn("positions", F.expr(positions))
-        .drop("_anchor", "_held", "lexical")
+        anchored.join_to(offered, "_anchor", salt_by="post_id")
+        .where(holds_all)
+        .withColumn("positions", F.expr("transform(terms, term -> _held[term])"))
+        .drop("_anchor", "_held")
     )
 
 
@@ -103,17 +103,19 @@ def with_cover_density(matches: DataFrame) -> DataFrame:
 def okapi_matches(posts: DataFrame, queries: Measured) -> DataFrame:
     """``(query_id, post_id, okapi)`` for every keyword match."""
     length = F.expr("size(flatten(lexical.positions)) AS length")
-    corpus = measure(analyse_posts(posts).select("post_id", "lexical", length), mean="avg(length)")
-    idf = inverse_document_frequency(F.col("n_posts"), corpus.rows).alias("idf")
+    analysed, corpus = observed_checkpoint(
+        analyse_posts(posts).select("post_id", "lexical", length), size="count(*)", mean="avg(length)"
+    )
+    idf = inverse_document_frequency(F.col("n_posts"), corpus["size"]).alias("idf")
     weighted = (
-        term_frequencies(corpus.frame, queries)
+        term_frequencies(analysed, queries)
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("lexeme", idf))).alias("rarity"))
         .selectExpr("query_id", "rarity.lexeme AS terms", "rarity.idf AS idfs")
     )
     return (
-        match_posts(corpus.frame, measure(weighted), "length")
-        .withColumn("relative_length", F.col("length") / (corpus.stats["mean"] or 1.0))
+        match_posts(analysed, measure(weighted), "length")
+        .withColumn("relative_length", F.col("length") / (corpus["mean"] or 1.0))
         .select("query_id", "post_id", okapi("positions", "idfs", "relative_length").alias("okapi"))
     )
 

@@ -45,8 +45,9 @@ def hybrid_search(
     if not 0 <= bm25_weight <= 1:
         raise ValueError(f"bm25_weight must be a number from 0 to 1, got {bm25_weight}")
     found = retrieve(corpus, queries, encoder, top_k)
-    winners = fuse(found.scores, ["query_id"], F.lit(bm25_weight)).where(f"rank <= {top_k}")
-    return with_post_text(winners, corpus.posts, found.post_ids).select("query_id", *RESULT_COLUMNS)
+    winners = fuse(found.scores, bm25_weight).where(f"rank <= {top_k}")
+    results = with_post_text(winners, found.post_ids.restrict(corpus.posts, "post_id"))
+    return results.select("query_id", *RESULT_COLUMNS)
 
 
 def lexical_candidates(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -84,7 +85,11 @@ def retrieve(
     return Candidates(scores, chosen.select("post_id"))
 
 
-def fuse(scores: DataFrame, search: Sequence[str], bm25_weight: Column) -> DataFrame:
+def fuse(
+    scores: DataFrame,
+    bm25_weight: float | Column = DEFAULT_BM25_WEIGHT,
+    search: Sequence[str] = ("query_id",),
+) -> DataFrame:
     """Rescale both scores over each search's candidates, blend them into ``hybrid``, and rank."""
     candidates = Window.partitionBy(*search)
     best_first = candidates.orderBy(at_nine_decimals("hybrid").desc(), "post_id")
@@ -99,9 +104,9 @@ def fuse(scores: DataFrame, search: Sequence[str], bm25_weight: Column) -> DataF
     )
 
 
-def with_post_text(results: DataFrame, posts: DataFrame, post_ids: Measured) -> DataFrame:
-    """Add ``subreddit``, ``title`` and ``snippet``; only posts among ``post_ids`` are shuffled."""
-    shown = post_ids.restrict(posts, "post_id").select(
+def with_post_text(results: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``subreddit``, ``title`` and ``snippet``. Narrow ``posts`` down first, to spare a shuffle."""
+    shown = posts.select(
         "post_id", "subreddit", F.col("title_clean").alias("title"), snippet().alias("snippet")
     )
     return results.join(shown, "post_id")
@@ -141,7 +146,8 @@ def answer_requests(corpus: Corpus, judged: DataFrame, encoder: Encoder) -> Data
     scores = searches.join_to(
         found.scores.withColumnRenamed("query_id", "query_text"), "query_text", salt_by="post_id"
     ).where(f"candidate_rank <= {CANDIDATES_PER_RESULT}L * top_k")
-    winners = fuse(scores, _SEARCH, F.col("bm25_weight")).where("rank <= top_k")
-    answers = with_post_text(winners, corpus.posts, found.post_ids).select(*_SEARCH, *RESULT_COLUMNS)
-    answered = measure(answers).join_to(accepted, _SEARCH, salt_by="request_id")
+    winners = fuse(scores, F.col("bm25_weight"), _SEARCH).where("rank <= top_k")
+    results = with_post_text(winners, found.post_ids.restrict(corpus.posts, "post_id"))
+    answers = measure(results.select(*_SEARCH, *RESULT_COLUMNS))
+    answered = answers.join_to(accepted, _SEARCH, salt_by="request_id")
     return answered.select("request_id", *RESULT_COLUMNS)

@@ -122,6 +122,33 @@ def each_weight(percents: Sequence[int] = WEIGHT_PERCENTS) -> Column:
     return F.explode(F.lit(list(percents))).alias("weight_percent")
 
 
+def results_by_weight(scores: DataFrame, top_k: int, percents: Sequence[int]) -> DataFrame:
+    """The results at each weight. Candidates do not depend on it, so one retrieval serves all."""
+    blends = scores.select("*", each_weight(percents))
+    ranked = fuse(blends, F.col("weight_percent") / 100, ["query_id", "weight_percent"])
+    return ranked.where(f"rank <= {top_k}")
+
+
+def grading_pool(
+    scores: DataFrame,
+    graded: DataFrame,
+    top_k: int = DEFAULT_TOP_K,
+    percents: Sequence[int] = WEIGHT_PERCENTS,
+) -> DataFrame:
+    """The ungraded posts that some weight returns. They count as useless until someone grades them;
+    ``influence`` is how much one point of grade would add to the DCG, averaged over the weights."""
+    return (
+        results_by_weight(scores, top_k, percents)
+        .groupBy("query_id", "post_id")
+        .agg(
+            F.min("rank").alias("best_rank"),
+            F.expr("int(count(*)) AS n_weights"),
+            F.expr(f"sum(1 / log2(rank + 1)) / {len(percents)} AS influence"),
+        )
+        .join(graded, ["query_id", "post_id"], "left_anti")
+    )
+
+
 def quality_by_weight(
     scores: DataFrame,
     graded: DataFrame,
@@ -130,7 +157,6 @@ def quality_by_weight(
 ) -> DataFrame:
     """DCG and nDCG at ``top_k`` for each weight and each query that has a relevant post.
 
-    Candidates do not depend on the weight, so ``scores`` is retrieved once and ranked per weight.
     Any further columns of ``graded``, from :func:`gains`, are evaluated apart.
     """
     judged = graded.drop("post_id", "gain").columns
@@ -142,10 +168,9 @@ def quality_by_weight(
         .where("ideal > 0")
         .select("*", each_weight(percents))
     )
-    search = ["query_id", "weight_percent"]
-    results = fuse(scores.select("*", each_weight(percents)), search, F.col("weight_percent") / 100)
+    results = results_by_weight(scores, top_k, percents)
     return (
-        ideals.join(results.where(f"rank <= {top_k}"), search, "left")
+        ideals.join(results, ["query_id", "weight_percent"], "left")
         .join(graded, [*judged, "post_id"], "left")
         .groupBy(*judged, "weight_percent")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import clean_body, clean_title
-from postlake.operators.scaling import measure
+from postlake.operators.scaling import Measured, measure
 from postlake.schemas import SILVER_COLUMNS
 
 # The greatest value wins, column by column, and null always loses. All content takes part, so the
@@ -75,6 +75,13 @@ def silver_posts(bronze: DataFrame) -> DataFrame:
     return clean_posts(latest_copies(bronze))
 
 
+def silver_posts_among(bronze: DataFrame, wanted: Measured) -> DataFrame:
+    """The silver posts whose ids occur in ``wanted``. Few ids are picked out before the shuffle."""
+    if wanted.select("post_id").is_small:
+        return silver_posts(wanted.restrict(bronze, "post_id"))
+    return wanted.restrict(silver_posts(bronze), "post_id")
+
+
 def winning_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The silver ``arrivals`` that are new or beat the stored post, which is kept in ``previous``.
 
@@ -82,11 +89,11 @@ def winning_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     new = measure(arrivals)
     previous = new.restrict(stored, "post_id").selectExpr("post_id", "struct(*) AS previous")
-    return new.frame.join(previous, "post_id", "left").where(
-        f"previous IS NULL OR {_precedence('')} > {_precedence('previous.')}"
-    )
+    wins = F.col("previous").isNull() | (precedence() > precedence("previous."))
+    return new.frame.join(previous, "post_id", "left").where(wins)
 
 
-def _precedence(row: str) -> str:
+def precedence(row: str = "") -> Column:
+    """What a cleaned copy is compared by. ``row`` is a prefix for copies held in a struct."""
     fields = (f"{_BEFORE_CLEANING.get(name, '{row}' + name)} AS {name}" for name in PRECEDENCE)
-    return f"struct({', '.join(fields)})".format(row=row)
+    return F.expr(f"struct({', '.join(fields)})".format(row=row))

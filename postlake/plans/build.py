@@ -19,7 +19,7 @@ from postlake.operators.silver import silver_posts
 from postlake.plans.export import export_silver
 from postlake.plans.warehouse import Warehouse
 from postlake.sources.sheets import decode_sheets, fail_on_refusals
-from postlake.sources.store import Draft
+from postlake.sources.store import Draft, Layout
 from postlake.sources.uploads import holds_files
 
 log = logging.getLogger(__name__)
@@ -96,5 +96,5 @@ def fill_serving(serving: Draft, posts: DataFrame, indexed: bool = True) -> int:
     if indexed:
         n_buckets = serving.settings["term_buckets"] = lexicon.term_buckets_for(n_posts)
         entries = lexicon.with_term_bucket(lexicon.postings(serving.table("posts")), n_buckets)
-        serving.replace("postings", entries, "term_bucket", sort_by=["lexeme"])
+        serving.replace("postings", entries, Layout("term_bucket", n_buckets, sort_by="lexeme"))
     return n_posts

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,31 @@ class Part:
     replaces: str | None = None
 
 
+class Layout(NamedTuple):
+    """One subfolder for each of a column's ``n_values`` values, with files sorted by another."""
+
+    column: str
+    n_values: int
+    sort_by: str
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a hot value over several tasks and merges small ones. Spare shuffle
+        # partitions keep two values from landing in the same one.
+        balanced = rows.hint("rebalance", 8 * self.n_values, self.column)
+        return balanced.sortWithinPartitions(self.column, self.sort_by)
+
+
 @dataclass
 class Table:
     schema: dict
-    partition_by: str | None = None
-    sort_by: Sequence[str] = ()
+    layout: Layout | None = None
     key: Sequence[str] = ()
     parts: list[Part] = field(default_factory=list)
 
+    @classmethod
+    def from_json(cls, schema: dict, layout: list | None, key: list, parts: list) -> Table:
+        return cls(schema, layout and Layout(*layout), key, [Part(**part) for part in parts])
+
 
 class Snapshot:
     """The tables and settings of a store as its latest manifest lists them."""
@@ -57,8 +75,7 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.settings: dict = manifest.get("settings", {})
         self._tables = {
-            name: Table(**{**table, "parts": [Part(**part) for part in table["parts"]]})
-            for name, table in manifest.get("tables", {}).items()
+            name: Table.from_json(**table) for name, table in manifest.get("tables", {}).items()
         }
 
     def has(self, name: str) -> bool:
@@ -132,15 +149,9 @@ class Draft(Snapshot):
         """Leave every table out of the next snapshot. No file is removed."""
         self._tables = {}
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ) -> int:
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make ``rows`` the whole table, and return how many there are."""
-        self._tables[name] = Table(rows.schema.jsonValue(), partition_by, sort_by)
+        self._tables[name] = Table(rows.schema.jsonValue(), layout)
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> int:
@@ -174,14 +185,11 @@ class Draft(Snapshot):
 
     def _write(self, name: str, table: Table, rows: DataFrame) -> Part:
         folder, written = self.new_folder(name), Observation()
-        partitions = [table.partition_by] if table.partition_by else []
         rows = rows.select(*StructType.fromJson(table.schema).names)
-        if partitions:
-            # Unlike repartition, rebalancing splits an oversized partition over several tasks.
-            rows = rows.hint("rebalance", *partitions)
-            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
-        rows = rows.observe(written, F.expr("count(*) AS n_rows"))
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        rows = table.layout.arrange(rows) if table.layout else rows
+        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        subfolders = table.layout.column if table.layout else None
+        counted.write.parquet(f"{self.path}/{folder}", partitionBy=subfolders)
         return Part(folder, written.get["n_rows"])
 
     def _write_keys(self, name: str, table: Table, keys: DataFrame) -> str:

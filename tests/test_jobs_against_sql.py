@@ -57,6 +57,7 @@ JOBS_AND_SQL = {
     vectors.embed_queries: vectors_sql.QUERY_VECTORS,
     vectors.import_vector_text: vectors_sql.CHECKED_DELIVERIES,
     vectors.attach_embeddings: vectors_sql.ATTACHED_VECTORS,
+    vectors.stale_vectors: vectors_sql.STALE_VECTORS,
     vectors.export_unit_vectors: vectors_sql.UNIT_VECTORS,
     hybrid.hybrid_search: hybrid_sql.HYBRID_RESULTS,
     hybrid.hybrid_search_one_query: hybrid_sql.ONE_QUERY_RESULTS,
@@ -65,6 +66,7 @@ JOBS_AND_SQL = {
     hybrid.run_commands_layer_counts: hybrid_sql.LAYER_COUNTS,
     hybrid.candidate_scores: hybrid_sql.CANDIDATE_SCORES,
     hybrid.search_quality_by_weight: hybrid_sql.QUALITY_BY_WEIGHT,
+    hybrid.results_to_grade: hybrid_sql.UNGRADED_RESULTS,
     hybrid.learn_fusion_weight: hybrid_sql.FUSION_WEIGHTS,
     similarity.semantic_search: similarity_sql.SEMANTIC_RESULTS,
     labels.gold_load_multi_annotator: labels_sql.SHEET_EVENTS,
