@@ -49,7 +49,7 @@ def _fill(kind: type, options: dict):
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("postlake", description="Ingest, search and label forum posts.")
+    parser = argparse.ArgumentParser("postlake", description="Ingest, search and label posts.")
     commands = parser.add_subparsers(dest="command", required=True)
     build = commands.add_parser("build", help="rebuild bronze, silver, the export and serving")
     embed = commands.add_parser("embed", help="store a vector for every post")

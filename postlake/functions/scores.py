@@ -20,7 +20,8 @@ def cover_density(positions: str) -> Column:
     hits = f"""
         transform(
             sort_array(flatten(transform({positions},
-                (places, term) -> transform(places, place -> struct(place AS place, term AS term))))),
+                (places, term) ->
+                    transform(places, place -> struct(place AS place, term AS term))))),
             (hit, n) -> struct(hit.term AS term, hit.place - n AS misses))"""
     several_terms = f"""
         aggregate(

@@ -34,7 +34,7 @@ def build_from_files(
 def build_searchable_posts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
-    """Build from the scraped archive; return the serving posts with what the index holds of each."""
+    """Build from the scraped archive, and return the serving posts with their index counts."""
     target = Warehouse(spark, warehouse)
     build(target, read_table(spark, data_dir, "raw_posts"), clock)
     indexed = indexed_posts(target.serving.snapshot())
@@ -77,7 +77,7 @@ def postings_index(spark: SparkSession, data_dir: str, warehouse: str | None = N
 def postings_merge_deliveries(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Store the index as of the cutoff, merge in the later exports, and return what changed in it."""
+    """Store the index as of the cutoff, merge in the later exports, and return what changed."""
     inputs = Inputs(spark, data_dir)
     earlier, later = split_at(inputs.bronze(), "ingested_at", cutoff)
     target = inputs.served(warehouse, silver_posts(earlier))

@@ -97,7 +97,8 @@ def run_commands_layer_counts(
     for step, command in enumerate(commands, start=1):
         outcome = run_command(spark, command, settings)
         found = outcome.count() if command == "search" else None
-        steps.append({"step": step, "command": command, **target.layer_counts(), "result_rows": found})
+        stored = target.layer_counts()
+        steps.append({"step": step, "command": command, **stored, "result_rows": found})
     counts = ", ".join(f"{name} bigint" for name in list(steps[0])[2:])
     return spark.createDataFrame(pa.Table.from_pylist(steps), f"step int, command string, {counts}")
 
@@ -118,7 +119,7 @@ def search_quality_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_to_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assessors' work list: ungraded results, with how much each weighs in the quality scores."""
+    """The assessors' work list: ungraded results, with their weight in the quality scores."""
     inputs = Inputs(spark, data_dir)
     graded = search_reports.gains(inputs.table("relevance_grades"))
     return search_reports.grading_pool(inputs.candidates().scores, graded)
@@ -129,7 +130,7 @@ def learn_fusion_weight(
 ) -> DataFrame:
     """Choose the keyword weight on grades before the cutoff, and test it on the later ones.
 
-    The chosen weight becomes the warehouse's default. Ties go to the weight nearest the built-in one.
+    The chosen weight becomes the warehouse's default. Ties go towards the built-in default.
     """
     inputs = Inputs(spark, data_dir)
     trains = (F.col("graded_at") < utc_clock(cutoff)).alias("trains")

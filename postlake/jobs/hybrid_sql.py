@@ -31,7 +31,8 @@ def _candidates(queries: str, settings: str, vectors: str = STORED_VECTORS) -> s
             FROM chosen WINDOW one AS (PARTITION BY query_id, weight))
         SELECT *, weight * bm25_norm + (1 - weight) * cosine_norm AS hybrid,
                (row_number() OVER (
-                   PARTITION BY query_id, weight ORDER BY round(hybrid, 9) DESC, post_id))::INT AS rank
+                   PARTITION BY query_id, weight
+                   ORDER BY round(hybrid, 9) DESC, post_id))::INT AS rank
         FROM rescaled"""
 
 
@@ -113,7 +114,9 @@ SELECT weight_percent::INT AS weight_percent, train_ndcg, test_ndcg,
                           weight_percent) = 1 AS chosen
 FROM range(0, 101, 10) weights(weight_percent)
 LEFT JOIN (SELECT weight_percent, avg(ndcg) AS train_ndcg
-           FROM ({_quality("graded_at < TIMESTAMP '2024-04-01'")}) GROUP BY 1) USING (weight_percent)
+           FROM ({_quality("graded_at < TIMESTAMP '2024-04-01'")})
+           GROUP BY 1) USING (weight_percent)
 LEFT JOIN (SELECT weight_percent, avg(ndcg) AS test_ndcg
-           FROM ({_quality("graded_at >= TIMESTAMP '2024-04-01'")}) GROUP BY 1) USING (weight_percent)
+           FROM ({_quality("graded_at >= TIMESTAMP '2024-04-01'")})
+           GROUP BY 1) USING (weight_percent)
 """

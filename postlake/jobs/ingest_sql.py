@@ -53,7 +53,8 @@ row_number() OVER (PARTITION BY post_id ORDER BY
     title DESC NULLS LAST, selftext DESC NULLS LAST, url DESC NULLS LAST, flair DESC NULLS LAST,
     source_file DESC) = 1"""
 
-_SILVER_COLUMNS = """post_id, subreddit, author_id, created_utc, title_clean, text_clean, url, score,
+_SILVER_COLUMNS = """
+       post_id, subreddit, author_id, created_utc, title_clean, text_clean, url, score,
        num_comments, flair, run_id, source_file"""
 
 SILVER_POSTS = f"SELECT {_SILVER_COLUMNS} FROM ({COPIES_WITH_ID}) QUALIFY {_WINS}"

@@ -61,7 +61,7 @@ class Inputs:
         return directions(self.post_vectors().select("post_id", "embedding"))
 
     def corpus(self) -> Corpus:
-        """A corpus without an index: for one batch of queries, a scan is cheaper than building one."""
+        """A corpus without an index, which one batch of queries would not repay."""
         return Corpus(self.silver(), checkpoint(latest_vectors(self.table("post_vectors"))))
 
     def candidates(self) -> Candidates:

@@ -42,7 +42,8 @@ def matches_of(queries: str, postings: str = POSTINGS, key: str = "post_id") ->
             FROM spans WHERE list_count(firsts) = len(firsts) GROUP BY ALL)
         SELECT query_id, {key}, len(hits)::INT AS n_hits, count(*)::INT AS n_covers,
                round(sum(0.1::DOUBLE / (
-                   2 + stop - start - len([p FOR p IN hits IF p BETWEEN start AND stop]))), 9) AS bm25
+                   2 + stop - start - len([p FOR p IN hits IF p BETWEEN start AND stop]))),
+                   9) AS bm25
         FROM covers GROUP BY query_id, {key}, hits"""
 
 
@@ -51,7 +52,8 @@ QUERY_TERMS = terms_of(SAVED_QUERIES)
 KEYWORD_MATCHES = matches_of(SAVED_QUERIES)
 
 KEYWORD_RESULTS = f"""
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY bm25 DESC, post_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY bm25 DESC, post_id))::INT AS rank,
        post_id, subreddit, title, snippet, bm25, count(*) OVER (PARTITION BY query_id) AS n_matches
 FROM ({KEYWORD_MATCHES}) JOIN ({SHOWN_POSTS}) USING (post_id) QUALIFY rank <= 20"""
 
@@ -68,13 +70,15 @@ scores AS (
     FROM (SELECT query_id, n_terms, unnest(terms) AS lexeme FROM ({QUERY_TERMS}))
     JOIN entries USING (lexeme) GROUP BY query_id, post_id, n_terms HAVING count(*) = n_terms)
 SELECT query_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY round(okapi, 9) DESC, post_id))::INT AS rank,
+       (row_number() OVER (
+           PARTITION BY query_id ORDER BY round(okapi, 9) DESC, post_id))::INT AS rank,
        post_id, okapi
 FROM scores QUALIFY rank <= 20"""
 
 LEXICAL_CANDIDATES = f"""
 SELECT query_id, post_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY bm25 DESC, post_id))::INT AS candidate_rank,
+       (row_number() OVER (
+           PARTITION BY query_id ORDER BY bm25 DESC, post_id))::INT AS candidate_rank,
        bm25
 FROM ({KEYWORD_MATCHES}) JOIN ({STORED_VECTORS}) USING (post_id) QUALIFY candidate_rank <= 100"""
 
@@ -107,7 +111,8 @@ _REQUESTS = "SELECT DISTINCT request_id AS query_id, query_text, requested_at FR
 
 UNANSWERED_SEARCHES = f"""
 WITH outcomes AS (
-    SELECT query_id, terms, requested_at, count(post_id) AS n_matches, count(embedding) AS n_embedded
+    SELECT query_id, terms, requested_at, count(post_id) AS n_matches,
+           count(embedding) AS n_embedded
     FROM ({_REQUESTS}) JOIN ({terms_of(_REQUESTS)}) USING (query_id)
     LEFT JOIN ({matches_of(_REQUESTS)}) USING (query_id)
     LEFT JOIN ({STORED_VECTORS}) USING (post_id) GROUP BY ALL)

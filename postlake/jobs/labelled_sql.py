@@ -8,7 +8,8 @@ from postlake.jobs.labels_sql import LABEL_CONSENSUS
 from postlake.jobs.vectors_sql import STORED_VECTORS
 
 _POST_CONSENSUS = f"""
-SELECT item_id AS post_id, task_name, label_value FROM ({LABEL_CONSENSUS}) WHERE item_type = 'post'"""
+SELECT item_id AS post_id, task_name, label_value
+FROM ({LABEL_CONSENSUS}) WHERE item_type = 'post'"""
 
 SETTLED_LABELS = f"SELECT * FROM ({_POST_CONSENSUS}) WHERE label_value IS NOT NULL"
 

@@ -108,7 +108,7 @@ def label_file_check(
 def label_task_columns(
     spark: SparkSession, data_dir: str, layout: SheetLayout = MIXED_FILES
 ) -> DataFrame:
-    """Each annotation file's columns and roles, exposing metadata that would be loaded as labels."""
+    """Each annotation file's columns and roles, exposing metadata that would load as labels."""
     decoded = decode_sheets(read_table(spark, data_dir, "label_files"), layout.missing_markers)
     return labels.column_roles(decoded, layout)
 

@@ -13,6 +13,7 @@ best AS (
               FROM posts)), recursive := true)
     FROM queries)
 SELECT query_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY round(cosine, 9) DESC, post_id))::INT AS rank,
+       (row_number() OVER (
+           PARTITION BY query_id ORDER BY round(cosine, 9) DESC, post_id))::INT AS rank,
        post_id, cosine, bm25 IS NOT NULL AS has_keywords
 FROM best LEFT JOIN ({KEYWORD_MATCHES}) USING (query_id, post_id)"""

@@ -17,7 +17,8 @@ SELECT subreddit, created_utc::DATE AS created_day, count(*) AS n_rows,
 FROM ({COPIES_WITH_ID}) WHERE created_utc IS NOT NULL GROUP BY ALL"""
 
 _SIGHTINGS = f"""
-SELECT DISTINCT struct_pack(post_id, ingested_at, text := hash(title_clean, text_clean)) AS sighting,
+SELECT DISTINCT
+       struct_pack(post_id, ingested_at, text := hash(title_clean, text_clean)) AS sighting,
        title_clean, text_clean
 FROM ({COPIES_WITH_ID})"""
 

@@ -119,7 +119,9 @@ def dawid_skene(
     """
     stored = checkpoint(
         votes.selectExpr(
-            *QUESTION, "coalesce('named ' || annotator_id, 'unnamed') AS voter", "label_value AS said"
+            *QUESTION,
+            "coalesce('named ' || annotator_id, 'unnamed') AS voter",
+            "label_value AS said",
         )
     )
     crowded = _crowded_items(stored, votes_per_block)

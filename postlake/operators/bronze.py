@@ -65,7 +65,7 @@ def judge_post_sheets(
     lookup = text_map(names)
     fallback_no = f"""
         IF(array_position(canonical, 'post_id') > 0, 0,
-           array_position(transform(header, name -> replace(name, ' ') RLIKE r'{_ID_LIKE}'), true))"""
+           array_position(transform(header, h -> replace(h, ' ') RLIKE r'{_ID_LIKE}'), true))"""
     with_fallback = "transform(canonical, (name, n) -> IF(n + 1 = fallback_no, 'post_id', name))"
     status = """
         CASE WHEN problem IS NOT NULL THEN problem

@@ -60,7 +60,8 @@ def predict_from_vectors(post_vectors: DataFrame, models: DataFrame) -> DataFram
     """The likeliest ``label_value`` and its ``confidence`` for every post and task."""
     logits = """
         transform(classes, class -> aggregate(
-            zip_with(class.weights, embedding, (w, x) -> w * x), class.bias, (sum, wx) -> sum + wx))"""
+            zip_with(class.weights, embedding, (w, x) -> w * x),
+            class.bias, (total, wx) -> total + wx))"""
     return _likeliest(_for_each_task(post_vectors, measure(models)), F.expr(logits))
 
 
@@ -90,12 +91,13 @@ class NaiveBayes:
             .groupBy("task_name", "label_value")
             .agg(F.sum("n").alias("n_words"))
         )
+        known = counts.groupBy("task_name").agg(F.count("*").alias("n_known"))
         per_class = "struct(label_value, ln(n_posts) AS bias, coalesce(n_words, 0) AS n_words)"
         models = measure(
             sizes.join(words, ["task_name", "label_value"], "left")
             .groupBy("task_name")
             .agg(F.expr(f"sort_array(collect_list({per_class})) AS classes"))
-            .join(counts.groupBy("task_name").agg(F.count("*").alias("n_known")), "task_name", "left")
+            .join(known, "task_name", "left")
         )
         likelihood = "(coalesce(uses[class.label_value], 0) + 1) / (class.n_words + n_known)"
         weights = models.join_to(counts, "task_name", salt_by="lexeme").selectExpr(
@@ -115,9 +117,10 @@ class NaiveBayes:
         blocks = self.weights.selectExpr(
             "*", f"explode(sequence(1, size(weights), {width})) AS block"
         ).withColumn("weights", F.expr(f"slice(weights, block, {width})"))
+        uses = postings(posts).withColumn("n", F.size("positions"))
         evidence = (
             measure(blocks)
-            .join_to(postings(posts).withColumn("n", F.size("positions")), "lexeme", salt_by="post_id")
+            .join_to(uses, "lexeme", salt_by="post_id")
             .groupBy("post_id", "task_name", "block")
             .agg(vectors.sum_of("weights", width, weight="n").alias("sums"))
             .groupBy("post_id", "task_name")

@@ -17,7 +17,8 @@ def coverage(posts: DataFrame, vectors: DataFrame, events: DataFrame) -> DataFra
         F.col("text_clean").isNotNull().alias("has_body"),
         has_lexemes().alias("indexed"),
     )
-    labelled = events.where("item_type = 'post'").selectExpr("item_id AS post_id", "true AS labelled")
+    post_events = events.where("item_type = 'post'")
+    labelled = post_events.selectExpr("item_id AS post_id", "true AS labelled")
     return (
         facts.join(vectors.selectExpr("post_id", "true AS embedded"), "post_id", "left")
         .join(labelled.distinct(), "post_id", "left")

@@ -14,7 +14,9 @@ from postlake.operators.silver import clean_posts, precedence, with_id
 def encode_posts(posts: DataFrame, encoder: Encoder, clock: Column) -> DataFrame:
     """A vector for every post, even an empty one, at the six decimals of the text form."""
     return encoder.encode(posts, post_text(), "post_id").select(
-        "post_id", vectors.at_six_decimals("embedding").alias("embedding"), clock.alias("encoded_at")
+        "post_id",
+        vectors.at_six_decimals("embedding").alias("embedding"),
+        clock.alias("encoded_at"),
     )
 
 
@@ -30,7 +32,9 @@ def check_deliveries(
     )
 
 
-def latest_vectors(deliveries: DataFrame, dimensions: int = vectors.DEFAULT_DIMENSIONS) -> DataFrame:
+def latest_vectors(
+    deliveries: DataFrame, dimensions: int = vectors.DEFAULT_DIMENSIONS
+) -> DataFrame:
     """Each id's latest usable delivery, unscaled. Only the winners are parsed into numbers."""
     return (
         deliveries.where(vectors.text_status("embedding_text", dimensions) == "ok")

@@ -19,7 +19,7 @@ class Encoder(Protocol):
     name: str
 
     def encode(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-        """The ``kept`` columns, the first of which identifies a row, and the text's ``embedding``."""
+        """The ``kept`` columns, of which the first identifies a row, and the ``embedding``."""
 
 
 class TokenEncoder:

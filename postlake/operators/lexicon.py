@@ -40,7 +40,7 @@ def has_lexemes() -> Column:
 
 
 def postings(posts: DataFrame, *carried: str) -> DataFrame:
-    """One ``(lexeme, post_id, positions)`` row per lexeme of each post, plus ``carried`` columns."""
+    """One row of ``lexeme``, ``post_id``, ``positions`` and ``carried`` per lexeme and post."""
     entries = analyse_posts(posts).select("post_id", *carried, F.inline("lexical"))
     return entries.select("lexeme", "post_id", "positions", *carried)
 

@@ -14,7 +14,7 @@ from postlake.operators.scaling import Measured, measure, observed_checkpoint
 
 @dataclass(frozen=True)
 class Corpus:
-    """What a search runs on: silver ``posts``, their ``vectors`` and, if stored, their ``index``."""
+    """What a search runs on: silver ``posts``, their ``vectors`` and any stored ``index``."""
 
     posts: DataFrame
     vectors: DataFrame | None = None
@@ -68,7 +68,8 @@ def _probe(posts: DataFrame, queries: Measured) -> DataFrame:
     offered = held.withColumn("_anchor", F.explode(F.map_keys("_held")))
     # The first and last terms are cheap to test, and they settle most queries.
     holds_all = """
-        map_contains_key(_held, get(terms, 0)) AND map_contains_key(_held, try_element_at(terms, -1))
+        map_contains_key(_held, get(terms, 0))
+        AND map_contains_key(_held, try_element_at(terms, -1))
         AND (size(terms) <= 2 OR size(array_except(terms, map_keys(_held))) = 0)"""
     return (
         anchored.join_to(offered, "_anchor", salt_by="post_id")
@@ -79,7 +80,7 @@ def _probe(posts: DataFrame, queries: Measured) -> DataFrame:
 
 
 def _intersect(entries: DataFrame, queries: DataFrame) -> DataFrame:
-    """For more queries than can be broadcast: a salted join on the lexeme, then a count of terms."""
+    """For more queries than can be broadcast: a salted join on the lexeme, then a term count."""
     wanted = measure(queries.select("*", F.explode("terms").alias("lexeme")))
     pair = [*queries.columns, *entries.drop("lexeme", "positions").columns]
     return (
@@ -104,7 +105,9 @@ def okapi_matches(posts: DataFrame, queries: Measured) -> DataFrame:
     """``(query_id, post_id, okapi)`` for every keyword match."""
     length = F.expr("size(flatten(lexical.positions)) AS length")
     analysed, corpus = observed_checkpoint(
-        analyse_posts(posts).select("post_id", "lexical", length), size="count(*)", mean="avg(length)"
+        analyse_posts(posts).select("post_id", "lexical", length),
+        size="count(*)",
+        mean="avg(length)",
     )
     idf = inverse_document_frequency(F.col("n_posts"), corpus["size"]).alias("idf")
     weighted = (

@@ -26,7 +26,7 @@ _SEARCH = ("query_text", "top_k", "bm25_weight")
 
 @dataclass(frozen=True)
 class Candidates:
-    """``scores`` has each candidate's ``bm25`` and ``cosine``; ``post_ids`` says which posts occur."""
+    """``scores`` has each candidate's ``bm25`` and ``cosine``; ``post_ids`` lists their posts."""
 
     scores: DataFrame
     post_ids: Measured
@@ -52,7 +52,7 @@ def hybrid_search(
 
 def lexical_candidates(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Each query's best keyword matches. A post without a vector never takes up a place."""
-    embedded = corpus.matches(queries).join(corpus.vectors.select("post_id"), "post_id", "left_semi")
+    embedded = corpus.matches(queries).join(corpus.vectors, "post_id", "left_semi")
     scores = embedded.drop("terms", "n_hits", "n_covers")
     limit = CANDIDATES_PER_RESULT * top_k
     return top_per_group(scores, ["query_id"], "bm25", "post_id", limit, "candidate_rank")
@@ -74,7 +74,8 @@ def retrieve(
     best = lexical_candidates(
         corpus, asked.select("query_id", "_top_k", "terms"), asked.stats["deepest"]
     )
-    chosen = measure(best.where(f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k").drop("_top_k"))
+    needed = best.where(f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k")
+    chosen = measure(needed.drop("_top_k"))
     with_vectors = chosen.join_to(corpus.vectors.select("post_id", "embedding"), "post_id")
     scores = (
         asked.select("query_id", "_query")
@@ -95,7 +96,7 @@ def fuse(
     best_first = candidates.orderBy(at_nine_decimals("hybrid").desc(), "post_id")
     return (
         scores.withColumns(
-            {"bm25_norm": rescaled("bm25", candidates), "cosine_norm": rescaled("cosine", candidates)}
+            {f"{score}_norm": rescaled(score, candidates) for score in ("bm25", "cosine")}
         )
         .withColumn(
             "hybrid", bm25_weight * F.col("bm25_norm") + (1 - bm25_weight) * F.col("cosine_norm")
@@ -105,7 +106,7 @@ def fuse(
 
 
 def with_post_text(results: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``subreddit``, ``title`` and ``snippet``. Narrow ``posts`` down first, to spare a shuffle."""
+    """Add ``subreddit``, ``title`` and ``snippet`` from ``posts``, which should be just a few."""
     shown = posts.select(
         "post_id", "subreddit", F.col("title_clean").alias("title"), snippet().alias("snippet")
     )

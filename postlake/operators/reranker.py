@@ -13,7 +13,7 @@ from postlake.operators.scaling import Measured
 MAX_GRADE = 3.0
 RIDGE = 0.01
 
-# The blend sees only scores rescaled within a query. The raw ones say how good a match is in itself.
+# The blend sees only scores rescaled within a query. Raw ones say how good a match is in itself.
 FEATURES = {
     "hybrid": "hybrid",
     "cosine_norm": "cosine_norm",
@@ -34,7 +34,7 @@ def describe_candidates(candidates: DataFrame, posts: DataFrame, queries: Measur
 
 
 def fit(examples: DataFrame) -> dict[str, float]:
-    """The ``intercept`` and feature weights that predict ``gain``; the blend if there is no example."""
+    """The ``intercept`` and feature weights that predict ``gain``; without examples, the blend."""
     if examples.isEmpty():
         return {"intercept": 0.0, "hybrid": MAX_GRADE}
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))

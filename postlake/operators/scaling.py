@@ -95,7 +95,9 @@ def measure(frame: DataFrame, **stats: str) -> Measured:
     """Checkpoint a frame and, in the same pass, take its size and the given SQL aggregates."""
     fields = frame.schema.fields
     payloads = ", ".join(f"sum({_payload_bytes(field)})" for field in fields)
-    stored, seen = observed_checkpoint(frame, _rows="count(*)", _bytes=f"array({payloads})", **stats)
+    stored, seen = observed_checkpoint(
+        frame, _rows="count(*)", _bytes=f"array({payloads})", **stats
+    )
     n_rows = seen.pop("_rows")
     sizes = {
         field.name: (payload or 0) + _BYTES_PER_VALUE * n_rows

@@ -32,7 +32,9 @@ def funnel(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> Dat
         .agg(F.count("*").alias("n_matches"), F.count_if("embedded").alias("n_embedded"))
     )
     rarest = (
-        term_frequencies(analysed, queries).groupBy("query_id").agg(F.min("n_posts").alias("rarest"))
+        term_frequencies(analysed, queries)
+        .groupBy("query_id")
+        .agg(F.min("n_posts").alias("rarest"))
     )
     return (
         queries.frame.join(found, "query_id", "left")
@@ -65,7 +67,12 @@ def hits_by_month(posts: DataFrame, queries: Measured) -> DataFrame:
     )
     totals = dated.groupBy(*place).agg(F.count("*").alias("n_posts"))
     return join_with_null_keys(hits, totals, place).selectExpr(
-        "query_id", *place, "n_matches", "n_posts", "n_matches / n_posts AS match_share", "best_bm25"
+        "query_id",
+        *place,
+        "n_matches",
+        "n_posts",
+        "n_matches / n_posts AS match_share",
+        "best_bm25",
     )
 
 

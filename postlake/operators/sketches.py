@@ -55,7 +55,7 @@ def frequent_lexemes(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
     under a quarter of ``min_share``; the cut lies midway between the two shares.
     """
     cut, tracked = 0.75 * min_share, math.ceil(16 / min_share)
-    dated = posts.where("created_utc IS NOT NULL").withColumn("month_start", month_start("created_utc"))
+    dated = posts.withColumn("month_start", month_start("created_utc")).dropna(subset="month_start")
     return (
         postings(dated, "month_start")
         .select("month_start", "lexeme", F.explode("positions"))
@@ -84,7 +84,8 @@ class MatchSummary:
 
     @classmethod
     def of(cls, posts: DataFrame) -> MatchSummary:
-        held = checkpoint(analyse_posts(posts).selectExpr("xxhash64(post_id) AS post", "lexical.lexeme"))
+        analysed = analyse_posts(posts)
+        held = checkpoint(analysed.selectExpr("xxhash64(post_id) AS post", "lexical.lexeme"))
         entries = held.withColumn("lexeme", F.explode("lexeme"))
         counts = entries.groupBy("lexeme").agg(F.count("*").alias("n_posts"))
         common = measure(counts.where(f"n_posts > {SAMPLED_POSTS}"))
@@ -117,7 +118,8 @@ class MatchSummary:
         listed_in_full = used.where(f"n_posts <= {SAMPLED_POSTS}").selectExpr(
             "lexeme", "explode(sample) AS word_no", "-1L AS bits"
         )
-        words = terms.restrict(self.filters, "lexeme", salt_by="word_no").unionByName(listed_in_full)
+        filtered = terms.restrict(self.filters, "lexeme", salt_by="word_no")
+        words = filtered.unionByName(listed_in_full)
         shares = (
             rarest.join(used, "lexeme")
             .selectExpr("query_id", "terms", "size(sample) AS n_sampled", "explode(sample) AS post")

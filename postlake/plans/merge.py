@@ -73,7 +73,8 @@ def _upsert_posts(serving: Draft, arrivals: DataFrame) -> DataFrame:
     if serving.has("postings"):
         edited = checkpoint(lexicon.analyse_posts(edited.drop("previous")))
         unedited = unedited.select("*", "previous.n_tokens", "previous.lexical").drop("previous")
-        entries = lexicon.with_term_bucket(lexicon.postings(edited), serving.settings["term_buckets"])
+        n_buckets = serving.settings["term_buckets"]
+        entries = lexicon.with_term_bucket(lexicon.postings(edited), n_buckets)
         serving.upsert("postings", entries, _KEY, keys=edited)
     serving.upsert("posts", edited.unionByName(unedited), _KEY)
     return edited

@@ -47,7 +47,7 @@ def decode_sheets(
 
     Every block carries its file's ``header`` and ``n_rows``, and ``rows`` of ``(row_no, cells)``
     with one cell per header column. Every file has one block with ``is_first``. If the file is
-    ``unsupported`` or ``unreadable``, that block has no rows, and ``problem`` and ``reason`` say why.
+    ``unsupported`` or ``unreadable``, it has no rows, and ``problem`` and ``reason`` say why.
 
     A CSV file longer than ``piece_bytes`` is shared out among tasks. It may also arrive already cut
     at line ends, as several rows whose ``place`` gives their order.
@@ -111,14 +111,14 @@ def _reunite(blocks: DataFrame) -> DataFrame:
         F.min("place").over(file).alias("first_place"),
     )
     renumbered = "transform(rows, row -> struct(row.row_no + rows_before AS row_no, row.cells))"
-    unless_refused = {"header": "header", "n_rows": "n_rows", "rows": renumbered}
+    content = {"header": "header", "n_rows": "n_rows", "rows": renumbered}
     return (
         measure(verdicts)
         .join_to(blocks.drop("problem", "reason", "n_rows"), ["path", "place"])
         .withColumn("is_first", F.expr("is_first AND place = first_place"))
         .where("problem IS NULL OR is_first")
         .withColumns(
-            {name: F.expr(f"IF(problem IS NULL, {sql}, NULL)") for name, sql in unless_refused.items()}
+            {name: F.expr(f"IF(problem IS NULL, {sql}, NULL)") for name, sql in content.items()}
         )
         .drop("rows_before", "first_place")
     )

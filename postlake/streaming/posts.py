@@ -25,8 +25,10 @@ from postlake.streaming.runner import start_stream
 LATE_AFTER_DAYS = 7
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each accepted file to bronze, stamped with its arrival, and record the refused ones."""
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append each accepted file to bronze, stamped with its arrival, and record the others."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
         judged = bronze.judge_post_sheets(decode_sheets(batch))
@@ -60,7 +62,9 @@ def keep_searchable(
     return start_stream(typed, warehouse.serving, "posts", merge, every)
 
 
-def count_activity(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def count_activity(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``daily_counts`` in the ``activity`` store: rows, posts and late rows per community."""
     day = ["subreddit", "created_day"]
     rows = (

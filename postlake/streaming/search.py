@@ -1,4 +1,4 @@
-"""Searching on streams: saved queries over arriving posts, and arriving requests over stored ones."""
+"""Saved queries over arriving posts, and arriving requests over stored posts."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def watch_saved_searches(
 def serve_requests(
     warehouse: Warehouse, requests: DataFrame, encoder: Encoder, every: str | None = None
 ) -> StreamingQuery:
-    """Answer arriving requests into the ``requests`` store, from the serving layer as it then is."""
+    """Answer arriving requests into the ``requests`` store, from the current serving layer."""
 
     def answer(draft: Draft, batch: DataFrame) -> None:
         record_answers(draft, open_corpus(warehouse, encoder), batch, encoder)

@@ -128,7 +128,7 @@ def odd_tables():
         tables[name] += tables[name][:10]
 
     post_files = {
-        "a b [1].CSV": b'\xef\xbb\xbfid,Text,score\r\n007,"soil\r\n""x""",12.5\r\n\r\nNA\r\n007\r\n',
+        "a b [1].CSV": b'\xef\xbb\xbfid,Text,score\r\n007,"soil\r\n""x""",12.5\r\n\r\nNA\r\n007',
         "fallback.csv": b"Title,Post Id,ID,text,run_id\ngarden,a,b,c,d\n",
         "two_ids.csv": b"id,Post ID\n1,2\n",
         "no_id.csv": b"Title\nx\n",

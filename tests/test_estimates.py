@@ -70,9 +70,10 @@ def test_match_counts_job(spark, mixed_dir):
 
 def test_match_counts_for_terms_too_common_to_list_in_full(spark, either_join):
     rng, shares = random.Random(0), {"x1": 0.9, "x2": 0.5, "x3": 0.2, "x4": 0.004}
-    texts = [{word for word, share in shares.items() if rng.random() < share} for _ in range(20_000)]
+    texts = [{word for word in shares if rng.random() < shares[word]} for _ in range(20_000)]
     posts = [(f"p{n}", " ".join(words), None) for n, words in enumerate(texts)]
-    summary = MatchSummary.of(frame(spark, posts, "post_id string, title_clean string, text_clean string"))
+    schema = "post_id string, title_clean string, text_clean string"
+    summary = MatchSummary.of(frame(spark, posts, schema))
     asked = ["x1", "x1 x2", "x2 x1", "x1 x2 x3", "x2 x4", "x1 x9"]
     queries = prepare_queries(frame(spark, list(enumerate(asked)), INPUT_TABLES["search_queries"]))
     found = rows(summary.estimate(queries))

@@ -48,7 +48,8 @@ def mapping(header):
     known = {alias: name for name, others in HEADER_ALIASES.items() for alias in (name, *others)}
     mapped = [(known[name], "alias") if name in known else (None, "dropped") for name in header]
     for n, name in enumerate(header):
-        if "post_id" not in dict(mapped) and name.lower().replace(" ", "") in ("id", "postid", "post_id"):
+        id_like = name.lower().replace(" ", "") in ("id", "postid", "post_id")
+        if id_like and "post_id" not in dict(mapped):
             mapped[n] = ("post_id", "fallback")
     return mapped
 
@@ -61,7 +62,7 @@ def post_status(file):
 
 
 def as_raw_posts(folder, files, clock=None):
-    """Write the accepted files' rows as a ``raw_posts`` table, so that SQL can take it from there."""
+    """Write the accepted files' rows as a ``raw_posts`` table, for SQL to take from there."""
     posts = [
         {
             **{name: cell for (name, _), cell in zip(mapping(file.header), cells)},

@@ -51,8 +51,9 @@ def crowd_votes(spark):
     """Every annotator votes on one test item, and a few on each of the others."""
     rng, crowd = random.Random(0), [None, "prior", "unnamed", *(f"crowd_{n}" for n in range(37))]
     ballots = [("test", crowd), *((f"p{n}", rng.sample(crowd[:8], 2)) for n in range(40))]
-    events = [label_event(item, by, rng.choice("aab?")) for item, voters in ballots for by in voters]
-    return current_votes(label_events(spark, *events, label_event("p1", None, "", task_name="lone")))
+    events = [label_event(item, by, rng.choice("aab?")) for item, asked in ballots for by in asked]
+    events.append(label_event("p1", None, "", task_name="lone"))
+    return current_votes(label_events(spark, *events))
 
 
 def test_one_persons_sheet_loaded_twice(spark, warehouse):
@@ -60,14 +61,16 @@ def test_one_persons_sheet_loaded_twice(spark, warehouse):
     layout = SheetLayout(default_annotator="kim", ignored_columns=(), guideline_ver="v3")
     reports = [load_labels(warehouse, sheet, layout, CLOCK) for _ in range(2)]
     assert reports == [LoadReport(3, 3), LoadReport(3, 6)]
-    once = [("007", "notes", "n", "kim"), ("007", "topic", "soil", "kim"), ("b", "notes", "N/A", "kim")]
+    cells = [("007", "notes", "n"), ("007", "topic", "soil"), ("b", "notes", "N/A")]
+    once = [(*cell, "kim") for cell in cells]
     assert rows(label_log(warehouse), *SHOWN) == sorted(once * 2)
     stamps = label_log(warehouse).drop(*SHOWN).distinct()
     assert rows(stamps) == [("post", "human", None, "v3", CLOCK, "gold_20240601_000000")]
 
 
 def test_any_column_name_can_be_a_task(spark, warehouse):
-    table = frame(spark, [(7, "NA", "a", "b", True)], "a int, b string, c string, d string, e boolean")
+    schema = "a int, b string, c string, d string, e boolean"
+    table = frame(spark, [(7, "NA", "a", "b", True)], schema)
     sheet = table.toDF("Post ID", "coder", "tone", "Tone", "ok.`v2`")
     load_labels(warehouse, sheet, SheetLayout(id_column="Post ID", annotator_column="coder"))
     expected = [("7", "Tone", "b", None), ("7", "ok.`v2`", "true", None), ("7", "tone", "a", None)]

@@ -24,7 +24,7 @@ EXAMPLES = "post_id string, task_name string, label_value string"
 def labels(mixed_dir):
     """``labels[trains][task]`` maps each labelled post to its settled value."""
     sql = f"""
-        SELECT coalesce(created_utc < TIMESTAMP '2024-04-01', false), task_name, post_id, label_value
+        SELECT coalesce(created_utc < '2024-04-01', false), task_name, post_id, label_value
         FROM ({SETTLED_LABELS}) JOIN ({SILVER_POSTS}) USING (post_id) ORDER BY post_id"""
     split = {True: defaultdict(dict), False: defaultdict(dict)}
     for trains, task, post_id, value in run_sql(sql, mixed_dir)[1]:
@@ -46,9 +46,10 @@ def test_labels_from_text_are_those_of_naive_bayes(spark, mixed_dir, labels):
         known = set().union(*counts.values())
         totals = {value: counts[value].total() + len(known) for value in sizes}
         for post_id, held in words.items():
+            counted = [word for word in held.elements() if word in known]
             logits = {
                 value: math.log(size)
-                + sum(held[w] * math.log((counts[value][w] + 1) / totals[value]) for w in known & {*held})
+                + sum(math.log((counts[value][w] + 1) / totals[value]) for w in counted)
                 for value, size in sizes.items()
             }
             value, source, confidence, in_training = found[post_id, task]
@@ -62,7 +63,9 @@ def test_labels_from_vectors_keep_up_with_nearest_neighbours(spark, mixed_dir, l
     vectors = {key: v for key, v in run_sql(STORED_VECTORS, mixed_dir)[1] if any(v)}
     found = {r[:2]: r[2:] for r in rows(learning.predict_labels_from_vectors(spark, mixed_dir))}
     assert found.keys() == {(post_id, task) for post_id in vectors for task in labels[True]}
-    assert all(0 < row[2] <= 1 and row[3] == (p in labels[True][t]) for (p, t), row in found.items())
+    for (post_id, task), (_, _, confidence, in_training) in found.items():
+        assert 0 < confidence <= 1
+        assert in_training == (post_id in labels[True][task])
 
     model_hits, baseline_hits = [], []
     for task, examples in labels[True].items():
@@ -82,7 +85,8 @@ def test_classifiers_cope_with_a_single_example_without_words(spark, either_join
     expected = [("a", "topic", "x", 1.0), ("b", "topic", "x", 1.0)]
     texts = frame(spark, [("a", None, "the"), ("b", "soil", None)], TEXTS)
     assert rows(classifiers.NaiveBayes.fit(texts, example).predict(texts)) == expected
-    vectors = frame(spark, [("a", [1, 0]), ("b", [0, 1])], "post_id string, embedding array<double>")
+    schema = "post_id string, embedding array<double>"
+    vectors = frame(spark, [("a", [1, 0]), ("b", [0, 1])], schema)
     models = classifiers.fit_discriminants(vectors, example)
     assert rows(classifiers.predict_from_vectors(vectors, models)) == expected
 

@@ -45,7 +45,8 @@ def test_top_rows_are_cut_before_the_shuffle_or_else_in_salted_slices(spark, fac
         assert "xxhash64" in physical_plan(salted)
         assert rows(salted) == rows(direct)
     hot = sorted((-score, n) for n, key, score in rows(facts) if key == 0)
-    assert rows(direct.where("key = 0"), "rank", "id") == list(enumerate([n for _, n in hot[:5]], 1))
+    expected = [(rank, n) for rank, (_, n) in enumerate(hot[:5], start=1)]
+    assert rows(direct.where("key = 0"), "rank", "id") == expected
 
 
 def test_null_keys_can_join(spark):

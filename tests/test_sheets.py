@@ -93,7 +93,8 @@ def test_unusable_files_give_no_rows_and_a_reason(path, content, problem):
 
 
 def test_workbook_values_become_text():
-    values = [3.0, -0.0, 0.1, 1e-7, 1.2e3, 1e21, True, None, datetime(2024, 1, 1, 23, 59, 59, 600_000)]
+    nearly_midnight = datetime(2024, 1, 1, 23, 59, 59, 600_000)
+    values = [3.0, -0.0, 0.1, 1e-7, 1.2e3, 1e21, True, None, nearly_midnight]
     texts = ["3", "0", "0.1", "0.0000001", "1200", "1" + "0" * 21, "True", None]
     assert list(workbook_records(workbook([["h"], [], values]))) == [
         (0, ["h"]),

@@ -47,7 +47,8 @@ def test_a_merge_judges_copies_before_cleaning_and_can_be_repeated(spark, wareho
             return rows(merge_silver(silver, bronze(spark, *posts)))
 
     merge(raw_post("a", selftext="[removed]"), raw_post("b", selftext="[removed]"))
-    later = raw_post("a", selftext="Sorts first"), raw_post("b", selftext="sorts last"), raw_post("c")
+    bodies = {"a": "Sorts first", "b": "sorts last", "c": None}
+    later = [raw_post(post_id, selftext=body) for post_id, body in bodies.items()]
     assert merge(*later) == [("b", "updated"), ("c", "inserted")]
     assert merge(*later) == []
     stored = rows(warehouse.silver.table("posts"), "post_id", "text_clean")
@@ -55,7 +56,8 @@ def test_a_merge_judges_copies_before_cleaning_and_can_be_repeated(spark, wareho
 
 
 def test_an_edit_leaves_no_stale_index_entry_or_vector(spark, warehouse):
-    encoder = TokenEncoder(frame(spark, [("soil", [1.0, 0.0])], "token string, weights array<float>"))
+    model = frame(spark, [("soil", [1.0, 0.0])], "token string, weights array<float>")
+    encoder = TokenEncoder(model)
     first = raw_post("deleted", selftext="soil"), raw_post("rescored", selftext="soil")
     with warehouse.serving.draft() as serving:
         merge_serving(serving, bronze(spark, *first), encoder)

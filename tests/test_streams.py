@@ -20,7 +20,7 @@ def crash(start, monkeypatch, after_commit):
             commit(draft)
         raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(Draft, "commit", interrupted)
         start().awaitTermination()
 

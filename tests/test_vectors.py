@@ -42,7 +42,8 @@ def test_delivered_text_is_judged(spark):
         **dict.fromkeys([None, "", " \t\n", "[]", " [ ] "], "blank"),
         **dict.fromkeys(["[0.5,-0.5]", "0.6,0.8", "\x0b[ 1e-3 ,\n+2. ]\x0c", "[0,.0]"], "ok"),
         **dict.fromkeys(["[1.0]", "[1.0,2.0,3.0]", "1," * 5000 + "1"], "wrong_length"),
-        **dict.fromkeys(["[", "[1,2", "1,2]", "[[1,2]]", "[1,]", "[nan,1]", "[1e999,1]"], "malformed"),
+        **dict.fromkeys(["[", "[1,2", "1,2]", "[[1,2]]", "[1,]"], "malformed"),
+        **dict.fromkeys(["[nan,1]", "[1e999,1]"], "malformed"),
         **dict.fromkeys(["[1 2]", "[1d,2]", "[١,2]", "\xa0[1,2]", "9" * 400], "malformed"),
     }
     table = frame(spark, [(text,) for text in statuses], "text string")
@@ -69,7 +70,8 @@ def test_resuming_encodes_only_the_missing_and_refuses_another_model(spark, ware
     load_bronze(warehouse, raw_posts(spark, raw_post("a", title="up"), raw_post("b", title="up")))
     refresh_silver(warehouse)
     refresh_serving(warehouse, indexed=False)
-    delivered = frame(spark, [("a", "0,0", CLOCK), ("z", "1,1", CLOCK)], INPUT_TABLES["post_vectors"])
+    deliveries = [("a", "0,0", CLOCK), ("unknown", "1,1", CLOCK)]
+    delivered = frame(spark, deliveries, INPUT_TABLES["post_vectors"])
     assert attach_vectors(warehouse, delivered, dimensions=2) == 1
 
     first, second = token_encoder(spark, up=[3.0, 0.0]), token_encoder(spark, up=[0.0, 3.0])
@@ -83,7 +85,10 @@ def test_resuming_encodes_only_the_missing_and_refuses_another_model(spark, ware
 
 
 def test_a_sentence_encoder_scales_any_models_output_to_length_one(spark):
-    encoder = SentenceEncoder("lengths", lambda: lambda texts: np.array([[len(t), 4] for t in texts]))
+    def lengths(texts):
+        return np.array([[len(text), 4] for text in texts])
+
+    encoder = SentenceEncoder("lengths", load=lambda: lengths)
     texts = frame(spark, list(enumerate(["abc", None, "abc"])), "n int, text string").coalesce(1)
     expected = [(0, [0.6, 0.8]), (1, [0.0, 1.0]), (2, [0.6, 0.8])]
     assert_same_rows(rows(encoder.encode(texts, F.col("text"), "n")), expected)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from datetime import datetime
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -14,12 +15,7 @@ _STYLES = f"""<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="yy
 
 def workbook(rows):
     """A workbook whose first tab holds rows of Python values; None leaves a gap."""
-    return workbook_from_xml(
-        "".join(
-            f'<row r="{r}">{"".join(_cell(f"{chr(65 + c)}{r}", v) for c, v in enumerate(row))}</row>'
-            for r, row in enumerate(rows, start=1)
-        )
-    )
+    return workbook_from_xml("".join(_row(number, row) for number, row in enumerate(rows, start=1)))
 
 
 def workbook_from_xml(rows, shared="", properties=""):
@@ -60,6 +56,11 @@ def _links(**links):
     return f"<Relationships>{listed}</Relationships>"
 
 
+def _row(number, values):
+    cells = (_cell(f"{ascii_uppercase[n]}{number}", value) for n, value in enumerate(values))
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
+
 def _cell(address, value):
     if value is None:
         return ""
