@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from postlake.jobs.inputs import CUTOFF, RUN_CLOCK, Inputs, split_at
 from postlake.operators import lexicon
-from postlake.operators.scaling import measure
 from postlake.operators.silver import silver_posts
 from postlake.plans.build import build, load_bronze, refresh_silver
 from postlake.plans.embed import posts_with_vectors
 from postlake.plans.merge import merge_serving
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import measure
 from postlake.schemas import SILVER_COLUMNS
 from postlake.sources.store import Snapshot
 from postlake.sources.tables import read_table
@@ -65,7 +65,9 @@ def build_restart_after_stop(
 
 def lexical_vectors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every post's stemmed lexemes with their positions, as stored with the serving posts."""
-    serving = Inputs(spark, data_dir).served(warehouse).serving
+    inputs = Inputs(spark, data_dir)
+    analysed = lexicon.analyse_posts(inputs.silver())
+    serving = inputs.served(warehouse, analysed, indexed=False).serving
     return serving.table("posts").select("post_id", "n_tokens", "lexical")
 
 

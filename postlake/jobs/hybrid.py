@@ -13,12 +13,12 @@ from postlake.jobs.inputs import CUTOFF, RUN_CLOCK, Inputs, split_at
 from postlake.operators import ranking, reranker, search_reports
 from postlake.operators.labels import SheetLayout
 from postlake.operators.ranking import DEFAULT_BM25_WEIGHT, DEFAULT_TOP_K
-from postlake.operators.scaling import checkpoint, measure
 from postlake.plans import search
 from postlake.plans.build import build
 from postlake.plans.commands import Settings, run_command
 from postlake.plans.embed import attach_vectors, embed
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import checkpoint, measure
 
 
 def hybrid_search(

@@ -14,10 +14,10 @@ from postlake.operators.embeddings import directions, latest_vectors, of_known_p
 from postlake.operators.encoders import TokenEncoder
 from postlake.operators.matching import Corpus, prepare_queries
 from postlake.operators.ranking import Candidates, retrieve
-from postlake.operators.scaling import Measured, checkpoint
 from postlake.operators.silver import silver_posts, silver_posts_among
 from postlake.plans.build import fill_serving
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import Measured, checkpoint
 from postlake.sources.tables import read_table
 
 # Jobs stamp their loads with this clock unless given another, so that a rerun gives the same rows.

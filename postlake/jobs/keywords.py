@@ -11,7 +11,7 @@ from postlake.operators import ranking, search_reports
 from postlake.operators.lexicon import analyse_queries
 from postlake.operators.matching import Corpus, okapi_matches
 from postlake.operators.ranking import DEFAULT_TOP_K
-from postlake.operators.scaling import checkpoint, measure, top_per_group
+from postlake.scaling import checkpoint, measure, top_per_group
 from postlake.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from postlake.jobs.inputs import Inputs
 from postlake.operators import communities, consensus, ranking, search_reports
 from postlake.operators.embeddings import latest_vectors
 from postlake.operators.matching import match_posts
-from postlake.operators.scaling import measure
+from postlake.scaling import measure
 
 
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:

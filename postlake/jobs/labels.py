@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from postlake.functions.cells import run_name, utc_clock
 from postlake.jobs.inputs import RUN_CLOCK
-from postlake.operators import agreement, consensus, labels
+from postlake.operators import agreement, consensus, labels, skill
 from postlake.operators.labels import SheetLayout
-from postlake.operators.scaling import checkpoint
 from postlake.plans import gold
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import checkpoint
 from postlake.sources.sheets import decode_sheets
 from postlake.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per item and task, trusting each annotator as far as their record warrants."""
-    return agreement.dawid_skene(_votes(spark, data_dir))
+    return skill.dawid_skene(_votes(spark, data_dir))
 
 
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,14 @@
-"""How far annotators agree, and labels settled by weighing each annotator's skill."""
+"""How far annotators agree, beyond chance."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.scores import at_nine_decimals, share_of
 from postlake.operators.consensus import QUESTION
-from postlake.operators.scaling import Measured, bucket_of, checkpoint, measure
+from postlake.scaling import Measured, bucket_of, checkpoint, measure
 
 VOTES_PER_BLOCK = 256
-SMOOTHING = 0.1
 
 
 def cohen_kappa(votes: DataFrame, votes_per_block: int = VOTES_PER_BLOCK) -> DataFrame:
@@ -26,7 +22,7 @@ def cohen_kappa(votes: DataFrame, votes_per_block: int = VOTES_PER_BLOCK) -> Dat
         votes.where("annotator_id IS NOT NULL").select(*QUESTION, "annotator_id", "label_value")
     )
     blocked = (
-        _crowded_items(named, votes_per_block)
+        crowded_items(named, votes_per_block)
         .join_to(named, QUESTION, "left", salt_by="annotator_id")
         .fillna({"n_blocks": 1})
         .withColumn("own", bucket_of("annotator_id", F.col("n_blocks")))
@@ -109,89 +105,7 @@ def krippendorff_alpha(votes: DataFrame) -> DataFrame:
     )
 
 
-def dawid_skene(
-    votes: DataFrame, iterations: int = 10, votes_per_block: int = VOTES_PER_BLOCK
-) -> DataFrame:
-    """Settle labels by estimating them together with each annotator's errors (Dawid, Skene 1979).
-
-    All tasks are fitted at once. Only the table of error rates passes from one iteration to the
-    next; it grows with the crowd, so its size decides how it is joined.
-    """
-    stored = checkpoint(
-        votes.selectExpr(
-            *QUESTION,
-            "coalesce('named ' || annotator_id, 'unnamed') AS voter",
-            "label_value AS said",
-        )
-    )
-    crowded = _crowded_items(stored, votes_per_block)
-    classes = measure(
-        stored.selectExpr("task_name", "said AS truth")
-        .distinct()
-        .withColumn("n_classes", F.count("*").over(Window.partitionBy("task_name")))
-    )
-    # The class prior acts as one more voter, who votes on every item and always says the same.
-    prior = stored.selectExpr(*QUESTION, "'prior' AS voter", "'' AS said").distinct()
-    ballots = checkpoint(stored.unionByName(prior))
-
-    # An ordinary item is shuffled once and then settled within one task. A crowded one is left
-    # spread out, and its votes are combined before they are shuffled.
-    groups = [ballots.repartition(*QUESTION)]
-    if crowded.rows:
-        ordinary = crowded.join_to(ballots, QUESTION, "left_anti", salt_by="voter")
-        crowds = crowded.restrict(ballots, *QUESTION, salt_by="voter")
-        groups = [checkpoint(ordinary).repartition(*QUESTION), checkpoint(crowds)]
-
-    beliefs = [_vote_shares(group, classes) for group in groups]
-    for _ in range(iterations):
-        weighed = (group.join(belief, list(QUESTION)) for group, belief in zip(groups, beliefs))
-        rates = measure(_error_rates(reduce(DataFrame.unionByName, weighed)))
-        beliefs = [_posterior(group, rates) for group in groups]
-
-    likeliest = F.min(F.struct(-at_nine_decimals("p"), "truth", "p")).alias("best")
-    return (
-        reduce(DataFrame.unionByName, beliefs)
-        .groupBy(*QUESTION)
-        .agg(likeliest, F.max("n_votes").alias("n_votes"))
-        .selectExpr(*QUESTION, "best.truth AS label_value", "best.p AS confidence", "n_votes")
-    )
-
-
-def _vote_shares(ballots: DataFrame, classes: Measured) -> DataFrame:
-    return (
-        classes.join_to(ballots.where("voter != 'prior'"), "task_name", salt_by="item_id")
-        .groupBy(*QUESTION, "truth", "n_classes")
-        .agg(F.count("*").alias("n_votes"), F.expr("avg(int(said = truth)) AS p"))
-    )
-
-
-def _error_rates(weighed: DataFrame) -> DataFrame:
-    """The log probability that each voter says what they said, given each possible truth."""
-    counts = weighed.groupBy("task_name", "voter", "said", "truth", "n_classes").agg(
-        F.sum("p").alias("mass")
-    )
-    total = F.sum("mass").over(Window.partitionBy("task_name", "voter", "truth"))
-    rate = f"({SMOOTHING} + mass) / ({SMOOTHING} * n_classes + total)"
-    return (
-        counts.withColumn("total", total)
-        .withColumn("log_rate", F.expr(f"ln(IF(voter = 'prior', mass, {rate}))"))
-        .fillna({"log_rate": float("-inf")})
-        .drop("mass", "total")
-    )
-
-
-def _posterior(ballots: DataFrame, rates: Measured) -> DataFrame:
-    item = Window.partitionBy(*QUESTION)
-    return (
-        rates.join_to(ballots, ["task_name", "voter", "said"], salt_by="item_id")
-        .groupBy(*QUESTION, "truth", "n_classes")
-        .agg(F.expr("count(*) - 1 AS n_votes"), F.sum("log_rate").alias("log_odds"))
-        .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(item)))
-        .withColumn("p", share_of("odds", item))
-        .drop("log_odds", "odds")
-    )
-
-
-def _crowded_items(votes: DataFrame, votes_per_block: int) -> Measured:
+def crowded_items(votes: DataFrame, votes_per_block: int) -> Measured:
+    """The items and tasks with more than one block of votes, with their ``n_blocks``."""
     blocks = F.expr(f"int(ceil(count(*) / {votes_per_block})) AS n_blocks")
     return measure(votes.groupBy(*QUESTION).agg(blocks).where("n_blocks > 1"))

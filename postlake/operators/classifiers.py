@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import vectors
 from postlake.operators.lexicon import postings
-from postlake.operators.scaling import Measured, bucket_of, checkpoint, measure
+from postlake.scaling import Measured, bucket_of, checkpoint, measure
 
 SHRINKAGE = 0.1
 CLASSES_PER_BLOCK = 32

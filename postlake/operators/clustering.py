@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import vectors
 from postlake.functions.matrices import nearest_rows, to_lists, to_matrix, unit_rows
-from postlake.operators.scaling import checkpoint
+from postlake.scaling import checkpoint
 from postlake.sources.tables import empty_table
 
 CENTRES = "cluster_id int, centre array<double>, cluster_size bigint"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import vectors
 from postlake.functions.text import tokens
-from postlake.operators.scaling import measure
+from postlake.scaling import measure
 
 
 class Encoder(Protocol):

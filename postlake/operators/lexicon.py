@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake.functions.cells import sql_strings, text_array
 from postlake.functions.english import STOP_WORDS
 from postlake.functions.text import lexemes, lexical, post_text, tokens
-from postlake.operators.scaling import Measured, bucket_of
+from postlake.scaling import Measured, bucket_of
 
 MIN_TERM_BUCKETS = 8
 MAX_TERM_BUCKETS = 8192

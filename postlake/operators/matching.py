@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.scores import cover_density, inverse_document_frequency, okapi
 from postlake.operators.lexicon import LexemeIndex, analyse_posts, analyse_queries, postings
-from postlake.operators.scaling import Measured, measure, observed_checkpoint
+from postlake.scaling import Measured, measure, observed_checkpoint
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from postlake.functions.vectors import dot
 from postlake.operators.encoders import Encoder
 from postlake.operators.lexicon import analyse_queries
 from postlake.operators.matching import Corpus
-from postlake.operators.scaling import Measured, measure, top_per_group
+from postlake.scaling import Measured, measure, top_per_group
 from postlake.schemas import RESULT_COLUMNS
 
 DEFAULT_TOP_K = 20

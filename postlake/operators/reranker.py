@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import post_text, tokens
-from postlake.operators.scaling import Measured
+from postlake.scaling import Measured
 
 MAX_GRADE = 3.0
 RIDGE = 0.01

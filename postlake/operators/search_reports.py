@@ -12,13 +12,7 @@ from postlake.functions.scores import share_of
 from postlake.operators.lexicon import analyse_posts, analyse_queries
 from postlake.operators.matching import Corpus, match_posts, term_frequencies, with_cover_density
 from postlake.operators.ranking import CANDIDATES_PER_RESULT, DEFAULT_TOP_K, fuse
-from postlake.operators.scaling import (
-    Measured,
-    checkpoint,
-    join_with_null_keys,
-    measure,
-    top_per_group,
-)
+from postlake.scaling import Measured, checkpoint, join_with_null_keys, measure, top_per_group
 
 WEIGHT_PERCENTS = tuple(range(0, 101, 10))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import clean_body, clean_title
-from postlake.operators.scaling import Measured, measure
+from postlake.scaling import Measured, measure
 from postlake.schemas import SILVER_COLUMNS
 
 # The greatest value wins, column by column, and null always loses. All content takes part, so the

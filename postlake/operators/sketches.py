@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.cells import month_start
 from postlake.operators.lexicon import analyse_posts, postings
-from postlake.operators.scaling import Measured, checkpoint, join_with_null_keys, measure
+from postlake.scaling import Measured, checkpoint, join_with_null_keys, measure
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13

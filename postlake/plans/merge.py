@@ -16,10 +16,10 @@ from postlake.functions.text import post_text
 from postlake.operators import lexicon
 from postlake.operators.embeddings import encode_posts
 from postlake.operators.encoders import Encoder
-from postlake.operators.scaling import checkpoint
 from postlake.operators.silver import silver_posts, winning_changes
 from postlake.plans.build import fill_serving
 from postlake.plans.embed import require_same_encoder
+from postlake.scaling import checkpoint
 from postlake.schemas import VECTORS
 from postlake.sources.store import Draft
 from postlake.sources.tables import empty_table
@@ -67,12 +67,13 @@ def _upsert_posts(serving: Draft, arrivals: DataFrame) -> DataFrame:
     action = F.when(F.col("previous").isNull(), "new").when(
         post_text() != post_text("previous.title_clean", "previous.text_clean"), "changed"
     )
-    changes = winning_changes(serving.table("posts"), arrivals).withColumn("action", action)
-    changes = checkpoint(changes)
+    stored = serving.table("posts")
+    changes = checkpoint(winning_changes(stored, arrivals).withColumn("action", action))
     edited, unedited = changes.where("action IS NOT NULL"), changes.where("action IS NULL")
-    if serving.has("postings"):
+    if "lexical" in stored.columns:
         edited = checkpoint(lexicon.analyse_posts(edited.drop("previous")))
         unedited = unedited.select("*", "previous.n_tokens", "previous.lexical").drop("previous")
+    if serving.has("postings"):
         n_buckets = serving.settings["term_buckets"]
         entries = lexicon.with_term_bucket(lexicon.postings(edited), n_buckets)
         serving.upsert("postings", entries, _KEY, keys=edited)

@@ -21,7 +21,8 @@ from postlake.sources.folders import shared_root
 
 BROADCAST_LIMIT_SETTING = "spark.postlake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-JOIN_SALTS = 16
+KEY_SLOTS = 65_536
+STREAM_SALTS = 16
 RANKING_SALTS = 256
 
 _BYTES_PER_VALUE = 16
@@ -82,9 +83,7 @@ class Measured:
             return facts.join(F.broadcast(self.frame), keys, how)
         if salt_by is None:
             return facts.join(self.frame, keys, how)
-        salted = facts.withColumn("_salt", bucket_of(salt_by, JOIN_SALTS))
-        copies = self.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return salted_join(facts, self.frame, keys, how, salt_by)
 
     def restrict(self, facts: DataFrame, *on: str, salt_by: str | None = None) -> DataFrame:
         """The rows of ``facts`` whose key occurs in this frame."""
@@ -117,6 +116,38 @@ def _payload_bytes(field: StructField) -> str:
     return f"2L * octet_length(to_json({name}))"
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt_by: str
+) -> DataFrame:
+    """A shuffle join that splits each hot key of ``facts`` over as many tasks as its share needs.
+
+    One extra pass counts the facts in a fixed number of slots of keys. Only lookup rows in an
+    overfull slot are copied. A stream cannot be counted ahead, so there all keys get a few salts.
+    """
+    types = dict(facts.dtypes)
+    slot = bucket_of(F.struct(*(F.col(key).cast(types[key]) for key in keys)), KEY_SLOTS)
+    hot = None if facts.isStreaming else F.broadcast(_overfull_slots(facts, slot))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS))
+        slotted = side.withColumn("_key_slot", slot).join(hot, "_key_slot", "left")
+        return slotted.fillna({"_salts": 1}).drop("_key_slot")
+
+    split = with_salts(facts).withColumn("_salt", bucket_of(salt_by, F.col("_salts")))
+    copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _overfull_slots(facts: DataFrame, slot: Column) -> DataFrame:
+    """The slots that would fill over half a shuffle partition; at most two per partition can."""
+    counts = facts.groupBy(slot.alias("_key_slot")).count()
+    loads, seen = observed_checkpoint(counts, total="coalesce(sum(count), 1)")
+    halves = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"int(ceil(count / {seen['total']} * {halves})) AS _salts"
+    return loads.selectExpr("_key_slot", salts).where("_salts > 1")
+
+
 def bucket_of(value: Column | str, buckets: Column | int) -> Column:
     """A repeatable number from 0 to ``buckets - 1``, so a retried task salts rows the same way."""
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")

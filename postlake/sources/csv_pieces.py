@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.operators.scaling import checkpoint, measure
+from postlake.scaling import checkpoint, measure
 
 # A quote opens a quoted cell only at the start of a cell; elsewhere it is plain text.
 _QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlake.functions.cells import MISSING_MARKERS
-from postlake.operators.scaling import checkpoint, measure, observed_checkpoint, spread
+from postlake.scaling import checkpoint, measure, observed_checkpoint, spread
 from postlake.sources.csv_pieces import regroup_records
 from postlake.sources.records import CSV_SUFFIXES, ROWS, read_sheet
 

@@ -68,6 +68,8 @@ class _CellFormats:
         number = float(value)
         if int(cell.get("s", 0)) in self.date_styles and 0 <= number < 2_957_000:
             return _to_the_second(self._day_zero(number) + timedelta(days=number))
+        if value.isdecimal():
+            return str(int(value))
         return format(Decimal(repr(number + 0.0)).normalize(), "f")
 
     def _day_zero(self, serial: float) -> datetime:

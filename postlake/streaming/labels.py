@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.consensus import QUESTION, VOTER, current_votes, majority_vote
 from postlake.operators.labels import SheetLayout
-from postlake.operators.scaling import checkpoint, measure
 from postlake.plans.gold import stage_labels
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import checkpoint, measure
 from postlake.sources.store import Draft
 from postlake.streaming.runner import start_stream
 

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.functions.cells import utc_clock
 from postlake.operators import bronze
 from postlake.operators.encoders import Encoder
-from postlake.operators.scaling import JOIN_SALTS
 from postlake.plans.merge import merge_serving, merge_silver
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import STREAM_SALTS
 from postlake.sources.sheets import decode_sheets
 from postlake.sources.store import Draft
 from postlake.streaming.runner import start_stream
@@ -80,7 +80,7 @@ def count_activity(
     # A stream cannot count distinct values, but it can count first sightings. Deduplicating salted
     # slices first keeps the copies of one much-scraped post from all meeting in one task.
     first_sightings = (
-        rows.withColumn("salt", F.spark_partition_id() % JOIN_SALTS)
+        rows.withColumn("salt", F.spark_partition_id() % STREAM_SALTS)
         .dropDuplicates([*day, "post_id", "salt"])
         .dropDuplicates([*day, "post_id"])
     )

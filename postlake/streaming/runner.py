@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.sources.folders import ScratchFolder
 from postlake.sources.store import Draft, Store
 
+# State that no watermark trims grows with the posts, so it must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+REPLAY_BYTES_PER_BATCH = 256 * 1024**3
+
 
 def start_stream(
     stream: DataFrame,
@@ -38,7 +48,8 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.start(checkpointLocation=f"{store.path}/streams/{name}")
+    with _defaults(stream.sparkSession, STATE_ON_DISK):
+        return timed.start(checkpointLocation=f"{store.path}/streams/{name}")
 
 
 def replay(
@@ -51,6 +62,21 @@ def replay(
     """
     spark = table.sparkSession
     inbox = ScratchFolder(spark, "inbox").path
+    reader = spark.readStream.schema(table.schema)
+    reader = reader.option("maxBytesPerTrigger", REPLAY_BYTES_PER_BATCH)
     for delivery in table.randomSplit([1.0] * deliveries, seed=0):
         delivery.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        start(reader.parquet(inbox)).awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set what the session leaves unset, just long enough for a starting stream to copy it."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

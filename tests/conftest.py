@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from postlake.operators.scaling import BROADCAST_LIMIT_SETTING
 from postlake.plans.warehouse import Warehouse
+from postlake.scaling import BROADCAST_LIMIT_SETTING
 from postlake.session import open_session
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import setting
@@ -13,7 +13,8 @@ from tests.support import setting
 def spark(tmp_path_factory):
     session = open_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and one retry per task, as a cluster would allow.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from postlake.jobs import labels, labels_sql
-from postlake.operators.agreement import cohen_kappa, dawid_skene
+from postlake.operators.agreement import cohen_kappa
 from postlake.operators.consensus import VOTER, current_votes
 from postlake.operators.labels import SheetLayout
+from postlake.operators.skill import dawid_skene
 from postlake.plans.gold import LoadReport, label_log, load_labels
 from tests.support import (
     CLOCK,

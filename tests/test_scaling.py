@@ -1,11 +1,15 @@
+import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from postlake.operators.scaling import (
+from postlake.scaling import (
     BROADCAST_LIMIT_SETTING,
     join_with_null_keys,
     measure,
+    salted_join,
     top_per_group,
 )
 from postlake.sources.folders import ScratchFolder, shared_root
@@ -22,14 +26,23 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_what_a_plain_join_gives(spark, facts, how):
-    lookup = frame(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key bigint, name string")
+    lookup = frame(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key int, name string")
     with setting(spark, NO_BROADCASTS):
         salted = measure(lookup).join_to(facts, "key", how, salt_by="id")
-        assert "Broadcast" not in physical_plan(salted)
-        assert "_salt" in physical_plan(salted)
+        plan = physical_plan(salted)
+        assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_key_slot"}
+        assert re.search(r"SortMergeJoin \[key#\w+, _salt#", plan)
         assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
+def test_a_salted_join_spreads_the_hot_key_over_several_tasks(spark, facts):
+    with setting(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(facts, spark.range(7).toDF("key"), ["key"], "inner", salt_by="id")
+        placed = rows(joined, "key", F.spark_partition_id())
+    tasks = Counter(task for key, task in placed if key == 0)
+    assert max(tasks.values()) < 0.5 * tasks.total()
+
+
 def test_only_what_was_measured_as_small_is_broadcast(spark, facts):
     wide = measure(spark.range(10).selectExpr("id AS key", "array(repeat('x', 1000)) AS texts"))
     with setting(spark, {**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: "5000"}):

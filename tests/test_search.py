@@ -12,15 +12,7 @@ from postlake.plans.build import build
 from postlake.plans.embed import attach_vectors
 from postlake.plans.warehouse import Warehouse
 from postlake.schemas import INPUT_TABLES, RESULT_COLUMNS
-from tests.support import (
-    CLOCK,
-    assert_same_rows,
-    frame,
-    physical_plan,
-    raw_post,
-    raw_posts,
-    rows,
-)
+from tests.support import CLOCK, assert_same_rows, frame, physical_plan, raw_post, raw_posts, rows
 
 POSTS = [
     ("d1", "Spark join", None, "[1,0]"),

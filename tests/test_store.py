@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from postlake.scaling import measure
 from postlake.sources import store as store_module
 from postlake.sources.store import MissingTableError, Store
 from tests.support import frame, rows
@@ -39,6 +41,19 @@ def test_a_failed_write_publishes_nothing_and_needs_no_clean_up(spark, store):
     assert rows(store.save("pairs", pairs(spark, ("c", 3)))) == [("c", 3)]
 
 
+def test_tasks_that_fail_halfway_and_are_retried_count_once(spark, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost for the test")
+
+    flaky = spark.range(30_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    with store.draft() as draft:
+        assert draft.append("numbers", flaky) == 30_000
+    assert store.table("numbers").count() == 30_000
+    assert measure(flaky).rows == 30_000
+
+
 def test_a_reader_keeps_its_snapshot_and_no_folder_is_removed(spark, store):
     before = store.save("pairs", pairs(spark, ("a", 1)))
     store.save("pairs", before.selectExpr("key", "value + 1 AS value"))
