@@ -59,11 +59,15 @@ def _owners(flags: DataFrame) -> DataFrame:
     flips = F.count_if(F.expr("opens AND NOT stays_open")).over(earlier)
     certain = F.expr("IF(opens = stays_open, int(opens) + flips, NULL)")
     last_certain = F.zeroifnull(F.last(certain, ignorenulls=True).over(earlier))
+    last_owner = F.max(F.expr("IF(cut IS NULL, NULL, place)"))
     return (
         flags.withColumn("flips", flips)
         .withColumn("starts_in_quotes", (last_certain + F.col("flips")) % 2 == 1)
         .withColumn("cut", F.expr("IF(starts_in_quotes, rest_of_record, 0)"))
-        .withColumn("earlier_owner", F.max(F.expr("IF(cut IS NULL, NULL, place)")).over(earlier))
+        .withColumn("earlier_owner", last_owner.over(earlier))
+        .withColumn("final_owner", last_owner.over(Window.partitionBy("path")))
+        # Later pieces all lie inside a quote that never closes. The file is refused without them.
+        .where("place <= final_owner")
         .select("path", "place", "cut", "earlier_owner")
     )
 
