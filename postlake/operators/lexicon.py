@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from postlake.functions.cells import sql_strings, text_array
 from postlake.functions.english import STOP_WORDS
 from postlake.functions.text import lexemes, lexical, post_text, tokens
-from postlake.scaling import Measured, bucket_of
+from postlake.scaling import MAX_LISTED_KEYS, Measured, bucket_of
 
 MIN_TERM_BUCKETS = 8
 MAX_TERM_BUCKETS = 8192
 POSTS_PER_TERM_BUCKET = 2_000_000
-MAX_PUSHED_LEXEMES = 2000
 
 
 def analyse_posts(posts: DataFrame) -> DataFrame:
@@ -67,8 +66,8 @@ class LexemeIndex:
         opened and other row groups are skipped. A long one would prune little, and is joined.
         """
         wanted = queries.frame.select(F.explode("terms").alias("lexeme"))
-        listed = with_term_bucket(wanted, self.n_buckets).take(MAX_PUSHED_LEXEMES + 1)
-        if len(listed) > MAX_PUSHED_LEXEMES:
+        listed = with_term_bucket(wanted, self.n_buckets).take(MAX_LISTED_KEYS + 1)
+        if len(listed) > MAX_LISTED_KEYS:
             return self.entries.join(F.broadcast(wanted), "lexeme", "left_semi")
         if not listed:
             return self.entries.limit(0)

@@ -76,10 +76,10 @@ def retrieve(
     )
     needed = best.where(f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k")
     chosen = measure(needed.drop("_top_k"))
-    with_vectors = chosen.join_to(corpus.vectors.select("post_id", "embedding"), "post_id")
+    stored = chosen.prune(corpus.vectors.select("post_id", "embedding"), "post_id")
     scores = (
         asked.select("query_id", "_query")
-        .join_to(with_vectors, "query_id")
+        .join_to(chosen.join_to(stored, "post_id"), "query_id")
         .withColumn("cosine", dot("embedding", "_query"))
         .select("query_id", "post_id", "candidate_rank", "bm25", "cosine")
     )

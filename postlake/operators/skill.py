@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlake.functions.scores import at_nine_decimals, share_of
 from postlake.operators.agreement import VOTES_PER_BLOCK, crowded_items
 from postlake.operators.consensus import QUESTION
-from postlake.scaling import Measured, checkpoint, measure
+from postlake.scaling import Measured, checkpoint, measure, shuffle_partitions
 
 SMOOTHING = 0.1
 
@@ -38,9 +38,13 @@ def dawid_skene(
     ballots = _Ballots.of(cast, votes_per_block)
 
     believe = partial(_vote_shares, classes=classes)
-    for _ in range(iterations):
-        rates = measure(_error_rates(ballots.beside_beliefs(believe)))
-        believe = partial(_posterior, rates=rates)
+    ballots.ordinary.persist()
+    try:
+        for _ in range(iterations):
+            rates = measure(_error_rates(ballots.beside_beliefs(believe)))
+            believe = partial(_posterior, rates=rates)
+    finally:
+        ballots.ordinary.unpersist()
 
     likeliest = F.min(F.struct(-at_nine_decimals("p"), "truth", "p")).alias("best")
     return (
@@ -68,7 +72,8 @@ class _Ballots:
         if items.rows:
             crowded = checkpoint(items.restrict(ordinary, *QUESTION, salt_by="voter"))
             ordinary = items.join_to(ordinary, QUESTION, "left_anti", salt_by="voter")
-        return cls(checkpoint(ordinary).repartition(*QUESTION), crowded)
+        # Each ballot becomes one row per class, so Spark must not merge partitions by their size.
+        return cls(checkpoint(ordinary).repartition(shuffle_partitions(votes), *QUESTION), crowded)
 
     def beliefs(self, believe: Believe) -> DataFrame:
         beliefs = believe(self.ordinary)

@@ -17,10 +17,12 @@ from pyspark.sql.types import (
     StructField,
 )
 
+from postlake.functions.cells import sql_strings
 from postlake.sources.folders import shared_root
 
 BROADCAST_LIMIT_SETTING = "spark.postlake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+MAX_LISTED_KEYS = 2000
 KEY_SLOTS = 65_536
 STREAM_SALTS = 16
 RANKING_SALTS = 256
@@ -87,8 +89,24 @@ class Measured:
 
     def restrict(self, facts: DataFrame, *on: str, salt_by: str | None = None) -> DataFrame:
         """The rows of ``facts`` whose key occurs in this frame."""
+        if len(on) == 1 and self._can_list(*on):
+            return self.prune(facts, *on)
         return self.select(*on).join_to(facts, on, "left_semi", salt_by)
 
+    def prune(self, facts: DataFrame, key: str) -> DataFrame:
+        """Filter ``facts`` by this frame's keys as constants if they are few; else leave it alone.
+
+        A join reads a whole table, but constants reach its files, which can then be skipped.
+        """
+        if not self._can_list(key):
+            return facts
+        keys = sorted({value for (value,) in self.frame.select(key).collect()} - {None})
+        return facts.where(f"{key} IN ({sql_strings(keys)})" if keys else "false")
+
+    def _can_list(self, key: str) -> bool:
+        is_text = (key, "string") in self.frame.dtypes
+        return is_text and self.rows <= MAX_LISTED_KEYS and self.select(key).is_small
+
 
 def measure(frame: DataFrame, **stats: str) -> Measured:
     """Checkpoint a frame and, in the same pass, take its size and the given SQL aggregates."""
@@ -143,7 +161,7 @@ def _overfull_slots(facts: DataFrame, slot: Column) -> DataFrame:
     """The slots that would fill over half a shuffle partition; at most two per partition can."""
     counts = facts.groupBy(slot.alias("_key_slot")).count()
     loads, seen = observed_checkpoint(counts, total="coalesce(sum(count), 1)")
-    halves = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = 2 * shuffle_partitions(facts)
     salts = f"int(ceil(count / {seen['total']} * {halves})) AS _salts"
     return loads.selectExpr("_key_slot", salts).where("_salts > 1")
 
@@ -185,6 +203,10 @@ def join_with_null_keys(
     return left.join(renamed, condition, how).drop(*(f"_right_{name}" for name in on))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits; leave larger scans alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -23,6 +23,12 @@ from postlake.sources.tables import empty_table
 
 MAX_PARTS = 16
 
+# Bloom filters let a lookup of a few posts skip the row groups that hold none of them.
+_FINDABLE_BY_POST = {
+    "parquet.bloom.filter.enabled#post_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 class MissingTableError(LookupError):
     """A step needs a table that no earlier step has stored."""
@@ -74,6 +80,7 @@ class Snapshot:
         manifest = json.loads(self._manifests.read(latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.settings: dict = manifest.get("settings", {})
+        self._files: dict[str, str] = manifest.get("files", {})
         self._tables = {
             name: Table.from_json(**table) for name, table in manifest.get("tables", {}).items()
         }
@@ -96,11 +103,15 @@ class Snapshot:
             return self.table(name).count()
         return sum(part.rows for part in parts)
 
+    def files(self, name: str) -> str:
+        """The folder that :meth:`Draft.replace_files` last handed out for a name."""
+        return f"{self.path}/{self._files[name]}"
+
     def folders(self) -> set[str]:
-        """The table folders in use. A retention job may remove the others once readers are done."""
+        """The folders in use under ``data``. A retention job may remove the others."""
         parts = [part for table in self._tables.values() for part in table.parts]
         names = {name for part in parts for name in (part.folder, part.replaces) if name}
-        return {f"{self.path}/{name}" for name in names}
+        return {f"{self.path}/{name}" for name in (*names, *self._files.values())}
 
     def _scan(self, table: Table, folder: str) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -140,8 +151,12 @@ class Draft(Snapshot):
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed in the meantime."""
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = {"version": self.version + 1, "settings": self.settings, "tables": tables}
+        manifest = {
+            "version": self.version + 1,
+            "settings": self.settings,
+            "files": self._files,
+            "tables": {name: asdict(table) for name, table in self._tables.items()},
+        }
         self._manifests.publish(f"{self.version + 1:012d}.json", json.dumps(manifest).encode())
         self.version += 1
 
@@ -178,22 +193,25 @@ class Draft(Snapshot):
             self._add(name, table, part)
         return part.rows
 
-    @staticmethod
-    def new_folder(name: str) -> str:
-        """An unused folder name, relative to the store."""
-        return f"{name}/{uuid.uuid4().hex}"
+    def replace_files(self, name: str) -> str:
+        """A new folder for the caller to fill, in any format, in place of the one of that name."""
+        self._files[name] = _new_folder(name)
+        return self.files(name)
 
     def _write(self, name: str, table: Table, rows: DataFrame) -> Part:
-        folder, written = self.new_folder(name), Observation()
+        folder, written = _new_folder(name), Observation()
         rows = rows.select(*StructType.fromJson(table.schema).names)
         rows = table.layout.arrange(rows) if table.layout else rows
-        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
-        subfolders = table.layout.column if table.layout else None
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=subfolders)
+        writer = rows.observe(written, F.expr("count(*) AS n_rows")).write
+        if table.layout:
+            writer = writer.partitionBy(table.layout.column)
+        else:
+            writer = writer.options(**_FINDABLE_BY_POST)
+        writer.parquet(f"{self.path}/{folder}")
         return Part(folder, written.get["n_rows"])
 
     def _write_keys(self, name: str, table: Table, keys: DataFrame) -> str:
-        folder = self.new_folder(name)
+        folder = _new_folder(name)
         keys.select(*table.key).write.parquet(f"{self.path}/{folder}")
         return folder
 
@@ -236,3 +254,7 @@ class Store:
         with self.draft() as draft:
             draft.replace(name, rows)
         return draft.table(name)
+
+
+def _new_folder(name: str) -> str:
+    return f"data/{name}-{uuid.uuid4().hex}"

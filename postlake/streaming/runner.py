@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postlake.sources.folders import ScratchFolder
+from postlake.sources.folders import ScratchFolder, is_local
 from postlake.sources.store import Draft, Store
 
 # State that no watermark trims grows with the posts, so it must not live on the executors' heaps.
@@ -48,7 +48,7 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, STATE_ON_DISK):
+    with _stream_defaults(stream.sparkSession):
         return timed.start(checkpointLocation=f"{store.path}/streams/{name}")
 
 
@@ -70,8 +70,12 @@ def replay(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the session leaves unset, just long enough for a starting stream to copy it."""
+    settings = dict(STATE_ON_DISK)
+    if is_local(spark):
+        # Spark never merges state partitions, and its default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

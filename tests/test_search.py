@@ -95,7 +95,7 @@ def test_a_learned_weight_becomes_the_default(warehouse):
 
 
 def test_scan_and_index_find_the_same_matches(spark, served, either_join, monkeypatch):
-    monkeypatch.setattr(lexicon, "MAX_PUSHED_LEXEMES", 2)
+    monkeypatch.setattr(lexicon, "MAX_LISTED_KEYS", 2)
     corpus = search.open_corpus(served)
     asked = prepare_queries(queries(spark, "spark join", "32gb café soil", "café join spark", ""))
     expected = [(0, "d1", 2), (0, "d2", 2), (0, "d3", 3), (0, "d5", 4), (1, "d4", 3)]
@@ -114,6 +114,10 @@ def test_looking_up_a_lexeme_opens_one_bucket_of_sorted_files(spark, served):
         assert lexemes == sorted(lexemes)
 
 
+def test_one_query_looks_up_its_candidates_vectors_and_texts_by_id(served, encoder):
+    assert physical_plan(search.search_text(served, "join", encoder)).count("In(post_id") == 2
+
+
 def test_matching_by_scan_analyses_each_post_once_and_shuffles_nothing(spark, served):
     matches = Corpus(served.silver.table("posts")).matches(prepare_queries(queries(spark, "soil")))
     assert physical_plan(matches).count("ArrowEvalPython") == 1

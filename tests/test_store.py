@@ -58,7 +58,7 @@ def test_a_reader_keeps_its_snapshot_and_no_folder_is_removed(spark, store):
     before = store.save("pairs", pairs(spark, ("a", 1)))
     store.save("pairs", before.selectExpr("key", "value + 1 AS value"))
     assert (rows(before), rows(store.table("pairs"))) == ([("a", 1)], [("a", 2)])
-    on_disk = set(map(str, Path(store.path, "pairs").iterdir()))
+    on_disk = set(map(str, Path(store.path, "data").iterdir()))
     assert len(on_disk) == 2
     assert store.snapshot().folders() < on_disk
 
