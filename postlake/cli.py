@@ -16,6 +16,7 @@ from postlake.operators.labels import SheetLayout
 from postlake.plans.commands import DEFAULT_MODEL, Settings, run_command
 from postlake.plans.warehouse import Warehouse
 from postlake.session import open_session
+from postlake.sources.database import DatabaseTable
 from postlake.sources.store import MissingTableError
 
 
@@ -66,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     sheets = "a CSV file, a workbook, a folder of them, or a Parquet table"
-    build.add_argument("posts", help=sheets)
+    build.add_argument("posts", help=f"{sheets} with the columns of raw_posts")
+    build.add_argument("--database", type=DatabaseTable, help="a JDBC URL to publish the posts to")
 
     asked = search.add_mutually_exclusive_group(required=True)
     asked.add_argument("query", nargs="?", help="the words to search for")

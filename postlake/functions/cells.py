@@ -39,6 +39,7 @@ WHITE_SPACE = (
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
+_SQL_SYNTAX = set("'\\$")
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SECONDS = r":\d\d(?:\.\d{1,6})?"
 _UTC_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
@@ -66,9 +67,14 @@ def text_map(pairs: Mapping[str, str]) -> Column:
 
 
 def sql_strings(values: Iterable[str]) -> str:
-    """SQL string literals, separated by commas."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return ", ".join(f"'{value}'" for value in escaped)
+    """SQL string constants, separated by commas.
+
+    Text that the parser might act on is given as bytes, so that no value can change the statement.
+    """
+    return ", ".join(
+        f"CAST(X'{value.encode().hex()}' AS STRING)" if _SQL_SYNTAX & set(value) else f"'{value}'"
+        for value in values
+    )
 
 
 def strip_white_space(cell: Column | str) -> Column:

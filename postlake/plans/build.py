@@ -48,7 +48,7 @@ def load_bronze(
 ) -> int:
     """Replace bronze with typed raw rows, or with the rows of the uploaded files it accepts.
 
-    With ``strict``, a load that refusals leave without any row fails and changes nothing.
+    With ``strict``, a load without any row fails rather than empty the warehouse.
     """
     with warehouse.bronze.draft() as draft:
         draft.clear()
@@ -59,8 +59,10 @@ def load_bronze(
         else:
             rows = bronze.type_posts(source, utc_clock(clock))
         n_rows, n_refused = draft.replace("posts", rows), draft.count("refused_files")
-        if strict and n_refused and not n_rows:
-            fail_on_refusals(draft.table("refused_files"))
+        if strict and not n_rows:
+            if n_refused:
+                fail_on_refusals(draft.table("refused_files"))
+            raise ValueError("the input holds no posts")
     log.info("bronze holds %d rows; %d files were refused", n_rows, n_refused)
     return n_rows
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ _DAMAGE = (
     RuntimeError,
     ParseError,
     csv.Error,
+    lzma.LZMAError,
     zipfile.BadZipFile,
     zlib.error,
 )

@@ -42,6 +42,7 @@ def decode_sheets(
     files: DataFrame,
     missing_markers: Sequence[str] = MISSING_MARKERS,
     piece_bytes: int = PIECE_BYTES,
+    with_rows: bool = True,
 ) -> DataFrame:
     """Decode ``(path, received_at, content)`` rows, once, into blocks of sheet rows.
 
@@ -50,10 +51,16 @@ def decode_sheets(
     ``unsupported`` or ``unreadable``, it has no rows, and ``problem`` and ``reason`` say why.
 
     A CSV file longer than ``piece_bytes`` is shared out among tasks. It may also arrive already cut
-    at line ends, as several rows whose ``place`` gives their order.
+    at line ends, as several rows whose ``place`` gives their order. Without ``with_rows``, files
+    are still checked and counted to their end, but their rows are not kept.
     """
     markers = frozenset(missing_markers)
 
+    def decode(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+        about, blocks = read_sheet(file["path"], content, markers)
+        for number, rows in enumerate(blocks if with_rows and blocks else [None]):
+            yield _block({**file, **about, "is_first": number == 0}, rows)
+
     def decode_or_cut(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
         if file["place"] is not None:
             yield _block({**file, "piece": content})
@@ -61,7 +68,7 @@ def decode_sheets(
             for place, piece in _cut_at_lines(content, piece_bytes):
                 yield _block({**file, "place": place, "piece": piece})
         else:
-            yield from _blocks(file, content, markers)
+            yield from decode(file, content)
 
     place = "place" if "place" in files.columns else "bigint(NULL) AS place"
     uploads = spread(files.selectExpr("path", "received_at", place, "content"))
@@ -70,9 +77,7 @@ def decode_sheets(
     if seen["n_pieces"]:
         pieces = opened.where("piece IS NOT NULL").select("path", "received_at", "place", "piece")
         runs = regroup_records(pieces.repartition("path", "place"))
-        decoded = _map_files(
-            runs.withColumnRenamed("piece", "content"), lambda *run: _blocks(*run, markers)
-        )
+        decoded = _map_files(runs.withColumnRenamed("piece", "content"), decode)
         sheets = sheets.unionByName(_reunite(checkpoint(decoded)))
     return sheets.drop("place", "piece")
 
@@ -135,12 +140,6 @@ def _map_files(files: DataFrame, to_blocks: Callable[[dict, bytes], Iterator]) -
     return files.mapInArrow(each_file, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def _blocks(file: dict, content: bytes, markers: frozenset) -> Iterator[pa.RecordBatch]:
-    about, blocks = read_sheet(file["path"], content, markers)
-    for number, rows in enumerate(blocks or [None]):
-        yield _block({**file, **about, "is_first": number == 0}, rows)
-
-
 def _block(about: dict, rows: pa.Array | None = None) -> pa.RecordBatch:
     described = pa.RecordBatch.from_pylist([about], _ABOUT_BLOCK)
     return described.append_column("rows", pa.nulls(1, ROWS) if rows is None else rows)

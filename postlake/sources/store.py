@@ -200,7 +200,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, table: Table, rows: DataFrame) -> Part:
         folder, written = _new_folder(name), Observation()
-        rows = rows.select(*StructType.fromJson(table.schema).names)
+        rows = rows.to(StructType.fromJson(table.schema).toNullable())
         rows = table.layout.arrange(rows) if table.layout else rows
         writer = rows.observe(written, F.expr("count(*) AS n_rows")).write
         if table.layout:

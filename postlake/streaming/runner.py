@@ -38,7 +38,10 @@ def start_stream(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        if batch_id <= draft.settings.get(progress, -1):
+        last_stored = draft.settings.get(progress, -1)
+        if batch_id < last_stored:
+            raise RuntimeError(f"the checkpoint of stream {name} is older than {store.path}")
+        if batch_id == last_stored:
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return

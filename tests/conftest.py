@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import BROADCAST_LIMIT_SETTING
@@ -8,6 +9,11 @@ from postlake.session import open_session
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import setting
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,6 +4,7 @@ import pytest
 
 from postlake.cli import main
 from postlake.plans.commands import Settings, run_command
+from postlake.sources.database import DatabaseTable, private_database
 from tests.workbooks import workbook
 
 
@@ -17,7 +18,7 @@ def run(spark, warehouse, capsys):
     return run_and_read
 
 
-def test_the_quick_start_from_real_files(run, warehouse, small_dir, tmp_path):
+def test_the_quick_start_from_real_files(spark, run, warehouse, small_dir, tmp_path):
     model, posts = ("--model", f"{small_dir}/token_vectors.parquet"), tmp_path / "posts"
     posts.mkdir()
     (posts / "a.csv").write_text("id,title,selftext\n1,Garden,good soil\n2,Bikes,[removed]\n")
@@ -25,10 +26,15 @@ def test_the_quick_start_from_real_files(run, warehouse, small_dir, tmp_path):
     (posts / "c.json").write_text("{}")
     (tmp_path / "labels.csv").write_text("post_id,coder,topic\n1,kim,garden\n")
 
-    assert run("build", posts) == [{"bronze_rows": 3, "silver_rows": 3, "serving_rows": 3}]
+    with private_database(spark) as url:
+        built = run("build", posts, "--database", url)
+        assert DatabaseTable(url).read(spark, ["post_id"]).count() == 3
+    assert built == [{"bronze_rows": 3, "silver_rows": 3, "serving_rows": 3}]
     assert run("embed", *model) == [{"embedded_posts": 3}]
     found = run("search", "garden soil", "--top-k", 5, *model)
     assert [(result["rank"], result["post_id"]) for result in found] == [(1, "3"), (2, "1")]
+    [stored] = run("search", "--queries", f"{small_dir}/search_queries.parquet", *model)
+    assert stored["result_rows"] == warehouse.store("searches").table("results").count() > 0
     loaded = run("gold", tmp_path / "labels.csv", "--annotator-column", "coder")
     assert loaded == [{"events_added": 1, "log_events": 1}]
 
@@ -40,6 +46,7 @@ def test_the_quick_start_from_real_files(run, warehouse, small_dir, tmp_path):
 
 def test_missing_inputs_and_missing_steps_are_explained(run, small_dir, tmp_path):
     assert "does not exist" in run("gold", tmp_path / "absent.csv")
+    assert "holds no posts" in run("build", tmp_path)
     assert "no table 'posts' yet" in run("embed", "--model", f"{small_dir}/token_vectors.parquet")
 
 

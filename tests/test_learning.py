@@ -91,6 +91,14 @@ def test_classifiers_cope_with_a_single_example_without_words(spark, either_join
     assert rows(classifiers.predict_from_vectors(vectors, models)) == expected
 
 
+def test_a_task_with_more_classes_than_one_block_holds(spark):
+    n_classes = 2 * classifiers.CLASSES_PER_BLOCK + 1
+    texts = frame(spark, [(f"p{n}", f"x{n} x{n} soil", None) for n in range(n_classes)], TEXTS)
+    examples = frame(spark, [(f"p{n}", "notes", f"note {n}") for n in range(n_classes)], EXAMPLES)
+    predicted = classifiers.NaiveBayes.fit(texts, examples).predict(texts)
+    assert rows(predicted.drop("confidence")) == rows(examples)
+
+
 def test_the_reranker_beats_the_blend_on_later_grades(spark, mixed_dir, warehouse):
     sql = """
         SELECT query_id, post_id, avg(grade) FILTER (graded_at < TIMESTAMP '2024-04-01'), avg(grade)
@@ -115,6 +123,16 @@ def test_the_reranker_beats_the_blend_on_later_grades(spark, mixed_dir, warehous
     assert reranker.FEATURES.keys() < warehouse.models.snapshot().settings["reranker"].keys()
 
 
+@pytest.mark.parametrize("gains", [[2.0], [1.0, 3.0]])
+def test_the_reranker_predicts_the_mean_when_candidates_look_alike(spark, gains):
+    schema = "query_id int, post_id string, gain double, hybrid double, cosine_norm double, "
+    schema += "cosine double, bm25 double, n_terms int, n_tokens int, score int"
+    alike = [(0, f"p{gain}", gain, 1.0, 1.0, 0.0, 0.1, 1, 0, None) for gain in gains]
+    candidates = frame(spark, alike, schema)
+    ranked = reranker.rerank(candidates, reranker.fit(candidates))
+    assert_same_rows(rows(ranked, "predicted_grade"), [(2.0,)] * len(gains))
+
+
 def test_the_learned_encoder_puts_posts_on_one_topic_together(spark, mixed_dir, labels, warehouse):
     topics = dict(sorted({**labels[True]["topic"], **labels[False]["topic"]}.items()))
 
@@ -142,3 +160,11 @@ def test_an_encoder_can_be_learned_from_fewer_words_than_dimensions(spark):
     encoded = rows(encoder.encode(asked, F.col("text"), "n"), "n", "embedding")
     matrix = np.array([vector for _, vector in encoded])
     assert_same_rows([(matrix @ matrix[0]).round(5).tolist()], [[1, 1, 0, 0]])
+
+
+@pytest.mark.parametrize("judged_exactly", [100, 2])
+def test_neighbour_agreement_exactly_and_from_an_index(spark, monkeypatch, judged_exactly):
+    monkeypatch.setattr(latent_semantics, "MAX_JUDGED_EXACTLY", judged_exactly)
+    posts = [("a", [1, 0], "x"), ("b", [1, 0], "x"), ("c", [0, 1], "x"), ("d", [0, 1], "y")]
+    labelled = frame(spark, posts, "post_id string, embedding array<double>, label_value string")
+    assert latent_semantics.neighbour_agreement(labelled) == 0.5

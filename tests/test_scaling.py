@@ -50,6 +50,15 @@ def test_only_what_was_measured_as_small_is_broadcast(spark, facts):
         assert "BroadcastHashJoin" in physical_plan(wide.restrict(facts, "key"))
 
 
+def test_a_few_keys_become_constants_whatever_they_hold(spark):
+    wanted = ["o'neil", "back\\", "${spark.master}", "') OR ('1' = '1", "a\nb", "", "🙂"]
+    table = frame(spark, [(key,) for key in (*wanted, "other", None)], "key string")
+    keys = measure(frame(spark, [(key,) for key in (*wanted, None)], "key string"))
+    found = keys.restrict(table, "key")
+    assert "Join" not in physical_plan(found)
+    assert rows(found) == [(key,) for key in sorted(wanted)]
+
+
 def test_top_rows_are_cut_before_the_shuffle_or_else_in_salted_slices(spark, facts):
     direct = top_per_group(facts, ["key"], "score", "id", 5)
     assert "Partial" in physical_plan(direct)

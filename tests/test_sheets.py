@@ -5,11 +5,13 @@ import io
 import random
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from postlake.functions.cells import MISSING_MARKERS
 from postlake.sources.records import BLOCK_ROWS, csv_records, read_sheet
 from postlake.sources.sheets import decode_sheets, sheet_files, sheet_rows
 from postlake.sources.uploads import read_uploads
@@ -92,6 +94,20 @@ def test_unusable_files_give_no_rows_and_a_reason(path, content, problem):
     assert about["reason"]
 
 
+@pytest.mark.parametrize("table", ["post_files", "label_files"])
+def test_the_sample_csv_files_read_as_they_do_in_pandas(data_dir, table):
+    compared = 0
+    for file in pd.read_parquet(f"{data_dir}/{table}.parquet").itertuples():
+        about, blocks = read_sheet(file.path, file.content, frozenset(MISSING_MARKERS))
+        if file.path.lower().endswith(".csv") and "header" in about:
+            expected = pd.read_csv(io.BytesIO(file.content), dtype=str)
+            cells = [row["cells"] for block in blocks for row in block[0].as_py()]
+            assert about["header"] == list(expected.columns)
+            assert cells == expected.where(expected.notna(), None).to_numpy().tolist()
+            compared += 1
+    assert compared >= 10
+
+
 def test_workbook_values_become_text():
     nearly_midnight = datetime(2024, 1, 1, 23, 59, 59, 600_000)
     values = [3.0, -0.0, 0.1, 1e-7, 1.2e3, 1e21, True, None, nearly_midnight]
