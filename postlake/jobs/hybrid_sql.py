@@ -3,7 +3,7 @@
 from postlake.jobs.ingest_sql import SILVER_POSTS
 from postlake.jobs.keywords_sql import SAVED_QUERIES, SHOWN_POSTS, matches_of
 from postlake.jobs.labels_sql import SHEET_EVENTS
-from postlake.jobs.vectors_sql import ENCODED_POSTS, STORED_VECTORS, vectors_of
+from postlake.jobs.vectors_sql import ENCODED_VECTORS, STORED_VECTORS, vectors_of
 
 _DEFAULTS = "SELECT query_id, 20 AS top_k, 0.6::DOUBLE AS weight FROM search_queries"
 
@@ -81,9 +81,7 @@ REQUEST_RESULTS = f"""
 SELECT query_id AS request_id, * EXCLUDE (query_id)
 FROM ({_results(_VALID_REQUESTS, _VALID_REQUESTS)})"""
 
-_OWN_VECTORS = f"SELECT post_id, embedding_text::DOUBLE[] AS embedding FROM ({ENCODED_POSTS})"
-
-RESULTS_WITH_OWN_VECTORS = _results(SAVED_QUERIES, _DEFAULTS, _OWN_VECTORS)
+RESULTS_WITH_OWN_VECTORS = _results(SAVED_QUERIES, _DEFAULTS, ENCODED_VECTORS)
 
 LAYER_COUNTS = f"""
 WITH sizes AS MATERIALIZED (
@@ -120,3 +118,8 @@ LEFT JOIN (SELECT weight_percent, avg(ndcg) AS test_ndcg
            FROM ({_quality("graded_at >= TIMESTAMP '2024-04-01'")})
            GROUP BY 1) USING (weight_percent)
 """
+
+MEAN_GRADES = """
+SELECT query_id, post_id, avg(grade) FILTER (graded_at < TIMESTAMP '2024-04-01') AS earlier,
+       avg(grade) AS overall
+FROM (SELECT DISTINCT * FROM relevance_grades WHERE grade BETWEEN 0 AND 3) GROUP BY ALL"""

@@ -45,6 +45,8 @@ ENCODED_POSTS = f"""
 SELECT post_id, {_as_text("embedding")} AS embedding_text
 FROM ({vectors_of(SILVER_POSTS, "post_id", _ENCODER_TEXT)})"""
 
+ENCODED_VECTORS = f"SELECT post_id, embedding_text::DOUBLE[] AS embedding FROM ({ENCODED_POSTS})"
+
 REENCODED_POSTS = f"""
 SELECT post_id, CASE WHEN earlier_text IS NULL THEN 'new'
                      WHEN earlier_text != encoder_text THEN 'changed' ELSE 'reused' END AS action,

@@ -40,7 +40,8 @@ def fit(examples: DataFrame) -> dict[str, float]:
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     regression = LinearRegression(labelCol="gain", regParam=RIDGE, solver="normal")
     model = regression.fit(examples.select(features.alias("features"), "gain"))
-    return {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.tolist()))}
+    weights = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept, **dict(zip(FEATURES, weights))}
 
 
 def rerank(candidates: DataFrame, model: dict[str, float]) -> DataFrame:

@@ -14,13 +14,33 @@ from pyspark.sql import DataFrame
 from postlake.functions.cells import utc_clock
 from postlake.functions.vectors import DEFAULT_DIMENSIONS, to_text
 from postlake.operators.embeddings import encode_posts, latest_vectors, of_known_posts
-from postlake.operators.encoders import Encoder
+from postlake.operators.encoders import Encoder, TokenEncoder
+from postlake.operators.latent_semantics import corpus_encoder
+from postlake.operators.sentence_models import hub_encoder, onnx_encoder
 from postlake.plans.warehouse import Warehouse
 from postlake.schemas import VECTORS
+from postlake.sources.folders import Folder
 from postlake.sources.store import Snapshot
+from postlake.sources.uploads import is_table, read_input
 
 log = logging.getLogger(__name__)
 
+DEFAULT_MODEL = "sentence-transformers/all-MiniLM-L6-v2"
+
+
+def open_encoder(warehouse: Warehouse, model: str = DEFAULT_MODEL) -> Encoder:
+    """The encoder for a Parquet table of token vectors, an ONNX model folder or a model name.
+
+    The name ``learned`` stands for the model that was trained on this warehouse's own posts.
+    """
+    if model == "learned":
+        return corpus_encoder(warehouse.models.table("corpus_encoder"))
+    if is_table(model):
+        return TokenEncoder(read_input(warehouse.spark, model))
+    if Folder(warehouse.spark, f"{model}/model.onnx").exists():
+        return onnx_encoder(warehouse.spark, model)
+    return hub_encoder(model)
+
 
 def embed(warehouse: Warehouse, encoder: Encoder, clock: datetime | None = None) -> int:
     """Encode every stored silver post and set the serving posts' vectors; returns their number."""

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from postlake.cli import main
+from postlake.jobs import catalogue
 from postlake.plans.commands import Settings, run_command
 from postlake.sources.database import DatabaseTable, private_database
 from tests.workbooks import workbook
@@ -60,3 +61,10 @@ def test_incomplete_command_lines_are_refused(arguments):
 def test_unknown_or_unconfigured_commands_are_refused(spark, warehouse, command):
     with pytest.raises(ValueError):
         run_command(spark, command, Settings(warehouse.location))
+
+
+def test_jobs_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
+    catalogue.main(["list"])
+    assert "label_preview: A few events" in capsys.readouterr().out
+    catalogue.main(["run", "label_preview", small_dir, str(tmp_path / "preview")])
+    assert spark.read.parquet(str(tmp_path / "preview")).count() == 20

@@ -3,9 +3,11 @@
 import random
 
 from postlake.jobs import estimates
-from postlake.jobs.corpus_sql import POSTINGS
-from postlake.jobs.ingest_sql import SILVER_POSTS
-from postlake.jobs.keywords_sql import KEYWORD_MATCHES, QUERY_TERMS
+from postlake.jobs.estimates_sql import (
+    EXACT_COMMUNITY_PROFILES,
+    EXACT_MATCH_COUNTS,
+    LEXEME_COUNTS_BY_MONTH,
+)
 from postlake.operators.matching import prepare_queries
 from postlake.operators.sketches import SAMPLED_POSTS, MatchSummary
 from postlake.schemas import INPUT_TABLES
@@ -17,14 +19,7 @@ def close_enough(estimate, true, rarest):
 
 
 def test_community_profile(spark, mixed_dir):
-    sql = f"""
-        SELECT grouping(subreddit) = 1, subreddit, count(*), count(DISTINCT author_id),
-               len(list_distinct(flatten(list(lexemes)))),
-               coalesce(list(score ORDER BY score) FILTER (score IS NOT NULL), [])
-        FROM ({SILVER_POSTS}) LEFT JOIN (
-            SELECT post_id, list(lexeme) AS lexemes FROM ({POSTINGS}) GROUP BY 1) USING (post_id)
-        GROUP BY ROLLUP (subreddit)"""
-    exact = {row[:2]: row[2:] for row in run_sql(sql, mixed_dir)[1]}
+    exact = {row[:2]: row[2:] for row in run_sql(EXACT_COMMUNITY_PROFILES, mixed_dir)[1]}
     found = {row[:2]: row[2:] for row in rows(estimates.approx_community_profile(spark, mixed_dir))}
     assert found.keys() == exact.keys()
     for group, (n_posts, *distinct, scores) in exact.items():
@@ -38,14 +33,8 @@ def test_community_profile(spark, mixed_dir):
 
 
 def test_frequent_lexemes(spark, mixed_dir):
-    sql = f"""
-        SELECT *, sum(n) OVER (PARTITION BY month_start) FROM (
-            SELECT date_trunc('month', created_utc)::DATE AS month_start, lexeme,
-                   sum(len(positions)) AS n
-            FROM ({SILVER_POSTS}) JOIN ({POSTINGS}) USING (post_id)
-            WHERE created_utc IS NOT NULL GROUP BY ALL)"""
     found = {row[:2]: row[2:] for row in rows(estimates.approx_frequent_lexemes(spark, mixed_dir))}
-    for month, lexeme, true, total in run_sql(sql, mixed_dir)[1]:
+    for month, lexeme, true, total in run_sql(LEXEME_COUNTS_BY_MONTH, mixed_dir)[1]:
         if listed := found.pop((month, lexeme), None):
             assert listed[1] == total
             assert abs(listed[0] - true) <= 0.001 * total <= true
@@ -55,15 +44,8 @@ def test_frequent_lexemes(spark, mixed_dir):
 
 
 def test_match_counts_job(spark, mixed_dir):
-    sql = f"""
-        WITH sizes AS (SELECT lexeme, count(*) AS n FROM ({POSTINGS}) GROUP BY 1),
-        terms AS (SELECT query_id, unnest(terms) AS lexeme FROM ({QUERY_TERMS}))
-        SELECT query_id, coalesce(rarest, 0), coalesce(matches, 0) FROM search_queries
-        LEFT JOIN (SELECT query_id, min(coalesce(n, 0)) AS rarest
-                   FROM terms LEFT JOIN sizes USING (lexeme) GROUP BY 1) USING (query_id)
-        LEFT JOIN (SELECT query_id, count(*) AS matches FROM ({KEYWORD_MATCHES}) GROUP BY 1)
-        USING (query_id) ORDER BY 1"""
-    exact, found = run_sql(sql, mixed_dir)[1], rows(estimates.approx_match_counts(spark, mixed_dir))
+    _, exact = run_sql(EXACT_MATCH_COUNTS, mixed_dir)
+    found = rows(estimates.approx_match_counts(spark, mixed_dir))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(close_enough(got[2], true[2], true[1]) for got, true in zip(found, exact))
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from postlake.functions.matrices import unit_rows
 from postlake.jobs import hybrid, learning
 from postlake.jobs.corpus_sql import POSTINGS
+from postlake.jobs.hybrid_sql import MEAN_GRADES
 from postlake.jobs.ingest_sql import SILVER_POSTS
-from postlake.jobs.labelled_sql import SETTLED_LABELS
-from postlake.jobs.vectors_sql import ENCODED_POSTS, STORED_VECTORS
+from postlake.jobs.learning_sql import TRAINING_AND_HELD_OUT_LABELS
+from postlake.jobs.vectors_sql import ENCODED_VECTORS, STORED_VECTORS
 from postlake.operators import classifiers, latent_semantics, reranker
+from postlake.plans.embed import open_encoder
 from tests.support import assert_same_rows, frame, rows, run_sql
 
 TEXTS = "post_id string, title_clean string, text_clean string"
@@ -23,11 +25,8 @@ EXAMPLES = "post_id string, task_name string, label_value string"
 @pytest.fixture(scope="module")
 def labels(mixed_dir):
     """``labels[trains][task]`` maps each labelled post to its settled value."""
-    sql = f"""
-        SELECT coalesce(created_utc < '2024-04-01', false), task_name, post_id, label_value
-        FROM ({SETTLED_LABELS}) JOIN ({SILVER_POSTS}) USING (post_id) ORDER BY post_id"""
     split = {True: defaultdict(dict), False: defaultdict(dict)}
-    for trains, task, post_id, value in run_sql(sql, mixed_dir)[1]:
+    for trains, task, post_id, value in run_sql(TRAINING_AND_HELD_OUT_LABELS, mixed_dir)[1]:
         split[trains][task][post_id] = value
     return split
 
@@ -100,10 +99,7 @@ def test_a_task_with_more_classes_than_one_block_holds(spark):
 
 
 def test_the_reranker_beats_the_blend_on_later_grades(spark, mixed_dir, warehouse):
-    sql = """
-        SELECT query_id, post_id, avg(grade) FILTER (graded_at < TIMESTAMP '2024-04-01'), avg(grade)
-        FROM (SELECT DISTINCT * FROM relevance_grades WHERE grade BETWEEN 0 AND 3) GROUP BY ALL"""
-    grades = {row[:2]: row[2:] for row in run_sql(sql, mixed_dir)[1]}
+    grades = {row[:2]: row[2:] for row in run_sql(MEAN_GRADES, mixed_dir)[1]}
     found = rows(hybrid.learned_reranker(spark, mixed_dir, warehouse.location))
     training, held_out = [], []
     for query_id, post_id, blend, in_training, predicted, _ in found:
@@ -142,8 +138,7 @@ def test_the_learned_encoder_puts_posts_on_one_topic_together(spark, mixed_dir,
         return np.mean(values[products.argmax(axis=1)] == values)
 
     learned = dict(rows(learning.train_corpus_encoder(spark, mixed_dir, warehouse.location)))
-    sql = f"SELECT post_id, embedding_text::DOUBLE[] FROM ({ENCODED_POSTS})"
-    pretrained = dict(run_sql(sql, mixed_dir)[1])
+    pretrained = dict(run_sql(ENCODED_VECTORS, mixed_dir)[1])
     with_lexemes = {post_id for _, post_id, _ in run_sql(POSTINGS, mixed_dir)[1]}
     lengths = {key: round(float(np.linalg.norm(vector)), 9) for key, vector in learned.items()}
     assert lengths == {post_id: float(post_id in with_lexemes) for post_id in pretrained}
@@ -153,9 +148,10 @@ def test_the_learned_encoder_puts_posts_on_one_topic_together(spark, mixed_dir,
     assert reported["pretrained"] == pytest.approx(agreement(pretrained), abs=0.02)
 
 
-def test_an_encoder_can_be_learned_from_fewer_words_than_dimensions(spark):
+def test_an_encoder_can_be_learned_from_fewer_words_than_dimensions(spark, warehouse):
     posts = frame(spark, [("a", "garden soil", None), ("b", None, None), ("c", "bike", "")], TEXTS)
-    encoder = latent_semantics.corpus_encoder(latent_semantics.train_model(posts))
+    warehouse.models.save("corpus_encoder", latent_semantics.train_model(posts))
+    encoder = open_encoder(warehouse, "learned")
     asked = frame(spark, list(enumerate(["GARDENS", "soil", "bike", "zzqx"])), "n int, text string")
     encoded = rows(encoder.encode(asked, F.col("text"), "n"), "n", "embedding")
     matrix = np.array([vector for _, vector in encoded])

@@ -51,6 +51,7 @@ def test_only_what_was_measured_as_small_is_broadcast(spark, facts):
 
 
 def test_a_few_keys_become_constants_whatever_they_hold(spark):
+    # These hostile keys are made up for the test.
     wanted = ["o'neil", "back\\", "${spark.master}", "') OR ('1' = '1", "a\nb", "", "🙂"]
     table = frame(spark, [(key,) for key in (*wanted, "other", None)], "key string")
     keys = measure(frame(spark, [(key,) for key in (*wanted, None)], "key string"))
