@@ -1,6 +1,6 @@
 """Arithmetic on ``array<double>`` columns, and their text form ``[x,y,...]``.
 
-The functions take column names, because each reads its input more than once.
+Most functions take column names, because they read their input more than once.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def unit(vector: str) -> Column:
     )
 
 
-def is_nonzero(vector: str) -> Column:
-    return F.expr(f"exists({vector}, x -> x != 0)")
+def is_nonzero(vector: Column | str) -> Column:
+    return F.exists(vector, lambda x: x != 0)
 
 
 def sum_of(vector: str, dimensions: int, weight: str = "1") -> Column:

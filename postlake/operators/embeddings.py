@@ -74,5 +74,6 @@ def of_known_posts(post_vectors: DataFrame, posts: DataFrame) -> DataFrame:
 
 def directions(rows: DataFrame) -> DataFrame:
     """The rows with a non-zero ``embedding``, scaled to length 1."""
-    nonzero = rows.where(vectors.is_nonzero("embedding"))
-    return nonzero.withColumn("embedding", vectors.unit("embedding"))
+    # A row filter would be pushed down, and would parse or encode every vector a second time.
+    one_or_none = F.filter(F.array(vectors.unit("embedding")), vectors.is_nonzero)
+    return rows.withColumn("embedding", F.explode(one_or_none))

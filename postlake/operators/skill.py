@@ -1,23 +1,23 @@
-"""Labels settled by weighing each annotator's skill (Dawid and Skene, 1979)."""
+"""Labels settled by weighing each annotator's skill (Dawid and Skene, 1979).
+
+A statement is a voter saying a value on a task. Its ``evidence`` holds one number for each of the
+task's classes, and an item's probabilities ``p`` follow from the sum of its statements' evidence.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.scores import at_nine_decimals, share_of
 from postlake.operators.agreement import VOTES_PER_BLOCK, crowded_items
 from postlake.operators.consensus import QUESTION
-from postlake.scaling import Measured, checkpoint, measure, shuffle_partitions
+from postlake.scaling import Measured, bucket_of, checkpoint, measure, shuffle_partitions
 
 SMOOTHING = 0.1
 
-# From ballots to one row per item and possible ``truth``, with its probability ``p``.
-Believe = Callable[[DataFrame], DataFrame]
+_STATEMENT = ("task_name", "voter", "said")
 
 
 def dawid_skene(
@@ -25,99 +25,114 @@ def dawid_skene(
 ) -> DataFrame:
     """Estimate the true labels together with each annotator's errors, for all tasks at once.
 
-    Only the table of error rates passes from one iteration to the next. It grows with the crowd,
+    Only the table of statements passes from one iteration to the next. It grows with the crowd,
     so its size decides how it is joined.
     """
     voter = "coalesce('named ' || annotator_id, 'unnamed') AS voter"
     cast = checkpoint(votes.selectExpr(*QUESTION, voter, "label_value AS said"))
-    classes = measure(
-        cast.selectExpr("task_name", "said AS truth")
-        .distinct()
-        .withColumn("n_classes", F.count("*").over(Window.partitionBy("task_name")))
-    )
+    values = F.sort_array(F.collect_set("said")).alias("classes")
+    classes = measure(cast.groupBy("task_name").agg(values))
     ballots = _Ballots.of(cast, votes_per_block)
 
-    believe = partial(_vote_shares, classes=classes)
-    ballots.ordinary.persist()
-    try:
-        for _ in range(iterations):
-            rates = measure(_error_rates(ballots.beside_beliefs(believe)))
-            believe = partial(_posterior, rates=rates)
-    finally:
-        ballots.ordinary.unpersist()
+    # At the start a vote counts once for what it says; from then on, evidence is a log likelihood.
+    one_vote = "transform(classes, class -> double(class = said AND voter != 'prior')) AS evidence"
+    made = classes.join_to(ballots.statements, "task_name", salt_by="voter")
+    beliefs = ballots.weigh(measure(made.selectExpr(*_STATEMENT, one_vote)), F.col("evidence"))
+    for _ in range(iterations):
+        odds = F.expr("transform(evidence, log_odds -> exp(log_odds - strongest))")
+        beliefs = ballots.weigh(measure(_log_likelihoods(beliefs)), odds)
 
-    likeliest = F.min(F.struct(-at_nine_decimals("p"), "truth", "p")).alias("best")
+    # Probabilities are compared at nine decimals, and the first class wins a tie.
+    likeliest = "array_min(zip_with(p, classes, (p, class) -> (-rint(p * 1e9), class, p)))"
     return (
-        ballots.beliefs(believe)
-        .groupBy(*QUESTION)
-        .agg(likeliest, F.max("n_votes").alias("n_votes"))
-        .selectExpr(*QUESTION, "best.truth AS label_value", "best.p AS confidence", "n_votes")
+        classes.join_to(beliefs.where("block = 0"), "task_name", salt_by="item_id")
+        .withColumn("best", F.expr(likeliest))
+        .selectExpr(*QUESTION, "best.class AS label_value", "best.p AS confidence", "n_votes")
     )
 
 
 @dataclass(frozen=True)
 class _Ballots:
-    """An ordinary item's ballots are brought together by one shuffle and settled in one task.
-    Those of a crowded item stay spread out, and are combined before they are shuffled."""
+    """The votes in blocks. An ordinary item has one block, a crowded one as many as it needs."""
 
     ordinary: DataFrame
     crowded: DataFrame | None
+    statements: DataFrame
 
     @classmethod
     def of(cls, votes: DataFrame, votes_per_block: int) -> _Ballots:
         # The class prior acts as one more voter, who votes on every item and always says the same.
         prior = votes.selectExpr(*QUESTION, "'prior' AS voter", "'' AS said").distinct()
-        ordinary, crowded = votes.unionByName(prior), None
         items = crowded_items(votes, votes_per_block)
-        if items.rows:
-            crowded = checkpoint(items.restrict(ordinary, *QUESTION, salt_by="voter"))
-            ordinary = items.join_to(ordinary, QUESTION, "left_anti", salt_by="voter")
-        # Each ballot becomes one row per class, so Spark must not merge partitions by their size.
-        return cls(checkpoint(ordinary).repartition(shuffle_partitions(votes), *QUESTION), crowded)
-
-    def beliefs(self, believe: Believe) -> DataFrame:
-        beliefs = believe(self.ordinary)
-        return beliefs if self.crowded is None else beliefs.unionByName(believe(self.crowded))
-
-    def beside_beliefs(self, believe: Believe) -> DataFrame:
-        """Each ballot once for every possible truth of its item."""
-        joined = self.ordinary.join(believe(self.ordinary).hint("merge"), list(QUESTION))
-        if self.crowded is None:
-            return joined
-        beliefs = measure(believe(self.crowded))
-        return joined.unionByName(beliefs.join_to(self.crowded, QUESTION, salt_by="voter"))
-
-
-def _vote_shares(ballots: DataFrame, classes: Measured) -> DataFrame:
+        block = F.when(F.col("voter") != "prior", bucket_of("voter", F.col("n_blocks")))
+        sized = items.join_to(votes.unionByName(prior), QUESTION, "left", salt_by="voter")
+        ballots = checkpoint(sized.withColumn("block", F.zeroifnull(block)))
+        return cls(
+            # Each ballot grows by its classes, so Spark must not merge partitions by their size.
+            ballots.where("n_blocks IS NULL").repartition(shuffle_partitions(votes), *QUESTION),
+            ballots.where("n_blocks IS NOT NULL") if items.rows else None,
+            ballots.select(*_STATEMENT).distinct(),
+        )
+
+    def weigh(self, statements: Measured, odds: Column) -> DataFrame:
+        """Each block's ``ballots`` with its item's ``n_votes`` and ``p``.
+
+        ``odds`` turns the item's summed ``evidence``, of which ``strongest`` is the greatest, into
+        numbers in proportion to ``p``.
+        """
+        blocks = _sum_blocks(self.ordinary, statements)
+        if self.crowded is not None:
+            blocks = blocks.unionByName(_pool_blocks(_sum_blocks(self.crowded, statements)))
+        shares = "aggregate(odds, 0D, (a, b) -> a + b, total -> transform(odds, x -> x / total))"
+        return (
+            blocks.withColumn("strongest", F.array_max("evidence"))
+            .withColumn("odds", odds)
+            .withColumn("p", F.expr(shares))
+        )
+
+
+def _sum_blocks(ballots: DataFrame, statements: Measured) -> DataFrame:
+    total = """aggregate(slice(parts, 2, size(parts)), parts[0],
+                         (total, part) -> zip_with(total, part, (a, b) -> a + b)) AS evidence"""
     return (
-        classes.join_to(ballots.where("voter != 'prior'"), "task_name", salt_by="item_id")
-        .groupBy(*QUESTION, "truth", "n_classes")
-        .agg(F.count("*").alias("n_votes"), F.expr("avg(int(said = truth)) AS p"))
+        statements.join_to(ballots, _STATEMENT, salt_by="item_id")
+        .groupBy(*QUESTION, "block")
+        .agg(
+            F.expr("collect_list(struct(voter, said)) AS ballots"),
+            F.expr("count_if(voter != 'prior') AS n_votes"),
+            F.expr("collect_list(evidence) AS parts"),
+        )
+        .selectExpr(*QUESTION, "block", "ballots", "n_votes", total)
     )
 
 
-def _error_rates(weighed: DataFrame) -> DataFrame:
-    """The log probability that each voter says what they said, given each possible truth."""
-    counts = weighed.groupBy("task_name", "voter", "said", "truth", "n_classes").agg(
-        F.sum("p").alias("mass")
+def _pool_blocks(blocks: DataFrame) -> DataFrame:
+    """Give every block of a crowded item the votes and evidence of the whole item."""
+    items = (
+        blocks.selectExpr(*QUESTION, "n_votes", "posexplode(evidence) AS (truth, part)")
+        .groupBy(*QUESTION, "truth")
+        .agg(F.sum("n_votes").alias("n_votes"), F.sum("part").alias("total"))
+        .groupBy(*QUESTION, "n_votes")
+        .agg(_by_class("total"))
     )
-    total = F.sum("mass").over(Window.partitionBy("task_name", "voter", "truth"))
+    return measure(items).join_to(blocks.drop("n_votes", "evidence"), QUESTION, salt_by="block")
+
+
+def _log_likelihoods(beliefs: DataFrame) -> DataFrame:
+    """For each statement, the log probability of its voter making it, given each possible truth."""
     rate = f"({SMOOTHING} + mass) / ({SMOOTHING} * n_classes + total)"
     return (
-        counts.withColumn("total", total)
-        .withColumn("log_rate", F.expr(f"ln(IF(voter = 'prior', mass, {rate}))"))
-        .fillna({"log_rate": float("-inf")})
-        .drop("mass", "total")
+        beliefs.selectExpr("task_name", "p", "inline(ballots)")
+        # A plain explode would make Catalyst work out ``p`` twice, once to test that it has values.
+        .selectExpr(*_STATEMENT, "size(p) AS n_classes", "posexplode_outer(p) AS (truth, share)")
+        .groupBy(*_STATEMENT, "n_classes", "truth")
+        .agg(F.sum("share").alias("mass"))
+        .repartition("task_name", "voter")
+        .withColumn("total", F.sum("mass").over(Window.partitionBy("task_name", "voter", "truth")))
+        .groupBy(*_STATEMENT)
+        .agg(_by_class(f"coalesce(ln(IF(voter = 'prior', mass, {rate})), double('-inf'))"))
     )
 
 
-def _posterior(ballots: DataFrame, rates: Measured) -> DataFrame:
-    item = Window.partitionBy(*QUESTION)
-    return (
-        rates.join_to(ballots, ["task_name", "voter", "said"], salt_by="item_id")
-        .groupBy(*QUESTION, "truth", "n_classes")
-        .agg(F.expr("count(*) - 1 AS n_votes"), F.sum("log_rate").alias("log_odds"))
-        .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(item)))
-        .withColumn("p", share_of("odds", item))
-        .drop("log_odds", "odds")
-    )
+def _by_class(value: str) -> Column:
+    return F.expr(f"sort_array(collect_list(struct(truth, {value} AS value))).value AS evidence")
