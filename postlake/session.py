@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,19 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one with the recommended and the given settings."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("postlake").config(map=options).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings to the actions inside a block, then put the old values back."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -71,3 +71,8 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free the space now. Only this folder goes, which this object made under a new name."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -5,9 +5,8 @@ from hypothesis import HealthCheck, settings
 
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import BROADCAST_LIMIT_SETTING
-from postlake.session import open_session
+from postlake.session import open_session, setting
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import setting
 
 settings.register_profile(
     "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]

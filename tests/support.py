@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -93,21 +92,6 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _order(value):
     if isinstance(value, dict):
         return _order(list(value.values()))

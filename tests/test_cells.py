@@ -3,7 +3,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from postlake.functions import cells
-from tests.support import frame, rows, setting
+from postlake.session import setting
+from tests.support import frame, rows
 
 TIMES = {
     "2024-01-02": datetime(2024, 1, 2),

@@ -12,8 +12,9 @@ from postlake.scaling import (
     salted_join,
     top_per_group,
 )
+from postlake.session import setting
 from postlake.sources.folders import ScratchFolder, shared_root
-from tests.support import frame, physical_plan, rows, setting
+from tests.support import frame, physical_plan, rows
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postlake.functions.cells import MISSING_MARKERS
+from postlake.session import setting
 from postlake.sources.records import BLOCK_ROWS, csv_records, read_sheet
 from postlake.sources.sheets import decode_sheets, sheet_files, sheet_rows
 from postlake.sources.uploads import read_uploads
 from postlake.sources.workbook import workbook_records
-from tests.support import rows, setting, uploads
+from tests.support import rows, uploads
 from tests.workbooks import workbook, workbook_from_xml
 
 AWKWARD = st.text(st.sampled_from('a0 ,"\\\r\n\t\x00é🙂'), max_size=6)
