@@ -55,9 +55,10 @@ def build_index(captures: DataFrame, range_rows: int = 200_000) -> DataFrame:
     described = captures.select(*StructType.fromDDL(CAPTURES).names)
     keyed = described.withColumn("url_key", url_key(F.col("url")))
     with Workspace(spark, "capture-index") as work:
-        in_runs = keyed.withColumn("sort_key", _sort_key()).sortWithinPartitions("archive", "sort_key")
         runs, size = work.save_observing(
-            in_runs.withColumn("run", F.xxhash64(F.spark_partition_id(), "archive"))
+            keyed.withColumn("sort_key", _sort_key())
+            .sortWithinPartitions("archive", "sort_key")
+            .withColumn("run", F.xxhash64(F.spark_partition_id(), "archive"))
             .withColumn("place", F.monotonically_increasing_id()),
             "count(*)",
         )
@@ -70,8 +71,8 @@ def build_index(captures: DataFrame, range_rows: int = 200_000) -> DataFrame:
             F.min("position").alias("start"), F.count("*").alias("n_captures")
         )
         placed = salted_join(index, histories, ["url_key"], "inner", salt_by="position")
-        numbered = placed.selectExpr(*index.columns, "position - start + 1 AS capture_no", "n_captures")
-        return keep(numbered, "capture-index")
+        history = ("position - start + 1 AS capture_no", "n_captures")
+        return keep(placed.selectExpr(*index.columns, *history), "capture-index")
 
 
 def _sort_key() -> Column:
@@ -90,7 +91,8 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the slices of runs that stand one after another in a partition."""
     if held := list(batches):
         rows = pa.Table.from_batches(held)
-        keys = list(zip(*(part.to_pylist() for part in rows["sort_key"].flatten()), range(len(rows))))
+        parts = (part.to_pylist() for part in rows["sort_key"].flatten())
+        keys = list(zip(*parts, range(len(rows))))
         bounds = [*np.flatnonzero(run_heads(rows["run"].to_numpy())), len(rows)]
         merged = loser_tree_merge([keys[start:stop] for start, stop in pairwise(bounds)])
         yield from rows.take([key[-1] for key in merged]).to_batches(max_chunksize=10_000)

@@ -67,7 +67,8 @@ def fit_label_model(voted: DataFrame, rules: Sequence[str]) -> LabelModel:
     """Fit the model to all rows of a table whose array ``votes`` has one vote per rule."""
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"between 1 and {MAX_RULES} rules are needed, not {len(rules)}")
-    counts = dict(sorted((tuple(votes), n) for votes, n in voted.groupBy("votes").count().collect()))
+    patterns = voted.groupBy("votes").count().collect()
+    counts = dict(sorted((tuple(votes), n) for votes, n in patterns))
     # Start from the hard filter, softened: each objection halves the belief in a row.
     beliefs = {pattern: 0.5 ** pattern.count(BAD) for pattern in counts}
     for _ in range(_MAX_PASSES):

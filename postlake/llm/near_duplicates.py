@@ -107,7 +107,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = work.save(salted_join(entries, shared, ["bucket"], "semi", salt_by="node"))
         candidates = work.save(nodes.join(members.select("node").distinct(), "node")["doc", "node"])
         wanted = texts.join(candidates, "doc").dropDuplicates(["doc"])
-        bags = _mapped(wanted.select("node", shingles.alias("items")), "items", _numbered_occurrences)
+        bags = _mapped(wanted.select("node", shingles.alias("items")), "items", _as_distinct_items)
         bags = work.save(bags.withColumn("size", F.size("items").cast("long")))
 
         links = verified_links(work, members, bags, similarity.threshold, similarity.tile_items)
@@ -126,10 +126,11 @@ def _memberships(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _mapped(rows: DataFrame, column: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Replace a column by a function of it that keeps its type."""
+    position = rows.columns.index(column)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(batch.schema.names.index(column), column, function(batch[column]))
+            yield batch.set_column(position, column, function(batch[column]))
 
     return rows.mapInArrow(apply, rows.schema.toNullable())
 
@@ -170,7 +171,7 @@ def _band_buckets(lists: pa.ListArray, similarity: Similarity) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
 
 
-def _numbered_occurrences(lists: pa.ListArray) -> pa.ListArray:
+def _as_distinct_items(lists: pa.ListArray) -> pa.ListArray:
     """A bag as a set: the second and third occurrence of a shingle are items of their own."""
     elements, offsets, heads = _sorted_bags(lists)
     items = elements + scramble(places_in_runs(np.cumsum(heads)).astype(np.uint64))

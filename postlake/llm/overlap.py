@@ -87,8 +87,9 @@ def _tiles(compared: DataFrame, bags: DataFrame, tile_items: int) -> DataFrame:
         F.count("*").alias("neighbours"),
     )
     block = "if(similar, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
+    unsettled = counts.where("apart > 0 AND neighbours > 1")
     return (
-        salted_join(compared, counts.where("apart > 0 AND neighbours > 1"), ["pivot"], "inner", "node")
+        salted_join(compared, unsettled, ["pivot"], "inner", salt_by="node")
         .join(bags.select("node", "items"), "node")
         .selectExpr(
             "pivot",

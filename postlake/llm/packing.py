@@ -79,7 +79,8 @@ def plan_batches(
     sequences = (
         keep(counted, "packing")
         .selectExpr("*", f"explode(sequence(0L, greatest(n - 1, 0), {context}L)) AS first_token")
-        .selectExpr("doc", "doc_id", "first_token", f"least(n - first_token, {context}) AS n_tokens")
+        .selectExpr("*", f"least(n - first_token, {context}) AS n_tokens")
+        .drop("n")
     )
     filled = sequences.where("n_tokens > 0")
     # The histogram has at most one row for each length up to the context.
@@ -87,9 +88,9 @@ def plan_batches(
     fitting = F.filter(F.lit(buckets).cast("array<long>"), lambda size: size >= F.col("n_tokens"))
     placed = _with_batches(filled.withColumn("bucket_length", F.array_min(fitting)), batch_tokens)
     empty = sequences.where("n_tokens = 0").withColumn("bucket_length", F.col("n_tokens"))
-    return placed.unionByName(empty, allowMissingColumns=True).selectExpr(
-        *sequences.columns, "bucket_length", "bucket_length - n_tokens AS padding", "batch_id", "slot"
-    )
+    place = ("bucket_length", "bucket_length - n_tokens AS padding", "batch_id", "slot")
+    both = placed.unionByName(empty, allowMissingColumns=True)
+    return both.selectExpr(*sequences.columns, *place)
 
 
 def _with_batches(sequences: DataFrame, batch_tokens: int) -> DataFrame:

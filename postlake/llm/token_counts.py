@@ -45,7 +45,9 @@ def _with_suffix_sums(counts: DataFrame) -> DataFrame:
         "*", "n_tokens * n_docs AS tokens", f"n_tokens DIV {_LENGTHS_PER_BLOCK} AS block"
     )
     blocks = rows.groupBy("block").agg(
-        F.sum("n_docs").alias("docs"), F.sum("tokens").alias("tokens"), F.max("n_tokens").alias("top")
+        F.sum("n_docs").alias("docs"),
+        F.sum("tokens").alias("tokens"),
+        F.max("n_tokens").alias("top"),
     )
     in_order = Window.orderBy("block")
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -101,7 +101,8 @@ class _Block:
         padded = math.ceil(width / segments[0]) * segments[0]
         vectors = np.zeros((len(rows), padded), components.dtype)
         vectors[owners, places_in_runs(owners)] = components
-        return cls(rows["id"].to_numpy(), vectors, [segment_statistics(vectors, n) for n in segments])
+        levels = [segment_statistics(vectors, segment) for segment in segments]
+        return cls(rows["id"].to_numpy(), vectors, levels)
 
 
 def segment_statistics(vectors: np.ndarray, segment: int) -> np.ndarray:
@@ -164,4 +165,4 @@ def _products(
 ) -> np.ndarray:
     steps = 1 + len(rows) * left.shape[1] // _PAIRS_PER_STEP
     pairs = zip(np.array_split(rows, steps), np.array_split(columns, steps))
-    return np.concatenate([np.einsum("ij,ij->i", left[some], right[their]) for some, their in pairs])
+    return np.concatenate([np.einsum("ij,ij->i", left[i], right[j]) for i, j in pairs])

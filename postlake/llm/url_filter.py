@@ -116,7 +116,9 @@ def _proposals(itemsets: DataFrame) -> DataFrame:
         f"array_sort(filter(items, item -> NOT {is_verdict})) AS tokens",
         f"explode(filter(items, item -> {is_verdict})) AS item",
     ).selectExpr(
-        "tokens", f"substring(item, {len(_VERDICT_ITEM) + 1}) AS verdict", "explode(tokens) AS token"
+        "tokens",
+        f"substring(item, {len(_VERDICT_ITEM) + 1}) AS verdict",
+        "explode(tokens) AS token",
     )
     frequencies = itemsets.where("size(items) = 1").selectExpr("items[0] AS token", "freq")
     rarest = F.expr("min(struct(freq, token)).token AS key")
@@ -173,8 +175,8 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
         listed.select("host", "path", "verdict").dropna(),
         labels="coalesce(max(size(split(host, '[.]'))), 1)",
     )
-    depths = F.sequence(F.lit(1), F.lit(rules.stats["labels"]))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", "own", F.lit("."), -n))
+    depths = f"sequence(1, {rules.stats['labels']})"
+    domains = F.expr(f"transform({depths}, n -> substring_index(own, '.', -n))")
     probes = urls.select("url", host_of(F.col("url")).alias("own")).select(
         "url", F.explode(F.array_distinct(domains)).alias("host")
     )

@@ -60,8 +60,8 @@ def write_archives(
         shareable = records.where(F.col("payload_bytes") >= min_revisit_bytes)
         heads = work.save(shareable.drop("payload"))
         first = F.struct(F.coalesce("page_id", F.lit(NO_ID)), "date", "url", "record")
-        originals = heads.groupBy("sha1").agg(F.min(first).alias("original"), F.count("*").alias("n"))
-        copies = salted_join(heads, originals.where("n > 1"), ["sha1"], "inner", salt_by="record")
+        firsts = heads.groupBy("sha1").agg(F.min(first).alias("original"), F.count("*").alias("n"))
+        copies = salted_join(heads, firsts.where("n > 1"), ["sha1"], "inner", salt_by="record")
         later = copies.where("record <> original.record").select("record", "original").distinct()
         planned = records.dropDuplicates(["record"]).join(work.save(later), "record", "left")
 
