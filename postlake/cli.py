@@ -23,7 +23,8 @@ from postlake.sources.store import MissingTableError
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its outcome as lines of JSON; returns the exit status."""
     options = vars(_parser().parse_args(arguments))
-    settings = _fill(Settings, {**options, "layout": _fill(SheetLayout, options)})
+    layout, aliases = _fill(SheetLayout, options), dict(options.get("alias") or [])
+    settings = _fill(Settings, {**options, "layout": layout, "aliases": aliases})
     logging.basicConfig(format="%(message)s")
     logging.getLogger("postlake").setLevel(logging.INFO)
     try:
@@ -49,6 +50,13 @@ def _fill(kind: type, options: dict):
     return kind(**{name: value for name, value in given.items() if value is not None})
 
 
+def _alias(text: str) -> tuple[str, str]:
+    header, equals, column = text.rpartition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected HEADER=COLUMN, got {text!r}")
+    return header, column
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlake", description="Ingest, search and label posts.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -69,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     sheets = "a CSV file, a workbook, a folder of them, or a Parquet table"
     build.add_argument("posts", help=f"{sheets} with the columns of raw_posts")
     build.add_argument("--database", type=DatabaseTable, help="a JDBC URL to publish the posts to")
+    build.add_argument(
+        "--alias", type=_alias, action="append", help="a further header, as in body=selftext"
+    )
+    build.add_argument("--allow-empty", action="store_true", help="build even if no post loads")
+    embed.add_argument("--database", type=DatabaseTable, help="the JDBC URL of the published posts")
 
     asked = search.add_mutually_exclusive_group(required=True)
     asked.add_argument("query", nargs="?", help="the words to search for")

@@ -53,15 +53,17 @@ def type_posts(
     return raw.withColumns({**typed, **lineage}).selectExpr(*BRONZE_COLUMNS)
 
 
-def judge_post_sheets(
-    sheets: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES
-) -> DataFrame:
+def judge_post_sheets(sheets: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Map each decoded file's header to post columns, and accept or refuse the file.
 
     Adds ``canonical``, the post column under each header or null, ``fallback_no``, the number of
     the id-like column that stands in for a missing id header or 0, and ``status``.
+    ``aliases`` maps further headers, matched exactly, to post columns and overrides the usual ones.
     """
-    names = {alias: name for name in POST_COLUMNS for alias in (name, *aliases.get(name, ()))}
+    usual = {alias: name for name, others in HEADER_ALIASES.items() for alias in (name, *others)}
+    names = {**usual, **(aliases or {})}
+    if unknown := sorted(set(names.values()) - set(POST_COLUMNS)):
+        raise ValueError(f"an alias must name one of {', '.join(POST_COLUMNS)}; got {unknown}")
     lookup = text_map(names)
     fallback_no = f"""
         IF(array_position(canonical, 'post_id') > 0, 0,

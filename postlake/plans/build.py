@@ -7,7 +7,7 @@ that stops anywhere can simply be started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,13 +26,18 @@ log = logging.getLogger(__name__)
 
 
 def build(
-    warehouse: Warehouse, source: DataFrame, clock: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    source: DataFrame,
+    clock: datetime | None = None,
+    strict: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Rebuild every post layer from raw rows or uploaded files, and return their row counts.
 
-    Earlier vectors are dropped, so none can be stale. Labels are left alone.
+    Earlier vectors are dropped, so none can be stale. Labels are left alone. ``aliases`` names the
+    post column under each further header that the files use, as in ``{"body": "selftext"}``.
     """
-    counts = {"bronze_rows": load_bronze(warehouse, source, clock, strict)}
+    counts = {"bronze_rows": load_bronze(warehouse, source, clock, strict, aliases)}
     counts["silver_rows"] = refresh_silver(warehouse)
     export_silver(warehouse)
     counts["serving_rows"] = refresh_serving(warehouse)
@@ -44,7 +49,7 @@ def load_bronze(
     source: DataFrame,
     clock: datetime | None = None,
     strict: bool = False,
-    aliases: Mapping[str, Sequence[str]] = bronze.HEADER_ALIASES,
+    aliases: Mapping[str, str] | None = None,
 ) -> int:
     """Replace bronze with typed raw rows, or with the rows of the uploaded files it accepts.
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from postlake.scaling import checkpoint, measure
 
 # A quote opens a quoted cell only at the start of a cell; elsewhere it is plain text.
-_QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_QUOTES = r'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
 _ENDS_OUTSIDE_QUOTES = rf'^(?:[^"]++|{_QUOTES})*+\z'
-_FIRST_RECORD = rf'^[\r\n]*+(?:[^"\r\n]++|{_QUOTES})++[\r\n]'
+_FIRST_RECORD = rf'^(?:\r?\n)*+(?:[^"\n]++|{_QUOTES})++\n'
 
 
 def regroup_records(pieces: DataFrame) -> DataFrame:

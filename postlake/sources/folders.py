@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches exactly one path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+
+
+class ListedFile(NamedTuple):
+    """A file's full ``path``, and its ``name`` from the listed folder down."""
+
+    path: str
+    name: str
+    size: int
+    modified_millis: int
+
+
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
@@ -22,9 +39,21 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern; Hadoop lists matches in order."""
-        found = self._files.globStatus(self._to_path(self._location, pattern))
+        found = self._files.globStatus(self._to_path(literal_pattern(self.path), pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def walk(self) -> Iterator[ListedFile]:
+        """Every file at or below this path, whatever its name or size."""
+        root, folders = self._files.makeQualified(self._location).toString(), [self._location]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    path = entry.getPath().toString()
+                    name = path[len(root) + 1 :] or path.rpartition("/")[2]
+                    yield ListedFile(path, name, entry.getLen(), entry.getModificationTime())
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._to_path(self._location, name))
         try:
@@ -44,6 +73,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"another writer has already published {self.path}/{name}")
 
+    def _remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this application's own process."""
@@ -59,6 +91,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="postlake-")
+        Folder(spark, root)._remove_at_exit()
     if not in_use:
         context.setCheckpointDir(root)
     return root
@@ -70,7 +103,7 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
+        self._remove_at_exit()
 
     def remove(self) -> None:
         """Free the space now. Only this folder goes, which this object made under a new name."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -35,10 +36,15 @@ _DAMAGE = (
     zlib.error,
 )
 
+# The csv module would end a record at any CR, so a lone one passes through it as a code point that
+# no UTF-8 text can hold.
+_LONE_CR = re.compile(r"\r(?=[^\n])")
+_CR_STAND_IN = "\ud800"
+
 Record = tuple[int, list]
 
 
-def read_sheet(path: str, content: bytes, markers: frozenset) -> tuple[dict, list[pa.Array]]:
+def read_sheet(path: str, content: bytes | None, markers: frozenset) -> tuple[dict, list[pa.Array]]:
     """A sheet's ``header`` and ``n_rows`` with its blocks, or its ``problem`` and ``reason``.
 
     All records are read before any is returned, so that damage anywhere refuses the whole sheet.
@@ -49,6 +55,8 @@ def read_sheet(path: str, content: bytes, markers: frozenset) -> tuple[dict, lis
         records = workbook_records(content)
     else:
         return {"problem": "unsupported", "reason": "not a .csv, .xlsx or .xls file"}, []
+    if content is None:
+        return {"problem": "unreadable", "reason": "too large, or it could not be opened"}, []
     try:
         header, blocks = _under_header(records, markers)
     except _DAMAGE as error:
@@ -57,12 +65,18 @@ def read_sheet(path: str, content: bytes, markers: frozenset) -> tuple[dict, lis
 
 
 def csv_records(content: bytes) -> Iterator[Record]:
-    """Yield ``(number, cells)`` for each record of a UTF-8 CSV text, the header being number 0."""
-    text_ended, width = False, None
+    """Yield ``(number, cells)`` for each record of a UTF-8 CSV text, the header being number 0.
+
+    Records end at LF or CRLF. Any other CR is text, unless it is the very last byte.
+    """
+    text_ended, has_lone_cr, width = False, False, None
 
     def lines() -> Iterator[str]:
-        nonlocal text_ended
-        yield from io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+        nonlocal text_ended, has_lone_cr
+        for line in io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n"):
+            if "\r" in line and _LONE_CR.search(line):
+                line, has_lone_cr = _LONE_CR.sub(_CR_STAND_IN, line), True
+            yield line
         text_ended = True
 
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
@@ -70,6 +84,8 @@ def csv_records(content: bytes) -> Iterator[Record]:
         # The reader looks past the last line for the rest of a record only inside quotes.
         if text_ended:
             raise ValueError("the last record has an unclosed quote")
+        if has_lone_cr:
+            cells, has_lone_cr = [cell.replace(_CR_STAND_IN, "\r") for cell in cells], False
         width = width or len(cells)
         if len(cells) > width:
             raise ValueError(f"the record that starts {cells[0][:40]!r} is longer than the header")

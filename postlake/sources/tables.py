@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlake.schemas import INPUT_TABLES
-from postlake.sources.folders import Folder
+from postlake.sources.folders import Folder, literal_pattern
 
 
 def require_location(spark: SparkSession, path: str) -> str:
-    """Return ``path``, or fail clearly before any work starts if nothing is there."""
+    """``path`` as a reader must be given it; fails before any work starts if nothing is there."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"input location does not exist: {path}")
-    return str(path)
+    return literal_pattern(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

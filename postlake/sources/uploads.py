@@ -1,21 +1,39 @@
-"""Folders of uploaded files, as rows of ``(path, received_at, content)``."""
+"""Folders of uploaded files, as rows of ``(path, received_at, content)``.
+
+Every file gets a row, so that each is either loaded or refused. One that cannot be opened, or is
+too large to be a single value, has null content. Locations are taken literally, never as patterns.
+"""
 
 from __future__ import annotations
 
+import codecs
+import io
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.scaling import shuffle_partitions
+from postlake.sources.folders import Folder
 from postlake.sources.records import CSV_SUFFIXES
 from postlake.sources.sheets import PIECE_BYTES, has_suffix
-from postlake.sources.tables import require_location
+from postlake.sources.tables import empty_table, require_location
+
+FILE_LIST = "path string, received_at timestamp_ntz, length bigint"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PIECES = "path string, received_at timestamp_ntz, place bigint, content binary"
 _ANY_CASE_CSV = "*.[cC][sS][vV]"
 
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|\Z))|\._COPYING_(?:/|\Z)")
+
 
 def read_uploads(spark: SparkSession, location: str, split_above: int = PIECE_BYTES) -> DataFrame:
     """Every file at or below ``location``, one row each.
@@ -23,28 +41,66 @@ def read_uploads(spark: SparkSession, location: str, split_above: int = PIECE_BY
     A CSV file longer than ``split_above`` is read by many tasks instead, however long it is, and
     comes as several rows of whole lines, ordered by ``place``.
     """
-    location = require_location(spark, location)
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    pattern = require_location(spark, location)
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
 
     # Conditions on the metadata column are settled while listing, before any file is opened.
     is_large = F.col("_metadata.file_size") > split_above
     whole = files.where(~is_large | ~has_suffix(CSV_SUFFIXES, "_metadata.file_name"))
-    text = spark.read.text(location, False, "\n", _ANY_CASE_CSV, recursiveFileLookup=True)
+    text = spark.read.text(pattern, False, "\n", _ANY_CASE_CSV, recursiveFileLookup=True)
     lines = text.where(is_large).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
         _in_utc("_metadata.file_modification_time"),
         "_metadata.file_block_start AS place",
         "CAST(value AS BINARY) AS content",
     )
-    pieces = lines.mapInArrow(_join_lines, lines.schema.toNullable())
-    return _as_uploads(whole).unionByName(pieces, allowMissingColumns=True)
+    found = _as_uploads(whole).unionByName(lines.mapInArrow(_join_lines, _PIECES), True)
+    return found.unionByName(open_files(overlooked_files(spark, location), split_above))
+
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A stream of arriving files, and where to look for those that the stream passes over."""
 
-def watch_uploads(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files that appear in a folder, one row each, so at most 2 GB each."""
+    stream: DataFrame
+    location: str
+
+
+def watch_uploads(spark: SparkSession, location: str, per_batch: int = 10_000) -> WatchedFolder:
+    """The files that appear in a folder, one row each; any over 2 GB is refused."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_uploads(reader.load(require_location(spark, location)))
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+    return WatchedFolder(_as_uploads(reader.load(require_location(spark, location))), str(location))
+
+
+def overlooked_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files that Spark's readers pass over: empty ones, and names such as ``_a`` or ``.a``."""
+    listed = [
+        {"path": file.path, "millis": file.modified_millis, "length": file.size}
+        for file in Folder(spark, location).walk()
+        if not file.size or _HIDDEN.search(f"/{file.name}")
+    ]
+    if not listed:
+        return empty_table(spark, FILE_LIST)
+    files = spark.createDataFrame(pa.Table.from_pylist(listed))
+    return files.selectExpr("path", _in_utc("timestamp_millis(millis)"), "length")
+
+
+def open_files(listed: DataFrame, split_above: int = PIECE_BYTES) -> DataFrame:
+    """Read a list of files inside tasks, through Arrow's file systems instead of Spark's."""
+    largest = _largest_value(listed)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, file in enumerate(batch.to_pylist()):
+                about = batch.select(["path", "received_at"]).slice(index, 1)
+                for place, content in _contents(file["path"], file["length"], split_above, largest):
+                    placed = about.append_column("place", pa.array([place], pa.int64()))
+                    yield placed.append_column("content", pa.array([content], pa.binary()))
+
+    if listed.isEmpty():
+        return empty_table(listed.sparkSession, _PIECES)
+    return listed.repartition(shuffle_partitions(listed), "path").mapInArrow(read, _PIECES)
 
 
 def read_input(spark: SparkSession, location: str) -> DataFrame:
@@ -64,7 +120,13 @@ def holds_files(frame: DataFrame) -> bool:
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.selectExpr("path", _in_utc("modificationTime"), "content")
+    fits, about = F.col("length") <= _largest_value(files), ("path", _in_utc("modificationTime"))
+    unopened = files.where(~fits).selectExpr(*about, "binary(NULL) AS content")
+    return files.where(fits).selectExpr(*about, "content").unionByName(unopened)
+
+
+def _largest_value(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
 
 
 def _in_utc(time: str) -> str:
@@ -72,6 +134,29 @@ def _in_utc(time: str) -> str:
     return f"timestampadd(MICROSECOND, unix_micros({time}), {epoch}) AS received_at"
 
 
+def _contents(
+    path: str, length: int, split_above: int, largest: int
+) -> Iterator[tuple[int | None, bytes | None]]:
+    """A file's ``(place, content)`` rows: one, or several of whole lines for a long CSV file."""
+    in_pieces = length > split_above and path.lower().endswith(CSV_SUFFIXES)
+    if not length or (length > largest and not in_pieces):
+        yield None, None if length else b""
+        return
+    try:
+        system, name = FileSystem.from_uri(quote(path, safe="/:"))
+        file = system.open_input_file(name)
+    except (OSError, pa.ArrowException):
+        yield None, None
+        return
+    with io.BufferedReader(file) as stream:
+        if not in_pieces:
+            yield None, stream.read()
+        while piece := stream.read(split_above) + stream.readline():
+            place = stream.tell() - len(piece)
+            piece = piece if place else piece.removeprefix(codecs.BOM_UTF8)
+            yield place, piece.removesuffix(b"\n") + b"\n"
+
+
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the neighbouring lines of each file split, which a task reads in order, into pieces."""
     current, n_pieces = None, 0

@@ -66,8 +66,11 @@ class _CellFormats:
         if kind != "n":
             return value
         number = float(value)
-        if int(cell.get("s", 0)) in self.date_styles and 0 <= number < 2_957_000:
-            return _to_the_second(self._day_zero(number) + timedelta(days=number))
+        if int(cell.get("s", 0)) in self.date_styles:
+            day_zero = self._day_zero(number)
+            # A workbook's calendar, like Python's, ends with the year 9999.
+            if 0 <= number < (datetime.max - day_zero).days + 1:
+                return _to_the_second(day_zero + timedelta(days=number))
         if value.isdecimal():
             return str(int(value))
         return format(Decimal(repr(number + 0.0)).normalize(), "f")
@@ -118,4 +121,6 @@ def _column_index(address: str) -> int:
 
 
 def _to_the_second(moment: datetime) -> str:
-    return (moment + timedelta(milliseconds=500)).isoformat(" ", "seconds")
+    half = timedelta(milliseconds=500)
+    latest = datetime.max.replace(tzinfo=moment.tzinfo) - half
+    return (min(moment, latest) + half).isoformat(" ", "seconds")

@@ -12,12 +12,13 @@ from postlake.plans.gold import stage_labels
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import checkpoint, measure
 from postlake.sources.store import Draft
-from postlake.streaming.runner import start_stream
+from postlake.sources.uploads import WatchedFolder
+from postlake.streaming.runner import start_file_stream, start_stream
 
 
 def ingest_label_files(
     warehouse: Warehouse,
-    files: DataFrame,
+    files: DataFrame | WatchedFolder,
     layout: SheetLayout = SheetLayout(),
     every: str | None = None,
 ) -> StreamingQuery:
@@ -26,7 +27,7 @@ def ingest_label_files(
     def append(gold: Draft, batch: DataFrame) -> None:
         stage_labels(gold, batch, layout, F.col("received_at"))
 
-    return start_stream(files, warehouse.gold, "files", append, every)
+    return start_file_stream(files, warehouse.gold, append, every)
 
 
 def keep_consensus(

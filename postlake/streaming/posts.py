@@ -6,6 +6,7 @@ ahead, so event time can never be a reason to drop a row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,22 +21,26 @@ from postlake.plans.warehouse import Warehouse
 from postlake.scaling import STREAM_SALTS
 from postlake.sources.sheets import decode_sheets
 from postlake.sources.store import Draft
-from postlake.streaming.runner import start_stream
+from postlake.sources.uploads import WatchedFolder
+from postlake.streaming.runner import start_file_stream, start_stream
 
 LATE_AFTER_DAYS = 7
 
 
 def ingest_files(
-    warehouse: Warehouse, files: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame | WatchedFolder,
+    every: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append each accepted file to bronze, stamped with its arrival, and record the others."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        judged = bronze.judge_post_sheets(decode_sheets(batch))
+        judged = bronze.judge_post_sheets(decode_sheets(batch), aliases)
         draft.append("posts", bronze.posts_from_sheets(judged, F.col("received_at")))
         draft.append("refused_files", bronze.refused_post_files(judged))
 
-    return start_stream(files, warehouse.bronze, "files", append, every)
+    return start_file_stream(files, warehouse.bronze, append, every)
 
 
 def upsert_silver(

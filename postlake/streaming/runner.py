@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake.scaling import checkpoint
+from postlake.session import setting
 from postlake.sources.folders import ScratchFolder, is_local
 from postlake.sources.store import Draft, Store
+from postlake.sources.uploads import FILE_LIST, WatchedFolder, open_files, overlooked_files
 
 # State that no watermark trims grows with the posts, so it must not live on the executors' heaps.
 STATE_ON_DISK = {
@@ -55,6 +58,28 @@ def start_stream(
         return timed.start(checkpointLocation=f"{store.path}/streams/{name}")
 
 
+def start_file_stream(
+    files: DataFrame | WatchedFolder,
+    store: Store,
+    apply_batch: Callable[[Draft, DataFrame], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """:func:`start_stream` for uploaded files.
+
+    In a watched folder, each batch also takes the files that Spark has passed over so far.
+    """
+    if not isinstance(files, WatchedFolder):
+        return start_stream(files, store, "files", apply_batch, every)
+
+    def with_overlooked(draft: Draft, batch: DataFrame) -> None:
+        taken = draft.table("overlooked_files", FILE_LIST)
+        new = checkpoint(overlooked_files(store.spark, files.location).join(taken, "path", "anti"))
+        apply_batch(draft, batch.unionByName(open_files(new), allowMissingColumns=True))
+        draft.append("overlooked_files", new)
+
+    return start_stream(files.stream, store, "files", with_overlooked, every)
+
+
 def replay(
     table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
 ) -> None:
@@ -72,18 +97,11 @@ def replay(
         start(reader.parquet(inbox)).awaitTermination()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Set what the session leaves unset, just long enough for a starting stream to copy it."""
     settings = dict(STATE_ON_DISK)
     if is_local(spark):
         # Spark never merges state partitions, and its default of 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return setting(spark, unset)
