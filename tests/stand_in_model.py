@@ -1,4 +1,4 @@
-"""Runs the sentence-model job on a stand-in model, because no pretrained one is installed here.
+"""A made-up sentence model for the tests, which cannot rely on a pretrained one being installed.
 
 The stand-in is NOT a transformer. It is the ``token_vectors`` table, rotated into 384 dimensions
 and written as an ONNX folder. Everything else is the library's real path: the folder is shipped to
