@@ -56,15 +56,15 @@ def decode_sheets(
     """
     markers = frozenset(missing_markers)
 
-    def decode(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+    def decode(file: dict, content: bytes | None) -> Iterator[pa.RecordBatch]:
         about, blocks = read_sheet(file["path"], content, markers)
         for number, rows in enumerate(blocks if with_rows and blocks else [None]):
             yield _block({**file, **about, "is_first": number == 0}, rows)
 
-    def decode_or_cut(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+    def decode_or_cut(file: dict, content: bytes | None) -> Iterator[pa.RecordBatch]:
         if file["place"] is not None:
             yield _block({**file, "piece": content})
-        elif len(content) > piece_bytes and file["path"].lower().endswith(CSV_SUFFIXES):
+        elif len(content or b"") > piece_bytes and file["path"].lower().endswith(CSV_SUFFIXES):
             for place, piece in _cut_at_lines(content, piece_bytes):
                 yield _block({**file, "place": place, "piece": piece})
         else:

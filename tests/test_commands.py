@@ -22,16 +22,17 @@ def run(spark, warehouse, capsys):
 def test_the_quick_start_from_real_files(spark, run, warehouse, small_dir, tmp_path):
     model, posts = ("--model", f"{small_dir}/token_vectors.parquet"), tmp_path / "posts"
     posts.mkdir()
-    (posts / "a.csv").write_text("id,title,selftext\n1,Garden,good soil\n2,Bikes,[removed]\n")
+    (posts / "a.csv").write_text("id,title,body\n1,Garden,good soil\n2,Bikes,[removed]\n")
     (posts / "b.xlsx").write_bytes(workbook([["Post ID", "Text"], [3, "garden soil"]]))
     (posts / "c.json").write_text("{}")
     (tmp_path / "labels.csv").write_text("post_id,coder,topic\n1,kim,garden\n")
 
     with private_database(spark) as url:
-        built = run("build", posts, "--database", url)
-        assert DatabaseTable(url).read(spark, ["post_id"]).count() == 3
+        built = run("build", posts, "--database", url, "--alias", "body=selftext")
+        assert DatabaseTable(url).read(spark, ["embedding_text"]).collect() == [(None,)] * 3
+        assert run("embed", *model, "--database", url) == [{"embedded_posts": 3}]
+        assert DatabaseTable(url).read(spark, ["post_id", "embedding_text"]).dropna().count() == 3
     assert built == [{"bronze_rows": 3, "silver_rows": 3, "serving_rows": 3}]
-    assert run("embed", *model) == [{"embedded_posts": 3}]
     found = run("search", "garden soil", "--top-k", 5, *model)
     assert [(result["rank"], result["post_id"]) for result in found] == [(1, "3"), (2, "1")]
     [stored] = run("search", "--queries", f"{small_dir}/search_queries.parquet", *model)
@@ -41,6 +42,7 @@ def test_the_quick_start_from_real_files(spark, run, warehouse, small_dir, tmp_p
 
     counts = warehouse.layer_counts()
     assert "unsupported" in run("build", posts / "c.json")
+    assert "an alias must name" in run("build", posts, "--alias", "body=words")
     assert "no_id_column" in run("gold", posts / "a.csv")
     assert warehouse.layer_counts() == counts
 

@@ -1,4 +1,4 @@
-"""The jobs over uploaded files, against a plain loop over the same files."""
+"""The jobs over uploaded files, against a plain loop with readers and lists of its own."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -6,14 +6,29 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from postlake.functions.cells import MISSING_MARKERS
 from postlake.jobs import corpus, corpus_sql, ingest, ingest_sql, labels, streams
-from postlake.operators.bronze import HEADER_ALIASES
-from postlake.operators.labels import IGNORED_COLUMNS
-from postlake.sources.records import read_sheet
 from tests.odd_tables import write_tables
+from tests.plain_sheets import read_plainly
 from tests.support import CLOCK, assert_same_rows, rows, run_sql
 
+# The post columns, then the header lines of the two kinds of export.
+HEADER_LINES = [
+    "post_id,subreddit,author,created_utc,title,selftext,url,score,num_comments,flair",
+    "Post ID,Subreddit,Author,Created (UTC),Title,Text,URL,Score,Number of Comments,Flair",
+    "id,subreddit,author,created_utc,title,selftext,url,score,num_comments,link_flair_text",
+]
+KNOWN_HEADERS = {
+    header: column
+    for line in HEADER_LINES
+    for header, column in zip(line.split(","), HEADER_LINES[0].split(","))
+}
+
+# The columns of an annotation sheet that are no tasks.
+IGNORED_COLUMNS = (
+    "post_id,Post ID,id,annotator,__annotator__,coder,title,text,selftext,subreddit,created_at,"
+    "run_id,notes,stance_details"
+).split(",")
+
 
 @dataclass
 class File:
@@ -25,13 +40,11 @@ class File:
 
 
 def files_of(folder, table):
-    files = []
-    for file in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
-        about, blocks = read_sheet(file["path"], file.pop("content"), frozenset(MISSING_MARKERS))
-        records = [tuple(row.values()) for block in blocks for row in block[0].as_py()]
-        header = about.get("header", [])
-        files.append(File(**file, problem=about.get("problem"), header=header, records=records))
-    return files
+    files = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return [
+        File(file["path"], file["received_at"], *read_plainly(file["path"], file["content"]))
+        for file in files
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +58,7 @@ def label_files(mixed_dir):
 
 
 def mapping(header):
-    known = {alias: name for name, others in HEADER_ALIASES.items() for alias in (name, *others)}
-    mapped = [(known[name], "alias") if name in known else (None, "dropped") for name in header]
+    mapped = [(KNOWN_HEADERS.get(h), "alias" if h in KNOWN_HEADERS else "dropped") for h in header]
     for n, name in enumerate(header):
         id_like = name.lower().replace(" ", "") in ("id", "postid", "post_id")
         if id_like and "post_id" not in dict(mapped):

@@ -36,6 +36,7 @@ def awkward_csv_files():
     files = {
         "plain.csv": as_csv(table),
         "a b+[1]%.CSV": b"\xef\xbb\xbf" + as_csv(table, quoting=csv.QUOTE_ALL, lineterminator="\n"),
+        "_hidden.csv": b"\xef\xbb\xbf" + as_csv(table).rstrip(),
         "blank_start.csv": b"\n" * 200 + as_csv(table).rstrip(),
         "only_blank.csv": b"\r\n" * 200,
         "stray_quotes.csv": b"a,b\n" + b'5" nail,"x\ny"z"\n\n' * 40,
@@ -45,7 +46,7 @@ def awkward_csv_files():
         "book.xlsx": workbook([["id"], ["1"]]),
     }
     for n in range(30):
-        noise = "".join(rng.choices(['"', '""', ",", "\n", "\n", "\r\n", "ab"], k=150))
+        noise = "".join(rng.choices(['"', '""', ",", "\n", "\n", "\r\n", "\r", "ab"], k=150))
         files[f"noise_{n}.csv"] = ("h," * 30 + "\n" + noise).encode()
     return files
 
@@ -119,6 +120,12 @@ def test_workbook_values_become_text():
     ]
 
 
+def test_dates_reach_to_the_last_second_of_the_calendar():
+    cells = "".join(f'<c s="1"><v>{n}</v></c>' for n in (2958465, 2958465.999999, 2958466))
+    expected = ["9999-12-31 00:00:00", "9999-12-31 23:59:59", "2958466"]
+    assert list(workbook_records(workbook_from_xml(f"<row>{cells}</row>"))) == [(0, expected)]
+
+
 def test_workbook_shared_text_custom_formats_and_the_1904_calendar():
     shared = "<si><r><t>a_x000D_</t></r><r><t> b</t></r><rPh><t>reading</t></rPh></si>"
     cells = '<c t="s"><v>0</v></c><c s="2"><v>1.5</v></c><c s="3"><v>1.5</v></c>'
