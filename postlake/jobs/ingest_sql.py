@@ -46,12 +46,13 @@ FROM ({BRONZE_POSTS})"""
 
 COPIES_WITH_ID = f"SELECT * FROM ({_CLEANED_COPIES}) WHERE post_id IS NOT NULL"
 
-_WINS = """
-row_number() OVER (PARTITION BY post_id ORDER BY
+PRECEDENCE = """
     created_utc DESC NULLS LAST, ingested_at DESC, score DESC NULLS LAST,
     num_comments DESC NULLS LAST, subreddit DESC NULLS LAST, author DESC NULLS LAST,
     title DESC NULLS LAST, selftext DESC NULLS LAST, url DESC NULLS LAST, flair DESC NULLS LAST,
-    source_file DESC) = 1"""
+    source_file DESC"""
+
+_WINS = f"row_number() OVER (PARTITION BY post_id ORDER BY {PRECEDENCE}) = 1"
 
 _SILVER_COLUMNS = """
        post_id, subreddit, author_id, created_utc, title_clean, text_clean, url, score,

@@ -1,7 +1,13 @@
 """The results of the vector jobs, stated in DuckDB SQL over the input tables."""
 
 from postlake.jobs.corpus_sql import tokens_of
-from postlake.jobs.ingest_sql import COPIES_WITH_ID, EARLIER_SILVER_POSTS, SILVER_POSTS
+from postlake.jobs.ingest_sql import (
+    COPIES_WITH_ID,
+    EARLIER_SILVER_POSTS,
+    PRECEDENCE,
+    SILVER_POSTS,
+    SILVER_POSTS_AS_TEXT,
+)
 
 _ENCODER_TEXT = "coalesce(title_clean, '') || chr(10) || chr(10) || coalesce(text_clean, '')"
 
@@ -47,6 +53,9 @@ FROM ({vectors_of(SILVER_POSTS, "post_id", _ENCODER_TEXT)})"""
 
 ENCODED_VECTORS = f"SELECT post_id, embedding_text::DOUBLE[] AS embedding FROM ({ENCODED_POSTS})"
 
+PUBLISHED_POSTS_WITH_VECTORS = f"""
+SELECT * FROM ({SILVER_POSTS_AS_TEXT}) JOIN ({ENCODED_POSTS}) USING (post_id)"""
+
 REENCODED_POSTS = f"""
 SELECT post_id, CASE WHEN earlier_text IS NULL THEN 'new'
                      WHEN earlier_text != encoder_text THEN 'changed' ELSE 'reused' END AS action,
@@ -95,11 +104,14 @@ SELECT post_id, IF(stored.embedding IS NULL, 'encoded', 'kept') AS action,
 FROM ({ENCODED_POSTS}) LEFT JOIN ({STORED_VECTORS}) stored USING (post_id)"""
 
 STALE_VECTORS = f"""
+WITH sightings AS (
+    SELECT *, {_ENCODER_TEXT} AS text, first_value(text) OVER (
+        PARTITION BY post_id ORDER BY greatest(ingested_at, encoded_at), {PRECEDENCE}) AS text_then
+    FROM ({COPIES_WITH_ID}) JOIN ({ATTACHED_VECTORS}) USING (post_id) WHERE encoded_at IS NOT NULL)
 SELECT post_id, count(DISTINCT text) AS n_texts, min(ingested_at) AS first_scraped, encoded_at,
-       min(ingested_at) FILTER (text = encoder_text) AS text_since
-FROM (SELECT post_id, ingested_at, {_ENCODER_TEXT} AS text FROM ({COPIES_WITH_ID}))
-JOIN ({ENCODER_TEXTS}) USING (post_id) JOIN ({ATTACHED_VECTORS}) USING (post_id)
-GROUP BY post_id, encoded_at HAVING first_scraped <= encoded_at AND encoded_at < text_since"""
+       min(ingested_at) FILTER (text = encoder_text AND ingested_at > encoded_at) AS text_since
+FROM sightings JOIN ({ENCODER_TEXTS}) USING (post_id)
+WHERE text_then != encoder_text GROUP BY post_id, encoded_at"""
 
 UNIT_VECTORS = f"""
 SELECT post_id, norm, {_as_text("[IF(norm = 0, 0, x / norm) FOR x IN embedding]")} AS embedding_text

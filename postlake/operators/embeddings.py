@@ -49,21 +49,36 @@ def latest_vectors(
 
 
 def outdated_vectors(bronze: DataFrame, post_vectors: DataFrame) -> DataFrame:
-    """The posts that were encoded after one text of theirs had been scraped but before the text
-    that they have now, so that their vector describes words that searchers no longer see."""
+    """The posts whose text is no longer the one that they had when they were encoded.
+
+    That was the text of the winning copy among those scraped by then or, for a post encoded before
+    it was ever scraped, among its first copies. ``text_since`` is when the present text was next
+    seen. A post that was edited and changed back is not outdated.
+    """
     copies = clean_posts(with_id(bronze)).withColumn("digest", F.sha2(post_text(), 256))
-    versions = copies.groupBy("post_id", "digest").agg(
-        F.min("ingested_at").alias("since"), F.max(precedence()).alias("best_copy")
+    sightings = copies.groupBy("post_id", "digest", "ingested_at").agg(
+        F.max(precedence()).alias("copy")
+    )
+    too_late_by = "greatest(ingested_at, encoded_at) - encoded_at"
+    versions = (
+        sightings.join(post_vectors.select("post_id", "encoded_at"), "post_id")
+        .groupBy("post_id", "encoded_at", "digest")
+        .agg(
+            F.min("ingested_at").alias("first_seen"),
+            F.expr("min(ingested_at) FILTER (WHERE ingested_at > encoded_at) AS next_seen"),
+            F.max("copy").alias("standing_now"),
+            F.expr(f"max(struct(-({too_late_by}), copy)) AS standing_then"),
+        )
     )
     return (
-        versions.groupBy("post_id")
+        versions.groupBy("post_id", "encoded_at")
         .agg(
             F.count("*").alias("n_texts"),
-            F.min("since").alias("first_scraped"),
-            F.max_by("since", "best_copy").alias("text_since"),
+            F.min("first_seen").alias("first_scraped"),
+            F.max_by("next_seen", "standing_now").alias("text_since"),
+            F.expr("max_by(digest, standing_then) != max_by(digest, standing_now) AS outdated"),
         )
-        .join(post_vectors, "post_id")
-        .where("first_scraped <= encoded_at AND encoded_at < text_since")
+        .where("outdated")
         .select("post_id", "n_texts", "first_scraped", "encoded_at", "text_since")
     )
 
