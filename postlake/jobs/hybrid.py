@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ from postlake.plans import search
 from postlake.plans.build import build
 from postlake.plans.commands import Settings, run_command
 from postlake.plans.embed import attach_vectors, embed
+from postlake.plans.merge import merge_serving
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import checkpoint, measure
 
@@ -28,7 +32,7 @@ def hybrid_search(
     top_k: int = DEFAULT_TOP_K,
     bm25_weight: float = DEFAULT_BM25_WEIGHT,
 ) -> DataFrame:
-    """Store posts, index and delivered vectors, then answer every saved query from them."""
+    """Answer every saved query from the stored posts, index and vectors."""
     inputs = Inputs(spark, data_dir)
     target, queries = searchable(inputs, warehouse), inputs.table("search_queries")
     return search.search(target, queries, inputs.encoder(), top_k, bm25_weight)
@@ -41,7 +45,7 @@ def hybrid_search_one_query(
     text: str = "garden soil",
     top_k: int = 10,
 ) -> DataFrame:
-    """Store posts, index and delivered vectors, then answer one typed query from them."""
+    """Answer one typed query from the stored posts, index and vectors."""
     inputs = Inputs(spark, data_dir)
     return search.search_text(searchable(inputs, warehouse), text, inputs.encoder(), top_k)
 
@@ -59,9 +63,13 @@ def hybrid_search_requests(
 
 
 def searchable(inputs: Inputs, location: str | None) -> Warehouse:
-    """A warehouse that serves the silver posts with their index and delivered vectors."""
-    warehouse = inputs.served(location)
-    attach_vectors(warehouse, inputs.table("post_vectors"))
+    """The warehouse to search, left as it is if it already serves posts.
+
+    Otherwise it is first given the silver posts, their index and the delivered vectors.
+    """
+    warehouse = Warehouse(inputs.spark, location)
+    if not warehouse.is_serving():
+        attach_vectors(inputs.served(warehouse.location), inputs.table("post_vectors"))
     return warehouse
 
 
@@ -76,6 +84,32 @@ def build_embed_search(
     return search.search(target, inputs.table("search_queries"), encoder)
 
 
+def search_after_merge(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    delivery_starts: Sequence[datetime] = (CUTOFF, datetime(2024, 5, 1)),
+) -> DataFrame:
+    """Build and embed the early rows, then merge each later delivery and search after it.
+
+    The results of each ``delivery`` equal those of a full rebuild from all rows received by then.
+    """
+    inputs, target = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    encoder, queries = inputs.encoder(), inputs.table("search_queries")
+    earlier, _ = split_at(inputs.table("raw_posts"), "ingested_at", delivery_starts[0])
+    build(target, earlier, RUN_CLOCK)
+    embed(target, encoder, RUN_CLOCK)
+    answers = []
+    for number, (start, end) in enumerate(pairwise([*delivery_starts, None]), start=1):
+        _, since = split_at(inputs.bronze(), "ingested_at", start)
+        delivery = split_at(since, "ingested_at", end)[0] if end else since
+        with target.serving.draft() as serving:
+            merge_serving(serving, delivery, encoder, RUN_CLOCK)
+        results = search.search(target, queries, encoder)
+        answers.append(results.select(F.lit(number).alias("delivery"), "*"))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def run_commands_layer_counts(
     spark: SparkSession,
     data_dir: str,
@@ -114,14 +148,14 @@ def candidate_scores(
 def search_quality_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """nDCG against the human grades, for blends from pure cosine to pure keyword score."""
     inputs = Inputs(spark, data_dir)
-    graded = search_reports.gains(inputs.table("relevance_grades"))
+    graded = search_reports.gains(inputs.grades())
     return search_reports.quality_by_weight(inputs.candidates().scores, graded)
 
 
 def results_to_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assessors' work list: ungraded results, with their weight in the quality scores."""
     inputs = Inputs(spark, data_dir)
-    graded = search_reports.gains(inputs.table("relevance_grades"))
+    graded = search_reports.gains(inputs.grades())
     return search_reports.grading_pool(inputs.candidates().scores, graded)
 
 
@@ -134,7 +168,7 @@ def learn_fusion_weight(
     """
     inputs = Inputs(spark, data_dir)
     trains = (F.col("graded_at") < utc_clock(cutoff)).alias("trains")
-    graded = search_reports.gains(inputs.table("relevance_grades"), trains)
+    graded = search_reports.gains(inputs.grades(), trains)
     means = (
         search_reports.quality_by_weight(inputs.candidates().scores, graded)
         .groupBy("weight_percent")
@@ -160,7 +194,7 @@ def learned_reranker(
     found = inputs.candidates()
     fused = ranking.fuse(found.scores)
     posts = inputs.silver_among(found.post_ids)
-    earlier, _ = split_at(inputs.table("relevance_grades"), "graded_at", cutoff)
+    earlier, _ = split_at(inputs.grades(), "graded_at", cutoff)
     candidates = checkpoint(
         reranker.describe_candidates(fused, posts, inputs.query_terms())
         .join(search_reports.gains(earlier), ["query_id", "post_id"], "left")

@@ -123,3 +123,9 @@ MEAN_GRADES = """
 SELECT query_id, post_id, avg(grade) FILTER (graded_at < TIMESTAMP '2024-04-01') AS earlier,
        avg(grade) AS overall
 FROM (SELECT DISTINCT * FROM relevance_grades WHERE grade BETWEEN 0 AND 3) GROUP BY ALL"""
+
+RESULTS_AFTER_EACH_DELIVERY = f"""
+SELECT 1 AS delivery, * FROM (
+    WITH raw_posts AS (FROM main.raw_posts WHERE ingested_at < TIMESTAMP '2024-05-01')
+    {RESULTS_WITH_OWN_VECTORS})
+UNION ALL SELECT 2, * FROM ({RESULTS_WITH_OWN_VECTORS})"""

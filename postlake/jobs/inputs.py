@@ -17,7 +17,7 @@ from postlake.operators.ranking import Candidates, retrieve
 from postlake.operators.silver import silver_posts, silver_posts_among
 from postlake.plans.build import fill_serving
 from postlake.plans.warehouse import Warehouse
-from postlake.scaling import Measured, checkpoint
+from postlake.scaling import Measured, checkpoint, measure
 from postlake.sources.tables import read_table
 
 # Jobs stamp their loads with this clock unless given another, so that a rerun gives the same rows.
@@ -54,6 +54,11 @@ class Inputs:
     def query_terms(self) -> Measured:
         return prepare_queries(self.table("search_queries"))
 
+    def grades(self) -> DataFrame:
+        """The relevance grades of the queries that are still saved."""
+        saved = measure(self.table("search_queries").select("query_id"))
+        return saved.restrict(self.table("relevance_grades"), "query_id", salt_by="post_id")
+
     def query_vectors(self) -> DataFrame:
         return self.encoder().encode(self.table("search_queries"), F.col("query_text"), "query_id")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlake.functions.scores import at_nine_decimals
 from postlake.jobs.inputs import Inputs
@@ -11,7 +10,9 @@ from postlake.operators import ranking, search_reports
 from postlake.operators.lexicon import analyse_queries
 from postlake.operators.matching import Corpus, okapi_matches
 from postlake.operators.ranking import DEFAULT_TOP_K
-from postlake.scaling import checkpoint, measure, top_per_group
+from postlake.plans.search import open_corpus
+from postlake.plans.warehouse import Warehouse
+from postlake.scaling import top_per_group
 from postlake.sources.tables import read_table
 
 
@@ -28,18 +29,17 @@ def keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("query_id", "post_id", "n_hits", "n_covers", "bm25")
 
 
-def keyword_search(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Each saved query's best keyword matches. It works before any post is embedded."""
-    inputs = Inputs(spark, data_dir)
-    matches = Corpus(inputs.silver()).matches(inputs.query_terms())
-    scores = checkpoint(matches.select("query_id", "post_id", "bm25"))
-    totals = scores.groupBy("query_id").agg(F.count("*").alias("n_matches"))
-    best = measure(top_per_group(scores, ["query_id"], "bm25", "post_id", top_k))
-    return (
-        ranking.with_post_text(best.frame, inputs.silver_among(best))
-        .join(totals, "query_id")
-        .select("query_id", "rank", "post_id", "subreddit", "title", "snippet", "bm25", "n_matches")
-    )
+def keyword_search(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, top_k: int = DEFAULT_TOP_K
+) -> DataFrame:
+    """Each saved query's best keyword matches. It works before any post is embedded.
+
+    The answers come from the warehouse's index, which is built only if it serves no posts yet.
+    """
+    inputs, target = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    if not target.is_serving():
+        inputs.served(target.location)
+    return ranking.keyword_search(open_corpus(target), inputs.query_terms(), top_k)
 
 
 def okapi_bm25_search(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 from postlake.functions.scores import cover_density, inverse_document_frequency, okapi
 from postlake.operators.lexicon import LexemeIndex, analyse_posts, analyse_queries, postings
 from postlake.scaling import Measured, measure, observed_checkpoint
+from postlake.sources.store import Snapshot
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """What a search runs on: silver ``posts``, their ``vectors`` and any stored ``index``."""
+    """What a search runs on: silver ``posts``, their ``vectors`` and any stored ``index``.
+
+    If they come from a store, ``stored`` is its snapshot, in which rows can be looked up by id.
+    """
 
     posts: DataFrame
     vectors: DataFrame | None = None
     index: LexemeIndex | None = None
+    stored: Snapshot | None = None
+
+    def posts_among(self, wanted: Measured) -> DataFrame:
+        return self._among("posts", self.posts, wanted)
+
+    def vectors_among(self, wanted: Measured) -> DataFrame:
+        return self._among("vectors", self.vectors, wanted)
 
     def matches(self, queries: Measured) -> DataFrame:
         """Each query's columns beside every matching ``post_id``, with its cover density."""
@@ -31,6 +42,11 @@ class Corpus:
         embedded = self.vectors.selectExpr("post_id", "true AS embedded")
         return matches.join(embedded, "post_id", "left").fillna({"embedded": False})
 
+    def _among(self, name: str, rows: DataFrame, wanted: Measured) -> DataFrame:
+        if self.stored and self.stored.has(name):
+            return self.stored.lookup(name, wanted, "post_id")
+        return wanted.restrict(rows, "post_id")
+
 
 def prepare_queries(queries: DataFrame) -> Measured:
     """``(query_id, terms)`` from ``(query_id, query_text)``, ready for matching."""

@@ -14,7 +14,7 @@ from postlake.functions.vectors import dot
 from postlake.operators.encoders import Encoder
 from postlake.operators.lexicon import analyse_queries
 from postlake.operators.matching import Corpus
-from postlake.scaling import Measured, measure, top_per_group
+from postlake.scaling import Measured, checkpoint, early_cut_limit, measure, top_per_group
 from postlake.schemas import RESULT_COLUMNS
 
 DEFAULT_TOP_K = 20
@@ -45,17 +45,35 @@ def hybrid_search(
     if not 0 <= bm25_weight <= 1:
         raise ValueError(f"bm25_weight must be a number from 0 to 1, got {bm25_weight}")
     found = retrieve(corpus, queries, encoder, top_k)
-    winners = fuse(found.scores, bm25_weight).where(f"rank <= {top_k}")
-    results = with_post_text(winners, found.post_ids.restrict(corpus.posts, "post_id"))
-    return results.select("query_id", *RESULT_COLUMNS)
+    winners = measure(fuse(found.scores, bm25_weight).where(f"rank <= {top_k}"))
+    return with_post_text(winners, corpus).select("query_id", *RESULT_COLUMNS)
+
+
+def keyword_search(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Each query's best keyword matches, embedded or not, with its ``n_matches`` in all."""
+    scores = checkpoint(corpus.matches(queries).select("query_id", "post_id", "bm25"))
+    totals = scores.groupBy("query_id").agg(F.count("*").alias("n_matches"))
+    best = top_per_group(scores, ["query_id"], "bm25", "post_id", top_k).join(totals, "query_id")
+    return with_post_text(measure(best), corpus).select(
+        "query_id", "rank", "post_id", "subreddit", "title", "snippet", "bm25", "n_matches"
+    )
 
 
 def lexical_candidates(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Each query's best keyword matches. A post without a vector never takes up a place."""
-    embedded = corpus.matches(queries).join(corpus.vectors, "post_id", "left_semi")
-    scores = embedded.drop("terms", "n_hits", "n_covers")
+    return _best_matches(_embedded_matches(corpus, queries), top_k)
+
+
+def _embedded_matches(corpus: Corpus, queries: Measured) -> DataFrame:
+    """Only the matching ids are looked up among the vectors, so no whole table is shuffled."""
+    matches = checkpoint(corpus.matches(queries).drop("terms", "n_hits", "n_covers"))
+    embedded = corpus.vectors_among(measure(matches.select("post_id").distinct()))
+    return matches.join(embedded, "post_id", "left_semi")
+
+
+def _best_matches(matches: DataFrame, top_k: int) -> DataFrame:
     limit = CANDIDATES_PER_RESULT * top_k
-    return top_per_group(scores, ["query_id"], "bm25", "post_id", limit, "candidate_rank")
+    return top_per_group(matches, ["query_id"], "bm25", "post_id", limit, "candidate_rank")
 
 
 def retrieve(
@@ -64,19 +82,23 @@ def retrieve(
     """Find and score the candidates of each query; ``top_k`` may differ from query to query.
 
     Vectors are fetched only for the candidates, and never pass through the matching shuffles.
+    Queries too deep to be cut before the ranking shuffle are ranked apart from the others.
     """
     sized = queries.withColumn("_top_k", F.lit(top_k).cast("bigint"))
     encoded = encoder.encode(sized, F.col("query_text"), "query_id", "query_text", "_top_k")
+    is_deep = f"{CANDIDATES_PER_RESULT} * _top_k > {early_cut_limit(queries)}"
     asked = measure(
         analyse_queries(encoded).selectExpr("query_id", "_top_k", "terms", "embedding AS _query"),
-        deepest="coalesce(max(_top_k), 0)",
-    )
-    best = lexical_candidates(
-        corpus, asked.select("query_id", "_top_k", "terms"), asked.stats["deepest"]
+        usual=f"coalesce(max(IF({is_deep}, 0, _top_k)), 0)",
+        deep=f"max(IF({is_deep}, _top_k, NULL))",
     )
+    matches = _embedded_matches(corpus, asked.select("query_id", "_top_k", "terms"))
+    best = _best_matches(matches.where(f"NOT {is_deep}"), asked.stats["usual"])
+    if asked.stats["deep"]:
+        best = best.unionByName(_best_matches(matches.where(is_deep), asked.stats["deep"]))
     needed = best.where(f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k")
     chosen = measure(needed.drop("_top_k"))
-    stored = chosen.prune(corpus.vectors.select("post_id", "embedding"), "post_id")
+    stored = corpus.vectors_among(chosen).select("post_id", "embedding")
     scores = (
         asked.select("query_id", "_query")
         .join_to(chosen.join_to(stored, "post_id"), "query_id")
@@ -105,12 +127,12 @@ def fuse(
     )
 
 
-def with_post_text(results: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``subreddit``, ``title`` and ``snippet`` from ``posts``, which should be just a few."""
-    shown = posts.select(
+def with_post_text(winners: Measured, corpus: Corpus) -> DataFrame:
+    """Add ``subreddit``, ``title`` and ``snippet``, looking up the winners' posts and no others."""
+    shown = corpus.posts_among(winners).select(
         "post_id", "subreddit", F.col("title_clean").alias("title"), snippet().alias("snippet")
     )
-    return results.join(shown, "post_id")
+    return winners.join_to(shown, "post_id")
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -147,8 +169,7 @@ def answer_requests(corpus: Corpus, judged: DataFrame, encoder: Encoder) -> Data
     scores = searches.join_to(
         found.scores.withColumnRenamed("query_id", "query_text"), "query_text", salt_by="post_id"
     ).where(f"candidate_rank <= {CANDIDATES_PER_RESULT}L * top_k")
-    winners = fuse(scores, F.col("bm25_weight"), _SEARCH).where("rank <= top_k")
-    results = with_post_text(winners, found.post_ids.restrict(corpus.posts, "post_id"))
-    answers = measure(results.select(*_SEARCH, *RESULT_COLUMNS))
+    winners = measure(fuse(scores, F.col("bm25_weight"), _SEARCH).where("rank <= top_k"))
+    answers = measure(with_post_text(winners, corpus).select(*_SEARCH, *RESULT_COLUMNS))
     answered = answers.join_to(accepted, _SEARCH, salt_by="request_id")
     return answered.select("request_id", *RESULT_COLUMNS)

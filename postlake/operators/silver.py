@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import clean_body, clean_title
-from postlake.scaling import Measured, measure
+from postlake.scaling import Measured, checkpoint, measure
 from postlake.schemas import SILVER_COLUMNS
 
 # The greatest value wins, column by column, and null always loses. All content takes part, so the
@@ -24,6 +26,7 @@ PRECEDENCE = (
     "flair",
     "source_file",
 )
+_NARROW_PRECEDENCE = PRECEDENCE[:4]
 
 # Kept beside the silver columns so that a later copy can be judged against a stored post without
 # going back to bronze. The blanked texts are set only where cleaning removed them, so are tiny.
@@ -82,15 +85,27 @@ def silver_posts_among(bronze: DataFrame, wanted: Measured) -> DataFrame:
     return wanted.restrict(silver_posts(bronze), "post_id")
 
 
-def winning_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The silver ``arrivals`` that are new or beat the stored post, which is kept in ``previous``.
+def winning_changes(
+    stored_among: Callable[[Measured], DataFrame], arrivals: DataFrame, with_previous: bool = False
+) -> DataFrame:
+    """The silver ``arrivals`` that beat the stored post or, as ``is_new`` says, have none.
 
-    While the arrivals' ids are few enough to broadcast, ``stored`` is scanned but not shuffled.
+    ``stored_among`` looks stored posts up by id. A few narrow columns settle nearly every contest,
+    so stored text is read only for ties or, ``with_previous``, for the posts that are replaced.
+    Those are then returned in the struct ``previous``.
     """
-    new = measure(arrivals)
-    previous = new.restrict(stored, "post_id").selectExpr("post_id", "struct(*) AS previous")
+    new, standing = measure(arrivals), F.struct(*_NARROW_PRECEDENCE)
+    held = stored_among(new).select("post_id", standing.alias("held"))
+    contenders = checkpoint(
+        new.frame.join(held, "post_id", "left")
+        .withColumn("is_new", F.col("held").isNull())
+        .where(F.col("is_new") | (standing >= F.col("held")))
+    )
+    needs_text = ~F.col("is_new") if with_previous else standing == F.col("held")
+    fetched = stored_among(measure(contenders.where(needs_text).select("post_id")))
+    previous = fetched.selectExpr("post_id", "struct(*) AS previous")
     wins = F.col("previous").isNull() | (precedence() > precedence("previous."))
-    return new.frame.join(previous, "post_id", "left").where(wins)
+    return contenders.drop("held").join(previous, "post_id", "left").where(wins)
 
 
 def precedence(row: str = "") -> Column:

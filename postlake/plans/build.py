@@ -19,7 +19,7 @@ from postlake.operators.silver import silver_posts
 from postlake.plans.export import export_silver
 from postlake.plans.warehouse import Warehouse
 from postlake.sources.sheets import decode_sheets, fail_on_refusals
-from postlake.sources.store import Draft, Layout
+from postlake.sources.store import Draft, Findable, Layout
 from postlake.sources.uploads import holds_files
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,13 @@ def load_bronze(
 
 def refresh_silver(warehouse: Warehouse, typed: DataFrame | None = None) -> int:
     """Replace silver from the stored bronze table, or from ``typed`` bronze rows."""
-    posts = silver_posts(warehouse.bronze.table("posts") if typed is None else typed)
+    if typed is None:
+        stored = warehouse.bronze.snapshot()
+        typed, findable = stored.table("posts"), stored.findable_like("posts", "post_id")
+    else:
+        findable = Findable("post_id", typed.count())
     with warehouse.silver.draft() as draft:
-        n_posts = draft.replace("posts", posts)
+        n_posts = draft.replace("posts", silver_posts(typed), findable=findable)
     log.info("silver holds %d posts", n_posts)
     return n_posts
 
@@ -99,7 +103,8 @@ def refresh_serving(
 def fill_serving(serving: Draft, posts: DataFrame, indexed: bool = True) -> int:
     """Make the posts and their index the only content of a serving draft."""
     serving.clear()
-    n_posts = serving.replace("posts", lexicon.analyse_posts(posts) if indexed else posts)
+    served = lexicon.analyse_posts(posts) if indexed else posts
+    n_posts = serving.replace("posts", served, findable=Findable("post_id", posts.count()))
     if indexed:
         n_buckets = serving.settings["term_buckets"] = lexicon.term_buckets_for(n_posts)
         entries = lexicon.with_term_bucket(lexicon.postings(serving.table("posts")), n_buckets)

@@ -20,7 +20,7 @@ from postlake.operators.sentence_models import hub_encoder, onnx_encoder
 from postlake.plans.warehouse import Warehouse
 from postlake.schemas import VECTORS
 from postlake.sources.folders import Folder
-from postlake.sources.store import Snapshot
+from postlake.sources.store import Findable, Snapshot
 from postlake.sources.uploads import is_table, read_input
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,9 @@ def embed(warehouse: Warehouse, encoder: Encoder, clock: datetime | None = None)
     """Encode every stored silver post and set the serving posts' vectors; returns their number."""
     with warehouse.serving.draft() as serving:
         encoded = encode_posts(warehouse.silver.table("posts"), encoder, utc_clock(clock))
-        n_encoded = serving.replace("vectors", of_known_posts(encoded, serving.table("posts")))
+        known = of_known_posts(encoded, serving.table("posts"))
+        findable = serving.findable_like("posts", "post_id")
+        n_encoded = serving.replace("vectors", known, findable=findable)
         serving.settings["encoder"] = encoder.name
     log.info("encoded %d posts with %s", n_encoded, encoder.name)
     return n_encoded
@@ -58,7 +60,8 @@ def embed_missing(warehouse: Warehouse, encoder: Encoder, clock: datetime | None
         require_same_encoder(serving, encoder)
         embedded = serving.table("vectors", VECTORS).select("post_id")
         missing = serving.table("posts").join(embedded, "post_id", "left_anti")
-        n_encoded = serving.append("vectors", encode_posts(missing, encoder, utc_clock(clock)))
+        encoded = encode_posts(missing, encoder, utc_clock(clock))
+        n_encoded = serving.append("vectors", encoded, Findable("post_id", missing.count()))
         serving.settings["encoder"] = encoder.name
     log.info("encoded %d posts that had no vector", n_encoded)
     return n_encoded
@@ -75,7 +78,8 @@ def attach_vectors(
         if not serving.has("vectors"):
             serving.settings.pop("encoder", None)
         updates = of_known_posts(latest_vectors(deliveries, dimensions), serving.table("posts"))
-        n_updated = serving.upsert("vectors", updates, ["post_id"])
+        findable = Findable("post_id", deliveries.count())
+        n_updated = serving.upsert("vectors", updates, ["post_id"], findable=findable)
     log.info("attached %d delivered vectors", n_updated)
     return n_updated
 

@@ -1,11 +1,13 @@
-"""Merging newly scraped rows into stored layers, at a cost that follows the new rows.
+"""Merging newly scraped rows into stored layers.
 
+Only changed rows are written, and only the buckets that hold an arriving id are read.
 Both merges change a draft, so the caller decides what else is published in the same commit.
 Merging the same rows again changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,9 +21,9 @@ from postlake.operators.encoders import Encoder
 from postlake.operators.silver import silver_posts, winning_changes
 from postlake.plans.build import fill_serving
 from postlake.plans.embed import require_same_encoder
-from postlake.scaling import checkpoint
+from postlake.scaling import Measured, checkpoint
 from postlake.schemas import VECTORS
-from postlake.sources.store import Draft
+from postlake.sources.store import Draft, Findable
 from postlake.sources.tables import empty_table
 
 _KEY = ["post_id"]
@@ -31,11 +33,11 @@ def merge_silver(silver: Draft, bronze: DataFrame) -> DataFrame:
     """Upsert bronze rows into silver; returns ``(post_id, action)``, inserted or updated."""
     arrivals = silver_posts(bronze)
     if not silver.has("posts"):
-        silver.replace("posts", arrivals)
+        silver.replace("posts", arrivals, findable=_by_id(arrivals))
         return silver.table("posts").selectExpr("post_id", "'inserted' AS action")
-    changes = checkpoint(winning_changes(silver.table("posts"), arrivals))
-    silver.upsert("posts", changes, _KEY)
-    return changes.selectExpr("post_id", "IF(previous IS NULL, 'inserted', 'updated') AS action")
+    changes = checkpoint(winning_changes(_finder(silver), arrivals))
+    silver.upsert("posts", changes, _KEY, findable=_by_id(changes))
+    return changes.selectExpr("post_id", "IF(is_new, 'inserted', 'updated') AS action")
 
 
 def merge_serving(
@@ -55,7 +57,8 @@ def merge_serving(
         edited = serving.table("posts").withColumn("action", F.lit("new"))
 
     if encoder is not None:
-        serving.upsert("vectors", encode_posts(edited, encoder, utc_clock(clock)), _KEY)
+        encoded = encode_posts(edited, encoder, utc_clock(clock))
+        serving.upsert("vectors", encoded, _KEY, findable=_by_id(edited))
         serving.settings["encoder"] = encoder.name
     elif serving.has("vectors"):
         serving.upsert("vectors", empty_table(serving.spark, VECTORS), _KEY, keys=edited)
@@ -64,18 +67,26 @@ def merge_serving(
 
 def _upsert_posts(serving: Draft, arrivals: DataFrame) -> DataFrame:
     """Upsert posts and index entries, and return the posts whose text is new or changed."""
-    action = F.when(F.col("previous").isNull(), "new").when(
+    action = F.when(F.col("is_new"), "new").when(
         post_text() != post_text("previous.title_clean", "previous.text_clean"), "changed"
     )
-    stored = serving.table("posts")
-    changes = checkpoint(winning_changes(stored, arrivals).withColumn("action", action))
+    winners = winning_changes(_finder(serving), arrivals, with_previous=True)
+    changes = checkpoint(winners.withColumn("action", action))
     edited, unedited = changes.where("action IS NOT NULL"), changes.where("action IS NULL")
-    if "lexical" in stored.columns:
+    if "lexical" in changes.select("previous.*").columns:
         edited = checkpoint(lexicon.analyse_posts(edited.drop("previous")))
         unedited = unedited.select("*", "previous.n_tokens", "previous.lexical").drop("previous")
     if serving.has("postings"):
         n_buckets = serving.settings["term_buckets"]
         entries = lexicon.with_term_bucket(lexicon.postings(edited), n_buckets)
         serving.upsert("postings", entries, _KEY, keys=edited)
-    serving.upsert("posts", edited.unionByName(unedited), _KEY)
+    serving.upsert("posts", edited.unionByName(unedited), _KEY, findable=_by_id(changes))
     return edited
+
+
+def _finder(layer: Draft) -> Callable[[Measured], DataFrame]:
+    return lambda wanted: layer.lookup("posts", wanted, "post_id")
+
+
+def _by_id(rows: DataFrame) -> Findable:
+    return Findable("post_id", rows.count())

@@ -33,6 +33,10 @@ class Warehouse:
         """A store by name. Jobs that run side by side each write to their own."""
         return Store(self.spark, f"{self.location}/{name}")
 
+    def is_serving(self) -> bool:
+        """Whether there is a serving layer to search."""
+        return self.serving.snapshot().has("posts")
+
     def layer_counts(self) -> dict[str, int]:
         """The stored rows of each layer, 0 where a table is absent."""
         serving = self.serving.snapshot()

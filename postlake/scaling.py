@@ -189,11 +189,16 @@ def top_per_group(
         order = Window.partitionBy(*partition).orderBy(F.desc(score), tie_break)
         return rows.withColumn(rank, F.row_number().over(order)).where(f"{rank} <= {k}")
 
-    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k > early_cut_limit(frame):
         frame = best(frame, *group, bucket_of(tie_break, RANKING_SALTS))
     return best(frame, *group)
 
 
+def early_cut_limit(frame: DataFrame) -> int:
+    """The most rows per group that Spark picks out before a ranking shuffle rather than after."""
+    return int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def join_with_null_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -18,10 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlake.sources.folders import Folder
+from postlake.scaling import Measured, bucket_of
+from postlake.sources.folders import Folder, literal_pattern
 from postlake.sources.tables import empty_table
 
 MAX_PARTS = 16
+BUCKET_ROWS_SETTING = "spark.postlake.rowsPerBucket"
+DEFAULT_BUCKET_ROWS = 250_000
+MAX_KEY_BUCKETS = 65_536
+
+_KEY_BUCKET = "key_bucket"
 
 # Bloom filters let a lookup of a few posts skip the row groups that hold none of them.
 _FINDABLE_BY_POST = {
@@ -36,11 +42,28 @@ class MissingTableError(LookupError):
 
 @dataclass
 class Part:
-    """One written folder. ``replaces`` is a folder of keys whose earlier rows no longer count."""
+    """One written folder. ``replaces`` is a folder of keys whose earlier rows no longer count.
+
+    If ``bucketed_by`` names a column, the folder has ``buckets`` subfolders by that column's hash.
+    """
 
     folder: str
     rows: int
     replaces: str | None = None
+    bucketed_by: str | None = None
+    buckets: int = 1
+
+
+class Findable(NamedTuple):
+    """Asks for about ``rows`` rows to be laid out for :meth:`Snapshot.lookup` by ``column``."""
+
+    column: str
+    rows: int
+
+    def buckets(self, spark: SparkSession) -> int:
+        """A power of two, so that a key's bucket in the largest part gives that in all others."""
+        per_bucket = int(spark.conf.get(BUCKET_ROWS_SETTING, None) or DEFAULT_BUCKET_ROWS)
+        return min(1 << (self.rows // per_bucket).bit_length(), MAX_KEY_BUCKETS)
 
 
 class Layout(NamedTuple):
@@ -63,10 +86,11 @@ class Table:
     layout: Layout | None = None
     key: Sequence[str] = ()
     parts: list[Part] = field(default_factory=list)
+    found_by: str | None = None
 
     @classmethod
-    def from_json(cls, schema: dict, layout: list | None, key: list, parts: list) -> Table:
-        return cls(schema, layout and Layout(*layout), key, [Part(**part) for part in parts])
+    def from_json(cls, layout: list | None, parts: list, **others) -> Table:
+        return cls(layout=layout and Layout(*layout), parts=[Part(**p) for p in parts], **others)
 
 
 class Snapshot:
@@ -96,6 +120,24 @@ class Snapshot:
             raise MissingTableError(f"{self.path} has no table {name!r} yet")
         return empty_table(self.spark, if_absent)
 
+    def lookup(
+        self, name: str, wanted: Measured, *on: str, salt_by: str | None = None
+    ) -> DataFrame:
+        """The rows of a table whose key occurs in ``wanted``, which must have the same key types.
+
+        Of parts that are findable by the first key column, only the keys' own buckets are opened.
+        """
+        if not self.has(name):
+            return self.table(name)
+        table = self._tables[name]
+        counts = {part.folder: part.buckets for part in table.parts if part.bucketed_by == on[0]}
+        finest = wanted.frame.select(bucket_of(on[0], max(counts.values(), default=1)))
+        hashes = [bucket for (bucket,) in finest.distinct().collect()] if counts else []
+        buckets = {folder: {one % n for one in hashes} for folder, n in counts.items()}
+        return self._read(
+            table, table.parts, buckets, lambda rows: wanted.restrict(rows, *on, salt_by=salt_by)
+        )
+
     def count(self, name: str) -> int:
         """The rows of a table, 0 if it is absent. Only upserted tables need a scan."""
         parts = self._tables[name].parts if self.has(name) else []
@@ -103,6 +145,11 @@ class Snapshot:
             return self.table(name).count()
         return sum(part.rows for part in parts)
 
+    def findable_like(self, name: str, column: str) -> Findable:
+        """The layout for as many rows as were written to a table, replaced ones included."""
+        parts = self._tables[name].parts if self.has(name) else []
+        return Findable(column, sum(part.rows for part in parts))
+
     def files(self, name: str) -> str:
         """The folder that :meth:`Draft.replace_files` last handed out for a name."""
         return f"{self.path}/{self._files[name]}"
@@ -113,23 +160,39 @@ class Snapshot:
         names = {name for part in parts for name in (part.folder, part.replaces) if name}
         return {f"{self.path}/{name}" for name in (*names, *self._files.values())}
 
-    def _scan(self, table: Table, folder: str) -> DataFrame:
+    def _scan(self, table: Table, folder: str, buckets: set[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-
-    def _stack(self, table: Table, folders: dict[int, str]) -> DataFrame:
-        scans = (self._scan(table, at).withColumn("_part", F.lit(n)) for n, at in folders.items())
+        path = literal_pattern(f"{self.path}/{folder}")
+        if not any(part.folder == folder and part.bucketed_by for part in table.parts):
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema.add(_KEY_BUCKET, "integer")).parquet(path)
+        if buckets is not None:
+            rows = rows.where(f"{_KEY_BUCKET} IN ({', '.join(map(str, [-1, *sorted(buckets)]))})")
+        return rows.drop(_KEY_BUCKET)
+
+    def _stack(
+        self, table: Table, folders: dict[int, str], buckets: dict[str, set[int]] | None = None
+    ) -> DataFrame:
+        scans = (
+            self._scan(table, folder, (buckets or {}).get(folder)).withColumn("_part", F.lit(n))
+            for n, folder in folders.items()
+        )
         return reduce(DataFrame.unionByName, scans)
 
-    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _read(
+        self,
+        table: Table,
+        parts: list[Part],
+        buckets: dict[str, set[int]] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """``buckets`` and ``narrow`` pick out rows by key before the parts are compared."""
         if not parts:
             return empty_table(self.spark, StructType.fromJson(table.schema))
-        if len(parts) == 1:
-            return self._scan(table, parts[0].folder)
-        rows = self._stack(table, {n: part.folder for n, part in enumerate(parts)})
+        rows = narrow(self._stack(table, {n: part.folder for n, part in enumerate(parts)}, buckets))
         replacing = {n: part.replaces for n, part in enumerate(parts) if n and part.replaces}
         if replacing:
-            later = self._stack(table, replacing).select(*table.key, "_part")
+            later = narrow(self._stack(table, replacing, buckets)).select(*table.key, "_part")
             same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in table.key)
             replaced = F.expr(f"{same_key} AND earlier._part < later._part")
             rows = rows.alias("earlier").join(later.alias("later"), replaced, "left_anti")
@@ -164,21 +227,32 @@ class Draft(Snapshot):
         """Leave every table out of the next snapshot. No file is removed."""
         self._tables = {}
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        findable: Findable | None = None,
+    ) -> int:
         """Make ``rows`` the whole table, and return how many there are."""
         self._tables[name] = Table(rows.schema.jsonValue(), layout)
-        return self.append(name, rows)
+        return self.append(name, rows, findable)
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, findable: Findable | None = None) -> int:
         """Add rows to a table, creating it if absent, and return how many were added."""
         table = self._tables.setdefault(name, Table(rows.schema.jsonValue()))
-        part = self._write(name, table, rows)
+        part = self._write(name, table, rows, findable)
         if part.rows:
             self._add(name, table, part)
         return part.rows
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        keys: DataFrame | None = None,
+        findable: Findable | None = None,
     ) -> int:
         """Let ``rows`` take the place of all stored rows with the same key.
 
@@ -187,7 +261,7 @@ class Draft(Snapshot):
         """
         table = self._tables.setdefault(name, Table(rows.schema.jsonValue()))
         table.key = list(key)
-        part = self._write(name, table, rows)
+        part = self._write(name, table, rows, findable)
         part.replaces = part.folder if keys is None else self._write_keys(name, table, keys)
         if part.rows or keys is not None:
             self._add(name, table, part)
@@ -198,17 +272,23 @@ class Draft(Snapshot):
         self._files[name] = _new_folder(name)
         return self.files(name)
 
-    def _write(self, name: str, table: Table, rows: DataFrame) -> Part:
-        folder, written = _new_folder(name), Observation()
+    def _write(self, name: str, table: Table, rows: DataFrame, findable: Findable | None) -> Part:
+        part, layout, written = Part(_new_folder(name), 0), table.layout, Observation()
+        if findable:
+            table.found_by = findable.column
+            if (buckets := findable.buckets(self.spark)) > 1:
+                part.bucketed_by, part.buckets = findable.column, buckets
+                layout = Layout(_KEY_BUCKET, buckets, sort_by=findable.column)
         rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        rows = table.layout.arrange(rows) if table.layout else rows
+        if part.bucketed_by:
+            rows = rows.withColumn(_KEY_BUCKET, bucket_of(part.bucketed_by, part.buckets))
+        rows = layout.arrange(rows) if layout else rows
         writer = rows.observe(written, F.expr("count(*) AS n_rows")).write
-        if table.layout:
-            writer = writer.partitionBy(table.layout.column)
-        else:
-            writer = writer.options(**_FINDABLE_BY_POST)
-        writer.parquet(f"{self.path}/{folder}")
-        return Part(folder, written.get["n_rows"])
+        writer = writer.partitionBy(layout.column) if layout else writer
+        writer = writer if table.layout else writer.options(**_FINDABLE_BY_POST)
+        writer.parquet(f"{self.path}/{part.folder}")
+        part.rows = written.get["n_rows"]
+        return part
 
     def _write_keys(self, name: str, table: Table, keys: DataFrame) -> str:
         folder = _new_folder(name)
@@ -225,7 +305,9 @@ class Draft(Snapshot):
         parts, start = table.parts, len(table.parts) - 2
         while start and parts[start - 1].rows <= 2 * sum(part.rows for part in parts[start:]):
             start -= 1
-        merged = self._write(name, table, self._read(table, parts[start:]).hint("rebalance"))
+        rows, size = self._read(table, parts[start:]), sum(part.rows for part in parts[start:])
+        findable = Findable(table.found_by, size) if table.found_by else None
+        merged = self._write(name, table, rows.hint("rebalance"), findable)
         replacing = {n: part.replaces for n, part in enumerate(parts[start:]) if part.replaces}
         if start and replacing:
             keys = self._stack(table, replacing).select(*table.key).distinct()

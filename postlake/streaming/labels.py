@@ -11,7 +11,7 @@ from postlake.operators.labels import SheetLayout
 from postlake.plans.gold import stage_labels
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import checkpoint, measure
-from postlake.sources.store import Draft
+from postlake.sources.store import Draft, Findable
 from postlake.sources.uploads import WatchedFolder
 from postlake.streaming.runner import start_file_stream, start_stream
 
@@ -42,9 +42,10 @@ def keep_consensus(
         new = measure(current_votes(batch))
         votes = new.frame
         if draft.has("votes"):
-            earlier = new.restrict(draft.table("votes"), *QUESTION, salt_by="annotator_id")
+            question = ("item_id", "item_type", "task_name")
+            earlier = draft.lookup("votes", new, *question, salt_by="annotator_id")
             votes = checkpoint(current_votes(earlier.unionByName(votes)))
-        draft.upsert("votes", votes, VOTER)
+        draft.upsert("votes", votes, VOTER, findable=Findable("item_id", votes.count()))
         draft.upsert("consensus", majority_vote(votes), QUESTION)
 
     return start_stream(events, warehouse.store("consensus"), "events", recount, every)

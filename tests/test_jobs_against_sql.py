@@ -1,7 +1,5 @@
 """Every job whose result SQL can state is compared, row for row, with DuckDB."""
 
-import re
-
 import pytest
 
 from postlake.jobs import (
@@ -24,7 +22,8 @@ from postlake.jobs import (
     vectors,
     vectors_sql,
 )
-from tests.support import assert_same_rows, physical_plan, rows, run_sql
+from tests.event_log import logged
+from tests.support import assert_same_rows, rows, run_sql
 
 JOBS_AND_SQL = {
     ingest.bronze_posts_load: ingest_sql.BRONZE_POSTS,
@@ -52,6 +51,7 @@ JOBS_AND_SQL = {
     keywords.searches_without_results: keywords_sql.UNANSWERED_SEARCHES,
     vectors.embedding_input: vectors_sql.ENCODER_TEXTS,
     vectors.embed_posts: vectors_sql.ENCODED_POSTS,
+    vectors.publish_vectors_database: vectors_sql.PUBLISHED_POSTS_WITH_VECTORS,
     vectors.embed_missing_posts: vectors_sql.COMPLETED_VECTORS,
     vectors.reembed_changed_posts: vectors_sql.REENCODED_POSTS,
     vectors.embed_queries: vectors_sql.QUERY_VECTORS,
@@ -63,6 +63,7 @@ JOBS_AND_SQL = {
     hybrid.hybrid_search_one_query: hybrid_sql.ONE_QUERY_RESULTS,
     hybrid.hybrid_search_requests: hybrid_sql.REQUEST_RESULTS,
     hybrid.build_embed_search: hybrid_sql.RESULTS_WITH_OWN_VECTORS,
+    hybrid.search_after_merge: hybrid_sql.RESULTS_AFTER_EACH_DELIVERY,
     hybrid.run_commands_layer_counts: hybrid_sql.LAYER_COUNTS,
     hybrid.candidate_scores: hybrid_sql.CANDIDATE_SCORES,
     hybrid.search_quality_by_weight: hybrid_sql.QUALITY_BY_WEIGHT,
@@ -93,9 +94,11 @@ JOBS_AND_SQL = {
 
 
 @pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_that_its_sql_gives(spark, mixed_dir, job):
+def test_job_gives_the_rows_that_its_sql_gives(spark, mixed_dir, tmp_path, job):
     columns, expected = run_sql(JOBS_AND_SQL[job], mixed_dir)
-    result = job(spark, mixed_dir)
-    assert result.columns == columns
-    assert_same_rows(rows(result), expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    with logged(spark, tmp_path / "events") as work:
+        result = job(spark, mixed_dir)
+        assert result.columns == columns
+        assert_same_rows(rows(result), expected)
+    assert "Scan parquet" in work.operators()
+    assert not work.operators() & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}

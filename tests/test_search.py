@@ -12,6 +12,7 @@ from postlake.plans.build import build
 from postlake.plans.embed import attach_vectors
 from postlake.plans.warehouse import Warehouse
 from postlake.schemas import INPUT_TABLES, RESULT_COLUMNS
+from tests.event_log import logged
 from tests.support import CLOCK, assert_same_rows, frame, physical_plan, raw_post, raw_posts, rows
 
 POSTS = [
@@ -114,8 +115,13 @@ def test_looking_up_a_lexeme_opens_one_bucket_of_sorted_files(spark, served):
         assert lexemes == sorted(lexemes)
 
 
-def test_one_query_looks_up_its_candidates_vectors_and_texts_by_id(served, encoder):
-    assert physical_plan(search.search_text(served, "join", encoder)).count("In(post_id") == 2
+def test_one_query_looks_up_its_vectors_and_texts_by_id(spark, served, encoder, tmp_path):
+    with logged(spark, tmp_path / "events") as work:
+        rows(search.search_text(served, "join", encoder))
+    scans = [node["metadata"] for node in work.nodes() if "PushedFilters" in node["metadata"]]
+    for column in ("embedding", "text_clean"):
+        filters = [scan["PushedFilters"] for scan in scans if column in scan["ReadSchema"]]
+        assert filters and all("In(post_id" in pushed for pushed in filters)
 
 
 def test_matching_by_scan_analyses_each_post_once_and_shuffles_nothing(spark, served):

@@ -7,8 +7,9 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from postlake.scaling import measure
+from postlake.session import setting
 from postlake.sources import store as store_module
-from postlake.sources.store import MissingTableError, Store
+from postlake.sources.store import BUCKET_ROWS_SETTING, Findable, MissingTableError, Store
 from tests.support import frame, rows
 
 PAIRS = "key string, value int"
@@ -77,13 +78,17 @@ def test_upserts_and_removals_match_a_dictionary_through_compactions(spark, stor
     for step in range(7):
         removed, *changed = rng.sample([None, "new", "k0", "k1", "k2", "k3"], 3)
         keys = pairs(spark, *((key, 0) for key in [removed, *changed])) if step % 2 else None
-        with store.draft() as draft:
-            draft.upsert("pairs", pairs(spark, *((key, step) for key in changed)), ["key"], keys)
+        new = pairs(spark, *((key, step) for key in changed))
+        with store.draft() as draft, setting(spark, {BUCKET_ROWS_SETTING: "2"}):
+            draft.upsert("pairs", new, ["key"], keys, Findable("key", step))
         expected.update(dict.fromkeys(changed, step))
         if keys is not None:
             expected.pop(removed, None)
         found = rows(store.table("pairs"))
         assert (dict(found), len(found)) == (expected, len(expected))
+        asked = ["k0", "k1", "k29", "new"]
+        looked_up = store.snapshot().lookup("pairs", measure(pairs(spark, *zip(asked))), "key")
+        assert rows(looked_up) == [(key, expected[key]) for key in asked if key in expected]
     assert store.snapshot().count("pairs") == len(expected)
     assert len(store.snapshot().folders()) <= 5
 
