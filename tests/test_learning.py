@@ -158,9 +158,7 @@ def test_an_encoder_can_be_learned_from_fewer_words_than_dimensions(spark, wareh
     assert_same_rows([(matrix @ matrix[0]).round(5).tolist()], [[1, 1, 0, 0]])
 
 
-@pytest.mark.parametrize("judged_exactly", [100, 2])
-def test_neighbour_agreement_exactly_and_from_an_index(spark, monkeypatch, judged_exactly):
-    monkeypatch.setattr(latent_semantics, "MAX_JUDGED_EXACTLY", judged_exactly)
-    posts = [("a", [1, 0], "x"), ("b", [1, 0], "x"), ("c", [0, 1], "x"), ("d", [0, 1], "y")]
+def test_neighbour_agreement_counts_zero_vectors_at_any_size(spark, either_join):
+    posts = [("a", [1, 0], "x"), ("b", [1, 0], "x"), ("c", [0, 0], "x"), ("d", [0, 1], "y")]
     labelled = frame(spark, posts, "post_id string, embedding array<double>, label_value string")
-    assert latent_semantics.neighbour_agreement(labelled) == 0.5
+    assert latent_semantics.neighbour_agreement(labelled) == 0.75
