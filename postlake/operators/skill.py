@@ -2,6 +2,8 @@
 
 A statement is a voter saying a value on a task. Its ``evidence`` holds one number for each of the
 task's classes, and an item's probabilities ``p`` follow from the sum of its statements' evidence.
+A task with many classes, such as one of free text, has them dealt onto several *shelves*, each with
+rows of its own, so that no row grows with the task.
 """
 
 from __future__ import annotations
@@ -14,14 +16,19 @@ from pyspark.sql import functions as F
 from postlake.operators.agreement import VOTES_PER_BLOCK, crowded_items
 from postlake.operators.consensus import QUESTION
 from postlake.scaling import Measured, bucket_of, checkpoint, measure, shuffle_partitions
+from postlake.session import setting
 
 SMOOTHING = 0.1
+CLASSES_PER_SHELF = 128
 
 _STATEMENT = ("task_name", "voter", "said")
 
 
 def dawid_skene(
-    votes: DataFrame, iterations: int = 10, votes_per_block: int = VOTES_PER_BLOCK
+    votes: DataFrame,
+    iterations: int = 10,
+    votes_per_block: int = VOTES_PER_BLOCK,
+    classes_per_shelf: int = CLASSES_PER_SHELF,
 ) -> DataFrame:
     """Estimate the true labels together with each annotator's errors, for all tasks at once.
 
@@ -30,14 +37,14 @@ def dawid_skene(
     """
     voter = "coalesce('named ' || annotator_id, 'unnamed') AS voter"
     cast = checkpoint(votes.selectExpr(*QUESTION, voter, "label_value AS said"))
-    values = F.sort_array(F.collect_set("said")).alias("classes")
-    classes = measure(cast.groupBy("task_name").agg(values))
+    classes = measure(_shelved_classes(cast, classes_per_shelf))
     ballots = _Ballots.of(cast, votes_per_block)
 
     # At the start a vote counts once for what it says; from then on, evidence is a log likelihood.
     one_vote = "transform(classes, class -> double(class = said AND voter != 'prior')) AS evidence"
     made = classes.join_to(ballots.statements, "task_name", salt_by="voter")
-    beliefs = ballots.weigh(measure(made.selectExpr(*_STATEMENT, one_vote)), F.col("evidence"))
+    counted = measure(made.selectExpr(*_STATEMENT, "shelf", one_vote))
+    beliefs = ballots.weigh(counted, F.col("evidence"))
     for _ in range(iterations):
         odds = F.expr("transform(evidence, log_odds -> exp(log_odds - strongest))")
         beliefs = ballots.weigh(measure(_log_likelihoods(beliefs)), odds)
@@ -45,12 +52,24 @@ def dawid_skene(
     # Probabilities are compared at nine decimals, and the first class wins a tie.
     likeliest = "array_min(zip_with(p, classes, (p, class) -> (-rint(p * 1e9), class, p)))"
     return (
-        classes.join_to(beliefs.where("block = 0"), "task_name", salt_by="item_id")
-        .withColumn("best", F.expr(likeliest))
+        classes.join_to(beliefs.where("block = 0"), ["task_name", "shelf"], salt_by="item_id")
+        .groupBy(*QUESTION, "n_votes")
+        .agg(F.expr(f"min({likeliest}) AS best"))
         .selectExpr(*QUESTION, "best.class AS label_value", "best.p AS confidence", "n_votes")
     )
 
 
+def _shelved_classes(votes: DataFrame, classes_per_shelf: int) -> DataFrame:
+    values = votes.select("task_name", "said").distinct()
+    n_shelves = F.expr(f"ceil(count(*) / {classes_per_shelf}) AS n_shelves")
+    return (
+        measure(values.groupBy("task_name").agg(n_shelves))
+        .join_to(values, "task_name", salt_by="said")
+        .groupBy("task_name", bucket_of("said", F.col("n_shelves")).alias("shelf"))
+        .agg(F.sort_array(F.collect_list("said")).alias("classes"))
+    )
+
+
 @dataclass(frozen=True)
 class _Ballots:
     """The votes in blocks. An ordinary item has one block, a crowded one as many as it needs."""
@@ -67,15 +86,19 @@ class _Ballots:
         block = F.when(F.col("voter") != "prior", bucket_of("voter", F.col("n_blocks")))
         sized = items.join_to(votes.unionByName(prior), QUESTION, "left", salt_by="voter")
         ballots = checkpoint(sized.withColumn("block", F.zeroifnull(block)))
+        # Without adaptive execution a checkpoint remembers its partitioning, so that no later pass
+        # needs to bring an item's ballots together again.
+        with setting(votes.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            uncrowded = ballots.where("n_blocks IS NULL")
+            ordinary = checkpoint(uncrowded.repartition(shuffle_partitions(votes), *QUESTION))
         return cls(
-            # Each ballot grows by its classes, so Spark must not merge partitions by their size.
-            ballots.where("n_blocks IS NULL").repartition(shuffle_partitions(votes), *QUESTION),
+            ordinary,
             ballots.where("n_blocks IS NOT NULL") if items.rows else None,
             ballots.select(*_STATEMENT).distinct(),
         )
 
     def weigh(self, statements: Measured, odds: Column) -> DataFrame:
-        """Each block's ``ballots`` with its item's ``n_votes`` and ``p``.
+        """Each block's ``ballots`` with its item's ``n_votes`` and, shelf by shelf, its ``p``.
 
         ``odds`` turns the item's summed ``evidence``, of which ``strongest`` is the greatest, into
         numbers in proportion to ``p``.
@@ -83,11 +106,16 @@ class _Ballots:
         blocks = _sum_blocks(self.ordinary, statements)
         if self.crowded is not None:
             blocks = blocks.unionByName(_pool_blocks(_sum_blocks(self.crowded, statements)))
-        shares = "aggregate(odds, 0D, (a, b) -> a + b, total -> transform(odds, x -> x / total))"
+        shelves = Window.partitionBy(*QUESTION, "block")
         return (
-            blocks.withColumn("strongest", F.array_max("evidence"))
+            blocks.withColumn("strongest", F.max(F.array_max("evidence")).over(shelves))
             .withColumn("odds", odds)
-            .withColumn("p", F.expr(shares))
+            .select(
+                "*",
+                F.sum(F.expr("aggregate(odds, 0D, (a, b) -> a + b)")).over(shelves).alias("total"),
+                F.sum(F.size("odds")).over(shelves).alias("n_classes"),
+            )
+            .withColumn("p", F.expr("transform(odds, x -> x / total)"))
         )
 
 
@@ -96,40 +124,42 @@ def _sum_blocks(ballots: DataFrame, statements: Measured) -> DataFrame:
                          (total, part) -> zip_with(total, part, (a, b) -> a + b)) AS evidence"""
     return (
         statements.join_to(ballots, _STATEMENT, salt_by="item_id")
-        .groupBy(*QUESTION, "block")
+        .groupBy(*QUESTION, "block", "shelf")
         .agg(
             F.expr("collect_list(struct(voter, said)) AS ballots"),
             F.expr("count_if(voter != 'prior') AS n_votes"),
             F.expr("collect_list(evidence) AS parts"),
         )
-        .selectExpr(*QUESTION, "block", "ballots", "n_votes", total)
+        .selectExpr(*QUESTION, "block", "shelf", "ballots", "n_votes", total)
     )
 
 
 def _pool_blocks(blocks: DataFrame) -> DataFrame:
     """Give every block of a crowded item the votes and evidence of the whole item."""
     items = (
-        blocks.selectExpr(*QUESTION, "n_votes", "posexplode(evidence) AS (truth, part)")
-        .groupBy(*QUESTION, "truth")
+        blocks.selectExpr(*QUESTION, "shelf", "n_votes", "posexplode(evidence) AS (truth, part)")
+        .groupBy(*QUESTION, "shelf", "truth")
         .agg(F.sum("n_votes").alias("n_votes"), F.sum("part").alias("total"))
-        .groupBy(*QUESTION, "n_votes")
+        .groupBy(*QUESTION, "shelf", "n_votes")
         .agg(_by_class("total"))
     )
-    return measure(items).join_to(blocks.drop("n_votes", "evidence"), QUESTION, salt_by="block")
+    unpooled = blocks.drop("n_votes", "evidence")
+    return measure(items).join_to(unpooled, [*QUESTION, "shelf"], salt_by="block")
 
 
 def _log_likelihoods(beliefs: DataFrame) -> DataFrame:
     """For each statement, the log probability of its voter making it, given each possible truth."""
     rate = f"({SMOOTHING} + mass) / ({SMOOTHING} * n_classes + total)"
+    one_truth = Window.partitionBy("task_name", "voter", "shelf", "truth")
     return (
-        beliefs.selectExpr("task_name", "p", "inline(ballots)")
+        beliefs.selectExpr("task_name", "shelf", "n_classes", "p", "inline(ballots)")
         # A plain explode would make Catalyst work out ``p`` twice, once to test that it has values.
-        .selectExpr(*_STATEMENT, "size(p) AS n_classes", "posexplode_outer(p) AS (truth, share)")
-        .groupBy(*_STATEMENT, "n_classes", "truth")
+        .selectExpr(*_STATEMENT, "shelf", "n_classes", "posexplode_outer(p) AS (truth, share)")
+        .groupBy(*_STATEMENT, "shelf", "n_classes", "truth")
         .agg(F.sum("share").alias("mass"))
-        .repartition("task_name", "voter")
-        .withColumn("total", F.sum("mass").over(Window.partitionBy("task_name", "voter", "truth")))
-        .groupBy(*_STATEMENT)
+        .repartition("task_name", "voter", "shelf")
+        .withColumn("total", F.sum("mass").over(one_truth))
+        .groupBy(*_STATEMENT, "shelf")
         .agg(_by_class(f"coalesce(ln(IF(voter = 'prior', mass, {rate})), double('-inf'))"))
     )
 

@@ -10,6 +10,8 @@ from postlake.operators.consensus import VOTER, current_votes
 from postlake.operators.labels import SheetLayout
 from postlake.operators.skill import dawid_skene
 from postlake.plans.gold import LoadReport, label_log, load_labels
+from postlake.session import setting
+from tests.event_log import logged
 from tests.support import (
     CLOCK,
     assert_same_rows,
@@ -98,7 +100,18 @@ def test_splitting_a_crowded_item_into_blocks_changes_no_kappa(crowd_votes, eith
 
 def test_skill_weighting_with_a_crowded_item(crowd_votes, either_join):
     expected = skill_weighted(rows(crowd_votes, *VOTER, "label_value"), iterations=2)
-    assert_same_rows(rows(dawid_skene(crowd_votes, iterations=2, votes_per_block=5)), expected)
+    settled = dawid_skene(crowd_votes, iterations=2, votes_per_block=5, classes_per_shelf=1)
+    assert_same_rows(rows(settled), expected)
+
+
+def test_further_passes_of_skill_weighting_shuffle_no_ballots(spark, crowd_votes, tmp_path):
+    def shuffles_by_item(iterations):
+        with logged(spark, tmp_path / str(iterations)) as work:
+            rows(dawid_skene(crowd_votes, iterations))
+        return sum("hashpartitioning(item_type" in node["simpleString"] for node in work.nodes())
+
+    with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert shuffles_by_item(3) == shuffles_by_item(1) > 0
 
 
 def test_skill_weighted_consensus_job(spark, mixed_dir):
