@@ -8,6 +8,7 @@ from postlake.jobs.inputs import Inputs
 from postlake.operators import sketches
 from postlake.operators.sketches import MatchSummary
 from postlake.plans.warehouse import Warehouse
+from postlake.session import setting
 
 
 def approx_community_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,9 @@ def approx_match_counts(
     """Store a summary that can serve any query, and estimate each saved query's matches from it."""
     inputs = Inputs(spark, data_dir)
     summary = MatchSummary.of(inputs.silver())
-    with Warehouse(spark, warehouse).store("match_summary").draft() as draft:
+    store = Warehouse(spark, warehouse).store("match_summary")
+    with store.draft() as draft, setting(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
         draft.replace("lexemes", summary.lexemes)
-        draft.replace("filters", summary.filters)
-    stored = MatchSummary(draft.table("lexemes"), draft.table("filters"))
+        draft.replace("witnesses", summary.witnesses)
+    stored = MatchSummary(draft.table("lexemes"), draft.table("witnesses"))
     return stored.estimate(inputs.query_terms())

@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.cells import month_start
 from postlake.operators.lexicon import analyse_posts, postings
-from postlake.scaling import Measured, checkpoint, join_with_null_keys, measure
+from postlake.scaling import Measured, checkpoint, join_with_null_keys, measure, observed_checkpoint
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
 QUANTILE_ACCURACY = 1000
 SAMPLED_POSTS = 1024
-POSTS_PER_FILTER_WORD = 4
+POSTS_PER_BLOCK = 65_536
 
 
 def community_profile(posts: DataFrame) -> DataFrame:
@@ -73,37 +73,49 @@ def frequent_lexemes(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
 class MatchSummary:
     """What it takes to estimate the matches of any query.
 
-    ``lexemes`` holds each lexeme's ``n_posts`` and a ``sample`` of about 1,024 of them, hashed; for
-    rarer lexemes that is all of them. ``filters`` holds a Bloom filter of 16 bits per post for each
-    commoner lexeme, as rows of 64-bit words. A query tests the sample of its rarest term against
-    its other terms, so its error is a fixed share of that term's posts however large the corpus.
+    ``lexemes`` holds each lexeme's ``n_posts`` and a ``sample`` of about 1,024 of them; for rarer
+    lexemes that is all of them. A query tests the sample of its rarest term against its other
+    terms, so its error is a fixed share of that term's posts however large the corpus. For those
+    tests, ``witnesses`` lists a lexeme's further posts, but only the ones that a rarer lexeme has
+    sampled. The summary therefore grows with the vocabulary, not with the posts. Posts are small
+    numbers, stored as the gaps between them.
     """
 
     lexemes: DataFrame
-    filters: DataFrame
+    witnesses: DataFrame
 
     @classmethod
     def of(cls, posts: DataFrame) -> MatchSummary:
-        analysed = analyse_posts(posts)
-        held = checkpoint(analysed.selectExpr("xxhash64(post_id) AS post", "lexical.lexeme"))
-        entries = held.withColumn("lexeme", F.explode("lexeme"))
+        analysed = analyse_posts(posts).selectExpr(
+            "monotonically_increasing_id() AS row", "xxhash64(post_id) AS draw", "lexical.lexeme"
+        )
+        # A row id holds its task's number above 33 bits. Interleaving the tasks closes the gaps.
+        held, seen = observed_checkpoint(analysed, tasks="nvl(max(shiftright(row, 33)), 0) + 1")
+        entries = held.selectExpr(
+            f"row % {2**33} * {seen['tasks']} + shiftright(row, 33) AS post",
+            f"shiftrightunsigned(draw, 11) / {2**53} AS draw",
+            "explode(lexeme) AS lexeme",
+        )
         counts = entries.groupBy("lexeme").agg(F.count("*").alias("n_posts"))
         common = measure(counts.where(f"n_posts > {SAMPLED_POSTS}"))
-        sized = common.join_to(entries, "lexeme", "left", salt_by="post")
+        # A post has one draw, so the lexemes that sample it are all rarer than those that do not.
+        drawn = common.join_to(entries, "lexeme", "left", salt_by="post").withColumn(
+            "sampled", F.expr(f"n_posts IS NULL OR draw * n_posts < {SAMPLED_POSTS}")
+        )
         lexemes = (
-            sized.where(f"n_posts IS NULL OR pmod(post, n_posts) < {SAMPLED_POSTS}")
+            drawn.where("sampled")
             .groupBy("lexeme")
-            .agg(
-                F.expr("coalesce(max(n_posts), count(*)) AS n_posts"),
-                F.collect_list("post").alias("sample"),
-            )
+            .agg(F.expr("coalesce(max(n_posts), count(*)) AS n_posts"), _sorted_posts())
+            .select("lexeme", "n_posts", _gaps().alias("sample"))
         )
-        filters = (
-            sized.where("n_posts IS NOT NULL")
-            .groupBy("lexeme", _word_no().alias("word_no"))
-            .agg(F.bit_or(_post_bits()).alias("bits"))
+        witnesses = (
+            drawn.where("NOT sampled")
+            .join(drawn.where("sampled").select("post").distinct(), "post", "left_semi")
+            .groupBy("lexeme", F.expr(f"post DIV {POSTS_PER_BLOCK} AS block"))
+            .agg(_sorted_posts())
+            .select("lexeme", "block", _gaps().alias("gaps"))
         )
-        return cls(lexemes, filters)
+        return cls(lexemes, witnesses)
 
     def estimate(self, queries: Measured) -> DataFrame:
         """Per query: ``rarest_term_posts``, which is exact, and ``n_estimated`` matches."""
@@ -115,23 +127,16 @@ class MatchSummary:
             .agg(F.expr("min(struct(coalesce(n_posts, 0) AS rarest_term_posts, lexeme)) AS rarest"))
             .select("query_id", "terms", "rarest.*")
         )
-        listed_in_full = used.where(f"n_posts <= {SAMPLED_POSTS}").selectExpr(
-            "lexeme", "explode(sample) AS word_no", "-1L AS bits"
-        )
-        filtered = terms.restrict(self.filters, "lexeme", salt_by="word_no")
-        words = filtered.unionByName(listed_in_full)
+        samples = _listed_posts(used.selectExpr("lexeme", "0L AS block", "sample AS gaps"))
+        witnesses = _listed_posts(terms.restrict(self.witnesses, "lexeme", salt_by="block"))
         shares = (
-            rarest.join(used, "lexeme")
-            .selectExpr("query_id", "terms", "size(sample) AS n_sampled", "explode(sample) AS post")
-            .selectExpr("*", "size(terms) AS n_terms", "explode(terms) AS lexeme")
-            .join(used.select("lexeme", "n_posts"), "lexeme")
-            .withColumn("word_no", _word_no())
-            .join(words, ["lexeme", "word_no"])
-            .where(F.col("bits").bitwiseAND(_post_bits()) == _post_bits())
-            .groupBy("query_id", "n_sampled", "n_terms", "post")
+            rarest.join(samples, "lexeme")
+            .withColumns({"n_terms": F.size("terms"), "lexeme": F.explode("terms")})
+            .join(samples.unionByName(witnesses), ["lexeme", "post"], "left_semi")
+            .groupBy("query_id", "n_listed", "n_terms", "post")
             .count()
             .groupBy("query_id")
-            .agg(F.expr("count_if(count = n_terms) / max(n_sampled) AS share"))
+            .agg(F.expr("count_if(count = n_terms) / max(n_listed) AS share"))
         )
         return (
             queries.frame.join(rarest.drop("terms"), "query_id", "left")
@@ -145,11 +150,16 @@ class MatchSummary:
         )
 
 
-def _word_no() -> Column:
-    n_words = f"n_posts DIV {POSTS_PER_FILTER_WORD}"
-    return F.expr(f"IF(n_posts > {SAMPLED_POSTS}, pmod(xxhash64(post, lexeme), {n_words}), post)")
+def _sorted_posts() -> Column:
+    return F.sort_array(F.collect_list("post")).alias("posts")
+
+
+def _gaps() -> Column:
+    return F.expr("transform(posts, (post, n) -> post - coalesce(get(posts, n - 1), 0))")
 
 
-def _post_bits() -> Column:
-    bits = (f"shiftleft(1L, shiftright(hash(lexeme, post), {6 * n}) & 63)" for n in range(4))
-    return F.expr(" | ".join(bits))
+def _listed_posts(lists: DataFrame) -> DataFrame:
+    """``(lexeme, post, n_listed)`` from rows of ``(lexeme, block, gaps)``."""
+    steps = lists.selectExpr("lexeme", "block", "size(gaps) n_listed", "posexplode(gaps) (n, gap)")
+    post = F.sum("gap").over(Window.partitionBy("lexeme", "block").orderBy("n"))
+    return steps.select("lexeme", post.alias("post"), "n_listed")
