@@ -42,6 +42,12 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``joined_bytes``."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items that add up to about ``size``; no item is cut."""
     firsts = np.flatnonzero(run_heads(offsets[:-1] // size))

@@ -5,7 +5,10 @@ encoding its halves and joining them, and a join re-encodes only a window around
 stop there because a sequence of tokens is the encoding of its bytes exactly if every two neighbours
 are the encoding of theirs (Berglund and van der Merwe, 2023): the first merge across any seam of
 the whole would also happen between those two alone. Halves recur far more often than words do, so
-remembering them saves most of the work.
+each level of the tree is worked out for a whole batch at once, and for each distinct string once.
+
+Inside a task, an encoding is an array of *marks*, one per byte: the id of the token that starts
+there, or -1 inside a token.
 """
 
 from __future__ import annotations
@@ -14,86 +17,66 @@ import base64
 import heapq
 import os
 import struct
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import offsets_of
+from postlake.llm.arrays import joined_bytes, offsets_of, portions, split_bytes
+from postlake.llm.pieces import piece_offsets
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# Contractions, then letters, digits or other signs with one leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 64
+_INSIDE = -1
+_MARK = np.dtype("<i4")
+_BYTES_PER_STEP = 2 << 20
+_REMEMBERED_WINDOWS = 300_000
+_REMEMBERED_BYTES = 64
 _DECODE_LEAF = 256
 
-Tokens = tuple[bytes, ...]
-
-
-class _Memo(dict):
-    """Results of a function on short keys; it starts afresh when full, to bound its memory."""
-
-    def __init__(self, compute: Callable[[Any], Any]):
-        self._compute = compute
-
-    def __missing__(self, key: str | bytes) -> Any:
-        value = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
 
 @dataclass(frozen=True)
 class Tokenizer:
     """Column expressions for a vocabulary of ranks, which travels to the executors with the tasks.
 
-    Each match of ``pattern`` is encoded separately, and there are no special tokens. A null text
-    is the empty text, and null ids are no ids.
+    Each match of ``pieces.SPLIT_PATTERN`` is encoded separately, and there are no special tokens.
+    A null text is empty, bytes that are not UTF-8 count as U+FFFD, and null ids are no ids.
     """
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def load(cls, path: str | None = None) -> Tokenizer:
         """Read lines of a base64 token and its rank, by default from ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as an array of integers."""
 
         def encode_all(codec: Codec, texts: pa.Array) -> pa.Array:
-            encoded = [codec.encode(one.as_py() or "") for one in texts]
-            offsets = offsets_of([len(ids) for ids in encoded])
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+            return pa.concat_arrays(codec.encode(texts))
 
-        return self._column(encode_all, "array<int>", text)
+        return self._column(encode_all, "array<int>", F.make_valid_utf8(text))
 
     def count(self, text: Column | str) -> Column:
         """The length of ``encode(text)``; the ids never leave the task."""
 
         def count_all(codec: Codec, texts: pa.Array) -> pa.Array:
-            return pa.array([len(codec.encode(one.as_py() or "")) for one in texts], pa.int64())
+            return pa.concat_arrays(ids.value_lengths() for ids in codec.encode(texts))
 
-        return self._column(count_all, "long", text)
+        return self._column(count_all, "int", F.make_valid_utf8(text)).cast("long")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null if it holds a null or unknown id."""
@@ -105,7 +88,7 @@ class Tokenizer:
         return self._column(decode_all, "binary", ids)
 
     def _column(self, work: Callable, kind: str, argument: Column | str) -> Column:
-        codec = Codec(self.ranks, self.pattern)
+        codec = Codec(self.ranks)
         function = F.arrow_udf(lambda batch: work(codec, batch), kind)
         # Otherwise the optimizer copies the call into every expression that uses its result.
         return function.asNondeterministic()(argument)
@@ -114,38 +97,51 @@ class Tokenizer:
 class Codec:
     """One task's encoder and decoder."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
-        self._pieces = _Memo(self._packed_ids)
-        self._halves = _Memo(self.reduce)
-        self._windows = _Memo(self._merge_by_rank)
-
-    def encode(self, text: str) -> np.ndarray:
-        """No merge crosses a match of the pattern, so between matches a join only concatenates."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of a string of bytes, from those of its halves."""
-        if len(data) < 2:
-            return (data,) if data else ()
-        middle = len(data) // 2
-        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """Re-encode a window over the seam, doubling each side of it until that side is stable."""
-        if not (left and right):
-            return left or right
-        before = after = 1
-        while True:
-            window = self._windows[b"".join(left[-before:] + right[:after])]
-            if before < len(left) and not self._stay_apart(left[-before - 1], window[0]):
-                before *= 2
-            elif after < len(right) and not self._stay_apart(window[-1], right[after]):
-                after *= 2
-            else:
-                return left[:-before] + window + right[after:]
+        self._windows: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, a few megabytes at a time.
+
+        No merge crosses from one piece to the next, so between pieces a join only concatenates.
+        """
+        texts = texts.fill_null("")
+        for first, last in portions(joined_bytes(texts)[1], _BYTES_PER_STEP):
+            data, offsets = joined_bytes(texts[first:last])
+            marks = _once_each(split_bytes(data, piece_offsets(data, offsets)), self._mark_pieces)
+            cuts = _cuts(marks)
+            yield pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), marks[cuts[:-1]])
+
+    def reduce(self, strings: pa.Array) -> np.ndarray:
+        """The marks of some byte strings, end to end, from those of their halves."""
+        data, offsets = joined_bytes(strings)
+        starts, stops = offsets[:-1], offsets[1:]
+        seams = (starts + stops) // 2
+        if not (is_long := seams > starts).any():
+            return np.array([self._ranks[bytes([byte])] for byte in data], _MARK)
+        halves = split_bytes(data, np.append(np.column_stack([starts, seams]), len(data)))
+        marks = _once_each(halves, self.reduce)
+        return self.join(data, marks, np.stack([starts, seams, stops])[:, is_long])
+
+    def join(self, data: np.ndarray, marks: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """Join pairs of encoded neighbours, given as rows of their starts, seams and stops.
+
+        A window over each seam is re-encoded, and each side of it doubles until it is stable.
+        """
+        cuts, joined = _cuts(marks), marks.copy()
+        first, seam, last = np.searchsorted(cuts, neighbours)
+        low, high = seam - 1, seam + 1
+        while len(seam):
+            places, window_marks = self._mark_windows(data, cuts[low], cuts[high])
+            joined[places] = window_marks
+            left, right = low > first, high < last
+            left[left] = self._merge_across(data, joined, cuts[low[left]])
+            right[right] = self._merge_across(data, joined, cuts[high[right]])
+            low = np.maximum(low - left * (seam - low), first)
+            high = np.minimum(high + right * (high - seam), last)
+            first, low, seam, high, last = np.stack([first, low, seam, high, last])[:, left | right]
+        return joined
 
     def decode(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= _DECODE_LEAF:
@@ -163,19 +159,47 @@ class Codec:
     def _tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self._ranks.items()}
 
-    def _packed_ids(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
-
-    def _stay_apart(self, first: bytes, second: bytes) -> bool:
-        return self._windows[first + second] == (first, second)
-
-    def _merge_by_rank(self, window: bytes) -> Tokens:
+    @cached_property
+    def _vocabulary(self) -> tuple[pa.Array, pa.Array]:
+        return pa.array(iter(self._ranks), pa.large_binary()), pa.array(self._ranks.values())
+
+    def _mark_pieces(self, pieces: pa.Array) -> np.ndarray:
+        """A piece that is a token stays whole, even if no merges lead to that token."""
+        tokens, ranks = self._vocabulary
+        whole = ranks.take(pc.index_in(pieces, tokens)).fill_null(_INSIDE).to_numpy()
+        marks, offsets, is_token = self.reduce(pieces), joined_bytes(pieces)[1], whole != _INSIDE
+        marks[np.repeat(is_token, np.diff(offsets))] = _INSIDE
+        marks[offsets[:-1][is_token]] = whole[is_token]
+        return marks
+
+    def _merge_across(self, data: np.ndarray, marks: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Whether the two tokens that meet at each edge would not be parted there on their own."""
+        cuts, alone = _cuts(marks), np.empty_like(marks)
+        at = np.searchsorted(cuts, edges)
+        places, pair_marks = self._mark_windows(data, cuts[at - 1], cuts[at + 1])
+        alone[places] = pair_marks
+        return alone[edges] == _INSIDE
+
+    def _mark_windows(
+        self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all bytes in some windows, and their marks if each window stood alone."""
+        offsets = offsets_of(stops - starts)
+        places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+        return places, _once_each(split_bytes(data[places], offsets), self._recall_windows)
+
+    def _recall_windows(self, windows: pa.Array) -> np.ndarray:
+        if len(self._windows) > _REMEMBERED_WINDOWS:
+            self._windows.clear()
+        known = self._windows.get
+        packed = [known(one) or self._merge_by_rank(one) for one in windows.to_numpy(False)]
+        return np.frombuffer(b"".join(packed), _MARK)
+
+    def _merge_by_rank(self, window: bytes) -> bytes:
         """BPE by its definition: merge the neighbours of lowest rank, the leftmost on a tie."""
         size, ranks = len(window), self._ranks
-        stop_of = {start: start + 1 for start in range(size)}
-        start_of = {stop: start for start, stop in stop_of.items()}
+        marks = [ranks[window[at : at + 1]] for at in range(size)]
+        start_of, stop_of = list(range(-1, size)), list(range(1, size + 1))
         queue: list[tuple[int, int, int, int]] = []
 
         def offer(seam: int) -> None:
@@ -187,9 +211,26 @@ class Codec:
         for seam in range(1, size):
             offer(seam)
         while queue:
-            _, start, seam, stop = heapq.heappop(queue)
-            if stop_of.get(start) == seam and stop_of.get(seam) == stop:
-                stop_of[start], start_of[stop] = stop_of.pop(seam), start
+            rank, start, seam, stop = heapq.heappop(queue)
+            if marks[start] != _INSIDE and stop_of[start] == seam and stop_of[seam] == stop:
+                marks[start], marks[seam] = rank, _INSIDE
+                stop_of[start], start_of[stop] = stop, start
                 offer(start)
                 offer(stop)
-        return tuple(window[start:stop] for start, stop in stop_of.items())
+        packed = struct.pack(f"<{size}i", *marks)
+        if size <= _REMEMBERED_BYTES:
+            self._windows[window] = packed
+        return packed
+
+
+def _cuts(marks: np.ndarray) -> np.ndarray:
+    """Where each token starts, and where the last one ends."""
+    return np.flatnonzero(np.append(marks != _INSIDE, True))
+
+
+def _once_each(strings: pa.Array, mark: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """The marks of all strings, end to end, calling ``mark`` on the distinct ones only."""
+    encoded = strings.dictionary_encode()
+    offsets = joined_bytes(encoded.dictionary)[1] * _MARK.itemsize
+    marked = split_bytes(mark(encoded.dictionary), offsets)
+    return joined_bytes(marked.take(encoded.indices))[0].view(_MARK)

@@ -3,8 +3,10 @@ import random
 import sys
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, batched, combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -30,22 +32,34 @@ def merge_lowest_first(data, ranks):
 
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True, max_size=25),
-    st.lists(st.text("ab", max_size=30).map(str.encode), min_size=3, max_size=3),
+    st.lists(st.text("ab", min_size=1, max_size=30).map(str.encode), min_size=3, max_size=3),
 )
-def test_joining_is_a_monoid_under_any_ranks(merges, parts):
+def test_joining_is_associative_and_gives_bpe_under_any_ranks(merges, parts):
     ranks = {token: rank for rank, token in enumerate([b"a", b"b", *merges])}
-    codec = Codec(ranks)
-    first, second, third = map(codec.reduce, parts)
-    whole = merge_lowest_first(b"".join(parts), ranks)
-    assert codec.join(codec.join(first, second), third) == whole
-    assert codec.join(first, codec.join(second, third)) == whole
+    codec, data = Codec(ranks), np.frombuffer(b"".join(parts), np.uint8)
+    expected = [ranks[token] for token in merge_lowest_first(b"".join(parts), ranks)]
+    one, two, end = accumulate(map(len, parts))
+    for order in ([(0, one, two), (0, two, end)], [(one, two, end), (0, one, end)]):
+        marks = codec.reduce(pa.array(parts))
+        for neighbours in order:
+            marks = codec.join(data, marks, np.array([neighbours]).T)
+        assert marks[marks >= 0].tolist() == expected
+
+
+def encoded_here(tokenizer, texts):
+    batches = Codec(tokenizer.ranks).encode(pa.array(texts, pa.string()))
+    return [ids for batch in batches for ids in batch.to_pylist()]
+
+
+@given(st.lists(st.text("''  \n\xa0strevmldS1.é", max_size=12), max_size=30))
+def test_spaces_and_contractions_split_as_by_tiktoken(tokenizer, expected_ids, texts):
+    assert encoded_here(tokenizer, texts) == list(map(expected_ids, texts))
 
 
 def test_every_code_point_is_split_and_encoded_as_by_tiktoken(tokenizer, expected_ids):
-    codec = Codec(tokenizer.ranks)
-    for first in [*range(0, 0xD800, 256), *range(0xE000, 0x34000, 256), sys.maxunicode - 255]:
-        text = "".join(f"{chr(code)}'s {chr(code)}  " for code in range(first, first + 256))
-        assert codec.encode(text).tolist() == expected_ids(text), hex(first)
+    codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    texts = ["".join(f"{chr(code)}'s {chr(code)}  " for code in run) for run in batched(codes, 256)]
+    assert encoded_here(tokenizer, texts) == list(map(expected_ids, texts))
 
 
 def test_texts_encode_as_by_tiktoken_and_decode_to_their_bytes(spark, tokenizer, expected_ids):
