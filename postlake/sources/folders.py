@@ -73,6 +73,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"another writer has already published {self.path}/{name}")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Name the files that one of Spark's writers has just put here after their real format."""
+        for path in [file.path for file in self.walk() if file.name.endswith(old)]:
+            renamed = self._to_path(path.removesuffix(old) + new)
+            if not self._files.rename(self._to_path(path), renamed):
+                raise OSError(f"could not rename {path}")
+
     def _remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
 
