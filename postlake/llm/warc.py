@@ -25,6 +25,8 @@ from postlake.llm.warc_records import (
 )
 from postlake.llm.workspace import Workspace
 from postlake.scaling import salted_join
+from postlake.sources.folders import Folder
+from postlake.sources.tables import require_location
 
 RESPONSE, REVISIT = "response", "revisit"
 CAPTURES = (
@@ -47,8 +49,8 @@ def write_archives(
 
     The payload is the HTML in UTF-8. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     that with the least id is a response and the others revisit it. Spark's own writer stores the
-    archives, of about ``archive_bytes`` each, so any file system works and a failed task leaves
-    nothing behind; it also chooses their names, which end in ``.txt`` although they are WARC.gz.
+    ``.warc.gz`` files, of about ``archive_bytes`` each, so any file system works and a failed task
+    leaves nothing behind.
 
     A timestamp column ``fetched_at`` dates the records; without it they are dated 1970. Null HTML
     is empty, a null URL is ``about:blank``, and control characters and spaces in URLs are
@@ -72,6 +74,7 @@ def write_archives(
         archives = planned.mapInArrow(pack, "archive binary").selectExpr("string(archive)")
         with work.step():
             archives.write.option("maxRecordsPerFile", 1).text(folder, "none", lineSep="\0")
+    Folder(pages.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
 
 def _records(pages: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 for rows in batched(_captures(path, content.as_buffer()), _ROWS_PER_STEP):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").load(require_location(spark, folder))
     return files.select("path", "content").mapInArrow(unpack, schema)
 
 

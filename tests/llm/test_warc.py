@@ -49,6 +49,7 @@ def test_odd_pages_come_back_from_standard_archives(spark, tmp_path):
     )
     found = captures.where("page_id = 6").first()
     assert (found.url, found.payload) == ("http://d.test/a%20b%0D%0AX:%20y", lookalike.encode())
+    assert found.archive.endswith(".warc.gz")
     archive = Path(found.archive.removeprefix("file:")).read_bytes()
     record = gzip.decompress(archive[found.offset : found.offset + found.length])
     assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
