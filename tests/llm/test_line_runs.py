@@ -39,7 +39,8 @@ def test_random_lines_equal_brute_force(spark, min_lines, min_chars, block_size)
 
 
 def test_a_footer_on_most_pages_stays_only_on_the_first(spark):
-    records = [(n, f"Page {n}\n\nThanks\nStory {n}\nHome\nAbout us\nPrivacy policy") for n in range(300)]
+    footer = "Home\nAbout us\nPrivacy policy"
+    records = [(n, f"Page {n}\n\nThanks\nStory {n}\n{footer}") for n in range(300)]
     docs = with_clashing_columns(documents(spark, records + ODD_DOCS), "doc", "line", "spans")
     result = remove_repeated_lines(docs)
     shortened = [(n, f"Page {n}\n\nThanks\nStory {n}") for n in range(1, 300)]

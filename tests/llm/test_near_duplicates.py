@@ -36,7 +36,7 @@ def classes_from_all_pairs(records):
 
 
 def sign(bags, slots):
-    entries = [(n, element, weight) for n, bag in enumerate(bags) for element, weight in bag.items()]
+    entries = [(n, *entry) for n, bag in enumerate(bags) for entry in bag.items()]
     numbers, elements, weights = map(np.array, zip(*entries))
     return signatures(numbers, elements.astype(np.uint64), weights, len(bags), slots)
 
@@ -74,7 +74,8 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
 def test_classes_equal_those_from_all_pairs(spark, tile_items):
     draw, texts = random.Random(4), [prose(0, 200)]
     for n in range(70):
-        texts.append(edited(draw.choice(texts), draw.sample(range(200), draw.randint(1, 7)), str(n)))
+        original = draw.choice(texts)
+        texts.append(edited(original, draw.sample(range(200), draw.randint(1, 7)), str(n)))
     texts += [f"{prose(1, 100)} {prose(100 + n, draw.randint(5, 40))}" for n in range(50)]
     texts += [prose(2, 104), prose(2, 84), prose(3, 104), prose(3, 83), prose(0, 200).upper()]
     texts += [" ".join([prose(4, 10)] * times) for times in (3, 10, 11)] + ["hi there"] * 30

@@ -22,7 +22,7 @@ def without_repeats(records, length):
         for at in range(len(text) - length + 1):
             if seen[text[at : at + length]] > 1:
                 gone[at : at + length] = True
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         yield doc_id, [(run[0], run[-1] + 1) for run in runs], kept
 

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tests.support import assert_same_rows, frame, rows
 
 def best_by_scoring_all(queries, candidates, k):
     for query_id, query in queries:
-        scored = [(-sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id]
+        scored = [(-sum(map(mul, query, v)), n) for n, v in candidates if n != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -negated
 
