@@ -38,8 +38,8 @@ def exact_top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an array ``embedding``; other columns are ignored. Ties go to
-    the smaller id. If both hold integers, so do the scores, which must fit 64 bits. Either table
-    may be of any size: a task holds about ``block_rows`` rows of each.
+    the smaller id. If both hold integers, so do the scores, which stop at the limits of 64 bits.
+    Either table may be of any size: a task holds about ``block_rows`` rows of each.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter
     vector continues with zeros. A repeated candidate row is listed as often as it occurs, and of
@@ -165,4 +165,13 @@ def _products(
 ) -> np.ndarray:
     steps = 1 + len(rows) * left.shape[1] // _PAIRS_PER_STEP
     pairs = zip(np.array_split(rows, steps), np.array_split(columns, steps))
-    return np.concatenate([np.einsum("ij,ij->i", left[i], right[j]) for i, j in pairs])
+    return np.concatenate([_row_products(left[i], right[j]) for i, j in pairs])
+
+
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    products = np.einsum("ij,ij->i", left, right)
+    if products.dtype == np.int64:
+        # A sum that wrapped around is off by a multiple of 2**64.
+        excess = np.einsum("ij,ij->i", left, right, dtype=float) - products
+        products[excess > 2.0**63], products[excess < -(2.0**63)] = 2**63 - 1, 1 - 2**63
+    return products

@@ -50,3 +50,14 @@ def test_odd_vectors(spark):
     assert_same_rows(rows(exact_top_k(vectors, vectors, 9, block_rows=2)), list(expected))
     assert rows(exact_top_k(vectors, vectors.limit(0))) == []
     assert rows(exact_top_k(vectors.limit(0), vectors)) == []
+
+
+def test_large_scores_are_exact_and_never_wrap_around(spark):
+    records = [(1, [2**40, 1]), (2, [2**40, 0]), (3, [2**22, 1]), (4, [2**22, 2]), (5, [-(2**40)])]
+    vectors = frame(spark, records, "vec_id long, embedding array<long>")
+    assert rows(exact_top_k(vectors.where("vec_id = 1"), vectors), "rank", "vec_id", "score") == [
+        (1, 2, 2**63 - 1),
+        (2, 4, 2**62 + 2),
+        (3, 3, 2**62 + 1),
+        (4, 5, 1 - 2**63),
+    ]
