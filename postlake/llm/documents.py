@@ -50,6 +50,15 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Have a table with a row per document joined by hash, partition by partition.
+
+    The texts are then never sorted, and a table that grows with the corpus is never broadcast on
+    the evidence of its compressed size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -57,7 +66,9 @@ def with_findings(
 
     ``columns`` gets that row as a struct, which is null for a document without findings.
     """
-    name = unused_name()
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    joined = docs.join(packed, document_key() == F.col(name)["doc"], "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    key, name = unused_name(), unused_name()
+    packed = beside_texts(findings.select(F.struct(*findings.columns).alias(name)))
+    # With the key made first, a caller that does not ask for the texts does not shuffle them.
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(packed, F.expr(f"{key} = {name}.doc"), "left")
+    return joined.withColumns(dict(columns(F.col(name)))).drop(key, name)

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from postlake.llm.anchors import MAX_WINDOW, anchored_stretches
 from postlake.llm.arrays import joined_bytes, portions, run_heads
-from postlake.llm.documents import digest, document_key, using, whole_text, with_findings
+from postlake.llm.documents import (
+    beside_texts,
+    digest,
+    document_key,
+    using,
+    whole_text,
+    with_findings,
+)
 from postlake.llm.spans import between, merged_spans, or_no_spans
 from postlake.llm.suffix_sort import repeated_starts
 from postlake.llm.workspace import Workspace, keep
@@ -92,7 +99,7 @@ def _pieces_with_shared_anchors(
     )
     piece = "struct(s.start, s.anchor, substring(data, int(s.start) + 1, int(s.size)))"
     return (
-        texts.join(wanted, "source")
+        texts.join(beside_texts(wanted), "source")
         .selectExpr("source", f"inline(transform(wanted, s -> {piece})) AS (start, anchor, data)")
         .withColumn("piece", digest("data"))
     )
