@@ -144,26 +144,30 @@ def salted_join(
     """
     types = dict(facts.dtypes)
     slot = bucket_of(F.struct(*(F.col(key).cast(types[key]) for key in keys)), KEY_SLOTS)
-    hot = None if facts.isStreaming else F.broadcast(_overfull_slots(facts, slot))
+    salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_by_share(facts, slot)
+    if salts is None:
+        return facts.join(lookup, list(keys), how)
+    split = facts.withColumn("_salt", bucket_of(salt_by, salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        if hot is None:
-            return side.withColumn("_salts", F.lit(STREAM_SALTS))
-        slotted = side.withColumn("_key_slot", slot).join(hot, "_key_slot", "left")
-        return slotted.fillna({"_salts": 1}).drop("_key_slot")
 
-    split = with_salts(facts).withColumn("_salt", bucket_of(salt_by, F.col("_salts")))
-    copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+def _salts_by_share(facts: DataFrame, slot: Column) -> Column | None:
+    """How many salts a row's slot needs, or None if no slot would fill half a shuffle partition.
 
-
-def _overfull_slots(facts: DataFrame, slot: Column) -> DataFrame:
-    """The slots that would fill over half a shuffle partition; at most two per partition can."""
-    counts = facts.groupBy(slot.alias("_key_slot")).count()
-    loads, seen = observed_checkpoint(counts, total="coalesce(sum(count), 1)")
+    At most two slots per partition can, so only that many counts are collected.
+    """
     halves = 2 * shuffle_partitions(facts)
-    salts = f"int(ceil(count / {seen['total']} * {halves})) AS _salts"
-    return loads.selectExpr("_key_slot", salts).where("_salts > 1")
+    fullest = f"slice(sort_array(collect_list(struct(count, slot)), false), 1, {halves})"
+    counted = facts.groupBy(slot.alias("slot")).count()
+    total, loads = counted.selectExpr("sum(count)", fullest).first()
+    needed = {hot: -(-count * halves // total) for count, hot in loads if count * halves > total}
+    if not needed:
+        return None
+    slots, counts = (", ".join(map(str, numbers)) for numbers in zip(*needed.items()))
+    # Spark searches a map from its start, so the set spares all other rows that search.
+    by_slot = F.expr(f"map_from_arrays(array({slots}), array({counts}))")
+    return F.when(slot.isin(*needed), by_slot[slot]).otherwise(1)
 
 
 def bucket_of(value: Column | str, buckets: Column | int) -> Column:

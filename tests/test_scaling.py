@@ -31,7 +31,7 @@ def test_a_salted_join_gives_what_a_plain_join_gives(spark, facts, how):
     with setting(spark, NO_BROADCASTS):
         salted = measure(lookup).join_to(facts, "key", how, salt_by="id")
         plan = physical_plan(salted)
-        assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_key_slot"}
+        assert "Broadcast" not in plan
         assert re.search(r"SortMergeJoin \[key#\w+, _salt#", plan)
         assert rows(salted) == rows(facts.join(lookup, "key", how))
 
