@@ -20,6 +20,7 @@ from postlake.llm.arrays import offsets_of, places_in_runs, portions, run_heads,
 from postlake.llm.bag_minhash import signatures
 from postlake.llm.components import component_roots
 from postlake.llm.documents import (
+    beside_texts,
     digest,
     document_key,
     id_of,
@@ -67,11 +68,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
 
     def columns(row: Column) -> dict[str, Column]:
-        first = F.coalesce(row["first"], document_key())
         return {
-            "class_id": id_of(first),
+            "class_id": F.coalesce(id_of(row["first"]), "doc_id"),
             "class_size": F.coalesce(row["size"], F.lit(1)),
-            "is_first": first == document_key(),
+            "is_first": row["first"].eqNullSafe(row["doc"]),
         }
 
     return with_findings(docs, _duplicates(docs, similarity), columns)
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = unused_name()
     later = _duplicates(docs, similarity).where("doc <> first").select(F.col("doc").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(later, key, "anti").drop(key)
+    return distinct.join(beside_texts(later), key, "anti").drop(key)
 
 
 def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,7 +106,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         shared = entries.groupBy("bucket").count().where("count > 1")
         members = work.save(salted_join(entries, shared, ["bucket"], "semi", salt_by="node"))
         candidates = work.save(nodes.join(members.select("node").distinct(), "node")["doc", "node"])
-        wanted = texts.join(candidates, "doc").dropDuplicates(["doc"])
+        wanted = texts.join(beside_texts(candidates), "doc").dropDuplicates(["doc"])
         bags = _mapped(wanted.select("node", shingles.alias("items")), "items", _as_distinct_items)
         bags = work.save(bags.withColumn("size", F.size("items").cast("long")))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.documents import (
     WORD,
+    beside_texts,
     document_key,
     unused_name,
     using,
@@ -168,5 +169,5 @@ def drop_low_quality(
     """The rows that ``assess_quality`` keeps, unchanged."""
     key = unused_name()
     scores = assess_quality(docs, rules, min_probability).scores
-    rejected = scores.where("NOT kept").select(F.col("doc").alias(key))
-    return docs.join(keep(rejected.distinct(), "rejected"), document_key() == F.col(key), "anti")
+    rejected = scores.where("NOT kept").select(F.col("doc").alias(key)).distinct()
+    return docs.join(beside_texts(keep(rejected, "rejected")), document_key() == F.col(key), "anti")
