@@ -61,9 +61,8 @@ def okapi(positions: str, idfs: str, relative_length: str) -> Column:
     )
 
 
-def rescaled(score: str, group: WindowSpec) -> Column:
-    """``(x - min) / (max - min)`` over a group, or 1 where all of the group's scores are equal."""
-    low, high = F.min(score).over(group), F.max(score).over(group)
+def rescaled(score: str, low: Column, high: Column) -> Column:
+    """``(x - low) / (high - low)``, or 1 where the lowest and highest score are equal."""
     return F.coalesce(F.try_divide(F.col(score) - low, high - low), F.lit(1.0))
 
 

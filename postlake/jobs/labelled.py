@@ -47,7 +47,7 @@ def search_results_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     found = inputs.candidates()
     winners = ranking.fuse(found.scores).where(f"rank <= {ranking.DEFAULT_TOP_K}")
-    results = ranking.with_post_text(winners, inputs.silver_among(found.post_ids))
+    results = ranking.with_post_text(measure(winners), inputs.silver_among)
     labels = consensus.labels_by_post(inputs.table("label_history"))
     return results.join(labels, "post_id", "left").selectExpr(
         "query_id",

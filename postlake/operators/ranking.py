@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +14,22 @@ from postlake.functions.vectors import dot
 from postlake.operators.encoders import Encoder
 from postlake.operators.lexicon import analyse_queries
 from postlake.operators.matching import Corpus
-from postlake.scaling import Measured, checkpoint, early_cut_limit, measure, top_per_group
+from postlake.scaling import (
+    DEEPEST_SALTED_RANK,
+    Measured,
+    checkpoint,
+    early_cut_limit,
+    measure,
+    ranked_in_ranges,
+    top_per_group,
+)
 from postlake.schemas import RESULT_COLUMNS
 
 DEFAULT_TOP_K = 20
 DEFAULT_BM25_WEIGHT = 0.6
 CANDIDATES_PER_RESULT = 5
 
+_SCORES = ("bm25", "cosine")
 _SEARCH = ("query_text", "top_k", "bm25_weight")
 
 
@@ -45,8 +54,8 @@ def hybrid_search(
     if not 0 <= bm25_weight <= 1:
         raise ValueError(f"bm25_weight must be a number from 0 to 1, got {bm25_weight}")
     found = retrieve(corpus, queries, encoder, top_k)
-    winners = measure(fuse(found.scores, bm25_weight).where(f"rank <= {top_k}"))
-    return with_post_text(winners, corpus).select("query_id", *RESULT_COLUMNS)
+    winners = measure(fuse(found.scores, bm25_weight, top_k=top_k).where(f"rank <= {top_k}"))
+    return with_post_text(winners, corpus.posts_among).select("query_id", *RESULT_COLUMNS)
 
 
 def keyword_search(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -54,7 +63,7 @@ def keyword_search(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_TOP_K
     scores = checkpoint(corpus.matches(queries).select("query_id", "post_id", "bm25"))
     totals = scores.groupBy("query_id").agg(F.count("*").alias("n_matches"))
     best = top_per_group(scores, ["query_id"], "bm25", "post_id", top_k).join(totals, "query_id")
-    return with_post_text(measure(best), corpus).select(
+    return with_post_text(measure(best), corpus.posts_among).select(
         "query_id", "rank", "post_id", "subreddit", "title", "snippet", "bm25", "n_matches"
     )
 
@@ -112,24 +121,34 @@ def fuse(
     scores: DataFrame,
     bm25_weight: float | Column = DEFAULT_BM25_WEIGHT,
     search: Sequence[str] = ("query_id",),
+    top_k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
-    """Rescale both scores over each search's candidates, blend them into ``hybrid``, and rank."""
+    """Rescale both scores over each search's candidates, blend them into ``hybrid``, and rank.
+
+    ``top_k`` is that of the deepest search, and says whether one task can hold its candidates.
+    """
+
+    def blended(rows: DataFrame, extreme: Callable[[str], Column]) -> DataFrame:
+        norms = {
+            f"{score}_norm": rescaled(score, extreme(f"min({score})"), extreme(f"max({score})"))
+            for score in _SCORES
+        }
+        hybrid = bm25_weight * F.col("bm25_norm") + (1 - bm25_weight) * F.col("cosine_norm")
+        return rows.withColumns(norms).select(*scores.columns, *norms, hybrid.alias("hybrid"))
+
+    if CANDIDATES_PER_RESULT * top_k > DEEPEST_SALTED_RANK:
+        extremes = scores.groupBy(*search).agg(*(f(s) for s in _SCORES for f in (F.min, F.max)))
+        fused = blended(measure(extremes).join_to(scores, search, salt_by="post_id"), F.col)
+        return ranked_in_ranges(fused, search, at_nine_decimals("hybrid"), "post_id")
     candidates = Window.partitionBy(*search)
+    fused = blended(scores, lambda aggregate: F.expr(aggregate).over(candidates))
     best_first = candidates.orderBy(at_nine_decimals("hybrid").desc(), "post_id")
-    return (
-        scores.withColumns(
-            {f"{score}_norm": rescaled(score, candidates) for score in ("bm25", "cosine")}
-        )
-        .withColumn(
-            "hybrid", bm25_weight * F.col("bm25_norm") + (1 - bm25_weight) * F.col("cosine_norm")
-        )
-        .withColumn("rank", F.row_number().over(best_first))
-    )
+    return fused.withColumn("rank", F.row_number().over(best_first))
 
 
-def with_post_text(winners: Measured, corpus: Corpus) -> DataFrame:
+def with_post_text(winners: Measured, posts_among: Callable[[Measured], DataFrame]) -> DataFrame:
     """Add ``subreddit``, ``title`` and ``snippet``, looking up the winners' posts and no others."""
-    shown = corpus.posts_among(winners).select(
+    shown = posts_among(winners).select(
         "post_id", "subreddit", F.col("title_clean").alias("title"), snippet().alias("snippet")
     )
     return winners.join_to(shown, "post_id")
@@ -161,7 +180,7 @@ def answer_requests(corpus: Corpus, judged: DataFrame, encoder: Encoder) -> Data
     combination of text and settings is ranked once.
     """
     accepted = judged.where("refusal IS NULL AND top_k > 0 AND query_text IS NOT NULL")
-    searches = measure(accepted.select(*_SEARCH).distinct())
+    searches = measure(accepted.select(*_SEARCH).distinct(), deepest="coalesce(max(top_k), 0)")
     texts = searches.frame.groupBy("query_text").agg(F.max("top_k").alias("top_k"))
     found = retrieve(
         corpus, texts.withColumn("query_id", F.col("query_text")), encoder, F.col("top_k")
@@ -169,7 +188,8 @@ def answer_requests(corpus: Corpus, judged: DataFrame, encoder: Encoder) -> Data
     scores = searches.join_to(
         found.scores.withColumnRenamed("query_id", "query_text"), "query_text", salt_by="post_id"
     ).where(f"candidate_rank <= {CANDIDATES_PER_RESULT}L * top_k")
-    winners = measure(fuse(scores, F.col("bm25_weight"), _SEARCH).where("rank <= top_k"))
-    answers = measure(with_post_text(winners, corpus).select(*_SEARCH, *RESULT_COLUMNS))
+    fused = fuse(scores, F.col("bm25_weight"), _SEARCH, searches.stats["deepest"])
+    winners = measure(fused.where("rank <= top_k"))
+    answers = measure(with_post_text(winners, corpus.posts_among).select(*_SEARCH, *RESULT_COLUMNS))
     answered = answers.join_to(accepted, _SEARCH, salt_by="request_id")
     return answered.select("request_id", *RESULT_COLUMNS)

@@ -26,6 +26,7 @@ MAX_LISTED_KEYS = 2000
 KEY_SLOTS = 65_536
 STREAM_SALTS = 16
 RANKING_SALTS = 256
+DEEPEST_SALTED_RANK = 10_000
 
 _BYTES_PER_VALUE = 16
 
@@ -186,8 +187,11 @@ def top_per_group(
     """The ``k`` highest scores of each group, ranked from 1; ties go to the smaller ``tie_break``.
 
     No task sees a whole group. Up to a threshold, Spark keeps only ``k`` rows per group and task
-    before the shuffle; beyond it, salted slices of each group are ranked first.
+    before the shuffle; beyond it, salted slices of each group are ranked first. Where even those
+    would leave too many rows for one task, whole groups are ranked in ranges.
     """
+    if k > DEEPEST_SALTED_RANK:
+        return ranked_in_ranges(frame, group, score, tie_break, rank).where(f"{rank} <= {k}")
 
     def best(rows: DataFrame, *partition: Column | str) -> DataFrame:
         order = Window.partitionBy(*partition).orderBy(F.desc(score), tie_break)
@@ -198,6 +202,19 @@ def top_per_group(
     return best(frame, *group)
 
 
+def ranked_in_ranges(
+    frame: DataFrame, group: Sequence[str], score: Column | str, tie_break: str, rank: str = "rank"
+) -> DataFrame:
+    """Rank groups of any size: each task ranks one range, and adds the rows of those before it."""
+    order, part = (F.desc(score), F.col(tie_break)), [*group, "_range"]
+    ranges = frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranges, size = checkpoint(ranges), F.count("*")
+    before = F.sum(size).over(Window.partitionBy(*group).orderBy("_range")) - size
+    placed = join_with_null_keys(ranges, ranges.groupBy(*part).agg(before.alias("_before")), part)
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return placed.withColumn(rank, number.cast("int")).drop("_range", "_before")
+
+
 def early_cut_limit(frame: DataFrame) -> int:
     """The most rows per group that Spark picks out before a ranking shuffle rather than after."""
     return int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

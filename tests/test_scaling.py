@@ -73,6 +73,13 @@ def test_top_rows_are_cut_before_the_shuffle_or_else_in_salted_slices(spark, fac
     assert rows(direct.where("key = 0"), "rank", "id") == expected
 
 
+def test_a_very_deep_ranking_shares_one_group_among_tasks(spark, facts):
+    with setting(spark, {"spark.sql.adaptive.enabled": "false"}):
+        deep = top_per_group(facts, ["key"], "score", "id", 10**9)
+        assert rows(deep) == rows(top_per_group(facts, ["key"], "score", "id", 900))
+        assert len(set(rows(deep.where("key = 0"), F.spark_partition_id()))) > 1
+
+
 def test_null_keys_can_join(spark):
     left = frame(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = frame(spark, [(None, 3)], "key string, y int")
