@@ -50,11 +50,7 @@ DEFAULT_RULES = (
     Rule("capitals", bad_if="n_capitals > 0.3 * word_chars"),
     Rule("repeated_lines", bad_if="n_dup_lines > 0.3 * n_lines"),
     Rule("vocabulary", bad_if="n_distinct_words < pow(n_words, 0.8)"),
-    Rule(
-        "letters",
-        bad_if="n_non_letters > 0.15 * word_chars",
-        good_if="n_non_letters < 0.08 * word_chars",
-    ),
+    Rule("signs", bad_if="n_signs > 0.15 * word_chars", good_if="n_signs < 0.08 * word_chars"),
     Rule(
         "repeated_phrases",
         bad_if="n_repeat_words > 0.4 * n_words",
@@ -88,7 +84,7 @@ def text_statistics(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_letterless_words": matches(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-            "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
+            "n_signs": matches(r"[^\p{L}\s\p{M}\p{N}]"),
             "n_capitals": matches(r"\p{Lu}"),
             "n_sentences": matches(r"[.!?](?!\S)"),
         }
