@@ -25,6 +25,7 @@ from postlake.llm.token_counts import length_histogram
 from postlake.llm.top_k import exact_top_k, is_finite
 from postlake.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules, mine_rules, path_of
 from postlake.llm.warc import read_archives, resolve_revisits, write_archives
+from postlake.llm.workspace import keep
 from postlake.scaling import spread
 from postlake.sources.folders import ScratchFolder
 from postlake.sources.tables import require_location
@@ -109,12 +110,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None =
 
     tokenizer = Tokenizer.load(ranks_file)
     encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    digests = encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.arrow_udf(sha256_of_ids, "string")("ids").alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
+    # Written as a step, the texts pass through both Python workers in small batches.
+    return keep(digests, "token-digests")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
