@@ -15,9 +15,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.documents import unused_name
+from postlake.llm.documents import beside_texts, unused_name
 from postlake.llm.workspace import Workspace, keep
-from postlake.scaling import measure
+from postlake.scaling import measure, salted_join
 from postlake.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -167,7 +167,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
         "mined_rule": F.array_join(learned["tokens"], " "),
         "confidence": learned["confidence"],
     }
-    return pages.join(packed, url == F.col(name)["url"], "left").withColumns(added).drop(name)
+    joined = pages.join(beside_texts(packed), url == F.col(name)["url"], "left")
+    return joined.withColumns(added).drop(name)
 
 
 def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
@@ -192,4 +193,4 @@ def _best_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
     tokenised = urls.select("url", url_tokens(F.col("url")).alias("held"))
     best = F.expr("max(struct(rule.confidence, rule.support, rule.verdict, rule.tokens)) AS mined")
     judged = _matches(tokenised.select("held").distinct(), mined).groupBy("held").agg(best)
-    return measure(judged).join_to(tokenised, "held", salt_by="url").select("url", "mined")
+    return salted_join(tokenised, judged, ["held"], "inner", salt_by="url").select("url", "mined")
