@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from postlake.llm.arrays import offsets_of, places_in_runs, portions, run_heads, scramble
 from postlake.llm.bag_minhash import signatures
-from postlake.llm.components import component_roots
 from postlake.llm.documents import (
     beside_texts,
     digest,
@@ -30,7 +29,7 @@ from postlake.llm.documents import (
     with_findings,
     words,
 )
-from postlake.llm.overlap import verified_links
+from postlake.llm.overlap import similar_components
 from postlake.llm.workspace import Workspace, keep
 from postlake.scaling import salted_join
 
@@ -110,8 +109,8 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bags = _mapped(wanted.select("node", shingles.alias("items")), "items", _as_distinct_items)
         bags = work.save(bags.withColumn("size", F.size("items").cast("long")))
 
-        links = verified_links(work, members, bags, similarity.threshold, similarity.tile_items)
-        rooted = nodes.join(component_roots(work, links), "node", "left")
+        roots = similar_components(work, members, bags, similarity.threshold, similarity.tile_items)
+        rooted = nodes.join(roots, "node", "left")
         rooted = work.save(rooted.selectExpr("digest", "doc", "copies", "nvl(root, node) AS root"))
         return keep(_memberships(signed.select("doc", "digest"), rooted), "near-duplicates")
 

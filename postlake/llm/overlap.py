@@ -7,53 +7,69 @@ settle a bucket of any size:
 1. A bag with too many items that no other bag has can be similar to none, and leaves.
 2. The others are compared with the bucket's pivot, its most typical bag. That connects a crowd of
    near copies in linear time.
-3. Those that are unlike the pivot are compared with all its other neighbours, in bounded tiles.
+3. Those of a pivot's neighbours that are not yet connected are compared in bounded tiles, unless
+   their distances from the pivot already rule it out. Where tiles are many, a linear pass over
+   some of them comes first, so that little is left for the pass over all.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import run_heads
+from postlake.llm.components import component_roots
 from postlake.llm.workspace import Workspace
 from postlake.scaling import salted_join
 
 # A bag counts as at least this many items, which bounds the number of bags in a tile as well.
 _LEAST_LOAD = 400
 _ITEMS_PER_PRODUCT = 2048
+_FEW_COPIES = 8
+_RING_WIDTH = 0.05
+_ROUNDING = 1e-9
 
 
-def verified_links(
+def similar_components(
     work: Workspace, members: DataFrame, bags: DataFrame, threshold: float, tile_items: int
 ) -> DataFrame:
-    """Links ``(a, b)`` that connect the same nodes as all similar pairs within buckets would.
+    """The ``component_roots`` of the graph of all similar pairs that share a bucket.
 
     ``members`` has ``(bucket, node)`` and ``bags`` has ``(node, items, size)``.
     """
     hopeful = work.save(_with_shared_items(bags).where(F.expr("shared / size") >= threshold))
-    spokes = work.save(_spokes(members.join(hopeful, "node"), threshold))
+    spokes = work.save(_spokes(work.save(members.join(hopeful, "node")), threshold))
     pivots = bags.selectExpr("node AS pivot", "items AS pivot_items", "size AS pivot_size")
-    compared, any_apart = work.save_observing(
+    compared, least_similarity = work.save_observing(
         salted_join(spokes, pivots, ["pivot"], "inner", salt_by="node")
         .join(bags, "node")
         .withColumn("common", F.size(F.array_intersect("items", "pivot_items")))
-        .withColumn("similar", F.expr("common / (size + pivot_size - common)") >= threshold)
-        .select("pivot", "node", "size", "similar"),
-        "any(NOT similar)",
+        .selectExpr(
+            "pivot",
+            "typical",
+            "node",
+            f"greatest(size, {_LEAST_LOAD}) AS load",
+            "common / (size + pivot_size - common) AS similarity",
+        ),
+        "coalesce(min(similarity), 1)",
     )
-    links = compared.where("similar").selectExpr("pivot AS a", "node AS b")
-    if not any_apart:
-        return links
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold)
+    stars = compared.where(F.col("similarity") >= threshold)
+    links = stars.selectExpr("node AS a", "pivot AS b")
+    if least_similarity >= threshold:
+        return component_roots(work, links)
 
-    tiles = _tiles(compared, bags, tile_items).groupBy("pivot", "low", "high")
-    return links.union(tiles.applyInArrow(compare, "a long, b long"))
+    # Bags that are similar to the same pivot are connected, which is all that tiling needs to know.
+    homes = stars.groupBy("node").agg(F.expr("max(struct(typical, pivot)).pivot AS root"))
+    tiling = _Tiling.of(work, compared, homes, threshold, tile_items)
+    if tiling.most_copies > _FEW_COPIES:
+        roots = component_roots(work, links.union(tiling.links(bags, every_tile=False)))
+        links = roots.toDF("a", "b")
+        tiling = _Tiling.of(work, compared, roots, threshold, tile_items)
+    return component_roots(work, links.union(tiling.links(bags)) if tiling.most_copies else links)
 
 
 def _with_shared_items(bags: DataFrame) -> DataFrame:
@@ -67,44 +83,101 @@ def _with_shared_items(bags: DataFrame) -> DataFrame:
 def _spokes(members: DataFrame, threshold: float) -> DataFrame:
     """Pair each bucket's pivot with the members that might be similar to any other member."""
     buckets = members.groupBy("bucket").agg(
-        F.expr("max(struct(shared / size, node)).node AS pivot"), F.min("size").alias("smallest")
+        F.expr("max(struct(shared / size AS typical, node AS pivot)) AS best"),
+        F.min("size").alias("smallest"),
     )
     best_case = F.expr("shared / (size + greatest(smallest - shared, 0))")
     seated = salted_join(members, buckets, ["bucket"], "inner", salt_by="node")
-    hopeful = seated.where("node <> pivot").where(best_case >= threshold)
-    return hopeful.select("pivot", "node").distinct()
+    hopeful = seated.where("node <> best.pivot").where(best_case >= threshold)
+    return hopeful.select("best.*", "node").distinct()
 
 
-def _tiles(compared: DataFrame, bags: DataFrame, tile_items: int) -> DataFrame:
-    """Deal a pivot's neighbours into blocks, and pair each block of unlike ones with every block.
+@dataclass(frozen=True)
+class _Tiling:
+    """The comparisons that remain: cells are dealt into blocks, and a tile is a pair of blocks.
 
-    The blocks below ``apart`` hold the unlike ones. The others are already connected.
+    ``most_copies`` is the most times over that a pair of cells has to be read, 0 if none is left.
     """
-    load = f"greatest(size, {_LEAST_LOAD})"
-    counts = compared.groupBy("pivot").agg(
-        F.expr(f"ceil(sum(if(similar, 0, {load})) / {tile_items}) AS apart"),
-        F.expr(f"ceil(sum(if(similar, {load}, 0)) / {tile_items}) AS joined"),
-        F.count("*").alias("neighbours"),
+
+    neighbours: DataFrame
+    pairs: DataFrame
+    most_copies: int
+    threshold: float
+
+    @classmethod
+    def of(
+        cls, work: Workspace, compared: DataFrame, roots: DataFrame, threshold: float, items: int
+    ) -> _Tiling:
+        neighbours = _in_cells(work, compared, roots, items)
+        pairs = _open_cell_pairs(neighbours, threshold, items)
+        pairs, most_copies = work.save_observing(pairs, "max(least(blocks, other_blocks))")
+        return cls(neighbours, pairs, most_copies or 0, threshold)
+
+    def links(self, bags: DataFrame, every_tile: bool = True) -> DataFrame:
+        """Without ``every_tile``, each block of a pair's larger cell meets one of the smaller."""
+        threshold, a_few = self.threshold, "number, greatest(blocks, other_blocks) - 1, blocks"
+        partners = f"explode(sequence({'0, other_blocks - 1' if every_tile else a_few})) AS n"
+
+        def compare(tile: pa.Table) -> pa.Table:
+            return _links_in_tile(tile, threshold)
+
+        tiles = (
+            salted_join(self.neighbours, self.pairs, ["pivot", "cell"], "inner", salt_by="node")
+            .join(bags, "node")
+            .withColumn("number", F.pmod(F.xxhash64("node"), "blocks"))
+            .selectExpr("*", partners)
+            .selectExpr(
+                "pivot",
+                "node",
+                "items",
+                "array_append(cell, number) AS block",
+                "array_sort(array(block, array_append(other_cell, n % other_blocks))) AS tile",
+                "block = tile[0] AS on_left",
+                "block = tile[1] AS on_right",
+            )
+        )
+        return tiles.groupBy("pivot", "tile").applyInArrow(compare, "a long, b long")
+
+
+def _in_cells(work: Workspace, compared: DataFrame, roots: DataFrame, tile_items: int) -> DataFrame:
+    """Give each neighbour of a pivot its component's ``root`` and a ``cell``.
+
+    A component that would fill a tile gets cells of its own, one for each ring of similarity to
+    the pivot. All other neighbours share one cell.
+    """
+    rooted = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = work.save(rooted)
+    crowds = rooted.groupBy("pivot", "root").agg(F.sum("load").alias("crowd"))
+    crowds = crowds.where(F.col("crowd") > tile_items)
+    cell = f"if(crowd IS NULL, array(), array(root, floor(similarity / {_RING_WIDTH}D))) AS cell"
+    marked = salted_join(rooted, crowds, ["pivot", "root"], "left", salt_by="node")
+    return work.save(marked.selectExpr(*rooted.columns, cell))
+
+
+def _open_cell_pairs(neighbours: DataFrame, threshold: float, tile_items: int) -> DataFrame:
+    """The pairs of a pivot's cells, in both orders, between which a new link could exist.
+
+    None can if both lie in one component. And since one minus the similarity is a distance, two
+    similar bags differ in their similarity to the pivot by at most one minus the threshold.
+    """
+    cells = neighbours.groupBy("pivot", "cell").agg(
+        F.expr(f"ceil(sum(load) / {tile_items}) AS blocks"),
+        F.expr("if(min(root) = max(root), min(root), NULL) AS only_root"),
+        F.min("similarity").alias("least"),
+        F.max("similarity").alias("most"),
     )
-    block = "if(similar, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
-    unsettled = counts.where("apart > 0 AND neighbours > 1")
+    gap = F.expr("greatest(least - other.most, other.least - most)")
     return (
-        salted_join(compared, unsettled, ["pivot"], "inner", salt_by="node")
-        .join(bags.select("node", "items"), "node")
-        .selectExpr(
-            "pivot",
-            "node",
-            "items",
-            f"{block} AS block",
-            "explode(sequence(0L, apart + if(similar, 0, joined) - 1)) AS partner",
-        )
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        cells.join(cells.selectExpr("pivot", "struct(*) AS other"), "pivot")
+        .where("(only_root = other.only_root) IS NOT TRUE")
+        .where(gap <= 1 - threshold + _ROUNDING)
+        .selectExpr("pivot", "cell", "blocks", "other.cell other_cell", "other.blocks other_blocks")
     )
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare two blocks of bags, and return at most one link per bag that connects the same."""
-    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
     bags = left["items"].combine_chunks(), right["items"].combine_chunks()
     common = _overlaps(*bags)
     sizes = np.add.outer(*(side.value_lengths().to_numpy() for side in bags))

@@ -9,6 +9,7 @@ from postlake.llm.bag_minhash import signatures
 from postlake.llm.components import component_roots
 from postlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from postlake.llm.workspace import Workspace
+from tests.event_log import logged
 from tests.llm.corpora import (
     ODD_DOCS,
     clashing_values,
@@ -70,7 +71,7 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 999], 100)
 
 
-@pytest.mark.parametrize("tile_items", [500_000, 3000])
+@pytest.mark.parametrize("tile_items", [500_000, 3000, 1000])
 def test_classes_equal_those_from_all_pairs(spark, tile_items):
     draw, texts = random.Random(4), [prose(0, 200)]
     for n in range(70):
@@ -89,6 +90,16 @@ def test_classes_equal_those_from_all_pairs(spark, tile_items):
     ]
 
 
+def test_two_crowds_in_the_same_buckets_are_not_compared_pair_by_pair(spark, tmp_path):
+    templates = [f"{prose(0, 150)} {prose(ending, 40)}" for ending in (1, 2)]
+    records = [(n, f"{templates[n % 2]} copy{n}") for n in range(2000)]
+    with logged(spark, tmp_path / "events") as work:
+        found = near_duplicate_classes(documents(spark, records), Similarity(tile_items=4000))
+        assert by_key(found, "doc_id", "class_id") == {n: n % 2 for n in range(2000)}
+    assert any("only_root" in node["simpleString"] for node in work.nodes())
+    assert "FlatMapGroupsInArrow" not in work.operators()
+
+
 def test_one_row_of_each_class_stays_among_odd_and_very_long_rows(spark):
     long_text = prose(5, 100_000)
     records = [*ODD_DOCS, (2, edited(long_text, {5, 99_000})), (1, long_text)]
