@@ -78,8 +78,9 @@ class Inputs:
     ) -> Warehouse:
         """A warehouse whose serving layer holds the silver posts, without vectors."""
         warehouse = Warehouse(self.spark, location)
+        posts = self.silver() if posts is None else posts
         with warehouse.serving.draft() as serving:
-            fill_serving(serving, self.silver() if posts is None else posts, indexed)
+            fill_serving(serving, posts, indexed, at_most=self.table("raw_posts").count())
         return warehouse
 
 

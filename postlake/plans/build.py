@@ -100,11 +100,17 @@ def refresh_serving(
     return n_posts
 
 
-def fill_serving(serving: Draft, posts: DataFrame, indexed: bool = True) -> int:
-    """Make the posts and their index the only content of a serving draft."""
+def fill_serving(
+    serving: Draft, posts: DataFrame, indexed: bool = True, at_most: int | None = None
+) -> int:
+    """Make the posts and their index the only content of a serving draft.
+
+    Their number decides the layout. If they are costly to count, give a bound in ``at_most``.
+    """
     serving.clear()
+    findable = Findable("post_id", posts.count() if at_most is None else at_most)
     served = lexicon.analyse_posts(posts) if indexed else posts
-    n_posts = serving.replace("posts", served, findable=Findable("post_id", posts.count()))
+    n_posts = serving.replace("posts", served, findable=findable)
     if indexed:
         n_buckets = serving.settings["term_buckets"] = lexicon.term_buckets_for(n_posts)
         entries = lexicon.with_term_bucket(lexicon.postings(serving.table("posts")), n_buckets)
