@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter, deduplicate three ways, and pack.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names and with their nulls. Texts
+are read whole, null ids count as the greatest, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -26,22 +27,31 @@ REPEATED_PASSAGE_BYTES = 200
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them."""
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated line runs, and documents with no word left."""
+    """Delete the later copies of repeated line runs, and documents with no word left.
+
+    Null and blank texts go too. Rows equal in id and text count as one and all stay.
+    """
     return _rewritten(docs, remove_repeated_lines)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Null and blank texts form one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still repeat, and drop documents with no word left."""
+    """Cut out the passages that still repeat, and drop documents with no word left.
+
+    Null and blank texts go too. Repeated rows are copies of each other.
+    """
     return _rewritten(docs, lambda texts: remove_repeated_strings(texts, REPEATED_PASSAGE_BYTES))
 
 
