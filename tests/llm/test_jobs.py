@@ -100,6 +100,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, expected_ids)
     assert rows(docs, "doc_id", "n_tokens") == [(n, len(expected_ids(t))) for n, t in texts.items()]
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.line_dedup, [None, 9004, 9004, 9005, 9005]),
+        (corpus_pipeline.near_dedup, [None, 9001, 9004, 9004, 9005]),
+        (corpus_pipeline.substring_dedup, [None, 9004, 9004, 9005, 9005]),
+        (corpus_pipeline.packing, [None, None, 9001, 9002, 9003, 9004, 9004, 9005, 9005]),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, ids):
+    docs = with_clashing_columns(frame(spark, ODD_DOCS, DOCS), "doc", "source", "removed_spans")
+    assert rows(stage(spark, docs, str(tmp_path)), "doc_id") == [(doc_id,) for doc_id in ids]
+
+
 def test_the_pipeline_gives_no_sequences_if_nothing_is_worth_keeping(spark, tmp_path):
     pq.write_table(arrow_table(ODD_DOCS, DOCS), tmp_path / "documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
