@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.documents import beside_texts, unused_name
+from postlake.llm.documents import beside_texts, digest, unused_name
 from postlake.llm.workspace import Workspace, keep
 from postlake.scaling import measure, salted_join
 from postlake.sources.tables import empty_table
@@ -76,9 +77,12 @@ def mine_rules(
     ``confidence`` must reach ``min_confidence`` and exceed that of every more general rule.
     ``key`` is its rarest token, under which it is indexed. Without labels there are no rules.
 
-    The combinations of a long URL's tokens are countless, so FP-growth gets it as several baskets
-    of ``basket_tokens`` neighbouring tokens. Support and confidence are counted on whole URLs.
+    FP-growth lists every subset of a frequent basket, so it gets a long URL as several baskets of
+    ``basket_tokens`` neighbouring tokens. The combinations that span baskets are grown separately,
+    and all are counted on whole URLs, so ``basket_tokens`` has no effect on the result.
     """
+    if basket_tokens < 1:
+        raise ValueError("basket_tokens must be positive")
     spark = labelled.sparkSession
     rows = labelled.where("verdict IS NOT NULL").select(
         url_tokens(F.col("url")).alias("held"), "verdict"
@@ -95,9 +99,16 @@ def mine_rules(
         baskets = rows.selectExpr("*", f"explode(sequence(1, {baskets_per_row})) AS n").selectExpr(
             f"array_append({basket}, '{_VERDICT_ITEM}' || verdict) AS items"
         )
-        itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
+        model = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets)
+        itemsets = work.save(model.freqItemsets)
+        frequencies = itemsets.where("size(items) = 1").selectExpr("items[0] AS token", "freq")
+        examples, proposals = rows.groupBy("held", "verdict").count(), _proposals(itemsets)
+        if n_baskets > n_rows:
+            marked = examples.withColumn("is_long", F.size("held") > basket_tokens)
+            grown = _grown_proposals(work, _frequent_part(marked, frequencies), needed)
+            proposals = reduce(DataFrame.union, grown, proposals)
         counted = (
-            _matches(rows.groupBy("held", "verdict").count(), _proposals(work.save(itemsets)))
+            _matches(examples, _keyed(proposals, frequencies))
             .groupBy("rule")
             .agg(
                 F.expr("sum(if(verdict = rule.verdict, count, 0)) AS support"),
@@ -110,19 +121,71 @@ def mine_rules(
 
 
 def _proposals(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets that hold a verdict and some tokens, each keyed by its rarest token."""
+    """``(tokens, verdict)`` of the frequent itemsets that hold a verdict."""
     is_verdict = f"startswith(item, '{_VERDICT_ITEM}')"
-    rules = itemsets.selectExpr(
+    return itemsets.selectExpr(
         f"array_sort(filter(items, item -> NOT {is_verdict})) AS tokens",
         f"explode(filter(items, item -> {is_verdict})) AS item",
-    ).selectExpr(
-        "tokens",
-        f"substring(item, {len(_VERDICT_ITEM) + 1}) AS verdict",
-        "explode(tokens) AS token",
+    ).selectExpr("tokens", f"substring(item, {len(_VERDICT_ITEM) + 1}) AS verdict")
+
+
+def _frequent_part(examples: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The examples without their rare tokens; those that are then alike become one row."""
+    url = ("url", "verdict", "count", "is_long")
+    named = examples.withColumn("url", digest(F.array_join("held", " ")))
+    tokens = named.select(*url, F.explode("held").alias("token"))
+    return (
+        measure(frequencies.select("token"))
+        .join_to(tokens, "token", "semi", salt_by="url")
+        .groupBy(*url)
+        .agg(F.sort_array(F.collect_list("token")).alias("held"))
+        .groupBy("held", "verdict")
+        .agg(F.sum("count").alias("count"), F.max("is_long").alias("is_long"))
     )
-    frequencies = itemsets.where("size(items) = 1").selectExpr("items[0] AS token", "freq")
+
+
+def _grown_proposals(work: Workspace, examples: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The frequent combinations of long URLs that could be rules, longer by a token each time.
+
+    A rule must beat every more general one. So a combination is given up if its last token ruled
+    out no example, and grows no further once its examples agree in their verdict or their tokens.
+    That keeps tokens which always occur together from being combined in every way.
+    """
+    examples = work.save(examples.withColumn("shape", F.xxhash64("held")))
+    facts = ("verdict", "count", "is_long", "shape")
+    met = examples.selectExpr(
+        *facts, "bigint(NULL) AS before", "explode(transform(held, token -> array(token))) AS tokens"
+    )
+    while True:
+        by_verdict = met.groupBy("tokens", "before", "verdict").agg(
+            F.sum("count").alias("support"),
+            F.expr(f"sum(count) >= {needed} AND any(is_long) AS wanted"),
+            F.min("shape").alias("least"),
+            F.max("shape").alias("greatest"),
+        )
+        combinations = by_verdict.groupBy("tokens", "before").agg(
+            F.sum("support").alias("cover"),
+            F.expr("collect_list(verdict) FILTER (WHERE wanted) AS verdicts"),
+            F.expr("count(*) > 1 AND min(least) < max(greatest) AS grows"),
+        )
+        level, grows = work.save_observing(
+            combinations.where("size(verdicts) > 0 AND NOT cover <=> before"), "any(grows)"
+        )
+        yield level.select("tokens", F.explode("verdicts").alias("verdict"))
+        if not grows:
+            return
+        stems = level.where("grows").selectExpr("tokens", "cover", "array_max(tokens) AS key")
+        longer = "transform(filter(held, t -> t > rule.key), t -> array_append(rule.tokens, t))"
+        met = _matches(examples, stems).selectExpr(
+            *facts, "rule.cover AS before", f"explode({longer}) AS tokens"
+        )
+
+
+def _keyed(proposals: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each distinct proposal with its rarest token as ``key``."""
+    tokens = proposals.withColumn("token", F.explode("tokens"))
     rarest = F.expr("min(struct(freq, token)).token AS key")
-    return rules.join(frequencies, "token").groupBy("tokens", "verdict").agg(rarest)
+    return tokens.join(frequencies, "token").groupBy("tokens", "verdict").agg(rarest)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

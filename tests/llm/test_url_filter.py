@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
+
+import pytest
 
 from postlake.llm.jobs import URL_RULES
 from postlake.llm.url_filter import judge_urls, listed_rules, mine_rules
@@ -24,9 +27,9 @@ def labelled_urls(seed, n):
 def rules_by_enumeration(examples, min_count, min_confidence):
     seen, borne_out = Counter(), Counter()
     for url, verdict in examples:
-        site, ending, page = re.findall("[a-z]+", url)[1:]
-        tokens = sorted([f"host:{site}", f"host:{ending}", f"path:{page}"])
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        parts = zip(["host", "path"], urlsplit(url)[1:])
+        tokens = sorted({f"{part}:{w}" for part, text in parts for w in re.findall("[a-z]+", text)})
+        subsets = [subset for n in range(len(tokens)) for subset in combinations(tokens, n + 1)]
         seen.update(subsets)
         borne_out.update((subset, verdict) for subset in subsets)
     sure = {rule: n / seen[rule[0]] for rule, n in borne_out.items() if n >= min_count}
@@ -47,9 +50,23 @@ def test_mined_rules_equal_enumeration_and_judge_unseen_urls(spark, either_join)
     assert outcomes["block", "allow"] + outcomes["allow", "block"] < 24
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 6])
+def test_tokens_far_apart_in_long_urls_form_rules(spark, basket_tokens):
+    draw, examples = random.Random(2), []
+    for _ in range(400):
+        steps = ["win", "en", "shop", "free", "page", "list", "cash"]
+        path = [step for step in steps if draw.random() < 0.7]
+        verdict = "block" if {"win", "free", "cash"} <= set(path) else "allow"
+        examples.append((f"http://x.test/{'/'.join(path)}", verdict))
+    mined = mine_rules(frame(spark, examples, LABELLED), basket_tokens=basket_tokens)
+    assert (["path:cash", "path:free", "path:win"], "block") in rows(mined, "tokens", "verdict")
+    assert_same_rows(rows(mined.drop("key")), list(rules_by_enumeration(examples, 10, 0.8)))
+
+
 def test_a_frequent_url_with_hundreds_of_tokens_is_mined_in_bounded_time(spark):
     long_url = "http://x.test/" + prose(0, 300).replace(" ", "/")
     examples = [(long_url, "block")] * 30 + [("http://x.test/home", "allow")] * 30
+    examples += [(long_url, "allow")] * 2
     mined = mine_rules(frame(spark, examples, LABELLED), basket_tokens=6)
     pages = frame(spark, [("http://x.test/" + long_url.rpartition("/")[2],)], "url string")
     assert rows(judge_urls(pages, listed_rules(spark, []), mined), "verdict") == [("block",)]
