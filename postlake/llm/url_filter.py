@@ -153,9 +153,8 @@ def _grown_proposals(work: Workspace, examples: DataFrame, needed: int) -> Itera
     """
     examples = work.save(examples.withColumn("shape", F.xxhash64("held")))
     facts = ("verdict", "count", "is_long", "shape")
-    met = examples.selectExpr(
-        *facts, "bigint(NULL) AS before", "explode(transform(held, token -> array(token))) AS tokens"
-    )
+    singles = "explode(transform(held, token -> array(token))) AS tokens"
+    met = examples.selectExpr(*facts, "bigint(NULL) AS before", singles)
     while True:
         by_verdict = met.groupBy("tokens", "before", "verdict").agg(
             F.sum("count").alias("support"),
