@@ -51,7 +51,7 @@ def exact_top_k(
     components = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     kind = "long" if all(isinstance(one, IntegralType) for one in components) else "double"
     asked = _usable(queries, kind).groupBy("id").agg(F.max("vector").alias("vector"))
-    offered = _usable(candidates, kind)
+    offered = _at_most_copies(_usable(candidates, kind), k)
     query_blocks, candidate_blocks = (
         max(math.ceil(side.count() / block_rows), 1) for side in (queries, candidates)
     )
@@ -78,6 +78,12 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
 
 
+def _at_most_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Equal rows land in one block however many they are, and only ``k`` of them can be listed."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return rows.groupBy("id", "vector").count().withColumn("copy", copies).select("id", "vector")
+
+
 def is_finite(vector: Column) -> Column:
     """True only if the vector and all its components are there and finite."""
     return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)

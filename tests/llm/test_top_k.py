@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from postlake.llm import top_k
 from postlake.llm.top_k import exact_top_k, search_block, segment_statistics
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
@@ -41,6 +42,20 @@ def test_integer_results_equal_brute_force_with_many_ties(spark, width, block_ro
     assert rows(found) == list(best_by_scoring_all(records[::4], records, 5))
 
 
+def test_a_row_with_many_copies_does_not_overfill_its_block(spark, monkeypatch):
+    def search_small_block(query_rows, candidate_rows, *options):
+        if len(candidate_rows) > 50:
+            raise MemoryError("the block is too large")
+        return search_block(query_rows, candidate_rows, *options)
+
+    monkeypatch.setattr(top_k, "search_block", search_small_block)
+    distinct = [(n, [n % 7, 3 - n % 5]) for n in range(40)]
+    records = distinct + [distinct[6]] * 2000
+    vectors = frame(spark, records, "vec_id long, embedding array<int>")
+    found = exact_top_k(vectors, vectors, 3, block_rows=200)
+    assert_same_rows(rows(found), list(best_by_scoring_all(distinct, records, 3)))
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.5, -2.0]), (2, [0.5]), (3, []), (4, [0.0, 1.0, 9.0]), (5, [1.0, 1.0])]
     unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
