@@ -8,8 +8,8 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from postlake.sources.workbook import workbook_records
 CSV_SUFFIXES = (".csv",)
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 BLOCK_ROWS = 1000
+HELD_BYTES = 64 * 1024 * 1024
 
 ROWS = pa.list_(pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))]))
 
@@ -44,24 +45,33 @@ _CR_STAND_IN = "\ud800"
 Record = tuple[int, list]
 
 
-def read_sheet(path: str, content: bytes | None, markers: frozenset) -> tuple[dict, list[pa.Array]]:
+def read_sheet(
+    path: str, content: bytes | None, markers: frozenset, held_bytes: int = HELD_BYTES
+) -> tuple[dict, Iterable[pa.Array]]:
     """A sheet's ``header`` and ``n_rows`` with its blocks, or its ``problem`` and ``reason``.
 
     All records are read before any is returned, so that damage anywhere refuses the whole sheet.
+    A sheet that decodes to more than ``held_bytes`` is not held but read again, block by block.
     """
     if path.lower().endswith(CSV_SUFFIXES):
-        records = csv_records(content)
+        records_of = csv_records
     elif path.lower().endswith(WORKBOOK_SUFFIXES):
-        records = workbook_records(content)
+        records_of = workbook_records
     else:
         return {"problem": "unsupported", "reason": "not a .csv, .xlsx or .xls file"}, []
     if content is None:
         return {"problem": "unreadable", "reason": "too large, or it could not be opened"}, []
+    held, n_rows, size = [], 0, 0
     try:
-        header, blocks = _under_header(records, markers)
+        header, blocks = _under_header(records_of(content), markers)
+        for block in blocks:
+            n_rows, size = n_rows + len(block.values), size + block.nbytes
+            if size <= held_bytes:
+                held.append(block)
     except _DAMAGE as error:
         return {"problem": "unreadable", "reason": f"{type(error).__name__}: {error}"}, []
-    return {"header": header, "n_rows": sum(len(block.values) for block in blocks)}, blocks
+    blocks = held if size <= held_bytes else _under_header(records_of(content), markers)[1]
+    return {"header": header, "n_rows": n_rows}, blocks
 
 
 def csv_records(content: bytes) -> Iterator[Record]:
@@ -92,16 +102,16 @@ def csv_records(content: bytes) -> Iterator[Record]:
         yield number, cells
 
 
-def _under_header(records: Iterator[Record], markers: frozenset) -> tuple[list, list[pa.Array]]:
+def _under_header(records: Iterator[Record], markers: frozenset) -> tuple[list, Iterator[pa.Array]]:
     row_no, header = next(records, (None, None))
     if row_no != 0:
         raise ValueError("no header")
-    width, blocks = len(header), []
+    width = len(header)
 
     def fitted(cells: list) -> list:
         known = [None if cell in markers else cell for cell in cells[:width]]
         return known + [None] * (width - len(known))
 
-    while rows := [(row_no, fitted(cells)) for row_no, cells in islice(records, BLOCK_ROWS)]:
-        blocks.append(pa.array([rows], ROWS))
+    rows = ((row_no, fitted(cells)) for row_no, cells in records)
+    blocks = (pa.array([block], ROWS) for block in batched(rows, BLOCK_ROWS))
     return [name or "" for name in header], blocks

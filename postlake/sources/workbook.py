@@ -27,22 +27,20 @@ def workbook_records(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
     link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
     formats = _CellFormats(
-        shared=[_rich_text(item) for item in _parse(archive, links.get("sharedStrings"))],
+        shared=[_rich_text(item) for item in _each(archive, links.get("sharedStrings"), "si")],
         date_styles=_date_styles(_parse(archive, links.get("styles"))),
         from_1904=any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr")),
     )
     number = 0
-    for _, row in ElementTree.iterparse(archive.open(links[link])):
-        if row.tag.endswith("}row"):
-            number = int(row.get("r", number + 1))
-            values, column = {}, -1
-            for cell in row.iterfind("{*}c"):
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                if (text := formats.text_of(cell)) is not None:
-                    values[column] = text
-            if values:
-                yield number - 1, [values.get(column) for column in range(max(values) + 1)]
-            row.clear()
+    for row in _each(archive, links[link], "row"):
+        number = int(row.get("r", number + 1))
+        values, column = {}, -1
+        for cell in row.iterfind("{*}c"):
+            column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+            if (text := formats.text_of(cell)) is not None:
+                values[column] = text
+        if values:
+            yield number - 1, [values.get(column) for column in range(max(values) + 1)]
 
 
 @dataclass
@@ -86,6 +84,14 @@ def _parse(archive: zipfile.ZipFile, name: str | None) -> Element:
     return ElementTree.fromstring(archive.read(name)) if name else Element("absent")
 
 
+def _each(archive: zipfile.ZipFile, name: str | None, tag: str) -> Iterator[Element]:
+    """The elements of one kind in a part that may be too large to unpack at once."""
+    for _, element in ElementTree.iterparse(archive.open(name)) if name else ():
+        if element.tag.rpartition("}")[2] == tag:
+            yield element
+            element.clear()
+
+
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The archive members that a part points to, both by link id and by kind."""
     folder, name = posixpath.split(part)

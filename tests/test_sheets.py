@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -165,3 +166,22 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
 def test_a_missing_location_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         read_uploads(spark, tmp_path / "absent")
+
+
+def test_a_workbook_that_decodes_to_much_more_than_its_size_is_not_held_whole():
+    header, row = (f'<row><c t="s"><v>{n}</v></c></row>' for n in (0, 1))
+    shared = f"<si><t>text</t></si><si><t>{'x' * 2000}</t></si>"
+    content = workbook_from_xml(header + row * 20 * BLOCK_ROWS, shared)
+    before = pa.total_allocated_bytes()
+    about, blocks = read_sheet("book.xlsx", content, frozenset(), held_bytes=1 << 20)
+    assert about == {"header": ["text"], "n_rows": 20 * BLOCK_ROWS}
+    numbers = []
+    for block in blocks:
+        assert pa.total_allocated_bytes() - before < 10 << 20
+        assert block.values[-1]["cells"].as_py() == ["x" * 2000]
+        numbers += block.values.field("row_no").to_pylist()
+    assert numbers == list(range(1, 20 * BLOCK_ROWS + 1))
+
+    damaged = workbook_from_xml(header + row * 2 * BLOCK_ROWS + row.replace("1", "7"), shared)
+    about, blocks = read_sheet("book.xlsx", damaged, frozenset(), held_bytes=1 << 20)
+    assert (about["problem"], blocks) == ("unreadable", [])
