@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from postlake.llm.bpe import Tokenizer
+from postlake.llm.bpe import Codec, Tokenizer
 from postlake.llm.capture_index import build_index
 from postlake.llm.line_runs import remove_repeated_lines
 from postlake.llm.near_duplicates import near_duplicate_classes
@@ -40,6 +42,10 @@ URL_RULES = (
 QUERY_EVERY = 50
 QUANTISATION_STEPS = 256
 
+_ROUND_TRIP = pa.struct(
+    [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(require_location(spark, f"{data_dir}/{name}.parquet"))
@@ -103,21 +109,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode every text; returns the number of ids and digests of both results."""
+    tokenizer = Tokenizer.load(ranks_file)
+    codec = Codec(tokenizer.ranks)
 
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    def describe(ids: np.ndarray) -> tuple[int, str, str]:
+        results = (ids.astype("<u4"), codec.decode(ids.tolist()))
+        return len(ids), *(hashlib.sha256(result).hexdigest() for result in results)
 
-    tokenizer = Tokenizer.load(ranks_file)
-    encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    digests = encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
-    # Written as a step, the texts pass through both Python workers in small batches.
-    return keep(digests, "token-digests")
+    def describe_all(lists: pa.Array) -> pa.Array:
+        return pa.array([describe(ids.values.to_numpy()) for ids in lists], _ROUND_TRIP)
+
+    # Nested calls share one Python worker, so neither ids nor decoded bytes return to the JVM.
+    found = F.arrow_udf(describe_all, from_arrow_type(_ROUND_TRIP))(tokenizer.encode("text"))
+    digests = _texts(spark, data_dir).select("doc_id", found.alias("found"))
+    # Written as a step, the texts reach that worker in small batches.
+    return keep(digests.select("doc_id", "found.*"), "token-digests")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
