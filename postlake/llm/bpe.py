@@ -14,9 +14,7 @@ there, or -1 inside a token.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,15 +27,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import joined_bytes, offsets_of, portions, split_bytes
+from postlake.llm.merges import INSIDE, MARK, Merger
 from postlake.llm.pieces import piece_offsets
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_INSIDE = -1
-_MARK = np.dtype("<i4")
 _BYTES_PER_STEP = 2 << 20
-_REMEMBERED_WINDOWS = 300_000
-_REMEMBERED_BYTES = 64
 _DECODE_LEAF = 256
 
 
@@ -99,7 +94,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        self._windows: dict[bytes, bytes] = {}
+        self._merger = Merger(ranks)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, a few megabytes at a time.
@@ -119,7 +114,7 @@ class Codec:
         starts, stops = offsets[:-1], offsets[1:]
         seams = (starts + stops) // 2
         if not (is_long := seams > starts).any():
-            return np.array([self._ranks[bytes([byte])] for byte in data], _MARK)
+            return self._merger.byte_ranks[data]
         halves = split_bytes(data, np.append(np.column_stack([starts, seams]), len(data)))
         marks = _once_each(halves, self.reduce)
         return self.join(data, marks, np.stack([starts, seams, stops])[:, is_long])
@@ -166,9 +161,9 @@ class Codec:
     def _mark_pieces(self, pieces: pa.Array) -> np.ndarray:
         """A piece that is a token stays whole, even if no merges lead to that token."""
         tokens, ranks = self._vocabulary
-        whole = ranks.take(pc.index_in(pieces, tokens)).fill_null(_INSIDE).to_numpy()
-        marks, offsets, is_token = self.reduce(pieces), joined_bytes(pieces)[1], whole != _INSIDE
-        marks[np.repeat(is_token, np.diff(offsets))] = _INSIDE
+        whole = ranks.take(pc.index_in(pieces, tokens)).fill_null(INSIDE).to_numpy()
+        marks, offsets, is_token = self.reduce(pieces), joined_bytes(pieces)[1], whole != INSIDE
+        marks[np.repeat(is_token, np.diff(offsets))] = INSIDE
         marks[offsets[:-1][is_token]] = whole[is_token]
         return marks
 
@@ -178,7 +173,7 @@ class Codec:
         at = np.searchsorted(cuts, edges)
         places, pair_marks = self._mark_windows(data, cuts[at - 1], cuts[at + 1])
         alone[places] = pair_marks
-        return alone[edges] == _INSIDE
+        return alone[edges] == INSIDE
 
     def _mark_windows(
         self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -186,51 +181,17 @@ class Codec:
         """The places of all bytes in some windows, and their marks if each window stood alone."""
         offsets = offsets_of(stops - starts)
         places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
-        return places, _once_each(split_bytes(data[places], offsets), self._recall_windows)
-
-    def _recall_windows(self, windows: pa.Array) -> np.ndarray:
-        if len(self._windows) > _REMEMBERED_WINDOWS:
-            self._windows.clear()
-        known = self._windows.get
-        packed = [known(one) or self._merge_by_rank(one) for one in windows.to_numpy(False)]
-        return np.frombuffer(b"".join(packed), _MARK)
-
-    def _merge_by_rank(self, window: bytes) -> bytes:
-        """BPE by its definition: merge the neighbours of lowest rank, the leftmost on a tie."""
-        size, ranks = len(window), self._ranks
-        marks = [ranks[window[at : at + 1]] for at in range(size)]
-        start_of, stop_of = list(range(-1, size)), list(range(1, size + 1))
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(seam: int) -> None:
-            if 0 < seam < size:
-                start, stop = start_of[seam], stop_of[seam]
-                if (rank := ranks.get(window[start:stop])) is not None:
-                    heapq.heappush(queue, (rank, start, seam, stop))
-
-        for seam in range(1, size):
-            offer(seam)
-        while queue:
-            rank, start, seam, stop = heapq.heappop(queue)
-            if marks[start] != _INSIDE and stop_of[start] == seam and stop_of[seam] == stop:
-                marks[start], marks[seam] = rank, _INSIDE
-                stop_of[start], start_of[stop] = stop, start
-                offer(start)
-                offer(stop)
-        packed = struct.pack(f"<{size}i", *marks)
-        if size <= _REMEMBERED_BYTES:
-            self._windows[window] = packed
-        return packed
+        return places, _once_each(split_bytes(data[places], offsets), self._merger.marks)
 
 
 def _cuts(marks: np.ndarray) -> np.ndarray:
     """Where each token starts, and where the last one ends."""
-    return np.flatnonzero(np.append(marks != _INSIDE, True))
+    return np.flatnonzero(np.append(marks != INSIDE, True))
 
 
 def _once_each(strings: pa.Array, mark: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """The marks of all strings, end to end, calling ``mark`` on the distinct ones only."""
     encoded = strings.dictionary_encode()
-    offsets = joined_bytes(encoded.dictionary)[1] * _MARK.itemsize
+    offsets = joined_bytes(encoded.dictionary)[1] * MARK.itemsize
     marked = split_bytes(mark(encoded.dictionary), offsets)
-    return joined_bytes(marked.take(encoded.indices))[0].view(_MARK)
+    return joined_bytes(marked.take(encoded.indices))[0].view(MARK)

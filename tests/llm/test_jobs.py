@@ -49,12 +49,13 @@ def test_substring_digests_equal_counting(spark, small_dir):
     assert_same_rows(rows(jobs.substring_dedup(spark, small_dir)), expected)
 
 
-def test_token_digests_equal_those_from_tiktoken(spark, data_dir, expected_ids):
-    expected = []
-    for doc_id, text in sample_texts(data_dir):
+def test_token_digests_equal_those_from_tiktoken(spark, data_dir, tmp_path, expected_ids):
+    records, expected = sample_texts(data_dir) + ODD_DOCS, []
+    pq.write_table(arrow_table(records, DOCS), tmp_path / "documents.parquet")
+    for doc_id, text in records:
         packed = b"".join(n.to_bytes(4, "little") for n in expected_ids(text))
-        expected.append((doc_id, len(packed) // 4, sha256(packed), sha256(text.encode())))
-    assert_same_rows(rows(jobs.bpe_round_trip(spark, data_dir)), expected)
+        expected.append((doc_id, len(packed) // 4, sha256(packed), sha256((text or "").encode())))
+    assert_same_rows(rows(jobs.bpe_round_trip(spark, str(tmp_path))), expected)
 
 
 def test_url_rules_are_learned_from_the_labels_of_the_documents_shown(spark, tmp_path):

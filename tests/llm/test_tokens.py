@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from postlake.llm.bpe import Codec
+from postlake.llm.merges import Merger
 from postlake.llm.packing import fill_batches, optimal_buckets, plan_batches
 from postlake.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clashing_columns
@@ -46,20 +47,37 @@ def test_joining_is_associative_and_gives_bpe_under_any_ranks(merges, parts):
         assert marks[marks >= 0].tolist() == expected
 
 
-def encoded_here(tokenizer, texts):
-    batches = Codec(tokenizer.ranks).encode(pa.array(texts, pa.string()))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True, max_size=25),
+    st.lists(st.text("ab", min_size=1, max_size=12).map(str.encode), max_size=6),
+)
+def test_short_and_long_windows_merge_by_definition_side_by_side(merges, parts):
+    ranks = {token: rank for rank, token in enumerate([b"a", b"b", *merges])}
+    windows = [(part * 60)[:size] for part in parts for size in (len(part), 60, 48)]
+    marks = Merger(ranks).marks(pa.array(windows, pa.binary()))
+    expected = [ranks[token] for window in windows for token in merge_lowest_first(window, ranks)]
+    assert marks[marks >= 0].tolist() == expected
+
+
+@pytest.fixture(scope="module")
+def codec(tokenizer):
+    return Codec(tokenizer.ranks)
+
+
+def encoded_here(codec, texts):
+    batches = codec.encode(pa.array(texts, pa.string()))
     return [ids for batch in batches for ids in batch.to_pylist()]
 
 
 @given(st.lists(st.text("''  \n\xa0strevmldS1.é", max_size=12), max_size=30))
-def test_spaces_and_contractions_split_as_by_tiktoken(tokenizer, expected_ids, texts):
-    assert encoded_here(tokenizer, texts) == list(map(expected_ids, texts))
+def test_spaces_and_contractions_split_as_by_tiktoken(codec, expected_ids, texts):
+    assert encoded_here(codec, texts) == list(map(expected_ids, texts))
 
 
-def test_every_code_point_is_split_and_encoded_as_by_tiktoken(tokenizer, expected_ids):
+def test_every_code_point_is_split_and_encoded_as_by_tiktoken(codec, expected_ids):
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
     texts = ["".join(f"{chr(code)}'s {chr(code)}  " for code in run) for run in batched(codes, 256)]
-    assert encoded_here(tokenizer, texts) == list(map(expected_ids, texts))
+    assert encoded_here(codec, texts) == list(map(expected_ids, texts))
 
 
 def test_texts_encode_as_by_tiktoken_and_decode_to_their_bytes(spark, tokenizer, expected_ids):
