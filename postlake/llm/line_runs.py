@@ -13,15 +13,16 @@ from postlake.scaling import salted_join
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 20, block_size: int = 65_536
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 1, block_size: int = 65_536
 ) -> DataFrame:
     """Delete the later copies of every repeated run of lines; the first copy stays.
 
     Lines end at a line feed and are compared without the white space around them. A run counts if
-    it has ``min_lines`` lines and ``min_chars`` characters, so a blank line or a lone "Thanks" goes
-    only as part of a longer repeat. Runs never cross documents. Earlier means a smaller id, then a
-    smaller line number, and a copy may overlap its original. ``block_size`` bounds the entries of
-    the suffix array that a task holds at once and has no effect on the result.
+    it has ``min_lines`` lines and ``min_chars`` characters. By default that is every run with a
+    line that is not blank, however short or rare; a blank line goes only as part of such a run.
+    Runs never cross documents. Earlier means a smaller id, then a smaller line number, and a copy
+    may overlap its original. ``block_size`` bounds the entries of the suffix array that a task
+    holds at once and has no effect on the result.
 
     Replaces ``text`` and adds ``removed_runs``, the maximal ranges of deleted line numbers. Null
     and empty texts stay as they are, and a text that loses every line becomes empty. Null ids come

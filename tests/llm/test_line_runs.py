@@ -43,12 +43,22 @@ def test_a_footer_on_most_pages_stays_only_on_the_first(spark):
     records = [(n, f"Page {n}\n\nThanks\nStory {n}\n{footer}") for n in range(300)]
     docs = with_clashing_columns(documents(spark, records + ODD_DOCS), "doc", "line", "spans")
     result = remove_repeated_lines(docs)
-    shortened = [(n, f"Page {n}\n\nThanks\nStory {n}") for n in range(1, 300)]
+    shortened = [(n, f"Page {n}\nStory {n}") for n in range(1, 300)]
     assert_same_rows(rows(result, "doc_id", "text"), [records[0], *shortened, *ODD_DOCS])
-    assert rows(result.where("doc_id = 7"), "removed_runs") == [([{"start": 4, "stop": 7}],)]
+    runs = [{"start": 1, "stop": 3}, {"start": 4, "stop": 7}]
+    assert rows(result.where("doc_id = 7"), "removed_runs") == [(runs,)]
     assert clashing_values(result, "doc", "line", "spans") == {"mine"}
 
 
+def test_lone_short_lines_go_whether_common_or_rare_and_lone_blank_lines_stay(spark):
+    bodies = [f"Page {n}\n\nStory {n}" for n in range(42)]
+    footers = ["Advertisement"] * 40 + ["x"] * 2
+    records = [(n, f"{bodies[n]}\n{footers[n]}") for n in range(42)]
+    result = remove_repeated_lines(documents(spark, records))
+    expected = [records[n] if n in (0, 40) else (n, bodies[n]) for n in range(42)]
+    assert rows(result, "doc_id", "text") == expected
+
+
 def test_a_very_long_text_of_one_line_keeps_it_once_and_null_ids_come_last(spark):
     line = "the same line, again and again"
     records = [(None, line), (5, "\n".join([line] * 20_000))]
