@@ -17,7 +17,7 @@ from postlake.llm.documents import WORD, unused_name
 from postlake.llm.jobs import read_corpus_table
 from postlake.llm.line_runs import remove_repeated_lines
 from postlake.llm.near_duplicates import drop_near_duplicates
-from postlake.llm.packing import plan_batches
+from postlake.llm.packing import pack_sequences
 from postlake.llm.quality import drop_low_quality
 from postlake.llm.substrings import remove_repeated_strings
 from postlake.llm.workspace import Workspace, keep
@@ -56,8 +56,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a batch; one row per training sequence."""
-    return plan_batches(docs, Tokenizer.load()).drop("doc")
+    """Place every token in a batch; one row per training sequence, with its token ids."""
+    return pack_sequences(docs, Tokenizer.load())
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from postlake.llm.bpe import Codec, Tokenizer
 from postlake.llm.capture_index import build_index
 from postlake.llm.line_runs import remove_repeated_lines
 from postlake.llm.near_duplicates import near_duplicate_classes
-from postlake.llm.packing import plan_batches
+from postlake.llm.packing import pack_sequences
 from postlake.llm.quality import assess_quality
 from postlake.llm.spans import total_length
 from postlake.llm.substrings import remove_repeated_strings
@@ -89,8 +89,8 @@ def token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = No
 
 
 def bucket_packing(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """The bucket, batch and slot of every training sequence."""
-    return plan_batches(_texts(spark, data_dir), Tokenizer.load(ranks_file)).drop("doc")
+    """The token ids, bucket, batch and slot of every training sequence."""
+    return pack_sequences(_texts(spark, data_dir), Tokenizer.load(ranks_file))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,45 @@ def plan_batches(
     empty text gives one row with no tokens, a bucket length of 0 and no batch. Null ids and
     repeated rows are packed like any other, and other columns are ignored.
     """
+    counted = docs.select(document_key().alias("doc"), "doc_id", tokenizer.count("text").alias("n"))
+    return _placed_sequences(counted, context, n_buckets, batch_tokens)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    context: int = 4096,
+    n_buckets: int = 16,
+    batch_tokens: int = 65_536,
+) -> DataFrame:
+    """The rows of ``plan_batches``, each with its sequence's ``token_ids``, without padding.
+
+    The result can be trained on without the documents. Each text is encoded once, and a null or
+    empty one has an empty array.
+    """
+    ids = tokenizer.encode("text").alias("token_ids")
+    encoded = docs.select(document_key().alias("doc"), "doc_id", ids)
+    counted = encoded.withColumn("n", F.size("token_ids").cast("long"))
+    return _placed_sequences(counted, context, n_buckets, batch_tokens)
+
+
+def _placed_sequences(
+    counted: DataFrame, context: int, n_buckets: int, batch_tokens: int
+) -> DataFrame:
+    """Cut documents of ``n`` tokens, and their ``token_ids`` if given, and place the pieces."""
     if not (0 < context <= min(batch_tokens, MAX_CONTEXT) and 0 < n_buckets <= MAX_BUCKETS):
         raise ValueError(
             f"need 1 to {MAX_BUCKETS} buckets and a context up to {MAX_CONTEXT} that fits a batch"
         )
-    counted = docs.select(document_key().alias("doc"), "doc_id", tokenizer.count("text").alias("n"))
     sequences = (
         keep(counted, "packing")
         .selectExpr("*", f"explode(sequence(0L, greatest(n - 1, 0), {context}L)) AS first_token")
         .selectExpr("*", f"least(n - first_token, {context}) AS n_tokens")
         .drop("n")
     )
+    if "token_ids" in sequences.columns:
+        own = F.expr("slice(token_ids, int(first_token) + 1, int(n_tokens))")
+        sequences = sequences.withColumn("token_ids", own)
     filled = sequences.where("n_tokens > 0")
     # The histogram has at most one row for each length up to the context.
     buckets = optimal_buckets(dict(filled.groupBy("n_tokens").count().collect()), n_buckets)

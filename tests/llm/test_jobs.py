@@ -8,6 +8,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from postlake.llm import jobs, jobs_sql
+from postlake.llm.packing import plan_batches
 from postlake.llm.workspace import Workspace
 from tests.llm.corpora import DOCS, ODD_DOCS, edited, prose, with_clashing_columns
 from tests.llm.test_substrings import without_repeats
@@ -115,6 +116,28 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, ids):
     assert rows(stage(spark, docs, str(tmp_path)), "doc_id") == [(doc_id,) for doc_id in ids]
 
 
+def test_the_pipeline_returns_the_tokens_of_the_cleaned_texts(spark, tmp_path, expected_ids):
+    records = [(n, f"{prose(n, 150)}\nSubscribe to our weekly letter.") for n in range(10)]
+    pq.write_table(arrow_table(records, DOCS), tmp_path / "documents.parquet")
+    cleaned = {n: prose(n, 150) if n else text for n, text in records}
+    packed = by_key(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids")
+    assert packed == {n: expected_ids(text) for n, text in cleaned.items()}
+
+
+def test_packed_sequences_follow_the_plan_and_hold_every_token(
+    spark, tmp_path, tokenizer, expected_ids
+):
+    records, expected = [(1, prose(1, 4000)), *ODD_DOCS], []
+    pq.write_table(arrow_table(records, DOCS), tmp_path / "documents.parquet")
+    for doc_id, text in records:
+        ids = expected_ids(text)
+        expected += [(doc_id, at, ids[at : at + 4096]) for at in range(0, len(ids) or 1, 4096)]
+    packed = jobs.bucket_packing(spark, str(tmp_path))
+    assert_same_rows(rows(packed, "doc_id", "first_token", "token_ids"), expected)
+    plan = plan_batches(frame(spark, records, DOCS), tokenizer)
+    assert rows(packed.drop("token_ids")) == rows(plan)
+
+
 def test_the_pipeline_gives_no_sequences_if_nothing_is_worth_keeping(spark, tmp_path):
     pq.write_table(arrow_table(ODD_DOCS, DOCS), tmp_path / "documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
