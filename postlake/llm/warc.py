@@ -24,7 +24,7 @@ from postlake.llm.warc_records import (
     read_records,
 )
 from postlake.llm.workspace import Workspace
-from postlake.scaling import salted_join
+from postlake.scaling import salted_join, shuffle_partitions
 from postlake.sources.folders import Folder
 from postlake.sources.tables import require_location
 
@@ -40,6 +40,7 @@ _UNKNOWN_URL = "about:blank"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _ESCAPED_IN_URLS = {code: f"%{code:02X}" for code in [*range(0x21), 0x7F]}
 _ROWS_PER_STEP = 512
+_COPIES_PER_SLICE = 1024
 
 
 def write_archives(
@@ -54,18 +55,24 @@ def write_archives(
 
     A timestamp column ``fetched_at`` dates the records; without it they are dated 1970. Null HTML
     is empty, a null URL is ``about:blank``, and control characters and spaces in URLs are
-    percent-encoded. Null ids come last, and rows that are equal in all four values give one record.
-    Other columns are ignored. An empty table gives a folder without records.
+    percent-encoded. Null ids come last, and each copy of a repeated row gets a record with an id of
+    its own. Other columns are ignored. An empty table gives a folder without records.
     """
     records = _records(pages)
     with Workspace(pages.sparkSession, "warc") as work:
-        shareable = records.where(F.col("payload_bytes") >= min_revisit_bytes)
-        heads = work.save(shareable.drop("payload"))
+        is_small = F.col("payload_bytes") < min_revisit_bytes
+        # The copies of a row need its payload only if that is too small to be revisited.
+        slim = records.withColumn("payload", F.when(is_small, F.col("payload")))
+        counted = work.save(slim.groupBy(*slim.columns).count())
+        heads = counted.where(~is_small)
         first = F.struct(F.coalesce("page_id", F.lit(NO_ID)), "date", "url", "record")
-        firsts = heads.groupBy("sha1").agg(F.min(first).alias("original"), F.count("*").alias("n"))
-        copies = salted_join(heads, firsts.where("n > 1"), ["sha1"], "inner", salt_by="record")
-        later = copies.where("record <> original.record").select("record", "original").distinct()
-        planned = records.dropDuplicates(["record"]).join(work.save(later), "record", "left")
+        firsts = heads.groupBy("sha1").agg(F.min(first).alias("original"), F.expr("sum(count) n"))
+        shared = firsts.where("n > 1").drop("n")
+        copies = work.save(salted_join(heads, shared, ["sha1"], "inner", salt_by="record"))
+        later = copies.where("record <> original.record").select("record", "original")
+        distinct = records.dropDuplicates(["record"]).join(later, "record", "left")
+        repeatable = copies.unionByName(counted.where(is_small), allowMissingColumns=True)
+        planned = distinct.unionByName(_further_copies(repeatable))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for archive in _archives(batches, archive_bytes):
@@ -90,6 +97,20 @@ def _records(pages: DataFrame) -> DataFrame:
     return rows.withColumn("record", digest(F.to_json(F.struct("page_id", "url", "date", "sha1"))))
 
 
+def _further_copies(counted: DataFrame) -> DataFrame:
+    """Copies 1 to ``count - 1`` of each record, named by their number and shared among tasks."""
+    starts = f"explode(sequence(1L, count - 1, {_COPIES_PER_SLICE}L)) AS start"
+    numbers = f"explode(sequence(start, least(start + {_COPIES_PER_SLICE}, count) - 1)) AS copy"
+    return (
+        counted.where("count > 1")
+        .selectExpr("*", starts)
+        .repartition(shuffle_partitions(counted), "record", "start")
+        .selectExpr("*", numbers)
+        .withColumn("record", digest(F.to_json(F.struct("record", "copy"))))
+        .drop("count", "start", "copy")
+    )
+
+
 def _warc_date(pages: DataFrame) -> Column:
     """``fetched_at`` in UTC; a timestamp without a zone is taken to be UTC already."""
     in_utc = {

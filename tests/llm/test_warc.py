@@ -44,10 +44,11 @@ def test_odd_pages_come_back_from_standard_archives(spark, tmp_path):
             (4, "response", None, *empty),
             (5, "revisit", 4, *empty),
             (6, "response", None, len(lookalike) + 1, sha1_in_base32(lookalike)),
+            (6, "revisit", 6, len(lookalike) + 1, sha1_in_base32(lookalike)),
             (7, "response", None, len(large), sha1_in_base32(large)),
         ],
     )
-    found = captures.where("page_id = 6").first()
+    found = captures.where("page_id = 6 AND record_type = 'response'").first()
     assert (found.url, found.payload) == ("http://d.test/a%20b%0D%0AX:%20y", lookalike.encode())
     assert found.archive.endswith(".warc.gz")
     archive = Path(found.archive.removeprefix("file:")).read_bytes()
@@ -56,6 +57,21 @@ def test_odd_pages_come_back_from_standard_archives(spark, tmp_path):
     assert record.endswith(lookalike.encode() + b"\r\n\r\n") and record in gzip.decompress(archive)
 
 
+def test_every_copy_of_a_repeated_row_is_a_capture(spark, tmp_path):
+    records = [(1, "a", "same")] * 2050 + [(None, "b", "same")] * 2 + [(2, "c", "ab")] * 3
+    pages = frame(spark, records, PAGES)
+    write_archives(pages, folder := str(tmp_path / "warc"), min_revisit_bytes=3)
+    index = resolve_revisits(build_index(read_archives(spark, folder)))
+    found = rows(index, "page_id", "record_type", "refers_to", "payload_bytes", "n_captures")
+    assert Counter(found) == {
+        (1, "response", None, 4, 2050): 1,
+        (1, "revisit", 1, 4, 2050): 2049,
+        (None, "revisit", 1, 4, 2): 2,
+        (2, "response", None, 2, 3): 3,
+    }
+    assert len(set(rows(index, "record_id"))) == len(records)
+
+
 @pytest.mark.parametrize("damage", [lambda a: a[:-3], lambda a: a + b"junk", gzip.compress])
 def test_a_damaged_archive_is_refused(damage):
     with pytest.raises(ValueError, match="gzip member at byte"):
