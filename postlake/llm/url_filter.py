@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.documents import beside_texts, digest, unused_name
 from postlake.llm.workspace import Workspace, keep
-from postlake.scaling import measure, salted_join
+from postlake.scaling import measure
 from postlake.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -27,6 +27,9 @@ MINED_RULES = "tokens array<string>, verdict string, support long, confidence do
 
 # After the first "://": the host, the path, and the query without its fragment.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RUN = r"[\p{L}\p{N}]+"
+# An IPv4 or IPv6 address between a host's user and its port.
+_ADDRESS = r"(?<![^@])(?:\d+(?:\.\d+){3}|\[[0-9a-f:.]+\])(?![^:])"
 _VERDICT_ITEM = "verdict:"
 
 
@@ -45,13 +48,17 @@ def _part(url: Column, group: int) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct runs of letters in a URL, marked with their part, as in ``host:casino``."""
+    """A URL's distinct runs of letters and digits, marked with their part, as in ``host:bet365``.
 
-    def marked(part: str, group: int) -> Column:
-        runs = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0)
+    An IP address is also a token as a whole, since its numbers in another order are another host.
+    """
+
+    def marked(part: str, group: int, pattern: str = _RUN) -> Column:
+        runs = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(pattern), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{part}:"), run))
 
-    return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
+    host = F.concat(marked("host", 1, _ADDRESS), marked("host", 1))
+    return F.array_distinct(F.concat(host, marked("path", 2), marked("query", 3)))
 
 
 def listed_rules(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -102,10 +109,11 @@ def mine_rules(
         model = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets)
         itemsets = work.save(model.freqItemsets)
         frequencies = itemsets.where("size(items) = 1").selectExpr("items[0] AS token", "freq")
-        examples, proposals = rows.groupBy("held", "verdict").count(), _proposals(itemsets)
+        distinct = rows.groupBy("held", "verdict").count()
+        marked = distinct.withColumn("is_long", F.size("held") > basket_tokens)
+        examples, proposals = work.save(_frequent_part(marked, frequencies)), _proposals(itemsets)
         if n_baskets > n_rows:
-            marked = examples.withColumn("is_long", F.size("held") > basket_tokens)
-            grown = _grown_proposals(work, _frequent_part(marked, frequencies), needed)
+            grown = _grown_proposals(work, examples, needed)
             proposals = reduce(DataFrame.union, grown, proposals)
         counted = (
             _matches(examples, _keyed(proposals, frequencies))
@@ -151,7 +159,7 @@ def _grown_proposals(work: Workspace, examples: DataFrame, needed: int) -> Itera
     out no example, and grows no further once its examples agree in their verdict or their tokens.
     That keeps tokens which always occur together from being combined in every way.
     """
-    examples = work.save(examples.withColumn("shape", F.xxhash64("held")))
+    examples = examples.withColumn("shape", F.xxhash64("held"))
     facts = ("verdict", "count", "is_long", "shape")
     singles = "explode(transform(held, token -> array(token))) AS tokens"
     met = examples.selectExpr(*facts, "bigint(NULL) AS before", singles)
@@ -251,8 +259,6 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _best_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """URLs that differ only in numbers have the same tokens, which are matched once."""
     tokenised = urls.select("url", url_tokens(F.col("url")).alias("held"))
     best = F.expr("max(struct(rule.confidence, rule.support, rule.verdict, rule.tokens)) AS mined")
-    judged = _matches(tokenised.select("held").distinct(), mined).groupBy("held").agg(best)
-    return salted_join(tokenised, judged, ["held"], "inner", salt_by="url").select("url", "mined")
+    return _matches(tokenised, mined).groupBy("url").agg(best)

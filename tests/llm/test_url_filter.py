@@ -28,7 +28,7 @@ def rules_by_enumeration(examples, min_count, min_confidence):
     seen, borne_out = Counter(), Counter()
     for url, verdict in examples:
         parts = zip(["host", "path"], urlsplit(url)[1:])
-        tokens = sorted({f"{part}:{w}" for part, text in parts for w in re.findall("[a-z]+", text)})
+        tokens = sorted({f"{part}:{w}" for part, text in parts for w in re.findall(r"\w+", text)})
         subsets = [subset for n in range(len(tokens)) for subset in combinations(tokens, n + 1)]
         seen.update(subsets)
         borne_out.update((subset, verdict) for subset in subsets)
@@ -72,6 +72,17 @@ def test_a_frequent_url_with_hundreds_of_tokens_is_mined_in_bounded_time(spark):
     assert rows(judge_urls(pages, listed_rules(spark, []), mined), "verdict") == [("block",)]
 
 
+def test_rules_tell_apart_urls_that_differ_only_in_digits(spark):
+    bad = ["888.test", "site1.test", "10.0.1.2", "[2001:db8::1:2]", "x.test/18"]
+    good = ["163.test", "site2.test", "10.0.2.1", "[2001:db8::2:1]", "x.test/12"]
+    sites = dict.fromkeys(bad, "block") | dict.fromkeys(good, "allow")
+    urls = [(f"http://{site}/{1000 + n}", sites[site]) for n, site in enumerate([*sites] * 13)]
+    mined = mine_rules(frame(spark, urls[len(sites) :], LABELLED))
+    unseen = frame(spark, urls[: len(sites)], LABELLED).select("url")
+    judged = judge_urls(unseen, listed_rules(spark, []), mined)
+    assert_same_rows(rows(judged, "url", "verdict"), urls[: len(sites)])
+
+
 def test_the_longest_listed_rule_decides(spark):
     expected = [
         ("http://WWW.Example.ORG/es/1?q#f", "www.example.org", "/es/1", "example.org/es/", "block"),
