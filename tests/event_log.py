@@ -26,6 +26,11 @@ class Work:
         written = (int(one["Value"]) for one in self._counters() if one.get("Name") == name)
         return max(written, default=0)
 
+    def all_rows_shuffled(self):
+        """The rows that all stages together wrote into shuffles."""
+        name = "internal.metrics.shuffle.write.recordsWritten"
+        return sum(int(one["Value"]) for one in self._counters() if one.get("Name") == name)
+
     def rows_scanned(self, column):
         """The rows that came out of all Parquet scans that read a column."""
         scans = {
