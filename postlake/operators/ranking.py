@@ -92,6 +92,7 @@ def retrieve(
 
     Vectors are fetched only for the candidates, and never pass through the matching shuffles.
     Queries too deep to be cut before the ranking shuffle are ranked apart from the others.
+    Queries that are spelt differently but have the same terms are matched only once.
     """
     sized = queries.withColumn("_top_k", F.lit(top_k).cast("bigint"))
     encoded = encoder.encode(sized, F.col("query_text"), "query_id", "query_text", "_top_k")
@@ -101,12 +102,24 @@ def retrieve(
         usual=f"coalesce(max(IF({is_deep}, 0, _top_k)), 0)",
         deep=f"max(IF({is_deep}, _top_k, NULL))",
     )
-    matches = _embedded_matches(corpus, asked.select("query_id", "_top_k", "terms"))
-    best = _best_matches(matches.where(f"NOT {is_deep}"), asked.stats["usual"])
-    if asked.stats["deep"]:
-        best = best.unionByName(_best_matches(matches.where(is_deep), asked.stats["deep"]))
-    needed = best.where(f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k")
-    chosen = measure(needed.drop("_top_k"))
+    is_needed = f"candidate_rank <= {CANDIDATES_PER_RESULT} * _top_k"
+
+    def needed(matches: DataFrame) -> DataFrame:
+        best = _best_matches(matches.where(f"NOT {is_deep}"), asked.stats["usual"])
+        if asked.stats["deep"]:
+            best = best.unionByName(_best_matches(matches.where(is_deep), asked.stats["deep"]))
+        return best.where(is_needed)
+
+    spellings = asked.with_column("_terms", F.array_join("terms", " "), like="terms")
+    term_sets = spellings.frame.groupBy(F.col("_terms").alias("query_id"), "terms")
+    deepest = measure(term_sets.agg(F.max("_top_k").alias("_top_k")))
+    shared = needed(_embedded_matches(corpus, deepest)).selectExpr(
+        "query_id AS _terms", "post_id", "bm25", "candidate_rank"
+    )
+    handed_out = spellings.select("_terms", "query_id", "_top_k").join_to(
+        checkpoint(shared), "_terms", salt_by="post_id"
+    )
+    chosen = measure(needed(handed_out.where(is_needed)).drop("_terms", "_top_k"))
     stored = corpus.vectors_among(chosen).select("post_id", "embedding")
     scores = (
         asked.select("query_id", "_query")

@@ -128,3 +128,14 @@ def test_matching_by_scan_analyses_each_post_once_and_shuffles_nothing(spark, se
     matches = Corpus(served.silver.table("posts")).matches(prepare_queries(queries(spark, "soil")))
     assert physical_plan(matches).count("ArrowEvalPython") == 1
     assert "hashpartitioning" not in physical_plan(matches)
+
+
+def test_spellings_of_the_same_terms_are_matched_once(spark, served, encoder, monkeypatch):
+    matched, matches = [], Corpus.matches
+    monkeypatch.setattr(Corpus, "matches", lambda c, q: matched.append(q.rows) or matches(c, q))
+    asked = queries(spark, "spark join", "JOINS the Spark!", "join, spark ")
+    found = search.search(served, asked, encoder)
+    assert matched == [1]
+    assert rows(found.groupBy("post_id", "rank", "bm25").count(), "post_id", "count") == [
+        (post_id, 3) for post_id in ("d1", "d2", "d3")
+    ]
