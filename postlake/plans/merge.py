@@ -51,14 +51,15 @@ def merge_serving(
     if encoder is not None:
         require_same_encoder(serving, encoder)
     if serving.has("posts"):
-        edited = _upsert_posts(serving, silver_posts(bronze))
+        with _by_id(bronze).aligned(bronze.sparkSession):
+            edited = _upsert_posts(serving, silver_posts(bronze))
     else:
-        fill_serving(serving, silver_posts(bronze))
+        fill_serving(serving, silver_posts(bronze), grouped=True)
         edited = serving.table("posts").withColumn("action", F.lit("new"))
 
     if encoder is not None:
         encoded = encode_posts(edited, encoder, utc_clock(clock))
-        serving.upsert("vectors", encoded, _KEY, findable=_by_id(edited))
+        serving.upsert("vectors", encoded, _KEY, findable=_by_id(edited, grouped=True))
         serving.settings["encoder"] = encoder.name
     elif serving.has("vectors"):
         serving.upsert("vectors", empty_table(serving.spark, VECTORS), _KEY, keys=edited)
@@ -80,7 +81,8 @@ def _upsert_posts(serving: Draft, arrivals: DataFrame) -> DataFrame:
         n_buckets = serving.settings["term_buckets"]
         entries = lexicon.with_term_bucket(lexicon.postings(edited), n_buckets)
         serving.upsert("postings", entries, _KEY, keys=edited)
-    serving.upsert("posts", edited.unionByName(unedited), _KEY, findable=_by_id(changes))
+    findable = _by_id(changes, grouped=True)
+    serving.upsert("posts", edited.unionByName(unedited), _KEY, findable=findable)
     return edited
 
 
@@ -88,5 +90,5 @@ def _finder(layer: Draft) -> Callable[[Measured], DataFrame]:
     return lambda wanted: layer.lookup("posts", wanted, "post_id")
 
 
-def _by_id(rows: DataFrame) -> Findable:
-    return Findable("post_id", rows.count())
+def _by_id(rows: DataFrame, grouped: bool = False) -> Findable:
+    return Findable("post_id", rows.count(), grouped)

@@ -10,6 +10,7 @@ from postlake.scaling import measure
 from postlake.session import setting
 from postlake.sources import store as store_module
 from postlake.sources.store import BUCKET_ROWS_SETTING, Findable, MissingTableError, Store
+from tests.event_log import logged
 from tests.support import frame, rows
 
 PAIRS = "key string, value int"
@@ -100,3 +101,14 @@ def test_appends_keep_repeated_rows_through_compactions(spark, store, monkeypatc
             draft.append("pairs", pairs(spark, ("a", 1)).select("value", "key"))
     assert rows(store.table("pairs"), "key", "value") == [("a", 1)] * 4
     assert store.snapshot().count("pairs") == 4
+
+
+def test_only_the_keys_of_the_latest_upsert_are_shuffled_to_read_it(spark, store, tmp_path):
+    store.save("pairs", pairs(spark, ("k0", -1), ("old", -1)))
+    newer = [(f"k{n}", n) for n in range(500)]
+    with store.draft() as draft:
+        draft.upsert("pairs", pairs(spark, *newer), ["key"])
+    no_broadcasts = setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, logged(spark, tmp_path / "events") as work:
+        assert rows(store.table("pairs")) == sorted([*newer, ("old", -1)])
+    assert work.all_rows_shuffled() <= len(newer) + 2
