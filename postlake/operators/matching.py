@@ -60,26 +60,53 @@ def match_posts(posts: DataFrame, queries: Measured, *carried: str) -> DataFrame
     list per term. ``post_id`` and ``carried`` together must identify a row of ``posts``.
     """
     if queries.is_small or posts.isStreaming:
-        return _probe(analyse_posts(posts).select("post_id", *carried, "lexical"), queries)
+        analysed = analyse_posts(posts).select("post_id", *carried, "lexical")
+        return _probe(analysed, _under_longest_term(queries))
     return _intersect(postings(posts, *carried), queries.frame)
 
 
 def match_index(index: LexemeIndex, queries: Measured) -> DataFrame:
-    """Match from the stored index, reading only the postings of the queries' terms."""
+    """Match from the stored index, reading only the postings of the queries' terms.
+
+    Those are counted first. Each query is then looked up under its rarest term, and one with a term
+    that no post holds is not looked up at all.
+    """
     if not queries.is_small:
         return _intersect(index.entries.drop("term_bucket"), queries.frame)
+    anchored = _under_rarest_term(index, queries)
     relevant = F.collect_list(F.struct("lexeme", "positions")).alias("lexical")
-    return _probe(index.lookup(queries).groupBy("post_id").agg(relevant), queries)
+    return _probe(index.lookup(anchored).groupBy("post_id").agg(relevant), anchored)
+
+
+def _under_rarest_term(index: LexemeIndex, queries: Measured) -> Measured:
+    """The queries whose terms are all in the index, with the least frequent one as ``_anchor``."""
+    counts = index.lookup(queries).groupBy("lexeme").agg(F.count("*").alias("n_posts"))
+    anchors = (
+        queries.frame.select("terms")
+        .distinct()
+        .withColumn("lexeme", F.explode("terms"))
+        .join(F.broadcast(counts), "lexeme")
+        .groupBy("terms")
+        .agg(F.expr("min(struct(n_posts, lexeme)) AS rarest"), F.count("*").alias("n_known"))
+        .where("n_known = size(terms)")
+        .selectExpr("terms", "rarest.lexeme AS _anchor")
+    )
+    anchored = queries.frame.join(F.broadcast(anchors), "terms")
+    return measure(anchored.select(*queries.frame.columns, "_anchor"))
 
 
-def _probe(posts: DataFrame, queries: Measured) -> DataFrame:
+def _under_longest_term(queries: Measured) -> Measured:
+    """Without counts, a query's longest term is its ``_anchor``, as that tends to be its rarest."""
+    longest = "array_max(transform(terms, term -> struct(length(term) AS size, term AS term))).term"
+    return queries.with_column("_anchor", F.expr(longest), like="terms")
+
+
+def _probe(posts: DataFrame, anchored: Measured) -> DataFrame:
     """Bring the queries to the posts, so that no (query, post) pair is ever shuffled.
 
-    A query is looked up under one term only, its longest as that tends to be its rarest, and the
-    post's own lexemes then show whether the other terms are there.
+    A query is looked up under one term only, its ``_anchor``, and the post's own lexemes then show
+    whether the other terms are there.
     """
-    longest = "array_max(transform(terms, term -> struct(length(term) AS size, term AS term))).term"
-    anchored = queries.with_column("_anchor", F.expr(longest), like="terms")
     held = posts.withColumn("_held", F.map_from_entries("lexical")).drop("lexical")
     offered = held.withColumn("_anchor", F.explode(F.map_keys("_held")))
     # The first and last terms are cheap to test, and they settle most queries.

@@ -63,6 +63,15 @@ def test_one_deep_request_does_not_make_the_others_deep(spark, large, encoder, t
     assert any("row_number(), 10, Partial" in node["simpleString"] for node in work.nodes())
 
 
+def test_a_request_with_an_unknown_word_gathers_no_postings(spark, large, encoder, tmp_path):
+    log = [(1, "soil zqx", 5, None, CLOCK), (2, "w7", 5, None, CLOCK)]
+    requests, draft = frame(spark, log, INPUT_TABLES["search_requests"]), large.store("log").draft()
+    with logged(spark, tmp_path / "events") as work:
+        search.record_answers(draft, search.open_corpus(large), requests, encoder)
+    assert rows(draft.table("answers").groupBy("request_id").count()) == [(2, 5)]
+    assert work.rows_shuffled() < N_POSTS / 100
+
+
 def test_a_small_merge_shuffles_no_table_and_reads_little_text(spark, large, encoder, tmp_path):
     arrived = (raw_post(key, selftext="new", ingested_at=MAY) for key in ("p1", "p2", "unseen"))
     bronze = type_posts(raw_posts(spark, *arrived), utc_clock(CLOCK))
