@@ -47,7 +47,7 @@ def embed(warehouse: Warehouse, encoder: Encoder, clock: datetime | None = None)
     with warehouse.serving.draft() as serving:
         encoded = encode_posts(warehouse.silver.table("posts"), encoder, utc_clock(clock))
         known = of_known_posts(encoded, serving.table("posts"))
-        findable = serving.findable_like("posts", "post_id")
+        findable = serving.findable_like("posts", "post_id", grouped=True)
         n_encoded = serving.replace("vectors", known, findable=findable)
         serving.settings["encoder"] = encoder.name
     log.info("encoded %d posts with %s", n_encoded, encoder.name)
@@ -78,7 +78,7 @@ def attach_vectors(
         if not serving.has("vectors"):
             serving.settings.pop("encoder", None)
         updates = of_known_posts(latest_vectors(deliveries, dimensions), serving.table("posts"))
-        findable = Findable("post_id", deliveries.count())
+        findable = Findable("post_id", deliveries.count(), grouped=True)
         n_updated = serving.upsert("vectors", updates, ["post_id"], findable=findable)
     log.info("attached %d delivered vectors", n_updated)
     return n_updated

@@ -98,3 +98,10 @@ def test_a_small_batch_of_votes_reads_few_stored_ones(spark, warehouse, tmp_path
     assert work.rows_shuffled() < 10 and work.rows_scanned("label_value") < N_POSTS / 20
     settled = warehouse.store("consensus").table("consensus")
     assert rows(settled.where("n_votes > 1"), "item_id", "n_votes") == [("p1", 2)]
+
+
+def test_embedding_shuffles_each_vector_once(spark, large, encoder, tmp_path):
+    with logged(spark, tmp_path / "events") as work:
+        assert embed(large, encoder) == N_POSTS
+    # Beside the vectors, only the ids of the serving posts move.
+    assert work.all_rows_shuffled() <= 2 * N_POSTS
