@@ -75,7 +75,9 @@ def match_index(index: LexemeIndex, queries: Measured) -> DataFrame:
         return _intersect(index.entries.drop("term_bucket"), queries.frame)
     anchored = _under_rarest_term(index, queries)
     relevant = F.collect_list(F.struct("lexeme", "positions")).alias("lexical")
-    return _probe(index.lookup(anchored).groupBy("post_id").agg(relevant), anchored)
+    # A post's entries lie in different files, so lists begun before the shuffle only add bulk.
+    entries = index.lookup(anchored).repartition("post_id")
+    return _probe(entries.groupBy("post_id").agg(relevant), anchored)
 
 
 def _under_rarest_term(index: LexemeIndex, queries: Measured) -> Measured:

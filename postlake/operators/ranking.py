@@ -75,8 +75,11 @@ def lexical_candidates(corpus: Corpus, queries: Measured, top_k: int = DEFAULT_T
 
 def _embedded_matches(corpus: Corpus, queries: Measured) -> DataFrame:
     """Only the matching ids are looked up among the vectors, so no whole table is shuffled."""
-    matches = checkpoint(corpus.matches(queries).drop("terms", "n_hits", "n_covers"))
-    embedded = corpus.vectors_among(measure(matches.select("post_id").distinct()))
+    matches, embedded = corpus.matches(queries).drop("terms", "n_hits", "n_covers"), corpus.vectors
+    # Until a store has vectors, Spark can tell that the join is empty; a checkpoint would hide it.
+    if not corpus.stored or corpus.stored.has("vectors"):
+        matches = checkpoint(matches)
+        embedded = corpus.vectors_among(measure(matches.select("post_id").distinct()))
     return matches.join(embedded, "post_id", "left_semi")
 
 

@@ -105,3 +105,20 @@ def test_embedding_shuffles_each_vector_once(spark, large, encoder, tmp_path):
         assert embed(large, encoder) == N_POSTS
     # Beside the vectors, only the ids of the serving posts move.
     assert work.all_rows_shuffled() <= 2 * N_POSTS
+
+
+def test_a_search_before_embedding_gathers_no_postings(spark, warehouse, encoder, tmp_path):
+    posts = (raw_post(f"p{n}", selftext="garden soil") for n in range(100))
+    build(warehouse, raw_posts(spark, *posts))
+    with logged(spark, tmp_path / "events") as work:
+        assert rows(search.search_text(warehouse, "garden soil", encoder)) == []
+    assert work.rows_shuffled() < 100
+    embed(warehouse, encoder)
+    assert search.search_text(warehouse, "garden soil", encoder, top_k=100).count() == 100
+
+
+def test_postings_are_shuffled_before_they_are_made_into_lists(spark, large, encoder, tmp_path):
+    with logged(spark, tmp_path / "events") as work:
+        assert search.search_text(large, "soil w7", encoder).count() == 12
+    shuffles = (node for node in work.nodes() if node["nodeName"] == "Exchange")
+    assert not any("collect_list" in node["children"][0]["simpleString"] for node in shuffles)
