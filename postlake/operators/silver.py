@@ -92,20 +92,23 @@ def winning_changes(
 
     ``stored_among`` looks stored posts up by id. A few narrow columns settle nearly every contest,
     so stored text is read only for ties or, ``with_previous``, for the posts that are replaced.
-    Those are then returned in the struct ``previous``.
+    Those are then returned in the struct ``previous``. The other arrivals are not shuffled again,
+    unless the stored posts that they meet are too many to broadcast even their narrow columns.
     """
     new, standing = measure(arrivals), F.struct(*_NARROW_PRECEDENCE)
-    held = stored_among(new).select("post_id", standing.alias("held"))
+    held = measure(stored_among(new).select("post_id", standing.alias("held")))
     contenders = checkpoint(
-        new.frame.join(held, "post_id", "left")
+        held.join_to(new.frame, "post_id", "left")
         .withColumn("is_new", F.col("held").isNull())
         .where(F.col("is_new") | (standing >= F.col("held")))
     )
-    needs_text = ~F.col("is_new") if with_previous else standing == F.col("held")
-    fetched = stored_among(measure(contenders.where(needs_text).select("post_id")))
+    needs_text = ~F.col("is_new") if with_previous else standing.eqNullSafe(F.col("held"))
+    contested, settled = (contenders.where(part).drop("held") for part in (needs_text, ~needs_text))
+    fetched = stored_among(measure(contested.select("post_id")))
     previous = fetched.selectExpr("post_id", "struct(*) AS previous")
     wins = F.col("previous").isNull() | (precedence() > precedence("previous."))
-    return contenders.drop("held").join(previous, "post_id", "left").where(wins)
+    winners = contested.join(previous, "post_id", "left").where(wins)
+    return winners.unionByName(settled, allowMissingColumns=True)
 
 
 def precedence(row: str = "") -> Column:

@@ -7,14 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from postlake.functions.cells import utc_clock
+from postlake.operators.bronze import type_posts
 from postlake.plans.build import EXPORT_CODEC_SETTING, build, fill_serving, refresh_silver
 from postlake.plans.export import read_export
+from postlake.plans.merge import merge_serving
 from postlake.plans.warehouse import Warehouse
 from postlake.scaling import bucket_of, measure
 from postlake.session import setting
 from postlake.sources.store import BUCKET_ROWS_SETTING, Store
 from tests.event_log import logged
-from tests.support import frame, raw_post, raw_posts, rows
+from tests.support import CLOCK, MAY, frame, raw_post, raw_posts, rows
 
 N_POSTS = 3000
 
@@ -73,3 +76,15 @@ def test_buckets_of_a_manifest_that_names_no_hash_are_still_found(spark, tmp_pat
     wanted = measure(keys.where("key IN ('k1', 'k2')"))
     found = Store(spark, str(tmp_path)).snapshot().lookup("keys", wanted, "key")
     assert rows(found) == [("k1",), ("k2",)]
+
+
+def test_a_serving_merge_shuffles_new_posts_once(spark, built, tmp_path):
+    keys = ["p1", "p2", *(f"unseen{n}" for n in range(1000))]
+    arrived = (raw_post(key, selftext="compost", ingested_at=MAY) for key in keys)
+    bronze = type_posts(raw_posts(spark, *arrived), utc_clock(CLOCK))
+    with logged(spark, tmp_path / "events") as work:
+        changed = merge_serving(draft := built.serving.draft(), bronze)
+    assert work.all_rows_shuffled() < len(keys) + 50
+    merged = draft.table("posts").where("text_clean = 'compost'")
+    assert rows(changed, "post_id") == rows(merged, "post_id") == sorted(zip(keys))
+    assert draft.count("posts") == N_POSTS + 1000
