@@ -37,7 +37,7 @@ def build_searchable_posts(
     """Build from the scraped archive, and return the serving posts with their index counts."""
     target = Warehouse(spark, warehouse)
     build(target, read_table(spark, data_dir, "raw_posts"), clock)
-    indexed = indexed_posts(target.serving.snapshot())
+    indexed = posts_with_index_counts(target.serving.snapshot())
     return indexed.select(*SILVER_COLUMNS, "n_lexemes", "n_positions")
 
 
@@ -97,6 +97,30 @@ def lexeme_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.vocabulary(Inputs(spark, data_dir).silver())
 
 
+def posts_with_index_counts(serving: Snapshot) -> DataFrame:
+    """Every serving post with its ``n_lexemes`` and ``n_positions`` in the stored index.
+
+    Joining all counts to the posts would shuffle their text. So the index is counted in full and
+    compared by id with the posts' own lexemes, and only the counts that differ are joined.
+    """
+    posts = lexicon.analyse_posts(serving.table("posts"))
+    n_positions = F.size(F.flatten("lexical.positions"))
+    own = F.struct(F.size("lexical").alias("n_lexemes"), n_positions.alias("n_positions"))
+    differing = measure(
+        posts.select("post_id", own.alias("own"))
+        .join(lexicon.entries_by_post(serving.table("postings")), "post_id", "left")
+        .fillna({"n_lexemes": 0, "n_positions": 0})
+        .withColumn("listed", F.struct("n_lexemes", "n_positions"))
+        .where("NOT listed <=> own")
+        .select("post_id", "listed")
+    )
+    return (
+        differing.join_to(posts, "post_id", "left")
+        .withColumn("listed", F.coalesce("listed", own))
+        .select(*posts.columns, "listed.*")
+    )
+
+
 def indexed_posts(serving: Snapshot) -> DataFrame:
     """Every serving post with the lexemes and positions under which the stored index lists it."""
     listed = lexicon.entries_by_post(serving.table("postings"))
