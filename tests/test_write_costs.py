@@ -82,7 +82,8 @@ def test_a_serving_merge_shuffles_new_posts_once(spark, built, tmp_path):
     keys = ["p1", "p2", *(f"unseen{n}" for n in range(1000))]
     arrived = (raw_post(key, selftext="compost", ingested_at=MAY) for key in keys)
     bronze = type_posts(raw_posts(spark, *arrived), utc_clock(CLOCK))
-    with logged(spark, tmp_path / "events") as work:
+    as_if_large = setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with as_if_large, logged(spark, tmp_path / "events") as work:
         changed = merge_serving(draft := built.serving.draft(), bronze)
     assert work.all_rows_shuffled() < len(keys) + 50
     merged = draft.table("posts").where("text_clean = 'compost'")
