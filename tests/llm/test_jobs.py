@@ -50,6 +50,20 @@ def test_substring_digests_equal_counting(spark, small_dir):
     assert_same_rows(rows(jobs.substring_dedup(spark, small_dir)), expected)
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    enough, too_short, alone = prose(1, 90)[:400], prose(2, 90)[:399], prose(3, 90)[:500]
+    assert len(too_short.split()) > 50
+    texts = [f"({enough})", f"[{enough}]", f"({too_short})", f"[{too_short}]", alone]
+    pq.write_table(arrow_table(enumerate(texts), DOCS), tmp_path / "documents.parquet")
+    assert rows(jobs.substring_dedup(spark, str(tmp_path))) == [
+        (0, 402, 400, 1, sha256(b"()")),
+        (1, 402, 400, 1, sha256(b"[]")),
+        (2, 401, 0, 0, sha256(texts[2].encode())),
+        (3, 401, 0, 0, sha256(texts[3].encode())),
+        (4, 500, 0, 0, sha256(alone.encode())),
+    ]
+
+
 def test_token_digests_equal_those_from_tiktoken(spark, data_dir, tmp_path, expected_ids):
     records, expected = sample_texts(data_dir) + ODD_DOCS, []
     pq.write_table(arrow_table(records, DOCS), tmp_path / "documents.parquet")
